@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ from lakewarden.storage import scratch_dir
 
 MAX_CONTROL_ROWS = 200_000
 MAX_PARALLEL_JOBS = 8
+MIN_BYTES_PER_CORE = 32 * 1024 * 1024
+
+T = TypeVar("T")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,6 +56,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataF
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a small table's rows out to all cores, ahead of costly work on each row.
+
+    Such a table has too few row groups to keep the cores busy. A large one is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table.repartition(cores) if stored_bytes < cores * MIN_BYTES_PER_CORE else table
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Prepare a table aggregated by key for a join with many rows on that same key.
 
@@ -61,7 +75,7 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -31,12 +31,16 @@ LINES_SUFFIX = "__lines"
 ROW_FORMAT_PROPERTY = "lakewarden.row_format"
 
 
+def check_environment(env: str) -> None:
+    if env not in ENVIRONMENTS:
+        raise ValueError(f"unknown environment {env!r}; use one of {', '.join(ENVIRONMENTS)}")
+
+
 def database_name(name: str, env: str | None = None) -> str:
     """The name of a database in an environment, such as ``enroll_dev``."""
     if env is None:
         return name
-    if env not in ENVIRONMENTS:
-        raise ValueError(f"unknown environment {env!r}; use one of {', '.join(ENVIRONMENTS)}")
+    check_environment(env)
     return f"{name}_{env}"
 
 

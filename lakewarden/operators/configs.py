@@ -7,7 +7,7 @@ Each configuration is a pair of JSON documents, ``app_json`` for the database an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, splittable, union_all
+from lakewarden.frames import materialize, splittable, spread, union_all
 from lakewarden.functions.json import (
     ALLOW_REPEATED_KEYS,
     elements,
@@ -103,7 +103,7 @@ def read_configs(configs: DataFrame) -> DataFrame:
         f"{first_by_key(named, 'table_name')} AS tables",
     ]
     with session_settings(configs.sparkSession, ALLOW_REPEATED_KEYS):
-        parsed = configs.selectExpr("*", f"{once(parse_document('app_json'))} AS app")
+        parsed = spread(configs).selectExpr("*", f"{once(parse_document('app_json'))} AS app")
         if "perm_json" in configs.columns:
             parsed = parsed.selectExpr("*", f"{once(parse_document('perm_json'))} AS perm")
             well_shaped = f"size({schema_violations('perm', PERMISSION_SCHEMA)}) = 0"

@@ -1,5 +1,6 @@
 """Which columns of the lake each SELECT grant covers, and the questions that build on that."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from lakewarden.frames import union_all
 from lakewarden.functions.resources import DIRECT_KINDS, IS_DIRECT, TAG_POLICY
-from lakewarden.functions.sql import literal, sorted_text
+from lakewarden.functions.sql import literal, literal_list, once, sorted_text
 from lakewarden.operators.definitions import TABLE
 from lakewarden.operators.grants import with_targets
-from lakewarden.operators.tags import TARGET, match_expressions, resource_tags
+from lakewarden.operators.tags import TARGET, match_expressions, tagged_column_groups
 
 COVERING_KINDS = (*DIRECT_KINDS, TAG_POLICY)
 
@@ -22,33 +23,26 @@ class Governed(NamedTuple):
     assignments: DataFrame
     filters: DataFrame
 
-    def column_tags(self) -> DataFrame:
-        tagged = resource_tags(self.tables, self.assignments)
-        return tagged.filter("column_name IS NOT NULL").select(*TARGET, "tags")
+    def column_groups(self) -> DataFrame:
+        return tagged_column_groups(self.tables, self.assignments)
 
 
-def covered_columns(grants: DataFrame, governed: Governed) -> DataFrame:
-    """One row per SELECT grant and column that it covers, with a filter's ``row_expression``.
+def covered_columns(
+    grants: DataFrame, governed: Governed, kinds: Sequence[str] = COVERING_KINDS
+) -> DataFrame:
+    """One row per SELECT grant of ``kinds`` and column it covers, with any ``row_expression``.
 
     Grants on tables, columns or filters that do not exist cover nothing.
     """
-    selects = grants.filter("permission = 'SELECT'")
+    selects = grants.filter(f"permission = 'SELECT' AND kind IN ({literal_list(kinds)})")
+    routes = []
+    if set(kinds) & set(DIRECT_KINDS):
+        routes.append(_covered_directly(selects.filter(IS_DIRECT), governed))
+    if TAG_POLICY in kinds:
+        routes.append(_covered_by_tags(selects.filter(f"kind = '{TAG_POLICY}'"), governed))
     kept = [name for name in grants.columns if name != "detail"]
-    covered = """CASE
-        WHEN kind = 'CELL_FILTER' THEN array_except(columns, excluded_columns)
-        WHEN named_columns IS NOT NULL THEN array_intersect(columns, named_columns)
-        ELSE columns END"""
-    directly = (
-        with_targets(selects.filter(IS_DIRECT))
-        .join(governed.filters, [*TABLE, "filter_name"], "left")
-        .join(governed.tables, TABLE)
-        .selectExpr(*kept, *TABLE, f"explode({covered}) AS column_name", "row_expression")
-    )
-    on_expressions = selects.filter(f"kind = '{TAG_POLICY}'").selectExpr(
-        *kept, "detail.lf_tag_policy.expression AS terms"
-    )
-    by_tags = match_expressions(on_expressions, governed.column_tags(), governed.assignments)
-    return union_all([directly, by_tags])
+    covered = union_all(route.select(*kept, *TABLE, "columns", "row_expression") for route in routes)
+    return covered.withColumn("column_name", F.explode("columns")).drop("columns")
 
 
 def table_access(grants: DataFrame, governed: Governed) -> DataFrame:
@@ -78,9 +72,10 @@ def column_exposure(
 ) -> DataFrame:
     """Who can read, and pass on, each column that has the tag's value or lacks the tag."""
     watched = (
-        governed.column_tags()
-        .selectExpr(*TARGET, f"tags[{literal(tag_key)}] AS tag_value", "true AS watched")
+        governed.column_groups()
+        .selectExpr("*", f"tags[{literal(tag_key)}] AS tag_value")
         .filter(f"tag_value IS NULL OR tag_value = {literal(tag_value)}")
+        .selectExpr(*TABLE, "explode(columns) AS column_name", "tag_value", "true AS watched")
     )
     readers = (
         covered_columns(grants, governed)
@@ -123,3 +118,23 @@ def access_changes(settled: DataFrame, governed: Governed) -> DataFrame:
         )
         .filter("gained + lost > 0")
     )
+
+
+def _covered_directly(grants: DataFrame, governed: Governed) -> DataFrame:
+    covered = """CASE
+        WHEN kind = 'CELL_FILTER' THEN array_except(columns, excluded_columns)
+        WHEN named_columns IS NOT NULL THEN array_intersect(columns, named_columns)
+        ELSE columns END"""
+    return (
+        with_targets(grants)
+        .join(governed.filters, [*TABLE, "filter_name"], "left")
+        .join(governed.tables, TABLE)
+        .withColumn("columns", F.expr(once(covered)))
+    )
+
+
+def _covered_by_tags(grants: DataFrame, governed: Governed) -> DataFrame:
+    askers = grants.selectExpr(
+        "*", "detail.lf_tag_policy.expression AS terms", "string(NULL) AS row_expression"
+    )
+    return match_expressions(askers, governed.column_groups(), governed.assignments)

@@ -16,6 +16,7 @@ from lakewarden.frames import control_rows, local_frame, run_together, splittabl
 from lakewarden.functions.json import decode_string
 from lakewarden.functions.sql import literal, quote
 from lakewarden.operators.definitions import TABLE
+from lakewarden.session import session_settings
 from lakewarden.sources.sheets import cell, list_cell
 from lakewarden.sources.tables import replacing_partitions, write_table
 from lakewarden.spec import Column, TableSpec
@@ -23,6 +24,8 @@ from lakewarden.spec import Column, TableSpec
 FILTER = [*TABLE, "filter_name"]
 EXTRACTS_PER_SCAN = 256
 
+# A task writes this many extracts at once before it resorts to sorting its wide rows.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 # Parquet needs a column, so an extract from which all are excluded gets this empty one.
 _NO_COLUMNS = Column("_no_columns", "boolean")
 
@@ -38,10 +41,12 @@ def merge_cell_filters(filters: DataFrame, requests: DataFrame) -> DataFrame:
         "seq",
         "script = 'delete_filters' AS deleted",
     )
+    # Any request outranks the stored filter, whichever request once made that.
+    last = "max(struct(deleted IS NOT NULL, seq, deleted, row_expression, excluded_columns))"
     return (
         union_all([filters, changes])
         .groupBy(*FILTER)
-        .agg(F.max(F.struct("seq", "deleted", "row_expression", "excluded_columns")).alias("last"))
+        .agg(F.expr(last).alias("last"))
         .filter("last.deleted IS NOT TRUE")
         .select(*FILTER, "last.row_expression", "last.excluded_columns", "last.seq")
     )
@@ -57,6 +62,14 @@ def apply_row_filter(df: DataFrame, row_expression: str) -> DataFrame:
     return df.filter(F.expr(row_expression))
 
 
+def any_of(predicates: Sequence[str]) -> Expression:
+    """A balanced OR. Each predicate is parsed alone, so none can change the meaning of another."""
+    if len(predicates) == 1:
+        return F.expr(predicates[0])
+    half = len(predicates) // 2
+    return any_of(predicates[:half]) | any_of(predicates[half:])
+
+
 def exclude_columns(df: DataFrame, excluded: Iterable[str]) -> DataFrame:
     """All columns but those named exactly, which can then be neither selected nor filtered on."""
     hidden = set(excluded)
@@ -87,21 +100,21 @@ def write_filter_extracts(df: DataFrame, filters: DataFrame, folder: str) -> dic
         spec = extracts_spec(folder, kept or [_NO_COLUMNS])
         passed = _passing({stored.filter_name: stored.row_expression for stored in group})
         rows = (
-            df.withColumn("filter_name", F.explode(passed))
+            df.filter(any_of([stored.row_expression for stored in group]))
+            .withColumn("filter_name", F.explode(passed))
             .filter("filter_name IS NOT NULL")
             .withColumn(_NO_COLUMNS.name, F.lit(None).cast(_NO_COLUMNS.type))
         )
         with replacing_partitions(spark, spec, group, create=True):
             write_table(rows, spec, clustered=True)
 
-    run_together(
-        spark,
-        [
-            partial(write, kept, group)
-            for kept, alike in layouts.items()
-            for group in batched(alike, EXTRACTS_PER_SCAN)
-        ],
-    )
+    writes = [
+        partial(write, kept, group)
+        for kept, alike in layouts.items()
+        for group in batched(alike, EXTRACTS_PER_SCAN)
+    ]
+    with session_settings(spark, _SEVERAL_OPEN_FILES):
+        run_together(spark, writes)
     return {
         stored.filter_name: [column.name for column in kept]
         for kept, alike in layouts.items()

@@ -11,12 +11,12 @@ This produces restricted views and extracts. It is no barrier to someone who can
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.frames import control_rows
 from lakewarden.functions.sql import quote
-from lakewarden.operators.filters import sealed
+from lakewarden.operators.filters import any_of, sealed
 
 
 class AccessRefused(PermissionError):
@@ -51,8 +51,8 @@ def govern(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         elif condition:
             mask = masks.setdefault(condition, f"_visible_{len(masks)}")
             shown.append(f"IF({mask}, {quote(name)}, NULL) AS {quote(name)}")
-    rows = df if row_condition is None else df.filter(_any_of(row_condition))
-    flagged = rows.withColumns({mask: _any_of(condition) for condition, mask in masks.items()})
+    rows = df if row_condition is None else df.filter(any_of(row_condition))
+    flagged = rows.withColumns({mask: any_of(condition) for condition, mask in masks.items()})
     return sealed(flagged.selectExpr(*shown))
 
 
@@ -60,11 +60,3 @@ def _condition(predicates: Iterable[str | None]) -> tuple[str, ...] | None:
     """Alternative predicates in a comparable form; None if one of them passes every row."""
     distinct = set(predicates)
     return None if None in distinct else tuple(sorted(distinct))
-
-
-def _any_of(predicates: Sequence[str]) -> Column:
-    """A balanced OR. Each predicate is parsed alone, so none can change the meaning of another."""
-    if len(predicates) == 1:
-        return F.expr(predicates[0])
-    half = len(predicates) // 2
-    return _any_of(predicates[:half]) | _any_of(predicates[half:])

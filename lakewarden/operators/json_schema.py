@@ -1,7 +1,7 @@
 """Check a column of JSON documents against a JSON Schema (draft 4).
 
-The schema is turned into one column expression, so documents are checked where they lie, without
-a shuffle or a Python worker.
+The schema is turned into one column expression, so documents are checked in the scan that
+reads them, without a Python worker.
 """
 
 import json
@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from lakewarden.frames import materialize
+from lakewarden.frames import materialize, spread
 from lakewarden.functions.json import ALLOW_REPEATED_KEYS, elements, members, parse_document
 from lakewarden.functions.sql import let, literal, once, quote
 from lakewarden.session import session_settings
@@ -37,7 +37,8 @@ def validate_json_documents(documents: DataFrame, column: str, schema: str | Map
     others = [quote(name) for name in documents.columns if name != column]
     found = schema_violations("_parsed", schema)
     with session_settings(documents.sparkSession, ALLOW_REPEATED_KEYS):
-        parsed = documents.selectExpr(*others, f"{once(parse_document(quote(column)))} AS _parsed")
+        parse = f"{once(parse_document(quote(column)))} AS _parsed"
+        parsed = spread(documents).selectExpr(*others, parse)
         return materialize(parsed.selectExpr(*others, f"inline({found})"), "violations")
 
 

@@ -16,16 +16,19 @@ from lakewarden.sources.sheets import cell, list_cell
 TARGET = [*TABLE, "column_name"]
 TAG = ["tag_key", "tag_value"]
 
+_TAG_MAP = "map_from_entries(collect_list(struct(tag_key, tag_value))) AS tags"
 
-def merge_tag_definitions(requests: DataFrame) -> DataFrame:
+
+def merge_tag_definitions(definitions: DataFrame | None, requests: DataFrame) -> DataFrame:
     """The allowed values of each tag after create and delete requests; a key's last one decides."""
-    deciding = F.max(F.struct("seq", "script", F.expr(f"{list_cell('VALUES')} AS tag_values")))
-    return (
-        requests.groupBy(F.expr(f"{cell('KEY')} AS tag_key"))
-        .agg(deciding.alias("last"))
-        .filter("last.script = 'create_tags'")
-        .selectExpr("tag_key", "explode(array_distinct(last.tag_values)) AS tag_value", "last.seq")
-    )
+    deciding = F.max(F.struct("seq", F.expr(f"{list_cell('VALUES')} AS tag_values")))
+    decided = requests.groupBy(F.expr(f"{cell('KEY')} AS tag_key")).agg(deciding.alias("last"))
+    # A deletion has no values, so it leaves no row.
+    values = "explode(array_distinct(last.tag_values)) AS tag_value"
+    created = decided.selectExpr("tag_key", values, "last.seq")
+    if definitions is None:
+        return created
+    return definitions.join(decided, "tag_key", "left_anti").unionByName(created)
 
 
 def merge_tag_assignments(
@@ -67,10 +70,25 @@ def merge_tag_assignments(
     return remaining.join(definitions, TAG, "left_semi").select(*TARGET, *TAG, "seq")
 
 
+def tag_usage(definitions: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Every defined tag value with the number of tables and of columns that it is assigned to."""
+    return (
+        union_all([definitions.selectExpr(*TAG, "true AS defined"), assignments])
+        .groupBy(*TAG)
+        .agg(
+            F.bool_or("defined").alias("defined"),
+            F.expr("count(table_name) - count(column_name)").alias("tagged_tables"),
+            F.count("column_name").alias("tagged_columns"),
+        )
+        .filter("defined")
+        .drop("defined")
+    )
+
+
 def table_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
-    """``tables`` with the tags on each table itself, as the map ``tags``."""
-    on_tables = _tag_maps(assignments.filter("column_name IS NULL"), TABLE, "tags")
-    return tables.join(on_tables, TABLE, "left").withColumn("tags", F.expr("nvl(tags, map())"))
+    """The tagged ones of ``tables``, with the tags on the table itself as the map ``tags``."""
+    on_tables = assignments.filter("column_name IS NULL").groupBy(*TABLE).agg(F.expr(_TAG_MAP))
+    return tables.join(on_tables, TABLE)
 
 
 def resource_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -78,21 +96,33 @@ def resource_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
 
     On a table's own row ``column_name`` is null.
     """
-    on_columns = _tag_maps(assignments.filter("column_name IS NOT NULL"), TARGET, "own_tags")
-    inherited = "map_filter(tags, (key, value) -> NOT map_contains_key(own_tags, key))"
+    own = "IF(column_name IS NULL, on_table, nvl(on_columns[column_name], map()))"
     return (
-        table_tags(tables, assignments)
+        _with_assigned_tags(tables, assignments)
         .selectExpr("*", "explode(array_prepend(columns, string(NULL))) AS column_name")
-        .join(on_columns, TARGET, "left")
+        .selectExpr("*", f"{own} AS own_tags")
         .selectExpr(
             *(name for name in tables.columns if name != "columns"),
             "column_name",
-            "IF(column_name IS NULL, tags, nvl(own_tags, map())) AS own_tags",
-            f"IF(own_tags IS NULL, tags, map_concat({inherited}, own_tags)) AS tags",
+            "own_tags",
+            f"{_over_table_tags('own_tags')} AS tags",
         )
     )
 
 
+def tagged_column_groups(tables: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each table's ``columns`` in groups with the same effective ``tags``.
+
+    Most columns only inherit. They stay one row, so an expression is matched to them once.
+    """
+    groups = f"""array_append(
+        transform(map_entries(on_columns), own ->
+            struct(array(own.key) AS alike, {_over_table_tags("own.value")} AS tags)),
+        struct(array_except(columns, map_keys(on_columns)) AS alike, on_table AS tags))"""
+    grouped = _with_assigned_tags(tables, assignments).selectExpr(*TABLE, f"inline({groups})")
+    return grouped.withColumnRenamed("alike", "columns")
+
+
 def effective_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row per table or column and tag in force on it, and whether that is ``inherited``."""
     return (
@@ -127,9 +157,27 @@ def match_expressions(askers: DataFrame, tagged: DataFrame, assignments: DataFra
     return askers.join(matches, "terms").drop("terms")
 
 
-def _tag_maps(assignments: DataFrame, by: list[str], name: str) -> DataFrame:
-    tags = F.map_from_entries(F.collect_list(F.struct(*TAG)))
-    return assignments.groupBy(*by).agg(tags.alias(name))
+def _with_assigned_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Add the tags ``on_table``, and ``on_columns`` by name: at most one entry per real column."""
+    per_target = assignments.groupBy(*TARGET).agg(F.expr(_TAG_MAP))
+    per_table = (
+        per_target.join(tables.select(*TABLE, "columns"), TABLE)
+        .filter("column_name IS NULL OR array_contains(columns, column_name)")
+        .groupBy(*TABLE)
+        .agg(F.collect_list(F.struct("column_name", "tags")).alias("assigned"))
+    )
+    on_table = "get(filter(assigned, a -> a.column_name IS NULL), 0).tags"
+    on_columns = "map_from_entries(filter(assigned, a -> a.column_name IS NOT NULL))"
+    return tables.join(per_table, TABLE, "left").selectExpr(
+        *tables.columns,
+        f"nvl({on_table}, map()) AS on_table",
+        f"nvl({on_columns}, map()) AS on_columns",
+    )
+
+
+def _over_table_tags(own: str) -> str:
+    inherited = f"map_filter(on_table, (key, value) -> NOT map_contains_key({own}, key))"
+    return f"IF(size({own}) = 0, on_table, map_concat({inherited}, {own}))"
 
 
 def _rarest_terms(expressions: DataFrame, assignments: DataFrame) -> DataFrame:

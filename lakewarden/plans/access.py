@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.frames import local_frame
 from lakewarden.functions.resources import TAG_POLICY
-from lakewarden.functions.sql import literal, literal_list, quote
+from lakewarden.functions.sql import literal, quote
 from lakewarden.lake import Lake
 from lakewarden.operators import filters
 from lakewarden.operators.coverage import COVERING_KINDS, Governed, covered_columns
@@ -82,12 +82,10 @@ def read_as_role(
     reader = lake.table("lake_roles").filter(f"role_name = {literal(role)}").first()
     if reader is None:
         raise AccessRefused("the role does not exist")
-    held = current_grants(lake).filter(
-        f"principal = {literal(reader.principal)} AND kind IN ({literal_list(kinds)})"
-    )
+    held = current_grants(lake).filter(f"principal = {literal(reader.principal)}")
     policy = (cataloged, lake.table("tag_assignments"), lake.table("cell_filters"))
     governed = Governed(*(filters.on_table(part, DATABASE, table) for part in policy))
-    return govern(data, reader_rules(covered_columns(held, governed)))
+    return govern(data, reader_rules(covered_columns(held, governed, kinds)))
 
 
 def read_by_cell_grants(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, union_all
+from lakewarden.frames import control_rows, spread, union_all
 from lakewarden.lake import Lake
 from lakewarden.operators.catalog import create_database, query_database, register_table
 from lakewarden.operators.conform import by_feed, line_violations
@@ -79,7 +79,7 @@ def load_clean_deliveries(
     lake = Lake(spark, data_dir, work_dir)
     lines = lake.table("landing_lines")
     deliveries = rank_deliveries(lake.table("landing_files"), FEEDS)
-    bad_values = lines_of(lines, deliveries.select("file_id", "file_name", "feed")).selectExpr(
+    bad_values = lines_of(spread(lines), deliveries).selectExpr(
         "file_id", "file_name", f"inline({by_feed(FEEDS, line_violations)})"
     )
     failures = lake.publish(

@@ -12,9 +12,13 @@ from lakewarden.functions.resources import TAG_POLICY
 from lakewarden.functions.sql import sorted_text
 from lakewarden.lake import Lake
 from lakewarden.operators import configs, filters, grants, requests, tags
+from lakewarden.operators.catalog import check_environment
 from lakewarden.operators.definitions import TABLE, table_columns
 from lakewarden.sources import sheets
 
+DEFINING_SCRIPTS = ("create_tags", "delete_tags")
+ASSIGNING_SCRIPTS = ("add_tags", "remove_tags")
+
 
 def current_grants(lake: Lake) -> DataFrame:
     """The grant state that jobs have published, or else that of the source permission records."""
@@ -36,9 +40,19 @@ def replayed_sheets(lake: Lake) -> DataFrame:
     return grants.apply_changes(current_grants(lake), changes)
 
 
-def scan_policy_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def submit_sheets(
+    spark: SparkSession, data_dir: str, work_dir: str, *, path: str, script: str, env: str
+) -> DataFrame:
+    """Make the sheet files at ``path`` the ones that the next jobs apply, and check them."""
+    check_environment(env)
+    lines = sheets.read_sheet_files(spark, path, script, env)
+    Lake(spark, data_dir, work_dir).publish("sheet_lines", lines)
+    return validate_policy_sheets(spark, data_dir, work_dir)
+
+
+def scan_policy_sheet(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every cell of every sheet line by name, as text and decoded."""
-    return sheets.decode_cells(Lake(spark, data_dir).table("sheet_lines"))
+    return sheets.decode_cells(Lake(spark, data_dir, work_dir).table("sheet_lines"))
 
 
 def validate_policy_sheets(
@@ -122,7 +136,9 @@ def grant_named_tables(
     suffix: str = "",
 ) -> DataFrame:
     """Grant each role its configured permissions on the tables with the prefix and suffix."""
-    return _apply_configs(Lake(spark, data_dir, work_dir), grants.apply_grants, prefix, suffix)
+    lake = Lake(spark, data_dir, work_dir)
+    records = _configured_records(lake, prefix, suffix)
+    return _change_kind(lake, "TABLE", lambda held: grants.apply_grants(held, records))
 
 
 def revoke_named_tables(
@@ -134,7 +150,29 @@ def revoke_named_tables(
     suffix: str = "_raw",
 ) -> DataFrame:
     """Revoke the configured permissions on some tables; by default on the raw staging tables."""
-    return _apply_configs(Lake(spark, data_dir, work_dir), grants.apply_revokes, prefix, suffix)
+    lake = Lake(spark, data_dir, work_dir)
+    records = _configured_records(lake, prefix, suffix)
+    return _change_kind(lake, "TABLE", lambda held: grants.apply_revokes(held, records))
+
+
+def apply_grants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Grant all that sheets and configurations ask for, on every kind of resource, in one step."""
+    lake = Lake(spark, data_dir, work_dir)
+    return _apply_everything(lake, "grant_", grants.apply_grants, _configured_records(lake))
+
+
+def apply_revokes(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    prefix: str = "stg_",
+    suffix: str = "_raw",
+) -> DataFrame:
+    """Revoke by all sheets, and by configuration on tables with the prefix and suffix, in one step."""
+    lake = Lake(spark, data_dir, work_dir)
+    configured = _configured_records(lake, prefix, suffix)
+    return _apply_everything(lake, "revoke_", grants.apply_revokes, configured)
 
 
 def merge_tag_definitions(
@@ -142,24 +180,20 @@ def merge_tag_definitions(
 ) -> DataFrame:
     """Create and delete tags, and return those that exist with their allowed values."""
     lake = Lake(spark, data_dir, work_dir)
-    asked = sound_requests(lake, "create_tags", "delete_tags")
-    return lake.publish("tag_definitions", tags.merge_tag_definitions(asked))
+    return _define_tags(lake, sound_requests(lake, *DEFINING_SCRIPTS))
 
 
 def merge_tag_assignments(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Add tags to tables and columns and remove them, keeping only those that are still defined."""
-    lake = Lake(spark, data_dir, work_dir)
-    defining, assigning = ("create_tags", "delete_tags"), ("add_tags", "remove_tags")
-    asked = sound_requests(lake, *defining, *assigning)
-    definitions = tags.merge_tag_definitions(requests.of_scripts(asked, defining))
-    merged = tags.merge_tag_assignments(
-        lake.table("tag_assignments"),
-        requests.of_scripts(asked, assigning),
-        lake.publish("tag_definitions", definitions),
-    )
-    return lake.publish("tag_assignments", merged)
+    _, assignments = _define_and_assign_tags(Lake(spark, data_dir, work_dir))
+    return assignments
+
+
+def merge_tags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all tag sheets, and list every tag value with the tables and columns that carry it."""
+    return tags.tag_usage(*_define_and_assign_tags(Lake(spark, data_dir, work_dir)))
 
 
 def merge_cell_filters(
@@ -215,14 +249,23 @@ def _apply_sheets(lake: Lake, script: str, kind: str) -> DataFrame:
     return _change_kind(lake, kind, lambda held: grants.apply_changes(held, changes))
 
 
-def _apply_configs(
-    lake: Lake, apply: Callable[[DataFrame, DataFrame], DataFrame], prefix: str, suffix: str
-) -> DataFrame:
+def _configured_records(lake: Lake, prefix: str = "", suffix: str = "") -> DataFrame:
+    """The permissions of the usable configurations. The others go to ``refused_configs``."""
     parsed, roles = configs.read_configs(lake.table("app_configs")), lake.table("lake_roles")
     refused = configs.refused_configs(parsed, roles, prefix, suffix)
     accepted = parsed.join(lake.publish("refused_configs", refused), "config_id", "left_anti")
-    records = configs.named_table_requests(accepted, roles, prefix, suffix)
-    return _change_kind(lake, "TABLE", lambda held: apply(held, records))
+    return configs.named_table_requests(accepted, roles, prefix, suffix)
+
+
+def _apply_everything(
+    lake: Lake, verb: str, apply: Callable[[DataFrame, DataFrame], DataFrame], configured: DataFrame
+) -> DataFrame:
+    scripts = [script for script in requests.PERMISSION_SCRIPTS if script.startswith(verb)]
+    from_sheets = grants.sheet_changes(sound_requests(lake, *scripts)).select(*configured.columns)
+    settled = apply(current_grants(lake), configured.unionByName(from_sheets))
+    settled = lake.publish("grant_outcomes", settled)
+    lake.publish("grants", grants.held_grants(settled))
+    return settled.select(*grants.GRANT, "grantable", "outcome")
 
 
 def _change_kind(lake: Lake, kind: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -232,3 +275,17 @@ def _change_kind(lake: Lake, kind: str, change: Callable[[DataFrame], DataFrame]
     others = before.filter(f"kind <> '{kind}'")
     lake.publish("grants", others.unionByName(grants.held_grants(settled)))
     return settled.select("principal", "resource", "permission", "grantable", "outcome")
+
+
+def _define_tags(lake: Lake, asked: DataFrame) -> DataFrame:
+    merged = tags.merge_tag_definitions(lake.published("tag_definitions"), asked)
+    return lake.publish("tag_definitions", merged)
+
+
+def _define_and_assign_tags(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    asked = sound_requests(lake, *DEFINING_SCRIPTS, *ASSIGNING_SCRIPTS)
+    definitions = _define_tags(lake, requests.of_scripts(asked, DEFINING_SCRIPTS))
+    merged = tags.merge_tag_assignments(
+        lake.table("tag_assignments"), requests.of_scripts(asked, ASSIGNING_SCRIPTS), definitions
+    )
+    return definitions, lake.publish("tag_assignments", merged)

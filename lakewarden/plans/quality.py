@@ -1,13 +1,16 @@
 """Jobs that check what campuses delivered and what has been loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.frames import local_frame, union_all
+from lakewarden.frames import local_frame, spread, union_all
 from lakewarden.functions.delimited import field_texts
 from lakewarden.functions.sql import let, literal, literal_list, once, quote
 from lakewarden.functions.typed import changed_columns, typed_value
 from lakewarden.lake import Lake
+from lakewarden.operators import conform
 from lakewarden.operators.conform import by_feed, line_violations
 from lakewarden.operators.deliveries import current_deliveries, lines_of, rank_deliveries
 from lakewarden.registrations import (
@@ -20,8 +23,11 @@ from lakewarden.registrations import (
     TERM,
     YEAR,
 )
+from lakewarden.sources.text import decode_lines
 from lakewarden.spec import Feed
 
+RENAMED_COLUMNS = tuple(dict.fromkeys(name for feed in FEEDS for name in feed.renames.values()))
+
 
 def cast_to_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each current delivery break their declared type, why, and an example."""
@@ -33,6 +39,22 @@ def cast_to_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conform_columns(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = (STUDENT, *RENAMED_COLUMNS)
+) -> DataFrame:
+    """Current delivered lines under their typed column names, with the values just as sent.
+
+    This is where to look up a value that its conversion turned into null.
+    """
+    lines = _current_lines(Lake(spark, data_dir))
+
+    def conformed(feed: Feed) -> DataFrame:
+        raw = decode_lines(lines.filter(F.col("feed") == feed.name), feed.raw)
+        return conform.conform_columns(raw, feed.typed, feed.renames)
+
+    return union_all(map(conformed, FEEDS)).select(*PARTITION, *columns)
+
+
 def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank, filled and distinct counts and the greatest length of every delivered field.
 
@@ -79,7 +101,7 @@ def delivery_corrections_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("deliveries", F.count("*").over(Window.partitionBy("feed", *PARTITION)))
         .filter("deliveries >= 2 AND recency <= 2")
     )
-    lines = lines_of(lake.table("landing_lines"), last_two.select("file_id", "feed", "recency", *PARTITION))
+    lines = lines_of(lake.table("landing_lines"), last_two)
     last_lines = (
         lines.selectExpr("*", f"{once(by_feed(FEEDS, _student_number))} AS {STUDENT}")
         .filter(IS_KNOWN_STUDENT)
@@ -179,7 +201,7 @@ def audit_loaded_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _current_lines(lake: Lake) -> DataFrame:
     current = current_deliveries(lake.table("landing_files"), FEEDS)
-    return lines_of(lake.table("landing_lines"), current.select("file_id", "feed", *PARTITION))
+    return lines_of(spread(lake.table("landing_lines")), current)
 
 
 def _student_number(feed: Feed) -> str:

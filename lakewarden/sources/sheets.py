@@ -41,9 +41,7 @@ SCRIPT_CELLS = {
 LIST_CELLS = ("VALUES", "VALUES1", "VALUES2", "VALUES3", "COLUMNS", "EXCLUDED", *_PERMISSIONS)
 
 
-def read_sheet_files(
-    spark: SparkSession, path: str, script: str, env: str, first_sheet_id: int = 1
-) -> DataFrame:
+def read_sheet_files(spark: SparkSession, path: str, script: str, env: str) -> DataFrame:
     """Read the sheet files at ``path`` into the ``sheet_lines`` layout.
 
     Sheets are numbered in the order of their paths, and ``seq`` follows sheet and then line.
@@ -58,7 +56,7 @@ def read_sheet_files(
         "monotonically_increasing_id() AS order_in_split",
     )
     files = sorted(control_rows(lines.select("file_path").distinct(), "sheets"))
-    numbered = ({**file.asDict(), "sheet_id": n} for n, file in enumerate(files, first_sheet_id))
+    numbered = ({**file.asDict(), "sheet_id": n} for n, file in enumerate(files, start=1))
     sheet_ids = local_frame(spark, numbered, "file_path string, sheet_id bigint")
     in_file_order = Window.partitionBy("sheet_id").orderBy("file_block_start", "order_in_split")
     return (
