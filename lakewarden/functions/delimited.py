@@ -15,6 +15,9 @@ from lakewarden.functions.sql import (
 )
 from lakewarden.spec import Column, Delimiters, TableSpec
 
+_LINE_BREAK_LETTERS = {"n": "\n", "r": "\r"}
+_REFUSE = "raise_error('a value cannot be written with the delimiters declared for the table')"
+
 
 def cut_line(line: str, spec: TableSpec) -> str:
     """The fields of a line, as the input of `decode_columns`."""
@@ -50,10 +53,11 @@ def field_texts(line: str, spec: TableSpec) -> str:
 
 def encode_line(spec: TableSpec) -> str:
     """The line that holds a row's data columns. A value that could not be read back is an error."""
+    marks = spec.delimiters
     if spec.is_csv:
         row = ", ".join(quote(column.name) for column in spec.columns)
-        return f"to_csv(struct({row}), {_csv_options(spec)})"
-    marks = spec.delimiters
+        line = f"to_csv(struct({row}), {_csv_options(spec)})"
+        return let("_line", line, f"IF({_breaks_line('_line', marks)}, {_REFUSE}, _line)")
     if any(map(_is_nested, spec.columns)):
         reserved = marks.field + marks.item + marks.map_key
         fields = ", ".join(_encode(column, reserved, marks) for column in spec.columns)
@@ -125,7 +129,7 @@ def _unescape(text: str, marks: Delimiters) -> str:
         return text
     escape, plain = regex_literal(marks.escape), text
     if marks.escape_line_breaks:
-        for letter, line_break in (("n", "\n"), ("r", "\r")):
+        for letter, line_break in _LINE_BREAK_LETTERS.items():
             coded = f"(?<!{escape})((?:{escape}{escape})*+){escape}{letter}"
             plain = f"regexp_replace({plain}, {literal(coded)}, {literal('$1' + line_break)})"
     plain = f"regexp_replace({plain}, {literal(f'(?s){escape}(.)')}, '$1')"
@@ -145,6 +149,10 @@ def _line_ends(marks: Delimiters) -> str:
     return marks.line or "\r\n"
 
 
+def _breaks_line(text: str, marks: Delimiters) -> str:
+    return f"{text} RLIKE {literal(f'[{regex_literal(_line_ends(marks))}]')}"
+
+
 def _encode(column: Column, reserved: str, marks: Delimiters) -> str:
     def text(value: str) -> str:
         return _encode_text(f"CAST({value} AS string)", reserved, marks)
@@ -159,19 +167,18 @@ def _encode(column: Column, reserved: str, marks: Delimiters) -> str:
 
 
 def _encode_text(text: str, reserved: str, marks: Delimiters) -> str:
-    refuse = "raise_error('a value cannot be written with the delimiters declared for the table')"
     is_marker = f"{text} = {literal(marks.null)}"
     if marks.escape is None:
         is_special = f"{text} RLIKE {literal(_special(reserved, marks))}"
-        return f"IF({is_marker} OR {is_special}, {refuse}, {text})"
+        return f"IF({is_marker} OR {is_special}, {_REFUSE}, {text})"
     pattern = literal(f"[{regex_literal(reserved + marks.escape)}]")
     escaped = f"regexp_replace({text}, {pattern}, {literal(regex_literal(marks.escape) + '$0')})"
     if marks.escape_line_breaks:
-        for letter, line_break in (("n", "\n"), ("r", "\r")):
+        for letter, line_break in _LINE_BREAK_LETTERS.items():
             escaped = f"replace({escaped}, {literal(line_break)}, {literal(marks.escape + letter)})"
-    breaks_line = f"_escaped RLIKE {literal(f'[{regex_literal(_line_ends(marks))}]')}"
+    breaks_line = _breaks_line("_escaped", marks)
     checked = (
-        f"CASE WHEN {breaks_line} OR ({is_marker} AND {text} = '') THEN {refuse}"
+        f"CASE WHEN {breaks_line} OR ({is_marker} AND {text} = '') THEN {_REFUSE}"
         f" WHEN _escaped = {literal(marks.null)} THEN concat({literal(marks.escape)}, _escaped)"
         " ELSE _escaped END"
     )

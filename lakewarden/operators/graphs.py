@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lakewarden.frames import materialize, splittable, union_all
 
+SHORTCUTS_PER_EDGE = 8
+WIDEST_SHORTCUT_NODE = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge (``node``, ``other``), with the least node of its ``component``.
@@ -57,29 +60,23 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def shortest_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest edges (``node`` to ``target``) from each ``source`` to every other ``node``.
 
-    A breadth-first search whose stride doubles: the edges are joined with themselves for as long
-    as that does not make them more, as it would around a hub, and are then used as they are.
+    Each pass goes on from the distances that the last one improved. Beside the edges it may take
+    shortcuts of 2, 4, 8... edges, which only speed it up and so can be left out where they would
+    be many.
     """
-    hops = materialize(edges.select("node", "target").distinct(), "hops")
-    start = sources.selectExpr("source", "source AS node", "0 AS distance").distinct()
-    reached, horizon, stride = materialize(start, "reached"), 1, 1
-    most_hops, may_double = hops.count(), True
-    while True:
-        # All distances below the horizon are known; one hop from its last stride finds the next.
-        frontier = reached.filter(f"distance >= {horizon - stride}")
-        further = frontier.join(hops, "node").selectExpr(
-            "source", "target AS node", f"distance + {stride} AS distance"
-        )
-        nearest = reached.unionByName(further).groupBy("source", "node").min("distance")
-        reached = materialize(nearest.toDF("source", "node", "distance"), "reached")
-        horizon += stride
-        if reached.filter(f"distance = {horizon - 1}").isEmpty():
-            return reached.filter("distance > 0")
-        may_double = may_double and _two_hop_walks(hops) <= most_hops
-        if may_double:
-            onward = hops.selectExpr("node AS target", "target AS beyond")
-            doubled = hops.join(onward, "target").selectExpr("node", "beyond AS target")
-            hops, stride = materialize(doubled.distinct(), "hops"), stride * 2
+    hops = shortcuts = materialize(edges.selectExpr("node", "target", "1 AS span").distinct(), "hops")
+    most_shortcuts = SHORTCUTS_PER_EDGE * hops.count()
+    start = sources.selectExpr("source", "source AS node", "0 AS distance", "true AS improved")
+    reached = materialize(start.distinct(), "reached")
+    while not reached.filter("improved").isEmpty():
+        reached = materialize(_hop_further(reached, hops), "reached")
+        if shortcuts is not None:
+            shortcuts = materialize(_doubled(shortcuts), "hops")
+            if 0 < shortcuts.count() <= most_shortcuts:
+                hops = hops.unionByName(shortcuts)
+            else:
+                shortcuts = None
+    return reached.filter("distance > 0").drop("improved")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -124,8 +121,33 @@ def _summarize_levels(state: DataFrame) -> DataFrame:
     )
 
 
-def _two_hop_walks(edges: DataFrame) -> float:
-    """The size of the edges' join with themselves, from their degrees alone."""
-    ends = edges.selectExpr("stack(2, node, true, target, false) AS (node, leaves)")
-    walks = F.expr("double(count_if(leaves)) * count_if(NOT leaves)").alias("walks")
-    return ends.groupBy("node").agg(walks).agg(F.sum("walks")).first()[0] or 0
+def _hop_further(reached: DataFrame, hops: DataFrame) -> DataFrame:
+    offers = (
+        reached.filter("improved")
+        .join(hops, "node")
+        .selectExpr("source", "target AS node", "distance + span AS offered")
+    )
+    return (
+        union_all([reached, offers])
+        .groupBy("source", "node")
+        .agg(
+            F.expr("least(min(distance), min(offered))").alias("distance"),
+            F.expr("NOT least(min(distance), min(offered)) <=> min(distance)").alias("improved"),
+        )
+    )
+
+
+def _doubled(hops: DataFrame) -> DataFrame:
+    """Two hops in a row as one, except across a hub, where many would meet many."""
+    narrow = (
+        hops.selectExpr("stack(2, node, true, target, false) AS (target, leaves)")
+        .groupBy("target")
+        .agg(F.expr("least(count_if(leaves), count_if(NOT leaves))").alias("width"))
+        .filter(f"width BETWEEN 1 AND {WIDEST_SHORTCUT_NODE}")
+    )
+    return (
+        hops.join(splittable(narrow), "target", "left_semi")
+        .join(hops.selectExpr("node AS target", "target AS beyond"), "target")
+        .selectExpr("node", "beyond AS target", "2 * span AS span")
+        .distinct()
+    )

@@ -14,10 +14,11 @@ _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 def equivalent_sql(root: Path) -> dict[str, str]:
     """One self-contained statement per SQL file under ``root``, by job name."""
     files = sorted(path for path in root.rglob("*.sql") if path.parent.name != SHARED.name)
-    return {path.stem: _statement(path.read_text()) for path in files}
+    return {path.stem: with_shared_parts(path.read_text()) for path in files}
 
 
-def _statement(query: str) -> str:
+def with_shared_parts(query: str) -> str:
+    """A query preceded by the shared parts that it uses."""
     shared = _shared_parts(query)
     tables = ",\n".join(f"{name} AS (\n{text})" for name, text in shared.items())
     return f"WITH {tables}\nSELECT * FROM (\n{query})" if shared else query
