@@ -27,8 +27,17 @@ from lakewarden.streaming import quality as quality_stream
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(ingest, quality, quality_stream, tables, deploy),
-    *(policy, grant_stream, access, audit, reports, students),
+    ingest,
+    quality,
+    quality_stream,
+    tables,
+    deploy,
+    policy,
+    grant_stream,
+    access,
+    audit,
+    reports,
+    students,
 )
 
 
@@ -64,13 +73,12 @@ def stream_landing_to_typed(
 
 
 def jobs() -> dict[str, Job]:
-    """The jobs on a landing folder, and every public function of ``(spark, data_dir, ...)``."""
+    """The jobs on a landing folder, and every function of ``(spark, data_dir, ...)``."""
     found = [landing_to_sql, route_landing_files, stream_landing_to_typed]
     for module in _JOB_MODULES:
-        for name, member in vars(module).items():
-            is_public = inspect.isfunction(member) and not name.startswith("_")
-            if is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                found.append(member)
+        for function in filter(inspect.isfunction, vars(module).values()):
+            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                found.append(function)
     return {job.__name__: job for job in found}
 
 
@@ -88,11 +96,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakewarden", description="Run one job of the lake.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job).replace("`", "")
+        command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--output", help="write the whole report as Parquet to this new folder")
+        command.add_argument("--output", help="a new folder for the whole report, as Parquet")
         command.add_argument("--show", type=int, default=50, help="rows to print without --output")
     return parser
 

@@ -44,7 +44,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def control_rows(df: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
-    """Collect values that shape a plan, such as paths or predicates; refuse if there are too many."""
+    """Collect values that shape a plan, such as paths or predicates; too many are refused."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"more than {limit} {what} in one run; narrow the request")
@@ -56,14 +56,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataF
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a scan, known from their listing without reading them."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal a small table's rows out to all cores, ahead of costly work on each row.
 
     Such a table has too few row groups to keep the cores busy. A large one is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return table.repartition(cores) if stored_bytes < cores * MIN_BYTES_PER_CORE else table
+    return table.repartition(cores) if stored_bytes(table) < cores * MIN_BYTES_PER_CORE else table
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def splittable(aggregated: DataFrame) -> DataFrame:
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
+    """Run independent Spark actions side by side, so that no one's last tasks idle the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

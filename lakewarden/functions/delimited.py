@@ -15,6 +15,11 @@ from lakewarden.functions.sql import (
 )
 from lakewarden.spec import Column, Delimiters, TableSpec
 
+# from_csv ends a row at this character and runs the rest into the next row. While a line is
+# parsed, the line terminator stands in for it, which no line can hold.
+_CSV_ROW_END = "\uffff"
+# Readers drop this character at the start of a file, so it is escaped where that is possible.
+_BYTE_ORDER_MARK = "\ufeff"
 _LINE_BREAK_LETTERS = {"n": "\n", "r": "\r"}
 _REFUSE = "raise_error('a value cannot be written with the delimiters declared for the table')"
 
@@ -23,7 +28,8 @@ def cut_line(line: str, spec: TableSpec) -> str:
     """The fields of a line, as the input of `decode_columns`."""
     if spec.is_csv:
         schema = ", ".join(f"{quote(column.name)} string" for column in spec.columns)
-        return f"from_csv({line}, {literal(schema)}, {_csv_options(spec)})"
+        safe = f"replace({line}, {literal(_CSV_ROW_END)}, {_csv_stand_in(spec)})"
+        return f"from_csv({safe}, {literal(schema)}, {_csv_options(spec)})"
     return _split(line, spec.delimiters.field, spec.delimiters)
 
 
@@ -33,7 +39,7 @@ def decode_columns(fields: str, spec: TableSpec) -> list[str]:
     decoded = []
     for position, column in enumerate(spec.columns):
         if spec.is_csv:
-            value = f"{fields}.{quote(column.name)}"
+            value = _csv_field(fields, column, spec)
         else:
             value = _decode(f"get({fields}, {position})", column, marks)
         if column.value_type != "string":
@@ -45,12 +51,31 @@ def decode_columns(fields: str, spec: TableSpec) -> list[str]:
 def field_texts(line: str, spec: TableSpec) -> str:
     """The decoded text of the fields that a line has, as a list in column order."""
     if spec.is_csv:
-        cells = ", ".join(f"_row.{quote(column.name)}" for column in spec.columns)
+        cells = ", ".join(_csv_field("_row", column, spec) for column in spec.columns)
         return let("_row", cut_line(line, spec), f"array({cells})")
     declared = f"slice({cut_line(line, spec)}, 1, {len(spec.columns)})"
     return f"transform({declared}, _field -> {_decode_text('_field', spec.delimiters)})"
 
 
+def is_plain(spec: TableSpec) -> bool:
+    """Whether every separator in a line ends a field, and none can be mistaken for padding."""
+    return not spec.is_csv and not spec.delimiters.escape and spec.delimiters.field != " "
+
+
+def trimmed_fields(line: str, spec: TableSpec) -> str:
+    """The fields of a line that `is_plain`, without padding and with null markers made empty.
+
+    Few lines have either, so those are tidied as a whole and no field needs a look of its own.
+    """
+    separator, marker = spec.delimiters.field, spec.delimiters.null
+    starts, ends = f"(?<![^{regex_literal(separator)}])", f"(?![^{regex_literal(separator)}])"
+    untidy = f"{starts}(?:{regex_literal(marker)}{ends}| ++)|(?<! ) ++{ends}"
+    signs = (f"contains({line}, {literal(s)})" for s in (f" {separator}", f"{separator} ", marker))
+    needs_tidying = " OR ".join([*signs, f"trim({line}) <> {line}"])
+    tidied = f"IF({needs_tidying}, regexp_replace({line}, {literal(untidy)}, ''), {line})"
+    return cut_line(tidied, spec)
+
+
 def encode_line(spec: TableSpec) -> str:
     """The line that holds a row's data columns. A value that could not be read back is an error."""
     marks = spec.delimiters
@@ -85,6 +110,14 @@ def _csv_options(spec: TableSpec) -> str:
     return f"map({literal_list(text for option in options.items() for text in option)})"
 
 
+def _csv_stand_in(spec: TableSpec) -> str:
+    return literal(spec.delimiters.line or "\n")
+
+
+def _csv_field(fields: str, column: Column, spec: TableSpec) -> str:
+    return f"replace({fields}.{quote(column.name)}, {_csv_stand_in(spec)}, {literal(_CSV_ROW_END)})"
+
+
 def _is_nested(column: Column) -> bool:
     return column.value_type.startswith(("array<", "map<"))
 
@@ -142,7 +175,11 @@ def _join(texts: str, separator: str, marks: Delimiters) -> str:
 
 def _special(reserved: str, marks: Delimiters) -> str:
     """A pattern for any character that cannot be written as it is."""
-    return f"[{regex_literal(reserved + (marks.escape or '') + _line_ends(marks))}]"
+    return f"[{regex_literal(_escapable(reserved, marks) + _line_ends(marks))}]"
+
+
+def _escapable(reserved: str, marks: Delimiters) -> str:
+    return reserved + marks.escape + _BYTE_ORDER_MARK if marks.escape else reserved
 
 
 def _line_ends(marks: Delimiters) -> str:
@@ -171,7 +208,7 @@ def _encode_text(text: str, reserved: str, marks: Delimiters) -> str:
     if marks.escape is None:
         is_special = f"{text} RLIKE {literal(_special(reserved, marks))}"
         return f"IF({is_marker} OR {is_special}, {_REFUSE}, {text})"
-    pattern = literal(f"[{regex_literal(reserved + marks.escape)}]")
+    pattern = literal(f"[{regex_literal(_escapable(reserved, marks))}]")
     escaped = f"regexp_replace({text}, {pattern}, {literal(regex_literal(marks.escape) + '$0')})"
     if marks.escape_line_breaks:
         for letter, line_break in _LINE_BREAK_LETTERS.items():

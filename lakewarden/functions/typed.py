@@ -20,12 +20,16 @@ _SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "integer": 9, "bigint": 1
 
 def typed_value(text: str, column: Column) -> str:
     """The value of ``text`` in the column's type; null if it is blank or a violation."""
-    trimmed = f"trim({text})"
+    return trimmed_to_type(f"trim({text})", column)
+
+
+def trimmed_to_type(text: str, column: Column) -> str:
+    """`typed_value` for text that is known to have no spaces at its ends."""
     if column.width is not None:
-        return f"IF({trimmed} <> '' AND length({trimmed}) <= {column.width}, {trimmed}, NULL)"
+        return f"IF(length({text}) > 0 AND length({text}) <= {column.width}, {text}, NULL)"
     form = _number_form(column)
-    allowed = f"{trimmed} RLIKE {literal(form)}" if form else f"{trimmed} <> ''"
-    return f"IF({allowed}, try_cast({trimmed} AS {column.value_type}), NULL)"
+    allowed = f"{text} RLIKE {literal(form)}" if form else f"{text} <> ''"
+    return f"IF({allowed}, try_cast({text} AS {column.value_type}), NULL)"
 
 
 def violations(texts: str, columns: Sequence[Column | None]) -> str:

@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden.operators.catalog import create_database
 from lakewarden.schemas import SOURCE_TABLES
 from lakewarden.sources.versioned import VersionedTable
 from lakewarden.storage import join_path, scratch_dir
@@ -28,6 +29,9 @@ class Lake:
         folders = f"{self.data_dir}\n{self.work_dir}"
         return "lake_" + hashlib.sha256(folders.encode()).hexdigest()[:12]
 
+    def create_database(self) -> str:
+        return create_database(self.spark, self.database, location=self.path("database"))
+
     def path(self, *parts: str) -> str:
         return join_path(self.work_dir, *parts)
 

@@ -54,21 +54,27 @@ def create_database(
     return database
 
 
+def define_table(spark: SparkSession, spec: TableSpec, database: str) -> str:
+    """Create the external table unless it exists, without partitions, and return its name."""
+    stored, name = quote(database, _stored_name(spec)), quote(database, spec.name)
+    statement = _create_statement(spec, stored)
+    if spec.partition_keys:
+        make_folder(spark, spec.location)
+    spark.sql(statement)
+    if spec.is_text:
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {_decoding_query(spec, stored)}")
+    return name
+
+
 def register_table(spark: SparkSession, spec: TableSpec, database: str) -> str:
     """Make the files of ``spec`` queryable by name and load their partitions; return that name.
 
     An existing definition is left as it is, so this can be repeated.
     """
-    stored = quote(database, _stored_name(spec))
-    statement = _create_statement(spec, stored)
-    make_folder(spark, spec.location)
-    spark.sql(statement)
+    name, stored = define_table(spark, spec, database), quote(database, _stored_name(spec))
     if spec.partition_keys:
         spark.catalog.recoverPartitions(stored)
     spark.catalog.refreshTable(stored)
-    name = quote(database, spec.name)
-    if spec.is_text:
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {_decoding_query(spec, stored)}")
     return name
 
 

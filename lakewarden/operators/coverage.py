@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import union_all
+from lakewarden.frames import materialize, union_all
 from lakewarden.functions.resources import DIRECT_KINDS, IS_DIRECT, TAG_POLICY
 from lakewarden.functions.sql import literal, literal_list, once, sorted_text
 from lakewarden.operators.definitions import TABLE
@@ -41,7 +41,7 @@ def covered_columns(
     if TAG_POLICY in kinds:
         routes.append(_covered_by_tags(selects.filter(f"kind = '{TAG_POLICY}'"), governed))
     kept = [name for name in grants.columns if name != "detail"]
-    covered = union_all(route.select(*kept, *TABLE, "columns", "row_expression") for route in routes)
+    covered = union_all(routes).select(*kept, *TABLE, "columns", "row_expression")
     return covered.withColumn("column_name", F.explode("columns")).drop("columns")
 
 
@@ -70,33 +70,41 @@ def table_access(grants: DataFrame, governed: Governed) -> DataFrame:
 def column_exposure(
     grants: DataFrame, governed: Governed, tag_key: str, tag_value: str
 ) -> DataFrame:
-    """Who can read, and pass on, each column that has the tag's value or lacks the tag."""
-    watched = (
+    """Who can read, and pass on, each column that has the tag's value or lacks the tag.
+
+    Grants are resolved against those columns only.
+    """
+    value = f"tags[{literal(tag_key)}]"
+    watched = materialize(
         governed.column_groups()
-        .selectExpr("*", f"tags[{literal(tag_key)}] AS tag_value")
-        .filter(f"tag_value IS NULL OR tag_value = {literal(tag_value)}")
-        .selectExpr(*TABLE, "explode(columns) AS column_name", "tag_value", "true AS watched")
+        .filter(f"size(columns) > 0 AND ({value} IS NULL OR {value} = {literal(tag_value)})")
+        .groupBy(*TABLE)
+        .agg(
+            F.expr("flatten(collect_list(columns)) AS columns"),
+            F.expr(f"flatten(collect_list(columns) FILTER (WHERE {value} IS NULL)) AS untagged"),
+        ),
+        "watched-columns",
     )
     readers = (
-        covered_columns(grants, governed)
+        covered_columns(grants, governed._replace(tables=watched.drop("untagged")))
         .groupBy(*TARGET, "principal")
         .agg(
             F.expr(f"bool_or(kind = '{TAG_POLICY}')").alias("by_tags"),
             F.bool_or("grantable").alias("delegates"),
         )
     )
+    every_column = watched.selectExpr("*", "explode(columns) AS column_name").selectExpr(
+        *TARGET, "array_contains(untagged, column_name) AS lacks_tag"
+    )
     return (
-        union_all([watched, readers])
+        union_all([every_column, readers])
         .groupBy(*TARGET)
         .agg(
-            F.bool_or("watched").alias("watched"),
-            F.expr(f"IF(count(tag_value) > 0, {literal(tag_value)}, NULL)").alias(tag_key),
+            F.expr(f"IF(bool_or(lacks_tag), NULL, {literal(tag_value)})").alias(tag_key),
             F.count("principal").alias("readers"),
             F.count_if("by_tags").alias("tag_readers"),
             F.count_if("delegates").alias("delegators"),
         )
-        .filter("watched")
-        .drop("watched")
     )
 
 
@@ -134,7 +142,6 @@ def _covered_directly(grants: DataFrame, governed: Governed) -> DataFrame:
 
 
 def _covered_by_tags(grants: DataFrame, governed: Governed) -> DataFrame:
-    askers = grants.selectExpr(
-        "*", "detail.lf_tag_policy.expression AS terms", "string(NULL) AS row_expression"
-    )
-    return match_expressions(askers, governed.column_groups(), governed.assignments)
+    askers = grants.selectExpr("*", "detail.lf_tag_policy.expression AS terms")
+    matches = match_expressions(askers, governed.column_groups(), governed.assignments)
+    return matches.selectExpr("*", "string(NULL) AS row_expression")

@@ -6,7 +6,7 @@ A delivery is the full content of its partition, and the latest one counts: the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.frames import broadcast_if_small
@@ -24,31 +24,31 @@ def partition_keys(feeds: Sequence[Feed]) -> list[str]:
 def route_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add ``feed`` and the partition keys that ``file_name`` gives; null if no feed takes it."""
 
-    def from_name(value_of) -> str:
-        branches = []
-        for feed in feeds:
-            pattern = literal(rf"\A(?:{feed.file_pattern})\z")
-            branches.append(f"WHEN file_name RLIKE {pattern} THEN {value_of(feed, pattern)}")
-        return f"CASE {' '.join(branches)} END"
-
-    def key_value(key: str) -> str:
-        return from_name(
-            lambda feed, pattern: (
-                f"regexp_replace(file_name, {pattern}, {literal(feed.partition_values[key])})"
-            )
+    def route(feed: Feed) -> str:
+        pattern = literal(rf"\A(?:{feed.file_pattern})\z")
+        keys = ", ".join(
+            f"regexp_replace(file_name, {pattern}, {literal(feed.partition_values[key])})"
+            f" AS {quote(key)}"
+            for key in partition_keys(feeds)
         )
+        return f"WHEN file_name RLIKE {pattern} THEN struct({literal(feed.name)} AS feed, {keys})"
 
-    keys = (f"{key_value(key)} AS {quote(key)}" for key in partition_keys(feeds))
-    return files.selectExpr("*", f"{from_name(lambda feed, _: literal(feed.name))} AS feed", *keys)
+    routed = files.withColumn("_route", F.expr(f"CASE {' '.join(map(route, feeds))} END"))
+    return routed.select(*files.columns, "_route.*")
 
 
 def rank_deliveries(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The files that are deliveries, routed, with their ``recency``: 1 for the current one."""
-    latest_first = Window.partitionBy("feed", *partition_keys(feeds)).orderBy(
-        F.desc("arrived_at"), F.desc("file_name")
-    )
     deliveries = route_files(files, feeds).filter("feed IS NOT NULL")
-    return deliveries.withColumn("recency", F.row_number().over(latest_first))
+    return deliveries.withColumn("recency", _recency("feed", *partition_keys(feeds)))
+
+
+def with_status(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """All files, routed, with the ``status`` current, superseded or unrouted."""
+    each_stray_alone = F.expr("IF(feed IS NULL, file_name, NULL)")
+    is_latest = _recency("feed", *partition_keys(feeds), each_stray_alone) == 1
+    status = F.when(F.col("feed").isNull(), "unrouted").when(is_latest, "current")
+    return route_files(files, feeds).withColumn("status", status.otherwise("superseded"))
 
 
 def current_deliveries(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -61,3 +61,8 @@ def lines_of(lines: DataFrame, files: DataFrame, on: str = "file_id") -> DataFra
     The file list is broadcast where its size allows, so a huge file stays spread over its tasks.
     """
     return lines.join(broadcast_if_small(files), on)
+
+
+def _recency(*rivals: str | Column) -> Column:
+    latest_first = Window.partitionBy(*rivals).orderBy(F.desc("arrived_at"), F.desc("file_name"))
+    return F.row_number().over(latest_first)

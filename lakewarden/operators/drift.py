@@ -163,7 +163,7 @@ _ATTRIBUTE_DIFFERS = {
     "comment": "(NOT new_comment <=> old_comment)",
     "bucketing": "(NOT new_bucketing <=> old_bucketing)",
     "input_format": "(NOT new_input_format <=> old_input_format)",
-    "output_format": "(new_output_format IS NOT NULL AND NOT new_output_format <=> old_output_format)",
+    "output_format": "(NOT nvl(new_output_format, old_output_format) <=> old_output_format)",
     "location": "(new_location IS NULL OR NOT new_location <=> old_location)",
 }
 

@@ -83,7 +83,7 @@ def with_targets(grants: DataFrame) -> DataFrame:
 
 
 def sheet_changes(requests: DataFrame) -> DataFrame:
-    """Good requests of grant and revoke sheets as permission records with ``seq`` and ``revoke``."""
+    """Good grant and revoke requests as permission records with ``seq`` and ``revoke``."""
     named_filter = (cell("DB"), cell("TABLE"), cell("FILTER"))
     resource = f"""CASE substring_index(script, '_', -1)
         WHEN 'tags' THEN {resource_of("lf_tag_policy", "'TABLE'", tag_terms())}

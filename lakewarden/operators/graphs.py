@@ -64,8 +64,8 @@ def shortest_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     shortcuts of 2, 4, 8... edges, which only speed it up and so can be left out where they would
     be many.
     """
-    hops = shortcuts = materialize(edges.selectExpr("node", "target", "1 AS span").distinct(), "hops")
-    most_shortcuts = SHORTCUTS_PER_EDGE * hops.count()
+    hops = materialize(edges.selectExpr("node", "target", "1 AS span").distinct(), "hops")
+    shortcuts, most_shortcuts = hops, SHORTCUTS_PER_EDGE * hops.count()
     start = sources.selectExpr("source", "source AS node", "0 AS distance", "true AS improved")
     reached = materialize(start.distinct(), "reached")
     while not reached.filter("improved").isEmpty():

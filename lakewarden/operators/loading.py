@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.frames import control_rows, local_frame, run_together, union_all
+from lakewarden.functions.sql import once
 from lakewarden.operators.conform import check_on_error, fail_if_any, line_violations, typed_rows
-from lakewarden.operators.deliveries import partition_keys, rank_deliveries, route_files
+from lakewarden.operators.deliveries import partition_keys, with_status
 from lakewarden.registrations import FEEDS
 from lakewarden.sources.landing import read_landed_lines
 from lakewarden.sources.tables import (
@@ -52,7 +53,8 @@ class Zones:
         return feed.raw.at(self.path("raw", feed.raw.name))
 
     def typed(self, feed: Feed) -> TableSpec:
-        return feed.typed.at(self.path("typed", feed.typed.name))
+        """The typed table, named so that the folder ``typed`` can be a job's ``data_dir``."""
+        return feed.typed.at(self.path("typed", f"{feed.typed.name}.parquet"))
 
     def quarantine(self, feed: Feed) -> TableSpec:
         """Rejected lines with their failed columns, partitioned like the typed table."""
@@ -76,7 +78,7 @@ class Ledger:
 
     def files(self) -> DataFrame:
         """Every file seen, with its feed, partition keys and ``status``."""
-        return self._with_status(self._seen())
+        return with_status(self._seen(), self.feeds)
 
     @contextmanager
     def advancing(self, files: DataFrame) -> Iterator[list[dict]]:
@@ -93,7 +95,7 @@ class Ledger:
             .agg(latest)
             .select("file_name", "latest.*")
         )
-        new = control_rows(self._with_status(known).filter("NOT done"), "new landed files")
+        new = control_rows(with_status(known, self.feeds).filter("NOT done"), "new landed files")
         yield [file.asDict() for file in new if file.status != "superseded"]
         if new:
             self.table.publish(known.drop("done"))
@@ -102,12 +104,6 @@ class Ledger:
         seen = self.table.read(self.SCHEMA)
         return local_frame(self.spark, [], self.SCHEMA) if seen is None else seen
 
-    def _with_status(self, files: DataFrame) -> DataFrame:
-        status = F.expr("IF(recency = 1, 'current', 'superseded')")
-        deliveries = rank_deliveries(files, self.feeds).withColumn("status", status).drop("recency")
-        unrouted = route_files(files, self.feeds).filter("feed IS NULL")
-        return deliveries.unionByName(unrouted.withColumn("status", F.lit("unrouted")))
-
 
 def route_to_raw(files: DataFrame, landing: str, zones: Zones) -> None:
     """Deliver the lines of new landed files, unchanged, to their raw partitions.
@@ -203,7 +199,8 @@ def load_lines(
     rows = typed_rows(accepted.sortWithinPartitions(*zones.keys), feed)
     writes = [partial(write_table, rows, typed, clustered=True)]
     if on_error == "reject":
-        rejected = lines.withColumn("failed_columns", F.expr(failed)).filter("size(failed_columns) > 0")
+        checked = lines.withColumn("failed_columns", F.expr(once(failed)))
+        rejected = checked.filter("size(failed_columns) > 0")
         writes.append(partial(write_table, rejected, quarantine, clustered=clustered))
     with (
         replacing_partitions(spark, typed, partitions),

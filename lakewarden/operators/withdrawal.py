@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.frames import materialize
 from lakewarden.registrations import (
     IS_KNOWN_STUDENT,
     LEVEL,
@@ -23,15 +24,18 @@ from lakewarden.registrations import (
 
 CASE = [STUDENT, YEAR, TERM]
 
+_GRADED_UNITS = "units_attempted_ttd_graded_uc"
+
 CODES = [LEVEL, "class_year_code", "registration_status_code", "part_time_code"]
 # Each measure, and the greatest value that is taken at face value.
 MEASURES = {
-    "grade_average": ("try_divide(grade_points_ttd_uc, units_attempted_ttd_graded_uc)", 4),
-    "pass_rate": ("try_divide(units_passed_ttd_graded_uc, units_attempted_ttd_graded_uc)", 1),
+    "grade_average": (f"try_divide(double(grade_points_ttd_uc), {_GRADED_UNITS})", 4),
+    "pass_rate": (f"try_divide(double(units_passed_ttd_graded_uc), {_GRADED_UNITS})", 1),
     "has_incomplete": ("sign(units_incomplete_ttd_uc)", 1),
-    "course_load": (THIRD_WEEK_LOAD, 30),
+    "course_load": (THIRD_WEEK_LOAD, 40),
     "progress": ("units_completed_ttd", 400),
 }
+STEPS_PER_MEASURE = 20
 CODE_SLOTS = 1024
 REGULARIZATION = 0.001
 TOLERANCE = 1e-4
@@ -54,24 +58,31 @@ def withdrawal_cases(third_week: DataFrame, end_of_term: DataFrame) -> DataFrame
 def score_withdrawal_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
     """Learn from ``training`` alone, and add the estimated ``risk`` to ``cases``.
 
-    Where the past has just one outcome, or no case at all, everyone gets its smoothed rate.
+    Cases with the same inputs and outcome become one weighted row, so the past is read once and
+    the iterations run over a table that stops growing with it. Where the past has just one
+    outcome, or no case at all, everyone gets its smoothed rate.
     """
-    total, withdrawn = training.agg(F.count("*"), F.count_if("withdrew")).first()
-    if withdrawn in (0, total):
-        return cases.withColumn("risk", F.lit((withdrawn + 1) / (total + 2)))
-    inputs = [f"{name}_{part}" for name in MEASURES for part in ("value", "missing")]
+    inputs = [f"{name}_{part}" for name in MEASURES for part in ("step", "missing")]
+    label = F.col("withdrew").cast("double").alias("label")
+    weighted = materialize(_with_inputs(training).groupBy(*CODES, *inputs, label).count(), "past")
+    outcomes = dict(weighted.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        rate = (outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)
+        return cases.withColumn("risk", F.lit(rate))
     stages = [
         FeatureHasher(numFeatures=CODE_SLOTS, inputCols=CODES, outputCol="codes"),
         VectorAssembler(inputCols=[*inputs, "codes"], outputCol="features"),
-        LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE),
+        LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE),
     ]
-    labelled = _with_inputs(training).withColumn("label", F.col("withdrew").cast("double"))
-    scored = Pipeline(stages=stages).fit(labelled).transform(_with_inputs(cases))
+    scored = Pipeline(stages=stages).fit(weighted).transform(_with_inputs(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def _with_inputs(cases: DataFrame) -> DataFrame:
-    """Each measure within its range, and a flag where it is missing, as for first-term students."""
-    values = (f"least(greatest({m}, 0), {top}) AS {m}_value" for m, (_, top) in MEASURES.items())
-    flags = (f"double({m} IS NULL) AS {m}_missing" for m in MEASURES)
-    return cases.selectExpr("*", *values, *flags)
+    """Each measure as a step of its range, and a flag where it is missing, as in a first term."""
+    steps = (
+        f"rint(least(greatest({name}, 0), {top}) * {STEPS_PER_MEASURE} / {top}) AS {name}_step"
+        for name, (_, top) in MEASURES.items()
+    )
+    flags = (f"double({name} IS NULL) AS {name}_missing" for name in MEASURES)
+    return cases.selectExpr("*", *steps, *flags)

@@ -17,7 +17,7 @@ from lakewarden.operators.governed import AccessRefused, govern, reader_rules
 from lakewarden.operators.grants import with_targets
 from lakewarden.operators.profiles import filled_rows
 from lakewarden.plans.policy import current_grants
-from lakewarden.registrations import CAMPUS, LEVEL, PARTITION, STUDENT, YEAR
+from lakewarden.registrations import CAMPUS, FEES, LEVEL, PARTITION, STUDENT, UNITS, YEAR
 from lakewarden.sources.tables import read_table
 from lakewarden.spec import Column
 
@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 
 # The database under which policies know the registration tables.
 DATABASE = "enroll_prod"
-UNITS = "units_completed_ttd"
-FEES = "professional_school_fee_amount"
 
 PROGRESS_COLUMNS = ("major_code", "class_year_code", UNITS, *PARTITION)
 ADVISING_COLUMNS = (

@@ -54,7 +54,7 @@ def role_permission_report(
     columns = tuple(Column(*field) for field in flat.dtypes)
     spec = TableSpec("role_permission", columns, (), lake.path("role_permission"), "parquet")
     write_table(flat, spec)
-    database = catalog.create_database(spark, lake.database, location=lake.path("database"))
+    database = lake.create_database()
     catalog.register_table(spark, spec, database)
     view = catalog.publish_view(spark, "role_permission_report", ROLE_PERMISSION_REPORT, database)
     return spark.table(view)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, spread, union_all
+from lakewarden.frames import control_rows, materialize, spread, union_all
 from lakewarden.lake import Lake
 from lakewarden.operators.catalog import create_database, query_database, register_table
 from lakewarden.operators.conform import by_feed, line_violations
@@ -16,9 +16,9 @@ from lakewarden.operators.loading import (
     route_to_raw,
 )
 from lakewarden.plans.tables import ENROLLMENT_QUESTION
-from lakewarden.registrations import FEEDS, PARTITION
+from lakewarden.registrations import END_OF_TERM, FEEDS, PARTITION, UNITS, WITHDREW
 from lakewarden.sources.landing import list_landing, read_landed_lines
-from lakewarden.sources.tables import read_table
+from lakewarden.sources.tables import read_table, write_table
 from lakewarden.sources.text import scan_lines
 
 
@@ -49,9 +49,8 @@ def reload_delivered_partitions(spark: SparkSession, data_dir: str, work_dir: st
     Reports each partition as kept, added, replaced or cleared, with figures from the stored tables.
     """
     lake, zones = Lake(spark, data_dir, work_dir), Zones(work_dir)
-    before = lake.publish(
-        "rows_before_reload", _typed_totals(spark, zones).selectExpr(*PARTITION, "rows AS rows_before")
-    )
+    stored = _typed_totals(spark, zones).selectExpr(*PARTITION, "rows AS rows_before")
+    before = materialize(stored, "before-reload")
     deliveries = current_deliveries(lake.table("landing_files"), FEEDS)
     load_deliveries(lake.table("landing_lines"), deliveries, zones)
     outcome = """CASE WHEN count(file_id) = 0 THEN 'kept' WHEN count(rows) = 0 THEN 'cleared'
@@ -112,6 +111,21 @@ def load_clean_deliveries(
     )
 
 
+def write_partitioned(batch: DataFrame, zones: Zones) -> DataFrame:
+    """Let typed end-of-term rows replace the partitions they cover, and sum up the whole table."""
+    spec = zones.typed(END_OF_TERM)
+    write_table(batch, spec)
+    return (
+        read_table(batch.sparkSession, spec)
+        .groupBy(*PARTITION)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"count_if({WITHDREW})").alias("withdrawn_rows"),
+            F.sum(UNITS).cast("double").alias("units"),
+        )
+    )
+
+
 def routing_report(spark: SparkSession, landing: str, zones: Zones) -> DataFrame:
     """Every routed file with its status, its lines, and how many of them the raw tables hold."""
     files = Ledger(spark, zones, "raw").files()
@@ -158,7 +172,7 @@ def _typed_totals(spark: SparkSession, zones: Zones) -> DataFrame:
     """The ``rows`` and completed ``units`` of each partition, as stored at this moment."""
     tables = (read_table(spark, zones.typed(feed)) for feed in zones.feeds)
     return (
-        union_all(table.select(*PARTITION, "units_completed_ttd") for table in tables)
+        union_all(table.select(*PARTITION, UNITS) for table in tables)
         .groupBy(*PARTITION)
-        .agg(F.count("*").alias("rows"), F.sum("units_completed_ttd").cast("double").alias("units"))
+        .agg(F.count("*").alias("rows"), F.sum(UNITS).cast("double").alias("units"))
     )

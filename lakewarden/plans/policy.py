@@ -169,7 +169,7 @@ def apply_revokes(
     prefix: str = "stg_",
     suffix: str = "_raw",
 ) -> DataFrame:
-    """Revoke by all sheets, and by configuration on tables with the prefix and suffix, in one step."""
+    """Revoke in one step by all sheets, and on the configured tables with the prefix and suffix."""
     lake = Lake(spark, data_dir, work_dir)
     configured = _configured_records(lake, prefix, suffix)
     return _apply_everything(lake, "revoke_", grants.apply_revokes, configured)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.frames import local_frame, spread, union_all
-from lakewarden.functions.delimited import field_texts
+from lakewarden.frames import local_frame, materialize, spread, union_all
+from lakewarden.functions.delimited import cut_line, field_texts
 from lakewarden.functions.sql import let, literal, literal_list, once, quote
 from lakewarden.functions.typed import changed_columns, typed_value
 from lakewarden.lake import Lake
@@ -61,18 +61,8 @@ def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     Values are counted within each task first. Most fields are codes with a handful of values, so
     little but names and student numbers reaches the shuffle, which spreads them by value.
     """
-
-    def padded_fields(feed: Feed) -> str:
-        missing = f"array_repeat(string(NULL), {len(feed.raw.columns)} - size(_texts))"
-        return let("_texts", field_texts("line", feed.raw), f"concat(_texts, {missing})")
-
-    value_counts = (
-        _current_lines(Lake(spark, data_dir))
-        .selectExpr(RECORD_TYPE, f"{by_feed(FEEDS, padded_fields)} AS fields")
-        .selectExpr(RECORD_TYPE, "posexplode_outer(fields) AS (position, text)")
-        .groupBy(RECORD_TYPE, F.expr("position + 1 AS field_no"), F.trim("text").alias("value"))
-        .agg(F.count("*").alias("n"))
-    )
+    lines = _current_lines(Lake(spark, data_dir))
+    value_counts = union_all(_value_counts(lines, feed) for feed in FEEDS)
     profile = value_counts.groupBy(RECORD_TYPE, "field_no").agg(
         F.expr("sum(IF(value IS NULL, n, 0))").alias("null_count"),
         F.expr("sum(IF(value = '', n, 0))").alias("blank_count"),
@@ -134,13 +124,18 @@ def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake(spark, data_dir)
     line_counts = lake.table("landing_lines").groupBy("file_id").agg(F.count("*").alias("lines"))
-    deliveries = rank_deliveries(lake.table("landing_files"), FEEDS).join(line_counts, "file_id", "left")
+    deliveries = rank_deliveries(lake.table("landing_files"), FEEDS)
     loaded = union_all(lake.table(feed.typed.name).select(*PARTITION) for feed in FEEDS)
-    facts = union_all([deliveries, loaded.groupBy(*PARTITION).agg(F.count("*").alias("loaded_rows"))])
+    facts = union_all(
+        [
+            deliveries.join(line_counts, "file_id", "left"),
+            loaded.groupBy(*PARTITION).agg(F.count("*").alias("loaded_rows")),
+        ]
+    )
+    facts = materialize(facts, "partitions")
+    terms, campuses = F.collect_set(F.struct(YEAR, TERM)), F.collect_set(CAMPUS)
     expected = (
-        facts.agg(
-            F.collect_set(F.struct(YEAR, TERM)).alias("terms"), F.collect_set(CAMPUS).alias("campuses")
-        )
+        facts.agg(terms.alias("terms"), campuses.alias("campuses"))
         .selectExpr("inline(terms)", "campuses")
         .selectExpr(YEAR, TERM, f"explode(campuses) AS {CAMPUS}")
         .selectExpr("*", f"explode(array({literal_list(f.name for f in FEEDS)})) AS {RECORD_TYPE}")
@@ -204,6 +199,20 @@ def _current_lines(lake: Lake) -> DataFrame:
     return lines_of(spread(lake.table("landing_lines")), current)
 
 
+def _value_counts(lines: DataFrame, feed: Feed) -> DataFrame:
+    """How often each field of a feed has each trimmed ``value``; a missing field counts as null."""
+    width, marker = len(feed.raw.columns), literal(feed.raw.delimiters.null)
+    padded = f"concat({cut_line('line', feed.raw)}, array_repeat({marker}, {width}))"
+    return (
+        lines.filter(F.col("feed") == feed.name)
+        .selectExpr(f"posexplode(slice({padded}, 1, {width})) AS (position, text)")
+        .selectExpr("position + 1 AS field_no", f"IF(text = {marker}, NULL, trim(text)) AS value")
+        .groupBy("field_no", "value")
+        .agg(F.count("*").alias("n"))
+        .withColumn(RECORD_TYPE, F.lit(feed.name))
+    )
+
+
 def _student_number(feed: Feed) -> str:
     """The typed student number of ``line``, without cutting the fields after it."""
     marks = feed.raw.delimiters
@@ -214,6 +223,6 @@ def _student_number(feed: Feed) -> str:
 
 
 def _fingerprint(feed: Feed) -> str:
-    """A hash of a row. The hash function skips nulls, so each column also says whether it is one."""
+    """A hash of a row. Hashing skips nulls, so each column also says whether it is one."""
     names = (quote(column.name) for column in feed.typed.columns)
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})"

@@ -6,7 +6,8 @@ WITH changed AS (
                unnest([lower(c.name) FOR c IN list_concat(column_defs, partition_keys)])
                    AS column_name
         FROM definitions
-        SEMI JOIN (SELECT * FROM declared_tables WHERE view_sql IS NULL) USING (db_name, table_name))
+        SEMI JOIN (SELECT * FROM declared_tables WHERE view_sql IS NULL)
+            USING (db_name, table_name))
     GROUP BY ALL
     HAVING count(DISTINCT is_new) = 1),
 policies AS (

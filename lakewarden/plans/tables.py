@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import local_frame, run_together, union_all
+from lakewarden.frames import local_frame, materialize, run_together, union_all
 from lakewarden.functions.sql import quote
 from lakewarden.lake import Lake
 from lakewarden.operators import catalog
@@ -16,14 +16,17 @@ from lakewarden.registrations import (
     END_OF_TERM,
     END_OF_TERM_LOAD,
     FEEDS,
+    FEES,
     PARTITION,
     STUDENT,
     THIRD_WEEK,
     THIRD_WEEK_LOAD,
+    UNITS,
     WITHDREW,
 )
 from lakewarden.sources import tables
 from lakewarden.spec import Feed, TableSpec
+from lakewarden.storage import any_child, join_path
 
 _KEYS = ", ".join(PARTITION)
 
@@ -68,15 +71,17 @@ CHECKED_COLUMNS = [
     STUDENT,
     "name",
     "file_year_registered",
-    "units_completed_ttd",
-    "professional_school_fee_amount",
+    UNITS,
+    FEES,
     "sexual_orientation_please_specify",
     *PARTITION,
 ]
 
 
-def query_tables(spark: SparkSession, data_dir: str, *, sql: str = ENROLLMENT_QUESTION) -> DataFrame:
-    """Run SQL over ``reg_3wk`` and ``reg_eot``; by default students, units and fees per partition."""
+def query_tables(
+    spark: SparkSession, data_dir: str, *, sql: str = ENROLLMENT_QUESTION
+) -> DataFrame:
+    """Run SQL over both registration tables; by default students, units and fees per partition."""
     return catalog.query_database(spark, sql, _register_sources(Lake(spark, data_dir)))
 
 
@@ -96,7 +101,8 @@ def publish_view(
 
 def convert_format(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Copy the third-week table to text, that to ORC, and that to Parquet; read each copy back."""
-    return _convert_through(Lake(spark, data_dir, work_dir), THIRD_WEEK, ["textfile", "orc", "parquet"])
+    lake = Lake(spark, data_dir, work_dir)
+    return _convert_through(lake, THIRD_WEEK, ["textfile", "orc", "parquet"])
 
 
 def convert_container_formats(
@@ -112,7 +118,7 @@ def write_bucketed(
 ) -> DataFrame:
     """Store both tables clustered by student, and report each student's rows and bucket."""
     lake = Lake(spark, data_dir, work_dir)
-    database = catalog.create_database(spark, lake.database, location=lake.path("database"))
+    database = lake.create_database()
 
     def store(feed: Feed) -> DataFrame:
         spec = replace(feed.typed.unpartitioned(), bucket_columns=(STUDENT,), num_buckets=buckets)
@@ -159,20 +165,49 @@ def register_tables(
             for column in live.all_columns
         ]
     schema = "table_name string, column_name string, data_type string, is_partition_key boolean"
+    column = ["table_name", "column_name"]
     return (
         union_all(counts)
-        .join(local_frame(spark, described, schema), ["table_name", "column_name"])
-        .select("table_name", "column_name", "ordinal", "data_type", "is_partition_key", "filled_rows")
+        .join(local_frame(spark, described, schema), column)
+        .select(*column, "ordinal", "data_type", "is_partition_key", "filled_rows")
     )
 
 
+def redeploy_table(spark: SparkSession, spec: TableSpec, database: str) -> DataFrame:
+    """Deploy a registration table over its files, and report what each partition then reads as.
+
+    The counts are taken at once, so a later deployment does not change them.
+    """
+    action = catalog.redeploy_tables(spark, [spec], database).first().action
+    table = spark.table(quote(database, spec.name))
+    counts = table.groupBy(*spec.key_names).agg(
+        F.lit(action).alias("action"),
+        F.lit(len(table.columns)).alias("column_count"),
+        F.count("*").alias("row_count"),
+        F.count("name").alias("named_rows"),
+    )
+    return materialize(counts, "redeployed")
+
+
+def recover_partitions(spark: SparkSession, spec: TableSpec, database: str) -> DataFrame:
+    """Register the partition folders that the catalog lacks, and count the rows that this shows."""
+    name = catalog.define_table(spark, spec, database)
+    recovered = catalog.recover_partitions(spark, spec, database)
+    counts = spark.table(name).groupBy(*spec.key_names).agg(F.count("*").alias("row_count"))
+    return recovered.join(counts, spec.key_names, "left").fillna(0)
+
+
 def _source_spec(lake: Lake, feed: Feed) -> TableSpec:
-    return feed.typed.unpartitioned().at(lake.source_path(feed.typed.name))
+    """A source table as it is stored: in partition folders, or with the keys in its files."""
+    spec = feed.typed.at(lake.source_path(feed.typed.name))
+    child = any_child(lake.spark, spec.location) or ""
+    in_folders = child.startswith(join_path(spec.location, spec.key_names[0] + "="))
+    return spec if in_folders else spec.unpartitioned()
 
 
 def _register_sources(lake: Lake) -> str:
     """Register the source registration tables where they lie, and return their database."""
-    database = catalog.create_database(lake.spark, lake.database, location=lake.path("database"))
+    database = lake.create_database()
     for feed in FEEDS:
         catalog.register_table(lake.spark, _source_spec(lake, feed), database)
     return database

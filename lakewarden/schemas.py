@@ -37,7 +37,8 @@ SOURCE_TABLES = {
     **{feed.typed.name: feed.typed.schema for feed in FEEDS},
     "landing_files": "file_id bigint, file_name string, arrived_at timestamp",
     "landing_lines": LANDING_LINES,
-    "app_configs": "config_id bigint, product string, env string, app_json string, perm_json string",
+    "app_configs": """
+        config_id bigint, product string, env string, app_json string, perm_json string""",
     "declared_tables": DECLARED_TABLES,
     "catalog_tables": CATALOG_TABLES,
     "lake_roles": "role_name string, principal string",

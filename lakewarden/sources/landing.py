@@ -6,16 +6,20 @@ arrival time is its modification time. Nothing here changes or removes a landed
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakewarden.frames import local_frame, union_all
+from lakewarden.frames import control_rows, local_frame
 from lakewarden.functions.sql import literal, percent_decoded
+from lakewarden.sources.text import LINE, decode_lines, scan_lines
+from lakewarden.spec import Column, TableSpec
 from lakewarden.storage import HIDDEN_PREFIXES, Entry, join_path, list_folder, without_wildcards
 
 PARTS_PREFIX = "file_name="
-LANDED_LINES = "line string, file_name string"
+ANY_TEXT = TableSpec("landed", (LINE,))
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 NO_AGE_LIMIT = "365000d"
 
@@ -38,7 +42,9 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_landing(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the ``entry`` of each newly landed file. No content is read.
 
     A file of zero bytes starts a batch but has no row in it; `list_landing` shows it.
@@ -56,19 +62,28 @@ def watch_landing(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.load(without_wildcards(str(folder))).selectExpr(entry)
 
 
-def read_landed_lines(spark: SparkSession, folder: str, entries: Iterable[str]) -> DataFrame:
+def read_landed_lines(
+    spark: SparkSession, folder: str, entries: Iterable[str], spec: TableSpec = ANY_TEXT
+) -> DataFrame:
     """The ``line`` and ``file_name`` of every line in the given entries of the landing zone."""
     plain, in_parts = [], []
     for entry in entries:
-        paths = in_parts if entry.startswith(PARTS_PREFIX) else plain
-        paths.append(without_wildcards(join_path(folder, entry)))
-    frames = [local_frame(spark, [], LANDED_LINES)]
-    if plain:
-        name = percent_decoded("_metadata.file_name")
-        frames.append(spark.read.text(plain).selectExpr("value AS line", f"{name} AS file_name"))
-    if in_parts:
-        frames.append(spark.read.schema(LANDED_LINES).option("basePath", str(folder)).text(in_parts))
-    return union_all(frames)
+        (in_parts if entry.startswith(PARTS_PREFIX) else plain).append(join_path(folder, entry))
+    by_file = replace(spec.at(folder), partition_keys=(Column("file_name"),))
+    own_name = percent_decoded("substring_index(file_path, '/', -1)")
+    return (
+        scan_lines(spark, spec.one_partition(folder), folders=plain)
+        .withColumn("file_name", F.expr(own_name))
+        .unionByName(scan_lines(spark, by_file, folders=in_parts))
+        .select("line", "file_name")
+    )
+
+
+def scan_landed_files(spark: SparkSession, folder: str, ending: str, spec: TableSpec) -> DataFrame:
+    """The rows, with their ``file_name``, of the landed files with an ending, read by ``spec``."""
+    files = list_landing(spark, folder).filter(F.col("file_name").endswith(ending))
+    entries = [file.entry for file in control_rows(files, "landed files")]
+    return decode_lines(read_landed_lines(spark, folder, entries, spec), spec)
 
 
 def _is_landed(entry: Entry) -> bool:

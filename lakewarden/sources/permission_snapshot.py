@@ -10,11 +10,17 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lakewarden.functions.sql import literal, once
 from lakewarden.schemas import RESOURCE
-from lakewarden.sources.versioned import VersionedTable
+from lakewarden.sources.tables import replacing_partitions, write_lines
+from lakewarden.sources.text import LINE, scan_lines
+from lakewarden.spec import Column, TableSpec
+from lakewarden.storage import exists
+
+# The snapshot is a table's only partition, so the old one stays readable until the new is written.
+_SNAPSHOT = TableSpec("permission_snapshot", (LINE,), (Column("snapshot"),))
 
 
 def export_permissions(records: DataFrame, folder: str) -> None:
-    """Write the records as the next snapshot in ``folder``. It replaces the last once complete."""
+    """Replace the snapshot in ``folder/snapshot=current`` with the records."""
     columns = F.col("Resource.TableWithColumns.ColumnNames")
     names_columns = F.coalesce(F.size(columns) > 0, F.lit(False))
     resource = (
@@ -28,15 +34,18 @@ def export_permissions(records: DataFrame, folder: str) -> None:
         F.col("permissions").alias("Permissions"),
         F.col("permissions_with_grant").alias("PermissionsWithGrantOption"),
     ).withColumn("Resource", resource)
-    lines = renamed.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}))
-    VersionedTable(records.sparkSession, folder, "text").publish(lines.toDF("json_line"))
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "true"})
+    lines = renamed.select(line.alias("line"), F.lit("current").alias("snapshot"))
+    spec = _SNAPSHOT.at(folder)
+    with replacing_partitions(records.sparkSession, spec, [{"snapshot": "current"}], create=True):
+        write_lines(lines, spec)
 
 
 def read_permission_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The permission records of the latest snapshot, each with its ``json_line``."""
-    lines = VersionedTable(spark, folder, "text").read("json_line string")
-    if lines is None:
+    """The permission records of the snapshot, each with its ``json_line``."""
+    if not exists(spark, folder):
         raise FileNotFoundError(f"no permission snapshot in {folder}")
+    lines = scan_lines(spark, _SNAPSHOT.at(folder)).withColumnRenamed("line", "json_line")
     schema = f"""Principal struct<DataLakePrincipalIdentifier: string>,
         Resource {_in_camel_case(DataType.fromDDL(RESOURCE)).simpleString()},
         Permissions array<string>, PermissionsWithGrantOption array<string>"""

@@ -22,7 +22,7 @@ PARTITIONS_PER_BLOCK = 10_000
 
 
 def expand_projected_partitions(tables: DataFrame) -> DataFrame:
-    """One row per projected partition of each table: ``key_values``, ``partition_name``, ``folder``.
+    """Each projected partition of each table: ``key_values``, ``partition_name``, ``folder``.
 
     A table's partitions are numbered, and each number is decoded into one value per key. Blocks
     of numbers are spread over the cluster first, so that no task expands a huge table alone. A
@@ -45,9 +45,8 @@ def expand_projected_partitions(tables: DataFrame) -> DataFrame:
     blocks = projected.withColumn(
         "block", F.expr(f"explode(sequence(0L, total - 1, {PARTITIONS_PER_BLOCK}L))")
     ).repartition(tables.sparkSession.sparkContext.defaultParallelism)
-    numbered = blocks.withColumn(
-        "number", F.expr(f"explode(sequence(block, least(block + {PARTITIONS_PER_BLOCK}, total) - 1))")
-    )
+    last = f"least(block + {PARTITIONS_PER_BLOCK}, total) - 1"
+    numbered = blocks.withColumn("number", F.expr(f"explode(sequence(block, {last}))"))
     index = f"(number div {_product('slice(domains.size, 1, _at)')}) % _domain.size"
     key_values = f"transform(domains, (_domain, _at) -> {let('_index', index, _KEY_VALUE)})"
     name = "array_join(zip_with(domains.name, key_values, (k, v) -> concat(k, '=', v)), '/')"

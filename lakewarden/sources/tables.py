@@ -14,7 +14,7 @@ from lakewarden.functions.sql import literal, quote
 from lakewarden.sources.containers import CONTAINER_SERDES, read_container, write_container
 from lakewarden.sources.text import scan_text
 from lakewarden.spec import TableSpec
-from lakewarden.storage import any_data_file, exists, join_path, partition_folder, without_wildcards
+from lakewarden.storage import any_child, exists, join_path, partition_folder, without_wildcards
 
 # The Spark data source for each format that has one. Avro goes by its class, because its short
 # name is only known where the optional module is installed.
@@ -77,7 +77,8 @@ def write_table(df: DataFrame, spec: TableSpec, *, clustered: bool = False) -> N
     if not clustered:
         df = cluster_by_partition(df, spec)
     if spec.is_text:
-        write_lines(df.selectExpr(f"{encode_line(spec)} AS line", *map(quote, spec.key_names)), spec)
+        line = f"{encode_line(spec)} AS line"
+        write_lines(df.selectExpr(line, *map(quote, spec.key_names)), spec)
         return
     rows = _with_checked_keys(df, spec).selectExpr(*map(quote, spec.column_names))
     if spec.storage_format in CONTAINER_SERDES:
@@ -111,7 +112,7 @@ def replacing_partitions(
     passed over, and is overwritten with no rows. With ``create``, so is one that has no folder.
     """
     folders = {partition_path(spec, values) for values in partitions}
-    old_files = {folder: any_data_file(spark, folder) for folder in folders}
+    old_files = {folder: any_child(spark, folder) for folder in folders}
     yield
     without_rows = [
         spec.one_partition(folder)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.frames import local_frame
+from lakewarden.frames import local_frame, stored_bytes
 from lakewarden.functions.delimited import cut_line, decode_columns
 from lakewarden.functions.sql import once, quote
 from lakewarden.spec import Column, TableSpec, schema_text
@@ -35,15 +35,19 @@ def scan_lines(
     schema = schema_text((LINE, *spec.partition_keys))
     wanted = [spec.location] if folders is None else folders
     paths = [without_wildcards(folder) for folder in wanted if exists(spark, folder)]
-    if not paths:
-        return local_frame(spark, [], f"{schema}, file_path string")
     reader = spark.read.schema(schema)
     if spec.partition_keys:
         reader = reader.option("basePath", spec.location)
-    lines = reader.text(paths, lineSep=spec.delimiters.line).filter(where or "true")
+    lines = reader.text(paths, lineSep=spec.delimiters.line) if paths else None
+    # Without any content Spark discovers no partitions, and takes the keys for data columns.
+    if lines is None or not stored_bytes(lines):
+        return local_frame(spark, [], f"{schema}, file_path string")
+    lines = lines.filter(where or "true")
     if spec.header_lines:
-        return _skip_headers(lines, spec.header_lines)
-    return lines.select("*", "_metadata.file_path")
+        lines = _skip_headers(lines, spec.header_lines)
+    else:
+        lines = lines.select("*", "_metadata.file_path")
+    return lines.select(LINE.name, *map(quote, spec.key_names), "file_path")
 
 
 def decode_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -70,11 +74,13 @@ def _skip_headers(lines: DataFrame, count: int) -> DataFrame:
     however large, is read in parallel and never shuffled.
     """
     in_first_split = F.col("_metadata.file_block_start") == 0
+    in_file_order = Window.partitionBy("file_path").orderBy("_order")
     first_splits = (
         lines.filter(in_first_split)
         .select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("_order"))
-        .withColumn("_order", F.row_number().over(Window.partitionBy("file_path").orderBy("_order")))
+        .withColumn("_order", F.row_number().over(in_file_order))
         .filter(F.col("_order") > count)
         .drop("_order")
     )
-    return first_splits.unionByName(lines.filter(~in_first_split).select("*", "_metadata.file_path"))
+    later_splits = lines.filter(~in_first_split).select("*", "_metadata.file_path")
+    return first_splits.unionByName(later_splits)

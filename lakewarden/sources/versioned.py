@@ -16,10 +16,9 @@ class VersionedTable:
     therefore read the version it replaces, and a stopped run leaves the previous one in force.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self.file_format = file_format
 
     def current_path(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
@@ -29,14 +28,14 @@ class VersionedTable:
     def read(self, schema: str | None = None) -> DataFrame | None:
         """The current rows, or None if nothing has been published."""
         path = self.current_path()
-        return self.spark.read.load(path, self.file_format, schema) if path else None
+        return self.spark.read.load(path, "parquet", schema) if path else None
 
     def publish(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the current version and return it as stored."""
         path = self._path(max(self._versions(), default=0) + 1)
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self.file_format)
-        return self.spark.read.load(path, self.file_format, df.schema)
+        writer.save(path, "parquet")
+        return self.spark.read.load(path, "parquet", df.schema)
 
     def _versions(self) -> list[int]:
         names = (entry.name for entry in list_folder(self.spark, self.folder))

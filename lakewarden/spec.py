@@ -170,6 +170,11 @@ class Feed:
     typed: TableSpec
     renames: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if unfilled := set(self.typed.columns) - set(self.field_targets):
+            names = ", ".join(sorted(column.name for column in unfilled))
+            raise ValueError(f"{self.name}: no raw field for the columns {names}")
+
     @property
     def field_targets(self) -> list[Column | None]:
         """For each raw field in order, the typed column it fills; None if it is dropped."""

@@ -80,8 +80,8 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     ]
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one file in a folder that readers do not skip, without listing them all."""
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of a folder that readers do not skip, without listing them all."""
     files, hadoop_path = file_system(spark, folder)
     if not files.exists(hadoop_path):
         return None

@@ -39,7 +39,7 @@ def stream_landing_to_typed(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Watch a landing folder and keep the typed tables current, quarantining lines with bad values."""
+    """Watch a landing folder and keep the typed tables current; bad lines go to quarantine."""
     return start_batches(
         watch_landing(spark, landing, files_per_batch),
         _with_landed_files(spark, landing, lambda files: load_to_typed(files, landing, zones)),
@@ -51,7 +51,7 @@ def stream_landing_to_typed(
 def _with_landed_files(
     spark: SparkSession, landing: str, handle: Callable[[DataFrame], None]
 ) -> Callable[[DataFrame, int], None]:
-    """A batch handler that looks up the batch's files and adds the empty ones, which have no row."""
+    """A handler that looks up a batch's files and adds the empty ones, which have no row in it."""
 
     def on_batch(entries: DataFrame, _batch_id: int) -> None:
         listing = list_landing(spark, landing)

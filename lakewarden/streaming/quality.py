@@ -10,6 +10,7 @@ from lakewarden.operators.conform import by_feed, line_violations
 from lakewarden.operators.deliveries import lines_of, route_files
 from lakewarden.registrations import CAMPUS, FEEDS, RECORD_TYPE
 from lakewarden.schemas import LANDING_LINES
+from lakewarden.session import session_settings
 from lakewarden.spec import Feed
 from lakewarden.streaming.runner import read_table_stream, start_batches
 
@@ -36,16 +37,19 @@ def stream_delivery_quality(
 
 def monitor_deliveries(lines: DataFrame, files: DataFrame, lake: Lake) -> StreamingQuery:
     """Publish the running totals of a stream of lines after each batch."""
-    return start_batches(
-        delivery_quality(lines, files),
-        lambda counts, _batch_id: lake.publish(COUNTS_TABLE, counts),
-        lake.path("checkpoints", COUNTS_TABLE),
-        output_mode="complete",
-    )
+    # Every shuffle partition becomes a state store, and the state is tiny: one per core will do.
+    cores = str(lake.spark.sparkContext.defaultParallelism)
+    with session_settings(lake.spark, {"spark.sql.shuffle.partitions": cores}):
+        return start_batches(
+            delivery_quality(lines, files),
+            lambda counts, _batch_id: lake.publish(COUNTS_TABLE, counts),
+            lake.path("checkpoints", COUNTS_TABLE),
+            output_mode="complete",
+        )
 
 
 def delivery_quality(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines, short and long lines and lines with bad values, by arrival day, file type and campus."""
+    """All, short, long and badly valued lines, by arrival day, file type and campus."""
     deliveries = route_files(files, FEEDS).filter("feed IS NOT NULL")
     group = ["arrival_day", RECORD_TYPE, CAMPUS]
     return (

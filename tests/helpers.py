@@ -41,14 +41,13 @@ def assert_matches_sql(df, duck, sql: str) -> None:
 
 def table(spark, name: str, rows):
     """A source table from dicts, in which a missing column is null, or from tuples."""
-    schema = SOURCE_TABLES[name]
-    return frame(spark, rows, schema)
+    return frame(spark, rows, SOURCE_TABLES[name])
 
 
 def frame(spark, rows, schema: str):
     names = local_frame(spark, [], schema).columns
-    as_dicts = (row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows)
-    return local_frame(spark, as_dicts, schema)
+    named = (row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows)
+    return local_frame(spark, named, schema)
 
 
 def small_lake(spark, folder: Path, **tables) -> Lake:

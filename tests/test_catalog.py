@@ -132,7 +132,7 @@ def test_a_registered_csv_table_skips_its_headers(spark, tmp_path, database):
 def test_views_are_replaced_and_queries_prune_partitions(spark, tmp_path, database):
     catalog.register_table(spark, stored(spark, tmp_path), database)
     catalog.publish_view(spark, "v", "SELECT name FROM %%DATABASE%%.people", database)
-    catalog.publish_view(spark, "v", "SELECT age, '--' AS d, site FROM %%DATABASE%%.people", database)
+    catalog.publish_view(spark, "v", "SELECT age, '--' d, site FROM %%DATABASE%%.people", database)
     answer = catalog.query_database(spark, "SELECT * FROM v WHERE site = '01'", database)
     assert bag(answer) == bag([(3, "--", "01")])
     assert "PartitionFilters: [isnotnull(site" in physical_plan(answer)

@@ -17,6 +17,8 @@ def test_landed_files_can_be_queried(spark, tmp_path, database, capsys):
     sql = "SELECT name, campus_registered_code FROM reg_eot"
     main(["landing_to_sql", *folders, "--database", database, "--sql", sql])
     assert "|Doe, Jo|07 " in capsys.readouterr().out
+    main(["query_tables", "--data-dir", str(tmp_path / "lake" / "typed"), "--sql", sql])
+    assert "|Doe, Jo|07 " in capsys.readouterr().out
 
 
 def test_a_missing_folder_option_is_a_usage_error():

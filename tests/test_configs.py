@@ -83,8 +83,9 @@ def test_an_unsupported_keyword_is_refused(spark):
 
 
 def test_targets_use_the_first_entry_and_only_strings(spark):
-    entries = [entry("a", label="in", location_dir="/d/"), entry("a"), entry("b", label=1), entry(2)]
-    document = app(*entries, include_env_suffix="false", location={"s3_label": "p", "s3_path": "/q"})
+    entries = [entry("a", label="in", location_dir="/d/"), entry("a"), entry("b", label=1)]
+    location = {"s3_label": "p", "s3_path": "/q"}
+    document = app(*entries, entry(2), include_env_suffix="false", location=location)
     parsed = configs.read_configs(table(spark, "app_configs", [(1, "Prod", "qa", document, None)]))
     assert bag(configs.deploy_targets(parsed)) == bag(
         [
@@ -97,9 +98,9 @@ def test_targets_use_the_first_entry_and_only_strings(spark):
 def test_a_permission_document_of_another_shape_has_no_entries(spark):
     documents = [permissions("r", "t", "T"), permissions("r", "t", permissions=[1]), "[]"]
     rows = [(n, "p", "dev", app(entry("t")), document) for n, document in enumerate(documents)]
-    mismatches = configs.table_list_mismatch(configs.read_configs(table(spark, "app_configs", rows)))
+    parsed = configs.read_configs(table(spark, "app_configs", rows))
     expected = [(0, "T", "permissions"), (1, "t", "deployment"), (2, "t", "deployment")]
-    assert bag(mismatches) == bag(expected)
+    assert bag(configs.table_list_mismatch(parsed)) == bag(expected)
 
 
 def test_named_tables_are_granted_only_by_usable_configurations(spark, tmp_path):

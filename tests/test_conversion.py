@@ -1,5 +1,6 @@
 import random
 import re
+from dataclasses import replace
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
@@ -19,7 +20,6 @@ TYPED = TableSpec(
     ),
 )
 RAW = TableSpec("raw", tuple(Column(name) for name in ["kind", *TYPED.column_names]))
-FEED = Feed("mixed", "", {}, RAW, TYPED)
 
 
 def convert(text, type_name):
@@ -38,12 +38,14 @@ def convert(text, type_name):
     return (number, None) if fits else (None, "out_of_range")
 
 
-def test_conversion_agrees_with_the_rules_field_by_field(spark):
+@pytest.mark.parametrize("marks", [{}, {"escape.delim": "~"}], ids=["plain", "escaped"])
+def test_conversion_agrees_with_the_rules_field_by_field(spark, marks):
+    feed = Feed("mixed", "", {}, replace(RAW, serde_properties=marks), TYPED)
     chance = random.Random(4)
     edges = """99.95 99.94 -99.95 12.35 -0.05 -0.04 7. .5 . + 1e2 1_0 1.5 127 128 -128 -129 0155
         2147483647 2147483648 -2147483648 \\N N/A 𠮷𠮷 𠮷𠮷𠮷 ٣ 1d 0x1 NaN""".split()
     edges += ["", "  ", " 19 ", "\t1", "1\u00a0", "1 2", " \\N", "0" * 60 + "1", "0." + "4" * 60]
-    edges += ["9" * 60]
+    edges += ["9" * 60, "\\N ", " 𠮷 "]
 
     def field():
         if chance.random() < 0.25:
@@ -59,8 +61,8 @@ def test_conversion_agrees_with_the_rules_field_by_field(spark):
         rows.append([convert(text, column.type)[0] for text, column in pairs])
         faults += [(c.name, convert(t, c.type)[1], t) for t, c in pairs if convert(t, c.type)[1]]
     given = frame(spark, [(line,) for line in lines], "line string")
-    assert bag(typed_rows(given, FEED)) == bag(rows)
-    assert bag(given.selectExpr(f"inline({line_violations(FEED)})")) == bag(faults)
+    assert bag(typed_rows(given, feed)) == bag(rows)
+    assert bag(given.selectExpr(f"inline({line_violations(feed)})")) == bag(faults)
 
 
 def test_the_three_ways_to_treat_a_violation(spark):
@@ -86,7 +88,8 @@ def test_other_types_are_converted_too(spark):
 def test_conforming_renames_orders_and_drops(spark):
     raw = frame(spark, [("x", " 1 ", "a")], "dropped string, old string, code string")
     spec = TableSpec("t", (Column("code"), Column("new", "int")))
-    assert conform_columns(raw, spec, {"old": "new"}).first().asDict() == {"code": "a", "new": " 1 "}
+    conformed = conform_columns(raw, spec, {"old": "new"})
+    assert conformed.first().asDict() == {"code": "a", "new": " 1 "}
     with pytest.raises(ValueError, match="no source for the columns new"):
         conform_columns(raw, spec, {})
 

@@ -40,14 +40,26 @@ CASES = {
     "null_and_empty_list": ({"partition_keys": []}, {}, "unchanged"),
     "empty_comment": (one_column("a", "int", ""), one_column("a", "int"), "columns"),
     "first_aspect_wins": ({"table_comment": "x", "location": "y"}, {}, "comment"),
-    "last_comment": ({"table_comment": "B"}, tracked(("comment", "a"), ("COMMENT", "b")), "unchanged"),
+    "last_comment": (
+        {"table_comment": "B"},
+        tracked(("comment", "a"), ("COMMENT", "b")),
+        "unchanged",
+    ),
     "partitioned": ({"partition_keys": columns("k")}, {}, "partition_keys"),
     "count_without_buckets": ({"num_buckets": 4}, {"num_buckets": -1}, "unchanged"),
-    "buckets": ({"bucket_columns": ["a"], "num_buckets": 4}, {"bucket_columns": ["A"]}, "bucketing"),
+    "buckets": (
+        {"bucket_columns": ["a"], "num_buckets": 4},
+        {"bucket_columns": ["A"]},
+        "bucketing",
+    ),
     "foreign_serde": ({}, {"serde": "com.example.Serde"}, "row_format"),
     "no_serde": ({}, {"serde": None}, "row_format"),
     "undeclared_delimiter": ({}, serde(("line.delim", "\n")), "row_format"),
-    "serde_alone": (serde(style="serde", serde=DELIMITED_SERDE.upper()), serde(("x", "y")), "unchanged"),
+    "serde_alone": (
+        serde(style="serde", serde=DELIMITED_SERDE.upper()),
+        serde(("x", "y")),
+        "unchanged",
+    ),
     "serde_default": (
         serde(("X", "Y"), style="serde", serde=DELIMITED_SERDE),
         serde(("x", "y"), DEFAULT_FORMAT),
@@ -56,7 +68,11 @@ CASES = {
     "serde_property": (serde(("x", "y"), style="serde", serde=DELIMITED_SERDE), {}, "row_format"),
     "bare_delimited": (serde(style="delimited"), serde(DEFAULT_FORMAT), "unchanged"),
     "bare_without_default": (serde(style="delimited"), {}, "row_format"),
-    "pipe_is_default": (serde(("field.delim", "|"), style="delimited"), serde(DEFAULT_FORMAT), "unchanged"),
+    "pipe_is_default": (
+        serde(("field.delim", "|"), style="delimited"),
+        serde(DEFAULT_FORMAT),
+        "unchanged",
+    ),
     "escaped_pipe_is_not": (
         serde(("field.delim", "|"), ("escape.delim", "\\"), style="delimited"),
         serde(DEFAULT_FORMAT, ("escape.delim", "\\")),
@@ -75,7 +91,11 @@ CASES = {
     "short_name": ({"stored_as": "Orc"}, {"input_format": INPUT_CLASSES["orc"]}, "unchanged"),
     "other_format": ({"stored_as": "orc"}, {}, "file_format"),
     "unknown_format": ({"stored_as": "parqet"}, {}, "error"),
-    "input_class_alone": ({"input_format": INPUT_CLASSES["textfile"]}, {"output_format": "x"}, "unchanged"),
+    "input_class_alone": (
+        {"input_format": INPUT_CLASSES["textfile"]},
+        {"output_format": "x"},
+        "unchanged",
+    ),
     "output_class": ({"output_format": "y"}, {"output_format": "x"}, "file_format"),
     "location_case": ({"location": "LAKE://X"}, {}, "unchanged"),
     "trailing_slash": ({"location": "lake://x/"}, {}, "location"),

@@ -16,7 +16,8 @@ AT_SCALE = {
 
 
 def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    a_third_alike = "IF(id % 3 = 0, 0, id) AS key"
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(a_third_alike, "md5(string(id))")
     with session_settings(spark, AT_SCALE):
         joined = rows.join(splittable(rows.groupBy("key").count()), "key")
         assert len(joined.collect()) == 90_000

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from lakewarden import Lake
 from lakewarden.operators.filters import exclude_columns
@@ -46,11 +47,12 @@ def test_an_extra_grant_only_shows_more(people):
 
 
 def test_hidden_columns_cannot_be_probed(people):
-    for restricted in (govern(people, [rule("n > 0", "name")]), exclude_columns(people, ["n", "NAME"])):
+    governed = govern(people, [rule("n > 0", "name")])
+    for restricted in (governed, exclude_columns(people, ["n", "NAME"])):
         assert restricted.columns[0] == "name"
         for probe in (restricted.select, restricted.orderBy, restricted.filter):
             with pytest.raises(AnalysisException):
-                probe("n" if probe != restricted.filter else "n = 1")
+                probe(F.expr("n = 1"))
 
 
 def test_a_reader_without_grants_is_refused_and_recorded(spark, tmp_path):
@@ -92,7 +94,8 @@ def masked_table(duck, name, role, columns, kinds="true"):
             f"""-- uses: coverage
             SELECT column_name, coalesce(row_expression, 'true')
             FROM coverage c JOIN lake_roles USING (principal)
-            LEFT JOIN cell_filters f ON resource = f.db_name || '.' || f.table_name || '/' || filter_name
+            LEFT JOIN cell_filters f
+                ON resource = f.db_name || '.' || f.table_name || '/' || filter_name
             WHERE role_name = '{role}' AND c.table_name = '{name}'
               AND c.db_name = '{access.DATABASE}' AND {kinds}"""
         )
@@ -120,7 +123,8 @@ def test_governed_enrollment_report(spark, data_dir, duck):
     expected = f"""
         SELECT year_registered, campus_registered_code, student_level_code,
                count(*) AS registrations, count(DISTINCT identification_number) AS students,
-               sum(units_completed_ttd)::DOUBLE AS units, sum(professional_school_fee_amount) AS fees
+               sum(units_completed_ttd)::DOUBLE AS units,
+               sum(professional_school_fee_amount) AS fees
         FROM ({masked}) GROUP BY ALL"""
     assert_matches_sql(access.governed_enrollment_report(spark, data_dir), duck, expected)
     view = spark.table("`reg_eot_for_enroll-prod-planner`")
@@ -150,8 +154,9 @@ def test_visible_rows_by_principal(spark, data_dir, duck):
         passes = " OR ".join(f"({p})" for p, hidden in filters if column not in hidden) or "false"
         return duck.sql(f"SELECT count({column}) FROM reg_3wk WHERE {passes}").fetchall()[0][0]
 
+    counted = ("*", "name", "social_security_number")
     expected = [
-        (principal, len(filters), *(count(c, filters) for c in ("*", "name", "social_security_number")))
+        (principal, len(filters), *(count(column, filters) for column in counted))
         for principal, filters in held
     ]
     assert expected

@@ -61,7 +61,8 @@ def test_the_stream_is_indifferent_to_order_restarts_and_repeats(spark, tmp_path
     expected += bag([("R", "DATA_LOCATION", "here", "A", True)])
     lake = small_lake(spark, tmp_path, permission_records=records, lake_roles=ROLES)
     for arriving in (lines[150:], lines[:150], lines[100:200]):
-        table(spark, "sheet_lines", arriving).write.parquet(lake.source_path("sheet_lines"), "append")
+        batch = table(spark, "sheet_lines", arriving)
+        batch.write.parquet(lake.source_path("sheet_lines"), "append")
         held = run(stream_grant_requests, lake)
     assert bag(held) == expected
     assert bag(run(stream_grant_requests, lake)) == expected
@@ -78,7 +79,9 @@ def test_granting_and_revoking_on_expressions_in_any_order_of_terms(spark, tmp_p
         *sheet(1, "grant_tags", f'r|{same}|["SELECT","ALTER"]|["SELECT","INSERT"]'),
         *sheet(2, "revoke_tags", f'r|{same}|["ALTER"]|["SELECT"]', f'r|{wider}|["DROP"]|[]'),
     ]
-    lake = small_lake(spark, tmp_path, permission_records=records, sheet_lines=lines, lake_roles=ROLES)
+    lake = small_lake(
+        spark, tmp_path, permission_records=records, sheet_lines=lines, lake_roles=ROLES
+    )
     before = bag(policy.current_grants(lake).drop("detail"))
 
     def outcomes(job):
@@ -86,7 +89,8 @@ def test_granting_and_revoking_on_expressions_in_any_order_of_terms(spark, tmp_p
         assert {row.resource for row in rows} == {"a=1;b=1,2"}
         return {row.permission: row.outcome for row in rows}
 
-    assert outcomes(policy.grant_by_tags) == {"SELECT": "upgraded", "ALTER": "added", "DROP": "kept"}
+    granted = {"SELECT": "upgraded", "ALTER": "added", "DROP": "kept"}
+    assert outcomes(policy.grant_by_tags) == granted
     assert set(outcomes(policy.grant_by_tags).values()) == {"kept"}
     revoked = {"SELECT": "downgraded", "ALTER": "removed", "DROP": "kept"}
     assert outcomes(policy.revoke_by_tags) == revoked
@@ -117,7 +121,7 @@ def as_exported(value):
     }
 
 
-def test_the_snapshot_holds_every_record_once_however_often_it_is_written(spark, data_dir, tmp_path):
+def test_a_rewritten_snapshot_holds_every_record_once(spark, data_dir, tmp_path):
     lake = Lake(spark, data_dir, tmp_path)
     records = lake.table("permission_records")
     run(audit.export_permissions, lake)

@@ -53,7 +53,8 @@ def test_components_agree_with_a_search_from_every_node(spark, passes):
 
 def test_levels_agree_with_recursion(spark, passes):
     ladder = [(n, n - step) for n in range(702, 708) for step in (1, 2)]
-    edges = [*random_edges(6, 120, 100), (7, 7), (8, 9), (9, 8), *pairwise(range(200, 700)), *ladder]
+    cycles = [(7, 7), (8, 9), (9, 8)]
+    edges = [*random_edges(6, 120, 100), *cycles, *pairwise(range(200, 700)), *ladder]
     flagged = {3, 50, 230}
     reach = {node: set(distances_from(node, edges)) for node in range(708)}
     on_cycle = {node for node, target in edges if node in reach[target]}
@@ -103,7 +104,8 @@ def test_distances_agree_with_breadth_first_search(spark, passes, edges):
 
 def test_views_are_ordered_by_what_their_scripts_read(spark):
     def view(name, *reads, db="db"):
-        script = "SELECT 1 -- FROM %%DATABASE%%.ghost\n" + " ".join(f"%%DATABASE%%.{r}" for r in reads)
+        script = "SELECT 1 -- FROM %%DATABASE%%.ghost\n"
+        script += " ".join(f"%%DATABASE%%.{read}" for read in reads)
         return {"db_name": db, "table_name": name, "view_sql": script}
 
     declared = [

@@ -67,6 +67,16 @@ def test_an_empty_landing_zone_gives_empty_tables(spark, landing, zones, databas
     assert landing_to_sql(spark, landing, zones, database, "SELECT * FROM visits").count() == 0
 
 
+@pytest.mark.parametrize("empty", ["visits_01_v2.txt", "file_name=visits_01_v2.txt/part-0"])
+def test_an_empty_delivery_can_clear_the_only_partition(spark, landing, zones, database, empty):
+    both = "SELECT site FROM visits UNION ALL SELECT id FROM visits_raw"
+    write_file(landing / "visits_01_v1.txt", "V|a|1", arrived=100)
+    assert landing_to_sql(spark, landing, zones, database, both).count() == 2
+    write_file(landing / empty)
+    assert landing_to_sql(spark, landing, zones, database, both).count() == 0
+    assert read_table(spark, zones.raw(VISITS)).collect() == []
+
+
 def test_a_run_stopped_before_conversion_is_completed(spark, landing, zones, database, monkeypatch):
     write_file(landing / "visits_01_v1.txt", "V|a|1")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -89,7 +99,8 @@ def test_converting_chosen_partitions_strictly(spark, landing, zones):
 @pytest.mark.parametrize("files_per_batch", [None, 2])
 def test_routing_does_not_depend_on_order_or_batches(spark, landing, zones, files_per_batch):
     def route():
-        route_landing_files(spark, landing, zones, files_per_batch=files_per_batch).awaitTermination()
+        query = route_landing_files(spark, landing, zones, files_per_batch=files_per_batch)
+        query.awaitTermination()
 
     write_file(landing / "visits_01_v2.txt", " new|", "", " new|", arrived=900 * DAY)
     write_file(landing / "visits_02_v1.txt", "gone", arrived=900 * DAY)
@@ -143,11 +154,12 @@ def test_typed_stream_replaces_rows_and_quarantine_together(spark, landing, zone
 
 def test_strict_loading_falls_back_on_the_last_clean_delivery(spark, tmp_path):
     names = ["1_01_v1", "1_01_v2", "1_02_v1", "1_03_v1"]
+    lines = [(0, 1, "3|01|7|24"), (1, 1, "3|01|7|24"), (1, 2, "3|001|8|2024"), (2, 5, "|xyz")]
     lake = small_lake(
         spark,
         tmp_path,
         landing_files=[(n, f"reg_3wk_2024_{name}.txt", n) for n, name in enumerate(names)],
-        landing_lines=[(0, 1, "3|01|7|24"), (1, 1, "3|01|7|24"), (1, 2, "3|001|8|2024"), (2, 5, "|xyz")],
+        landing_lines=lines,
     )
     assert bag(row[3:] for row in run(load_clean_deliveries, lake).collect()) == bag(
         [

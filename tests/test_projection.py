@@ -67,9 +67,8 @@ def test_one_large_table_is_expanded_by_many_tasks(spark):
     wide = {"type": "integer", "range": "1,301"}
     partitions = expand(spark, projected("t", a=wide, b=wide))
     tagged = partitions.selectExpr("partition_name", "spark_partition_id() AS task")
-    names, tasks = tagged.selectExpr("count(DISTINCT partition_name)", "count(DISTINCT task)").first()
-    assert names == 301 * 301
-    assert tasks > 1
+    assert tagged.select("partition_name").distinct().count() == 301 * 301
+    assert tagged.select("task").distinct().count() > 1
 
 
 @pytest.mark.parametrize("stored_as", ["textfile", "parquet", "avro"])

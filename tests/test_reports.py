@@ -1,7 +1,6 @@
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 
 from lakewarden import Lake
@@ -36,7 +35,8 @@ def test_estimated_headcounts_are_close_to_the_exact_ones(spark, large_dir, duck
                   FROM read_parquet('{large_dir}/reg_???.parquet', union_by_name = true))
             WHERE student <> '0000000000' GROUP BY CUBE (y, c, l)"""
     ).fetchall()
-    estimated = {row[:5]: row.students for row in reports.approx_headcount(spark, large_dir).collect()}
+    rows = reports.approx_headcount(spark, large_dir).collect()
+    estimated = {row[:5]: row.students for row in rows}
     assert len(estimated) == len(exact)
     for *group, count in exact:
         assert estimated[tuple(group)] == pytest.approx(count, rel=0.05, abs=2)
@@ -48,7 +48,8 @@ def test_estimated_percentiles_stand_near_their_positions(spark, large_dir, duck
                    list(units_completed_ttd ORDER BY units_completed_ttd)
             FROM '{large_dir}/reg_eot.parquet' WHERE units_completed_ttd IS NOT NULL GROUP BY ALL"""
     ).fetchall()
-    report = {row[:4]: row[4:] for row in reports.approx_unit_percentiles(spark, large_dir).collect()}
+    rows = reports.approx_unit_percentiles(spark, large_dir).collect()
+    report = {row[:4]: row[4:] for row in rows}
     assert len(report) == len(groups)
     for *group, values in groups:
         for fraction, value in zip(reports.PERCENTILES.values(), report[tuple(group)], strict=True):
@@ -58,7 +59,7 @@ def test_estimated_percentiles_stand_near_their_positions(spark, large_dir, duck
 
 
 def test_withdrawal_risk_ranks_and_is_calibrated_on_the_held_out_year(spark, large_dir):
-    scored = pd.DataFrame(row.asDict() for row in students.predict_withdrawal(spark, large_dir).collect())
+    scored = students.predict_withdrawal(spark, large_dir).toPandas()
     withdrew, stayed = scored.withdrew.sum(), (~scored.withdrew).sum()
     rank_sum = scored.risk.rank()[scored.withdrew].sum()
     assert set(scored.year_registered) == {"2023"}
@@ -69,8 +70,11 @@ def test_withdrawal_risk_ranks_and_is_calibrated_on_the_held_out_year(spark, lar
 
 def test_outcomes_of_the_scored_year_do_not_reach_the_model(spark, tmp_path):
     def risks(folder, past, status_now):
-        started = [registration(str(n), y, part_time_code="NY"[n % 2]) for n in range(6) for y in past]
-        ended = [{**r, "reg_status_prior_to_withdrawal": {"Y": "C"}.get(r["part_time_code"])} for r in started]
+        started, ended = [], []
+        for year in past:
+            for n, (part_time, status) in enumerate([("N", None), ("Y", "C")] * 3):
+                started.append(registration(str(n), year, part_time_code=part_time))
+                ended.append(registration(str(n), year, reg_status_prior_to_withdrawal=status))
         started += [registration("full", part_time_code="N"), registration("blank")]
         started += [registration("part", part_time_code="Y")] * 2
         ended += [
@@ -78,7 +82,8 @@ def test_outcomes_of_the_scored_year_do_not_reach_the_model(spark, tmp_path):
             for student in ("full", "part", "blank", "late")
         ]
         lake = small_lake(spark, tmp_path / folder, reg_3wk=started, reg_eot=ended)
-        return {row[0]: row.risk for row in students.predict_withdrawal(spark, lake.data_dir).collect()}
+        scored = students.predict_withdrawal(spark, lake.data_dir).collect()
+        return {row.identification_number: row.risk for row in scored}
 
     scores = risks("stayed", ["2022"], None)
     assert scores["full"] < scores["blank"] < scores["part"]
@@ -110,7 +115,8 @@ def test_the_curated_table_catches_up_with_new_years(spark, tmp_path):
     later = table(spark, "reg_eot", [registration("1", "2022"), registration("1", "2023")])
     later.write.parquet(lake.source_path("reg_eot"), "append")
     for _ in range(2):
-        assert run(students.curate_student_records, lake).first()[:4] == ("1", "2021-1", "2023-1", 3)
+        curated = run(students.curate_student_records, lake).first()
+        assert curated[:4] == ("1", "2021-1", "2023-1", 3)
 
 
 def test_only_real_numbers_link_students(spark):
@@ -140,7 +146,7 @@ def test_a_correction_is_compared_by_typed_values(spark, tmp_path):
         spark,
         tmp_path,
         landing_files=[(n, f"reg_3wk_2024_1_01_v{n}.txt", n) for n in (0, 1)],
-        landing_lines=[(n, *line) for n, ls in enumerate([earlier, current]) for line in enumerate(ls)],
+        landing_lines=[(n, *line) for n in (0, 1) for line in enumerate([earlier, current][n])],
     )
     differences = quality.delivery_corrections_diff(spark, lake.data_dir).collect()
     assert bag(row[4:] for row in differences) == bag(

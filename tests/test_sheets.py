@@ -45,7 +45,7 @@ def test_cells_are_cut_without_quoting_or_trimming(spark):
 def test_whole_sheets_are_judged_and_their_errors_recorded(spark, tmp_path):
     lines = [
         *sheet(1, "grant_location", 'app-{env}|lake://x|["A"]|[]'),
-        *sheet(2, "grant_location", "# note", "App-dev|x|[]|[]", "nobody||[]|[]", "app-dev|x|[]|[]"),
+        *sheet(2, "grant_location", "#", "App-dev|x|[]|[]", "nobody||[]|[]", "app-dev|x|[]|[]"),
         *sheet(3, "grant_management", "prod|broken"),
         *sheet(4, "grant_management", "prod|broken", 'dev|admin-{env}|k|["v"]|["A"]|[]'),
         *sheet(5, "add_tags", 'db|table|t|k|["v"]', 'db|database|t|k|["v"]|[]'),
@@ -89,7 +89,8 @@ def test_sheet_files_are_submitted_and_applied_one_after_another(spark, tmp_path
             write_file(folder / f"{number}.csv", "HEADER", *lines)
         return run(policy.submit_sheets, lake, path=folder, script=script, env="dev")
 
-    verdicts = submit("create_tags", ['a|["1"]', 'b|["2"]', 'c|["3"]'], ['a|["4","4"]'], ["d|broken"])
+    first = ['a|["1"]', 'b|["2"]', 'c|["3"]']
+    verdicts = submit("create_tags", first, ['a|["4","4"]'], ["d|broken"])
     assert bag(verdicts.select("status")) == bag([("accepted",), ("accepted",), ("rejected",)])
     run(policy.merge_tag_definitions, lake)
     submit("delete_tags", ["b", "unknown"])

@@ -34,7 +34,7 @@ def awkward_texts(count):
     chance = random.Random(3)
     pieces = ["\\", "|", "\n", "\r", "n", "N", "r", '"', " ", "é𠮷", "\x01", ",", ":", "$0"]
     made = ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(count)]
-    return [None, "", "\\N", "007", *made]
+    return ["\ufeff", "\ufeff", None, "", "\\N", "007", *made]
 
 
 def notes(spark, *rows):

@@ -20,15 +20,18 @@ def test_assignments_agree_with_applying_requests_one_by_one(spark, tmp_path):
         script, name = chance.choice(["add_tags", "remove_tags"]), str(chance.randrange(25))
         values, listed = chance.sample("xyz", chance.randrange(3)), chance.choices("ab", k=2)
         kind = chance.choice(["table", "columns"])
-        lines += sheet(sheet_id, script, f"db|{kind}|{name}|k|{json.dumps(values)}|{json.dumps(listed)}")
+        line = f"db|{kind}|{name}|k|{json.dumps(values)}|{json.dumps(listed)}"
+        lines += sheet(sheet_id, script, line)
         for target in [(name, None)] if kind == "table" else [(name, column) for column in listed]:
             if script == "add_tags" and values:
                 state[target] = (values[0], lines[-1]["seq"])
             elif script == "remove_tags" and state.get(target, [None])[0] in values:
                 del state[target]
     stored.append(("db", "0", None, "gone", "x"))
-    lake = small_lake(spark, tmp_path, sheet_lines=lines[::-1], tag_assignments=stored, lake_roles=[])
-    expected = bag(("db", *target, "k", *set_to) for target, set_to in state.items() if set_to[0] != "z")
+    lake = small_lake(
+        spark, tmp_path, sheet_lines=lines[::-1], tag_assignments=stored, lake_roles=[]
+    )
+    expected = bag(("db", *target, "k", *tag) for target, tag in state.items() if tag[0] != "z")
     for _ in range(2):
         assert bag(run(policy.merge_tag_assignments, lake)) == expected
 
@@ -73,15 +76,14 @@ def test_matching_agrees_with_trying_every_expression_on_every_column(spark):
         for n, expression in enumerate(expressions)
         for name in names
         for column in "abc"
-        if all(
-            (assigned[name, None] | assigned[name, column]).get(term["tag_key"]) in term["tag_values"]
-            for term in expression
-        )
+        for effective in [assigned[name, None] | assigned[name, column]]
+        if all(effective.get(term["tag_key"]) in term["tag_values"] for term in expression)
     ]
     rows = [("db", *target, *tag) for target, own in assigned.items() for tag in own.items()]
     assignments = table(spark, "tag_assignments", rows)
     tables = frame(spark, [("db", name, list("abc")) for name in names], TABLES)
     groups = tags.tagged_column_groups(tables, assignments)
-    matches = tags.match_expressions(frame(spark, enumerate(expressions), TERMS), groups, assignments)
+    askers = frame(spark, enumerate(expressions), TERMS)
+    matches = tags.match_expressions(askers, groups, assignments)
     assert expected
     assert bag(matches.selectExpr("n", "table_name", "explode(columns)")) == bag(expected)

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from lakewarden import Column, TableSpec
+from lakewarden.plans import scans
 from lakewarden.session import session_settings
 from lakewarden.sources.tables import read_table
 from lakewarden.spec import CSV_SERDE
@@ -94,10 +95,10 @@ def test_typed_columns_of_a_text_table(spark, tmp_path):
 
 def test_csv_agrees_with_a_standard_writer(spark, tmp_path):
     chance = random.Random(2)
-    pieces = ['"', '"', ",", " ", "\\", "|", "a", "é", "#", "\t"]
+    pieces = ['"', '"', ",", " ", "\\", "|", "a", "é", "#", "\t", "\uffff"]
     rows = [
-        ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randint(2, 4))]
-        for _ in range(3000)
+        ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(width)]
+        for width in chance.choices([2, 3, 4], k=3000)
     ]
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(rows[:1500])
@@ -136,3 +137,17 @@ def test_partition_values_stay_text_and_prune_folders(spark, tmp_path):
     assert bag(chosen) == bag([("a", "b", "c", "01")])
     assert "PartitionFilters: [isnotnull(site" in plan
     assert plan.count("split(") == 1
+
+
+def test_side_feeds_are_told_apart_in_the_landing_zone(spark, tmp_path):
+    write_file(tmp_path / "a b.csv", "header", '3,01,7,24,1,"Doe, ""Jo"""')
+    write_file(tmp_path / "a.esc", r"3|01|NULL|24|1|Doe\|Jo")
+    write_file(tmp_path / "a.lst", "7|001,002|upper:4.0")
+    for part in ("8", "9"):
+        write_file(tmp_path / "file_name=a.hdr" / part, "", "banner", "header", f"E|01|{part}")
+    assert scans.scan_csv(spark, tmp_path).first()[:3] == ("a b.csv", "7", 'Doe, "Jo"')
+    assert scans.scan_delimited_escaped(spark, tmp_path).first()[:3] == ("a.esc", None, "Doe|Jo")
+    loads = ("a.lst", "7", 2, "001", "002", 1, None, "4.0", None)
+    assert bag(scans.scan_delimited_nested(spark, tmp_path)) == bag([loads])
+    students = scans.scan_skip_header(spark, tmp_path, ["identification_number"])
+    assert bag(students) == bag([("a.hdr", "8"), ("a.hdr", "9")])
