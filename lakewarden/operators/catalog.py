@@ -112,7 +112,7 @@ def redeploy_tables(spark: SparkSession, specs: Sequence[TableSpec], database: s
     for step in plan:
         name = step["table_name"]
         if step["action"] == "recreate":
-            _drop_definition(spark, live[name], database)
+            _drop_definition(spark, database, name)
         register_table(spark, wanted[name], database)
     return local_frame(spark, plan, "table_name string, action string, aspect string")
 
@@ -173,7 +173,7 @@ def _stored_name(spec: TableSpec) -> str:
 def _format_name(details: Mapping) -> str:
     names = {text: name for known in (DATA_SOURCES, INPUT_CLASSES) for name, text in known.items()}
     provider = details["provider"]
-    return names.get(details.get("inputformat") if provider == "hive" else provider, provider)
+    return names.get(details["input_format"] if provider == "hive" else provider, provider)
 
 
 def _check_deployable(spark: SparkSession, spec: TableSpec) -> None:
@@ -182,10 +182,12 @@ def _check_deployable(spark: SparkSession, spec: TableSpec) -> None:
     spark.read.schema(spec.schema)
 
 
-def _drop_definition(spark: SparkSession, spec: TableSpec, database: str) -> None:
-    if spec.is_text:
-        spark.sql(f"DROP VIEW IF EXISTS {quote(database, spec.name)}")
-    spark.sql(f"DROP TABLE IF EXISTS {quote(database, _stored_name(spec))}")
+def _drop_definition(spark: SparkSession, database: str, name: str) -> None:
+    table, lines = quote(database, name), quote(database, name + LINES_SUFFIX)
+    if spark.catalog.tableExists(lines):
+        spark.sql(f"DROP VIEW IF EXISTS {table}")
+        table = lines
+    spark.sql(f"DROP TABLE {table}")
 
 
 def _create_statement(spec: TableSpec, name: str) -> str:

@@ -26,7 +26,7 @@ CODEC_CLASSES = {
 
 
 def read_container(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    hive = _hive_session(spark)
+    hive = hive_session(spark)
     name = _define_table(hive, spec)
     if spec.partition_keys:
         hive.catalog.recoverPartitions(name)
@@ -35,7 +35,7 @@ def read_container(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 def write_container(df: DataFrame, spec: TableSpec) -> None:
     """Replace the table's content, or the partitions for which ``df`` has rows."""
-    hive = _hive_session(df.sparkSession)
+    hive = hive_session(df.sparkSession)
     name = _define_table(hive, spec)
     with session_settings(hive, {"hive.exec.dynamic.partition.mode": "nonstrict", **_codec(spec)}):
         _hand_over(df, hive).write.insertInto(name, overwrite=True)
@@ -73,7 +73,7 @@ def _define_table(hive: SparkSession, spec: TableSpec) -> str:
 
 
 @cache
-def _hive_session(spark: SparkSession) -> SparkSession:
+def hive_session(spark: SparkSession) -> SparkSession:
     """``spark`` if it has Hive support; else a second session that has, on the same executors.
 
     The second session only holds throwaway definitions over external files. Its metastore is
@@ -91,10 +91,7 @@ def _hive_session(spark: SparkSession) -> SparkSession:
         "javax.jdo.option.ConnectionURL": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
     }
     sibling = jvm.org.apache.spark.sql.classic.SparkSession(spark._jsc.sc(), settings)
-    hive = SparkSession(spark.sparkContext, sibling)
-    # Wrapping a session makes it the default one; give that role back.
-    spark.__init__(spark.sparkContext, spark._jsparkSession)
-    return hive
+    return SparkSession(spark.sparkContext, sibling)
 
 
 def _hand_over(df: DataFrame, session: SparkSession) -> DataFrame:

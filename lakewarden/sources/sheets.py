@@ -4,6 +4,8 @@ Line 1 is a header and a line that starts with ``#`` is a comment. Nothing is qu
 the last cell takes the rest of the line, and missing cells are empty.
 """
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ def read_sheet_files(spark: SparkSession, path: str, script: str, env: str) -> D
     """Read the sheet files at ``path`` into the ``sheet_lines`` layout.
 
     Sheets are numbered in the order of their paths, and ``seq`` follows sheet and then line.
+    Lines are numbered split by split, so no file is gathered in one task.
     """
     if script not in SCRIPT_CELLS:
         raise ValueError(f"unknown script {script!r}; use one of {', '.join(SCRIPT_CELLS)}")
@@ -55,13 +58,18 @@ def read_sheet_files(spark: SparkSession, path: str, script: str, env: str) -> D
         "_metadata.file_modification_time AS submitted_at",
         "monotonically_increasing_id() AS order_in_split",
     )
-    files = sorted(control_rows(lines.select("file_path").distinct(), "sheets"))
-    numbered = ({**file.asDict(), "sheet_id": n} for n, file in enumerate(files, start=1))
-    sheet_ids = local_frame(spark, numbered, "file_path string, sheet_id bigint")
-    in_file_order = Window.partitionBy("sheet_id").orderBy("file_block_start", "order_in_split")
+    split = ["file_path", "file_block_start"]
+    sizes, starts = sorted(control_rows(lines.groupBy(*split).count(), "sheets")), []
+    for sheet_id, (_, of_sheet) in enumerate(groupby(sizes, lambda size: size.file_path), start=1):
+        lines_before = 0
+        for size in of_sheet:
+            starts.append({**size.asDict(), "sheet_id": sheet_id, "lines_before": lines_before})
+            lines_before += size["count"]
+    schema = "file_path string, file_block_start bigint, sheet_id bigint, lines_before int"
+    within_split = F.row_number().over(Window.partitionBy(*split).orderBy("order_in_split"))
     return (
-        lines.join(F.broadcast(sheet_ids), "file_path")
-        .withColumn("line_no", F.row_number().over(in_file_order))
+        lines.join(F.broadcast(local_frame(spark, starts, schema)), split)
+        .withColumn("line_no", F.col("lines_before") + within_split)
         .selectExpr(
             "shiftleft(sheet_id, 31) + line_no AS seq",
             "sheet_id",

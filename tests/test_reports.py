@@ -3,7 +3,6 @@ from decimal import Decimal
 
 import pytest
 
-from lakewarden import Lake
 from lakewarden.operators.students import link_identities, upsert_student_records
 from lakewarden.plans import quality, reports, students
 from lakewarden.streaming.quality import stream_delivery_quality

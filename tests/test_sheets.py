@@ -4,7 +4,8 @@ import random
 import pytest
 
 from lakewarden.plans import policy
-from lakewarden.sources.sheets import decode_cells
+from lakewarden.session import session_settings
+from lakewarden.sources.sheets import decode_cells, read_sheet_files
 from tests.helpers import bag, run, sheet, small_lake, table, write_file
 
 ROLES = [("app-dev", "APP"), ("admin-{env}", "ADMIN")]
@@ -80,6 +81,15 @@ def test_only_the_first_placeholder_is_bound(spark, tmp_path):
     assert bag(lake.published("unknown_roles").select("role_name")) == bag([("dev{env}",)])
 
 
+def test_lines_keep_their_numbers_however_a_sheet_is_split(spark, tmp_path):
+    for name in ("a", "b"):
+        write_file(tmp_path / name, *(f"{name}{line_no}" for line_no in range(1, 501)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = read_sheet_files(spark, tmp_path, "delete_tags", "dev").orderBy("seq").collect()
+    expected = [(n, no, f"{name}{no}") for n, name in enumerate("ab", 1) for no in range(1, 501)]
+    assert [(line.sheet_id, line.line_no, line.line) for line in lines] == expected
+
+
 def test_sheet_files_are_submitted_and_applied_one_after_another(spark, tmp_path):
     lake = small_lake(spark, tmp_path, lake_roles=ROLES, cell_filters=[])
 

@@ -102,8 +102,11 @@ def test_unknown_format_is_refused(spark, tmp_path):
         write_table(notes(spark), replace(NOTES, stored_as="parqet").at(tmp_path / "t"))
 
 
-def test_a_batch_replaces_only_its_own_partitions(spark, tmp_path):
-    spec = NOTES.at(tmp_path / "odd [name]")
+@pytest.mark.parametrize(
+    "stored_as, folder", [("parquet", "odd [name]"), ("textfile", "odd {name}"), ("rcfile", "t")]
+)
+def test_a_batch_replaces_only_its_own_partitions(spark, tmp_path, stored_as, folder):
+    spec = replace(NOTES, stored_as=stored_as).at(tmp_path / folder)
     write_table(notes(spark, ("old", "01"), ("old", "02")), spec)
     untouched = data_files(Path(spec.location) / "site=01")
     for _ in range(2):
