@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import reduce
 from typing import TypeVar
 
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakewarden.session import session_settings
 from lakewarden.storage import scratch_dir
 
 MAX_CONTROL_ROWS = 200_000
 MAX_PARALLEL_JOBS = 8
 MIN_BYTES_PER_CORE = 32 * 1024 * 1024
+MIN_TASK_BYTES = 2 * 1024 * 1024
 
 T = TypeVar("T")
 
@@ -70,6 +73,17 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if stored_bytes(table) < cores * MIN_BYTES_PER_CORE else table
 
 
+def tasks_sized_for(table: DataFrame) -> AbstractContextManager:
+    """While a modest table is shuffled, aim for tasks of one core's share of it.
+
+    At the usual task size a hot partition of such a table would be left whole, to a single core.
+    """
+    spark = table.sparkSession
+    share = max(stored_bytes(table) // spark.sparkContext.defaultParallelism, MIN_TASK_BYTES)
+    size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share)}
+    return session_settings(spark, size if share < MIN_BYTES_PER_CORE else {})
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Prepare a table aggregated by key for a join with many rows on that same key.
 

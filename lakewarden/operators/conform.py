@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from lakewarden.functions.delimited import field_texts, is_plain, trimmed_fields
-from lakewarden.functions.sql import let, literal, once, quote
+from lakewarden.functions.sql import literal, once, quote
 from lakewarden.functions.typed import (
     surely_clean_pattern,
     trimmed_to_type,
@@ -35,20 +35,20 @@ def cast_columns(conformed: DataFrame, spec: TableSpec, on_error: str = "null")
     check_on_error(on_error)
     typed = [f"{typed_value(quote(c.name), c)} AS {quote(c.name)}" for c in spec.columns]
     typed += map(quote, spec.key_names)
+    if on_error == "null":
+        return conformed.selectExpr(*typed)
     texts = f"array({', '.join(quote(column.name) for column in spec.columns)})"
-    failed = f"{violations(texts, spec.columns)}.column_name"
+    checked = with_failed_columns(conformed, violations(texts, spec.columns))
     if on_error == "reject":
-        typed.append(f"{failed} AS failed_columns")
-    elif on_error == "fail":
-        conformed = conformed.filter(fail_if_any(failed, spec))
-    return conformed.selectExpr(*typed)
+        return checked.selectExpr(*typed, "failed_columns")
+    return without_failures(checked, spec, on_error).selectExpr(*typed)
 
 
 def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed row of each delivered ``line``, with its partition keys. Violations become null.
 
     Plain text is decoded, conformed and converted in a single projection, which takes half the
-    time of building three wide rows.
+    time of building three wide rows, and keeps any order that the lines are known to have.
     """
     if not is_plain(feed.raw):
         conformed = conform_columns(decode_lines(lines, feed.raw), feed.typed, feed.renames)
@@ -56,7 +56,7 @@ def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     keys = [quote(key) for key in feed.typed.key_names]
     field_of = {column: f"get(_fields, {at})" for at, column in enumerate(feed.field_targets)}
     typed = (f"{trimmed_to_type(field_of[c], c)} AS {quote(c.name)}" for c in feed.typed.columns)
-    cut = lines.selectExpr(f"{once(trimmed_fields('line', feed.raw))} AS _fields", *keys)
+    cut = lines.selectExpr(f"{trimmed_fields('line', feed.raw)} AS _fields", *keys)
     return cut.selectExpr(*typed, *keys)
 
 
@@ -75,10 +75,17 @@ def by_feed(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> str:
     return f"CASE feed {branches} END"
 
 
-def fail_if_any(failed_columns: str, spec: TableSpec) -> str:
-    """A predicate that passes a row without failed columns, and stops the job at any other."""
-    message = f"concat({literal(f'{spec.name}: bad values in ')}, array_join(_failed, ', '))"
-    return let("_failed", failed_columns, f"assert_true(size(_failed) = 0, {message}) IS NULL")
+def with_failed_columns(df: DataFrame, violations_sql: str) -> DataFrame:
+    return df.selectExpr("*", f"{once(f'({violations_sql}).column_name')} AS failed_columns")
+
+
+def without_failures(checked: DataFrame, spec: TableSpec, on_error: str) -> DataFrame:
+    """The rows without ``failed_columns``. With ``on_error="fail"`` any other stops the job."""
+    is_clean = "size(failed_columns) = 0"
+    if on_error == "fail":
+        message = f"{literal(f'{spec.name}: bad values in ')} || array_join(failed_columns, ', ')"
+        is_clean = f"assert_true({is_clean}, {message}) IS NULL"
+    return checked.filter(is_clean).drop("failed_columns")
 
 
 def check_on_error(on_error: str) -> None:

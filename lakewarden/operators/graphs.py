@@ -4,10 +4,13 @@ None has a limit on depth, and each shortens long chains by half per pass. Every
 to the shared folder, so lineage stays short and a lost executor costs at most one pass.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, splittable, union_all
+from lakewarden.frames import materialize, run_together, splittable, union_all
 
 SHORTCUTS_PER_EDGE = 8
 WIDEST_SHORTCUT_NODE = 2
@@ -65,17 +68,14 @@ def shortest_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     be many.
     """
     hops = materialize(edges.selectExpr("node", "target", "1 AS span").distinct(), "hops")
-    shortcuts, most_shortcuts = hops, SHORTCUTS_PER_EDGE * hops.count()
+    shortcuts = _longer_and_longer(hops)
     start = sources.selectExpr("source", "source AS node", "0 AS distance", "true AS improved")
     reached = materialize(start.distinct(), "reached")
     while not reached.filter("improved").isEmpty():
-        reached = materialize(_hop_further(reached, hops), "reached")
-        if shortcuts is not None:
-            shortcuts = materialize(_doubled(shortcuts), "hops")
-            if 0 < shortcuts.count() <= most_shortcuts:
-                hops = hops.unionByName(shortcuts)
-            else:
-                shortcuts = None
+        advance = partial(materialize, _hop_further(reached, hops), "reached")
+        reached, longer = run_together(hops.sparkSession, [advance, partial(next, shortcuts, None)])
+        if longer is not None:
+            hops = hops.unionByName(longer)
     return reached.filter("distance > 0").drop("improved")
 
 
@@ -137,6 +137,13 @@ def _hop_further(reached: DataFrame, hops: DataFrame) -> DataFrame:
     )
 
 
+def _longer_and_longer(hops: DataFrame) -> Iterator[DataFrame]:
+    """Shortcuts of twice the span each time, until there are none or too many."""
+    most = SHORTCUTS_PER_EDGE * hops.count()
+    while 0 < (hops := materialize(_doubled(hops), "hops")).count() <= most:
+        yield hops
+
+
 def _doubled(hops: DataFrame) -> DataFrame:
     """Two hops in a row as one, except across a hub, where many would meet many."""
     narrow = (

@@ -12,9 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, local_frame, run_together, union_all
-from lakewarden.functions.sql import once
-from lakewarden.operators.conform import check_on_error, fail_if_any, line_violations, typed_rows
+from lakewarden.frames import control_rows, local_frame, run_together, tasks_sized_for, union_all
+from lakewarden.operators.conform import (
+    check_on_error,
+    line_violations,
+    typed_rows,
+    with_failed_columns,
+    without_failures,
+)
 from lakewarden.operators.deliveries import partition_keys, with_status
 from lakewarden.registrations import FEEDS
 from lakewarden.sources.landing import read_landed_lines
@@ -22,6 +27,7 @@ from lakewarden.sources.tables import (
     cluster_by_partition,
     partition_path,
     replacing_partitions,
+    stored_partitions,
     write_lines,
     write_table,
 )
@@ -152,11 +158,11 @@ def raw_to_typed(
     on_error: str = "null",
 ) -> None:
     """Convert a raw table, or just the given partitions of it, to its typed table."""
-    raw, folders = zones.raw(feed), None
-    if partitions is not None:
-        folders = [partition_path(raw, values) for values in partitions]
-    lines = scan_lines(spark, raw, folders=folders)
-    load_lines(lines, zones, feed, partitions or [], on_error, clustered=True)
+    raw = zones.raw(feed)
+    if partitions is None:
+        partitions = stored_partitions(spark, raw)
+    lines = scan_lines(spark, raw, folders=[partition_path(raw, values) for values in partitions])
+    load_lines(lines, zones, feed, partitions, on_error, clustered=True)
 
 
 def load_deliveries(lines: DataFrame, deliveries: DataFrame, zones: Zones) -> None:
@@ -169,7 +175,8 @@ def load_deliveries(lines: DataFrame, deliveries: DataFrame, zones: Zones) -> No
         load_lines(keyed, zones, feed, files)
 
     by_feed = _by_feed([delivery.asDict() for delivery in chosen], zones)
-    run_together(spark, [partial(load, *of_feed) for of_feed in by_feed])
+    with tasks_sized_for(lines):
+        run_together(spark, [partial(load, *of_feed) for of_feed in by_feed])
 
 
 def load_lines(
@@ -190,18 +197,17 @@ def load_lines(
     """
     check_on_error(on_error)
     spark, typed, quarantine = lines.sparkSession, zones.typed(feed), zones.quarantine(feed)
-    lines = lines.select(LINE.name, *zones.keys)
-    failed = f"({line_violations(feed)}).column_name"
-    accepts = {"null": "true", "reject": f"size({failed}) = 0", "fail": fail_if_any(failed, typed)}
-    accepted = lines.filter(accepts[on_error])
-    if not clustered:
-        accepted = cluster_by_partition(accepted, typed)
-    rows = typed_rows(accepted.sortWithinPartitions(*zones.keys), feed)
-    writes = [partial(write_table, rows, typed, clustered=True)]
+    accepted, writes = lines.select(LINE.name, *zones.keys), []
+    if on_error != "null":
+        checked = with_failed_columns(accepted, line_violations(feed))
+        accepted = without_failures(checked, typed, on_error)
     if on_error == "reject":
-        checked = lines.withColumn("failed_columns", F.expr(once(failed)))
         rejected = checked.filter("size(failed_columns) > 0")
         writes.append(partial(write_table, rejected, quarantine, clustered=clustered))
+    if not clustered:
+        accepted = cluster_by_partition(accepted, typed)
+    rows = typed_rows(accepted.sortWithinPartitions(*zones.keys), feed)
+    writes.append(partial(write_table, rows, typed, clustered=True))
     with (
         replacing_partitions(spark, typed, partitions),
         replacing_partitions(spark, quarantine, partitions),

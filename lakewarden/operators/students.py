@@ -11,7 +11,7 @@ STANDING = [CAMPUS, LEVEL, "major_code", "units_completed_ttd"]
 
 # Ascending by this, the row that stands for a student comes first: the latest term, the most
 # units, then the least campus, level and major, with nulls last.
-_PREFERENCE = f"""-int(replace(last_term, '-', '')),
+_BEST_FIRST = f"""-int(replace(last_term, '-', '')),
     units_completed_ttd IS NULL, -units_completed_ttd, {CAMPUS},
     {LEVEL} IS NULL, {LEVEL}, major_code IS NULL, major_code"""
 # Only nine digits, not all of them zeros, link anyone.
@@ -33,7 +33,7 @@ def upsert_student_records(records: DataFrame | None, registrations: DataFrame)
     return (
         rows.groupBy(STUDENT)
         .agg(
-            F.expr(f"min(struct({_PREFERENCE}, last_term, units_completed_ttd)) AS best"),
+            F.expr(f"min(struct({_BEST_FIRST}, last_term, units_completed_ttd)) AS best"),
             F.expr("sort_array(array_distinct(flatten(collect_set(terms)))) AS terms"),
         )
         .select(STUDENT, *(f"best.{name}" for name in ("last_term", *STANDING)), "terms")

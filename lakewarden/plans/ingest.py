@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, materialize, spread, union_all
+from lakewarden.frames import materialize, spread, union_all
 from lakewarden.lake import Lake
 from lakewarden.operators.catalog import create_database, query_database, register_table
 from lakewarden.operators.conform import by_feed, line_violations
@@ -17,7 +17,7 @@ from lakewarden.operators.loading import (
 )
 from lakewarden.plans.tables import ENROLLMENT_QUESTION
 from lakewarden.registrations import END_OF_TERM, FEEDS, PARTITION, UNITS, WITHDREW
-from lakewarden.sources.landing import list_landing, read_landed_lines
+from lakewarden.sources.landing import landed_entries, list_landing, read_landed_lines
 from lakewarden.sources.tables import read_table, write_table
 from lakewarden.sources.text import scan_lines
 
@@ -129,8 +129,8 @@ def write_partitioned(batch: DataFrame, zones: Zones) -> DataFrame:
 def routing_report(spark: SparkSession, landing: str, zones: Zones) -> DataFrame:
     """Every routed file with its status, its lines, and how many of them the raw tables hold."""
     files = Ledger(spark, zones, "raw").files()
-    entries = control_rows(list_landing(spark, landing).select("entry"), "landed files")
-    landed = read_landed_lines(spark, landing, [row.entry for row in entries])
+    entries = [entry.name for entry in landed_entries(spark, landing)]
+    landed = read_landed_lines(spark, landing, entries)
     line_counts = landed.groupBy("file_name").agg(F.count("*").alias("line_count"))
     raw = union_all(
         scan_lines(spark, zones.raw(feed)).withColumn("feed", F.lit(feed.name))

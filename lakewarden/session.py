@@ -1,7 +1,8 @@
 """Spark sessions and their settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,10 +10,19 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Plans over 135 columns are slow to describe in full and to trace back to Python lines.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task that holds few partitions writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For each session and key, its own value and then those of the blocks that are changing it.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to the jobs. Master and sizing come from ``spark-submit``."""
@@ -22,15 +32,35 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Change settings for the length of a ``with`` block. Blocks in several threads may overlap."""
+    with ExitStack() as blocks:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            blocks.enter_context(_session_setting(spark, key, value))
+        yield
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager:
+    """While files are opened, list many folders with a task per core instead of one per folder."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return _session_setting(spark, key, str(spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _overrides_lock:
+        values = _overrides.get((spark, key)) or [spark.conf.get(key, None)]
+        spark.conf.set(key, value)
+        _overrides[spark, key] = [*values, value]
+    try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
+        with _overrides_lock:
+            own, *others = _overrides.pop((spark, key))
+            others.remove(value)
+            if others:
+                _overrides[spark, key] = [own, *others]
+                spark.conf.set(key, others[-1])
+            elif own is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, own)

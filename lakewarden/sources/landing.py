@@ -5,14 +5,14 @@ file too large for one writer is uploaded. Either must be moved into the zone co
 arrival time is its modification time. Nothing here changes or removes a landed file.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, local_frame
+from lakewarden.frames import local_frame
 from lakewarden.functions.sql import literal, percent_decoded
 from lakewarden.sources.text import LINE, decode_lines, scan_lines
 from lakewarden.spec import Column, TableSpec
@@ -24,22 +24,22 @@ ANY_TEXT = TableSpec("landed", (LINE,))
 NO_AGE_LIMIT = "365000d"
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed file: ``file_name``, ``arrived_at``, its ``entry`` and ``zero_bytes``."""
-    files = [
-        {
-            "file_name": _file_name(entry.name),
-            "arrived_ms": entry.modified_ms,
-            "entry": entry.name,
-            "zero_bytes": not entry.is_folder and entry.size == 0,
-        }
-        for entry in list_folder(spark, folder)
-        if _is_landed(entry)
-    ]
-    schema = "file_name string, arrived_ms bigint, entry string, zero_bytes boolean"
-    return local_frame(spark, files, schema).selectExpr(
-        "file_name", "timestamp_millis(arrived_ms) AS arrived_at", "entry", "zero_bytes"
+def list_landing(
+    spark: SparkSession, folder: str, only: Callable[[Entry], bool] | None = None
+) -> DataFrame:
+    """One row per landed file: ``file_name``, ``arrived_at`` and its ``entry`` in the folder."""
+    files = (
+        {"file_name": _file_name(entry.name), "millis": entry.modified_ms, "entry": entry.name}
+        for entry in filter(only, landed_entries(spark, folder))
     )
+    listing = local_frame(spark, files, "file_name string, millis bigint, entry string")
+    return listing.selectExpr("file_name", "timestamp_millis(millis) AS arrived_at", "entry")
+
+
+def landed_entries(spark: SparkSession, folder: str, ending: str = "") -> list[Entry]:
+    """The entries of the landed files whose names have an ending."""
+    landed = filter(_is_landed, list_folder(spark, folder))
+    return [entry for entry in landed if _file_name(entry.name).endswith(ending)]
 
 
 def watch_landing(
@@ -81,8 +81,7 @@ def read_landed_lines(
 
 def scan_landed_files(spark: SparkSession, folder: str, ending: str, spec: TableSpec) -> DataFrame:
     """The rows, with their ``file_name``, of the landed files with an ending, read by ``spec``."""
-    files = list_landing(spark, folder).filter(F.col("file_name").endswith(ending))
-    entries = [file.entry for file in control_rows(files, "landed files")]
+    entries = [entry.name for entry in landed_entries(spark, folder, ending)]
     return decode_lines(read_landed_lines(spark, folder, entries, spec), spec)
 
 

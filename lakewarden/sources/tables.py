@@ -4,17 +4,25 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from lakewarden.frames import run_together
+from lakewarden.frames import run_together, tasks_sized_for
 from lakewarden.functions.delimited import encode_line
 from lakewarden.functions.sql import literal, quote
 from lakewarden.sources.containers import CONTAINER_SERDES, read_container, write_container
-from lakewarden.sources.text import scan_text
-from lakewarden.spec import TableSpec
-from lakewarden.storage import any_child, exists, join_path, partition_folder, without_wildcards
+from lakewarden.sources.text import LINE, scan_text
+from lakewarden.spec import Column, TableSpec
+from lakewarden.storage import (
+    any_child,
+    exists,
+    join_path,
+    list_folder,
+    partition_folder,
+    without_wildcards,
+)
 
 # The Spark data source for each format that has one. Avro goes by its class, because its short
 # name is only known where the optional module is installed.
@@ -74,22 +82,21 @@ def write_table(df: DataFrame, spec: TableSpec, *, clustered: bool = False) -> N
     """
     if spec.header_lines:
         raise ValueError(f"{spec.name}: a table with header lines can only be read")
-    if not clustered:
-        df = cluster_by_partition(df, spec)
-    if spec.is_text:
+    if spec.partition_keys and not clustered:
+        with tasks_sized_for(df):
+            write_table(cluster_by_partition(df, spec), spec, clustered=True)
+    elif spec.is_text:
         line = f"{encode_line(spec)} AS line"
         write_lines(df.selectExpr(line, *map(quote, spec.key_names)), spec)
-        return
-    rows = _with_checked_keys(df, spec).selectExpr(*map(quote, spec.column_names))
-    if spec.storage_format in CONTAINER_SERDES:
-        write_container(rows, spec)
+    elif spec.storage_format in CONTAINER_SERDES:
+        write_container(_with_checked_keys(df, spec, spec.columns), spec)
     else:
-        _writer(rows, spec).save(spec.location)
+        _writer(_with_checked_keys(df, spec, spec.columns), spec).save(spec.location)
 
 
 def write_lines(lines: DataFrame, spec: TableSpec) -> None:
     """Store the column ``line`` unchanged in a text table, replacing the partitions it covers."""
-    rows = _with_checked_keys(lines, spec).selectExpr("line", *map(quote, spec.key_names))
+    rows = _with_checked_keys(lines, spec, [LINE])
     _writer(rows, spec).option("lineSep", spec.delimiters.line or "\n").save(spec.location)
 
 
@@ -127,6 +134,19 @@ def partition_path(spec: TableSpec, values: Mapping[str, str]) -> str:
     return join_path(spec.location, *folders)
 
 
+def stored_partitions(spark: SparkSession, spec: TableSpec) -> list[dict[str, str]]:
+    """The key values of the table's partition folders, those without rows included."""
+    level = {spec.location: {}}
+    for key in spec.key_names:
+        level = {
+            join_path(folder, entry.name): {**values, key: unquote(entry.name.partition("=")[2])}
+            for folder, values in level.items()
+            for entry in list_folder(spark, folder)
+            if entry.name.startswith(f"{key}=")
+        }
+    return list(level.values())
+
+
 def convert_format(spark: SparkSession, source: TableSpec, target: TableSpec) -> DataFrame:
     """Rewrite a table under another definition of the same columns, and return the copy."""
     write_table(read_table(spark, source), target, clustered=source.key_names == target.key_names)
@@ -142,7 +162,7 @@ def write_bucketed(df: DataFrame, spec: TableSpec, database: str) -> DataFrame:
     if not spec.bucket_columns or not spec.num_buckets:
         raise ValueError(f"{spec.name}: bucket columns and a bucket count are needed")
     name = quote(database, spec.name)
-    rows = _with_checked_keys(df, spec).selectExpr(*map(quote, spec.column_names))
+    rows = _with_checked_keys(df, spec, spec.columns)
     writer = _writer(rows, spec).option("partitionOverwriteMode", "static")
     writer.bucketBy(spec.num_buckets, *spec.bucket_columns).saveAsTable(name, path=spec.location)
     return df.sparkSession.table(name)
@@ -164,10 +184,15 @@ def _writer(rows: DataFrame, spec: TableSpec) -> DataFrameWriter:
     return writer
 
 
-def _with_checked_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Fail the write, before it commits, on a partition value that no folder name can stand for."""
-    if not spec.partition_keys:
-        return df
-    filled = " AND ".join(f"CAST({quote(key)} AS string) <> ''" for key in spec.key_names)
+def _with_checked_keys(df: DataFrame, spec: TableSpec, columns: Sequence[Column]) -> DataFrame:
+    """The columns and keys to write. A null or empty key fails the write before it commits.
+
+    The check rides on the first column. As a filter it could be pushed down to rows that are never
+    written, and on the keys it would hide from the writer that they are sorted.
+    """
+    first, *others = (quote(column.name) for column in columns)
+    keys = [quote(key) for key in spec.key_names]
+    filled = " AND ".join(f"CAST({key} AS string) <> ''" for key in keys) or "true"
     message = literal(f"{spec.name}: a partition value is null or empty")
-    return df.filter(f"assert_true({filled}, {message}) IS NULL")
+    checked = f"IF({filled}, {first}, raise_error({message})) AS {first}"
+    return df.selectExpr(checked, *others, *keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakewarden.frames import local_frame, stored_bytes
 from lakewarden.functions.delimited import cut_line, decode_columns
 from lakewarden.functions.sql import once, quote
+from lakewarden.session import listing_per_core
 from lakewarden.spec import Column, TableSpec, schema_text
 from lakewarden.storage import exists, without_wildcards
 
@@ -38,7 +39,8 @@ def scan_lines(
     reader = spark.read.schema(schema)
     if spec.partition_keys:
         reader = reader.option("basePath", spec.location)
-    lines = reader.text(paths, lineSep=spec.delimiters.line) if paths else None
+    with listing_per_core(spark):
+        lines = reader.text(paths, lineSep=spec.delimiters.line) if paths else None
     # Without any content Spark discovers no partitions, and takes the keys for data columns.
     if lines is None or not stored_bytes(lines):
         return local_frame(spark, [], f"{schema}, file_path string")

@@ -24,6 +24,10 @@ class Entry(NamedTuple):
     size: int
     modified_ms: int
 
+    @property
+    def is_empty_file(self) -> bool:
+        return not self.is_folder and self.size == 0
+
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])

@@ -5,11 +5,14 @@ the tables do not depend on the order of arrival, on batching or on restarts.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakewarden.frames import control_rows
 from lakewarden.operators.loading import Zones, load_to_typed, route_to_raw
+from lakewarden.session import listing_per_core
 from lakewarden.sources.landing import list_landing, watch_landing
 from lakewarden.streaming.runner import start_batches
 
@@ -23,12 +26,8 @@ def route_landing_files(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Watch a landing folder and deliver each file's lines, unchanged, to its raw partition."""
-    return start_batches(
-        watch_landing(spark, landing, files_per_batch),
-        _with_landed_files(spark, landing, lambda files: route_to_raw(files, landing, zones)),
-        zones.path("checkpoints", "raw"),
-        every,
-    )
+    deliver = partial(route_to_raw, landing=landing, zones=zones)
+    return _watch(spark, landing, deliver, zones.path("checkpoints", "raw"), every, files_per_batch)
 
 
 def stream_landing_to_typed(
@@ -40,22 +39,24 @@ def stream_landing_to_typed(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Watch a landing folder and keep the typed tables current; bad lines go to quarantine."""
-    return start_batches(
-        watch_landing(spark, landing, files_per_batch),
-        _with_landed_files(spark, landing, lambda files: load_to_typed(files, landing, zones)),
-        zones.path("checkpoints", "typed"),
-        every,
-    )
+    load = partial(load_to_typed, landing=landing, zones=zones)
+    return _watch(spark, landing, load, zones.path("checkpoints", "typed"), every, files_per_batch)
 
 
-def _with_landed_files(
-    spark: SparkSession, landing: str, handle: Callable[[DataFrame], None]
-) -> Callable[[DataFrame, int], None]:
-    """A handler that looks up a batch's files and adds the empty ones, which have no row in it."""
+def _watch(
+    spark: SparkSession,
+    landing: str,
+    handle: Callable[[DataFrame], None],
+    checkpoint: str,
+    every: str | None,
+    files_per_batch: int | None,
+) -> StreamingQuery:
+    """Hand over each batch's files, along with the empty ones, which have no row in a batch."""
 
     def on_batch(entries: DataFrame, _batch_id: int) -> None:
-        listing = list_landing(spark, landing)
-        in_batch = listing.join(entries, "entry", "left_semi")
-        handle(in_batch.unionByName(listing.filter("zero_bytes")))
+        arrived = {row.entry for row in control_rows(entries.distinct(), "new landed files")}
+        handle(list_landing(spark, landing, lambda e: e.name in arrived or e.is_empty_file))
 
-    return on_batch
+    with listing_per_core(spark):
+        entries = watch_landing(spark, landing, files_per_batch)
+        return start_batches(entries, on_batch, checkpoint, every)

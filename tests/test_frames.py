@@ -1,3 +1,5 @@
+from contextlib import ExitStack
+
 import pytest
 
 from lakewarden.frames import broadcast_if_small, control_rows, splittable
@@ -44,6 +46,17 @@ def test_any_text_survives_as_a_literal_or_a_name(spark):
     assert spark.sql(f"SELECT 1 AS {quote('a`b.c')}").columns == ["a`b.c"]
 
 
+def test_overlapping_changes_of_a_setting_may_end_in_any_order(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_settings(spark, {key: "11"}))
+        second.enter_context(session_settings(spark, {key: "12"}))
+        first.close()
+        assert spark.conf.get(key) == "12"
+    assert spark.conf.get(key) == before
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = dict(spark.conf.getAll)
     with pytest.raises(ZeroDivisionError), session_settings(spark, AT_SCALE):

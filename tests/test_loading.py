@@ -96,6 +96,14 @@ def test_converting_chosen_partitions_strictly(spark, landing, zones):
     assert typed(spark, zones) == bag([("a", "01")])
 
 
+def test_converting_the_whole_table_clears_what_has_no_rows_left(spark, landing, zones):
+    for version, lines in enumerate([["V|a|1"], ["V|a|rejected"]]):
+        write_file(landing / f"visits_01_v{version}.txt", *lines, arrived=version + 1)
+        route_to_raw(list_landing(spark, landing), landing, zones)
+        raw_to_typed(spark, zones, VISITS, on_error="reject")
+    assert typed(spark, zones) == bag([])
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 2])
 def test_routing_does_not_depend_on_order_or_batches(spark, landing, zones, files_per_batch):
     def route():
@@ -152,6 +160,18 @@ def test_typed_stream_replaces_rows_and_quarantine_together(spark, landing, zone
     assert data_files(zones.typed(VISITS).location) == written
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, landing, zones, tmp_path):
+    query = stream_landing_to_typed(spark, landing, zones, every="1 second")
+    try:
+        for site in ("01", "02"):
+            write_file(tmp_path / "upload", "V|a|1")
+            (tmp_path / "upload").rename(landing / f"visits_{site}_v1.txt")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert typed(spark, zones) == bag([("a", "01"), ("a", "02")])
+
+
 def test_strict_loading_falls_back_on_the_last_clean_delivery(spark, tmp_path):
     names = ["1_01_v1", "1_01_v2", "1_02_v1", "1_03_v1"]
     lines = [(0, 1, "3|01|7|24"), (1, 1, "3|01|7|24"), (1, 2, "3|001|8|2024"), (2, 5, "|xyz")]

@@ -125,6 +125,13 @@ def test_a_missing_partition_value_fails_the_whole_write(spark, tmp_path, site):
     assert bag(read_table(spark, spec).select("note")) == bag([("old",)])
 
 
+def test_partition_values_are_checked_only_on_the_rows_written(spark, tmp_path):
+    spec = NOTES.at(tmp_path / "t")
+    wanted = frame(spark, [("kept",)], "note string")
+    write_table(notes(spark, ("kept", "01"), ("dropped", None)).join(wanted, "note"), spec)
+    assert read_table(spark, spec).count() == 1
+
+
 def test_a_replaced_partition_without_new_rows_is_cleared(spark, tmp_path):
     spec = NOTES.at(tmp_path / "t")
     write_table(notes(spark, ("old", "1"), ("old", "2:2"), ("old", "3")), spec)
@@ -133,6 +140,15 @@ def test_a_replaced_partition_without_new_rows_is_cleared(spark, tmp_path):
     assert bag(read_table(spark, spec).select("note", "site")) == bag([("new", "1"), ("old", "3")])
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    site = "IF(id % 3 = 0, 'hot', string(id % 20)) AS site"
+    rows = spark.range(0, 600_000, 1, 8).selectExpr("sha2(string(id), 256) AS note", site)
+    rows.write.parquet(str(tmp_path / "source"))
+    spec = replace(NOTES, columns=NOTES.columns[:1]).at(tmp_path / "t")
+    write_table(spark.read.parquet(str(tmp_path / "source")), spec)
+    assert len(data_files(tmp_path / "t" / "site=hot")) > 1
+
+
 def test_a_scan_reads_only_what_is_asked_for(spark, tmp_path):
     spec = NOTES.at(tmp_path / "t")
     write_table(notes(spark, ("a", "01"), ("b", "02")), spec)
