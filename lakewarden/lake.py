@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.operators.catalog import create_database
+from lakewarden.operators.grants import grant_rows, grants_of
 from lakewarden.schemas import SOURCE_TABLES
 from lakewarden.sources.versioned import VersionedTable
 from lakewarden.storage import join_path, scratch_dir
@@ -45,6 +46,17 @@ class Lake:
             return published
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.source_path(name))
 
+    def grants(self, *, distinct: bool = True) -> DataFrame:
+        """The grant state that jobs have published, or else that of the permission records.
+
+        A job that groups the grants anyway passes ``distinct=False`` and saves a shuffle.
+        """
+        published = self.published("grants")
+        if published is not None:
+            return published
+        records = self.table("permission_records")
+        return grants_of(records) if distinct else grant_rows(records)
+
     def published(self, name: str) -> DataFrame | None:
         return VersionedTable(self.spark, self.path(name)).read()
 

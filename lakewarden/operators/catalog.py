@@ -7,6 +7,7 @@ as a table of lines, ``<name>__lines``, and a view ``<name>`` that cuts them int
 """
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from itertools import takewhile
@@ -100,9 +101,7 @@ def redeploy_tables(spark: SparkSession, specs: Sequence[TableSpec], database: s
     between, the next one finds the table missing and creates it. A managed table is refused
     before anything changes, because dropping it would delete its data.
     """
-    for spec in specs:
-        _check_deployable(spark, spec)
-    wanted = {spec.name: spec.at(qualified(spark, spec.location)) for spec in specs}
+    wanted = {spec.name: spec.at(qualified(spark, _location(spec))) for spec in specs}
     live = {name: spec for name in wanted if (spec := describe_table(spark, database, name))}
     verdicts = classify_table_drift(
         declared_frame(spark, wanted.values(), database),
@@ -112,6 +111,7 @@ def redeploy_tables(spark: SparkSession, specs: Sequence[TableSpec], database: s
     for step in plan:
         name = step["table_name"]
         if step["action"] == "recreate":
+            _try_definition(spark, wanted[name], database)
             _drop_definition(spark, database, name)
         register_table(spark, wanted[name], database)
     return local_frame(spark, plan, "table_name string, action string, aspect string")
@@ -176,10 +176,19 @@ def _format_name(details: Mapping) -> str:
     return names.get(details["input_format"] if provider == "hive" else provider, provider)
 
 
-def _check_deployable(spark: SparkSession, spec: TableSpec) -> None:
-    """Find a faulty definition before the table that it would replace is dropped."""
-    _create_statement(spec, spec.name)
-    spark.read.schema(spec.schema)
+def _location(spec: TableSpec) -> str:
+    if not spec.location:
+        raise ValueError(f"{spec.name}: an external table needs a location")
+    return spec.location
+
+
+def _try_definition(spark: SparkSession, spec: TableSpec, database: str) -> None:
+    """Create a definition under another name, to find its faults before a live one is dropped."""
+    trial = replace(spec, name=f"{spec.name}_{uuid.uuid4().hex}")
+    try:
+        define_table(spark, trial, database)
+    finally:
+        _drop_definition(spark, database, trial.name)
 
 
 def _drop_definition(spark: SparkSession, database: str, name: str) -> None:
@@ -187,12 +196,10 @@ def _drop_definition(spark: SparkSession, database: str, name: str) -> None:
     if spark.catalog.tableExists(lines):
         spark.sql(f"DROP VIEW IF EXISTS {table}")
         table = lines
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def _create_statement(spec: TableSpec, name: str) -> str:
-    if not spec.location:
-        raise ValueError(f"{spec.name}: an external table needs a location")
     row_format = {"serde": spec.serde, "serde_properties": dict(spec.serde_properties)}
     options = {"compression": spec.compression}
     stored = with_stored_types(spec)
@@ -214,7 +221,7 @@ def _create_statement(spec: TableSpec, name: str) -> str:
     if spec.comment is not None:
         clauses.append(f"COMMENT {literal(spec.comment)}")
     properties = {**spec.properties, ROW_FORMAT_PROPERTY: json.dumps(row_format)}
-    clauses += [f"LOCATION {literal(spec.location)}", _settings("TBLPROPERTIES", properties)]
+    clauses += [f"LOCATION {literal(_location(spec))}", _settings("TBLPROPERTIES", properties)]
     return "\n".join(clauses)
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import Column as Expression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, local_frame, run_together, splittable, union_all
+from lakewarden.frames import (
+    control_rows,
+    local_frame,
+    materialize,
+    run_together,
+    splittable,
+    union_all,
+)
 from lakewarden.functions.json import decode_string
 from lakewarden.functions.sql import literal, quote
 from lakewarden.operators.definitions import TABLE
@@ -24,6 +31,8 @@ from lakewarden.spec import Column, TableSpec
 FILTER = [*TABLE, "filter_name"]
 EXTRACTS_PER_SCAN = 256
 
+# Hundreds of predicates in one generated method would be too large for the JVM to compile.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # A task writes this many extracts at once before it resorts to sorting its wide rows.
 _SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 # Parquet needs a column, so an extract from which all are excluded gets this empty one.
@@ -113,7 +122,7 @@ def write_filter_extracts(df: DataFrame, filters: DataFrame, folder: str) -> dic
         for kept, alike in layouts.items()
         for group in batched(alike, EXTRACTS_PER_SCAN)
     ]
-    with session_settings(spark, _SEVERAL_OPEN_FILES):
+    with session_settings(spark, _SMALL_METHODS | _SEVERAL_OPEN_FILES):
         run_together(spark, writes)
     return {
         stored.filter_name: [column.name for column in kept]
@@ -135,11 +144,13 @@ def count_visible(df: DataFrame, held: DataFrame, columns: dict[str, str]) -> Da
     numbers = local_frame(df.sparkSession, numbered, "predicate int, row_expression string")
     counts = {"visible_rows": "*", **columns}
 
-    combinations = (
-        df.groupBy(_passing(predicates).cast("array<int>").alias("passed"))
-        .agg(*(F.count(column).alias(name) for name, column in counts.items()))
-        .withColumn("passed", F.array_compact("passed"))
-    )
+    with session_settings(df.sparkSession, _SMALL_METHODS):
+        combinations = materialize(
+            df.groupBy(_passing(predicates).cast("array<int>").alias("passed"))
+            .agg(*(F.count(column).alias(name) for name, column in counts.items()))
+            .withColumn("passed", F.array_compact("passed")),
+            "predicates-passed",
+        )
     rule = ["predicate", "true AS shows_visible_rows"] + [
         f"NOT array_contains(excluded_columns, {literal(column)}) AS shows_{name}"
         for name, column in columns.items()

@@ -49,17 +49,17 @@ _MOMENTS = {
 }
 
 
+def grant_rows(records: DataFrame) -> DataFrame:
+    """A row per permission record and permission. A grant may repeat, grantable or not."""
+    grantable = "array_contains(permissions_with_grant, permission) AS grantable"
+    rows = _labelled(records).selectExpr("*", "explode(permissions) AS permission")
+    return rows.selectExpr(*GRANT, grantable, "detail")
+
+
 def grants_of(records: DataFrame) -> DataFrame:
     """The grant state that permission records amount to, however they repeat and overlap."""
-    return (
-        _labelled(records)
-        .selectExpr("*", "explode(permissions) AS permission")
-        .groupBy(*GRANT)
-        .agg(
-            F.expr("bool_or(array_contains(permissions_with_grant, permission)) AS grantable"),
-            F.max("detail").alias("detail"),
-        )
-    )
+    merged = (F.max(name).alias(name) for name in ("grantable", "detail"))
+    return grant_rows(records).groupBy(*GRANT).agg(*merged)
 
 
 def records_of(grants: DataFrame) -> DataFrame:

@@ -16,8 +16,6 @@ from lakewarden.sources.sheets import cell, list_cell
 TARGET = [*TABLE, "column_name"]
 TAG = ["tag_key", "tag_value"]
 
-_TAG_MAP = "map_from_entries(collect_list(struct(tag_key, tag_value))) AS tags"
-
 
 def merge_tag_definitions(definitions: DataFrame | None, requests: DataFrame) -> DataFrame:
     """The allowed values of each tag after create and delete requests; a key's last one decides."""
@@ -87,8 +85,7 @@ def tag_usage(definitions: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def table_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
     """The tagged ones of ``tables``, with the tags on the table itself as the map ``tags``."""
-    on_tables = assignments.filter("column_name IS NULL").groupBy(*TABLE).agg(F.expr(_TAG_MAP))
-    return tables.join(on_tables, TABLE)
+    return tables.join(_tag_maps(assignments, "column_name IS NULL").drop("column_name"), TABLE)
 
 
 def resource_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -157,12 +154,18 @@ def match_expressions(askers: DataFrame, tagged: DataFrame, assignments: DataFra
     return askers.join(matches, "terms").drop("terms")
 
 
+def _tag_maps(assignments: DataFrame, where: str) -> DataFrame:
+    tags = F.map_from_entries(F.collect_list(F.struct(*TAG)))
+    return assignments.filter(where).groupBy(*TARGET).agg(tags.alias("tags"))
+
+
 def _with_assigned_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add the tags ``on_table``, and ``on_columns`` by name: at most one entry per real column."""
-    per_target = assignments.groupBy(*TARGET).agg(F.expr(_TAG_MAP))
+    real_columns = tables.selectExpr(*TABLE, "explode(columns) AS column_name")
+    of_columns = _tag_maps(assignments, "column_name IS NOT NULL").join(real_columns, TARGET)
     per_table = (
-        per_target.join(tables.select(*TABLE, "columns"), TABLE)
-        .filter("column_name IS NULL OR array_contains(columns, column_name)")
+        _tag_maps(assignments, "column_name IS NULL")
+        .unionByName(of_columns)
         .groupBy(*TABLE)
         .agg(F.collect_list(F.struct("column_name", "tags")).alias("assigned"))
     )

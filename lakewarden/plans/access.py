@@ -16,7 +16,6 @@ from lakewarden.operators.definitions import table_columns
 from lakewarden.operators.governed import AccessRefused, govern, reader_rules
 from lakewarden.operators.grants import with_targets
 from lakewarden.operators.profiles import filled_rows
-from lakewarden.plans.policy import current_grants
 from lakewarden.registrations import CAMPUS, FEES, LEVEL, PARTITION, STUDENT, UNITS, YEAR
 from lakewarden.sources.tables import read_table
 from lakewarden.spec import Column
@@ -80,7 +79,7 @@ def read_as_role(
     reader = lake.table("lake_roles").filter(f"role_name = {literal(role)}").first()
     if reader is None:
         raise AccessRefused("the role does not exist")
-    held = current_grants(lake).filter(f"principal = {literal(reader.principal)}")
+    held = lake.grants(distinct=False).filter(f"principal = {literal(reader.principal)}")
     policy = (cataloged, lake.table("tag_assignments"), lake.table("cell_filters"))
     governed = Governed(*(filters.on_table(part, DATABASE, table) for part in policy))
     return govern(data, reader_rules(covered_columns(held, governed, kinds)))
@@ -202,7 +201,7 @@ def visible_rows_by_principal(
 ) -> DataFrame:
     """The rows, names and social security numbers that each holder of filter grants can see."""
     lake = Lake(spark, data_dir, work_dir)
-    granted = current_grants(lake).filter("kind = 'CELL_FILTER' AND permission = 'SELECT'")
+    granted = lake.grants().filter("kind = 'CELL_FILTER' AND permission = 'SELECT'")
     stored = filters.on_table(lake.table("cell_filters"), DATABASE, table)
     held = with_targets(granted).join(stored, filters.FILTER)
     personal = {"visible_names": "name", "visible_ssns": "social_security_number"}

@@ -9,7 +9,7 @@ from lakewarden.functions.resources import IS_DIRECT, kind_of, label_of
 from lakewarden.lake import Lake
 from lakewarden.operators import catalog, coverage, grants, reviews
 from lakewarden.operators.definitions import TABLE, table_columns
-from lakewarden.plans.policy import current_grants, replayed_sheets
+from lakewarden.plans.policy import replayed_sheets
 from lakewarden.sources import permission_snapshot
 from lakewarden.sources.tables import write_table
 from lakewarden.spec import Column, TableSpec
@@ -68,7 +68,7 @@ def permissions_by_resource_type(
     resource_types: Sequence[str] = tuple(grants.RESOURCE_TYPES),
 ) -> DataFrame:
     """The grants listed under each resource type."""
-    held = current_grants(Lake(spark, data_dir, work_dir))
+    held = Lake(spark, data_dir, work_dir).grants()
     return grants.permissions_by_resource_type(held, resource_types)
 
 
@@ -77,7 +77,7 @@ def permissions_for_table(
 ) -> DataFrame:
     """The direct grants on every table of the next release."""
     lake = Lake(spark, data_dir, work_dir)
-    return grants.permissions_for_table(current_grants(lake), lake.table("declared_tables"))
+    return grants.permissions_for_table(lake.grants(), lake.table("declared_tables"))
 
 
 def effective_table_access(
@@ -85,7 +85,7 @@ def effective_table_access(
 ) -> DataFrame:
     """Who can read which table, how much of it and by which route, with tag grants resolved."""
     lake = Lake(spark, data_dir, work_dir)
-    return coverage.table_access(current_grants(lake), _governed(lake))
+    return coverage.table_access(lake.grants(distinct=False), _governed(lake))
 
 
 def restricted_column_exposure(
@@ -98,7 +98,8 @@ def restricted_column_exposure(
 ) -> DataFrame:
     """How many principals can read, and pass on, each restricted or unclassified column."""
     lake = Lake(spark, data_dir, work_dir)
-    return coverage.column_exposure(current_grants(lake), _governed(lake), tag_key, tag_value)
+    held = lake.grants(distinct=False)
+    return coverage.column_exposure(held, _governed(lake), tag_key, tag_value)
 
 
 def access_change_preview(
@@ -117,14 +118,14 @@ def location_access_report(
 ) -> DataFrame:
     """The tables under each granted storage location, and whether its holder may SELECT them."""
     lake = Lake(spark, data_dir, work_dir)
-    return reviews.location_access(current_grants(lake), lake.table("catalog_tables"))
+    return reviews.location_access(lake.grants(distinct=False), lake.table("catalog_tables"))
 
 
 def stale_grants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The grants that point to roles, databases, tables, columns or filters that are gone."""
     lake = Lake(spark, data_dir, work_dir)
     existing = (lake.table(name) for name in ("lake_roles", "catalog_tables", "cell_filters"))
-    return reviews.stale_grants(current_grants(lake), *existing)
+    return reviews.stale_grants(lake.grants(), *existing)
 
 
 def _exported_records(lake: Lake) -> DataFrame:

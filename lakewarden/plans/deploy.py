@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.lake import Lake
 from lakewarden.operators import configs, drift, json_schema, reviews, views
 from lakewarden.operators.definitions import TABLE
-from lakewarden.plans.policy import current_grants
 from lakewarden.sources import projection
 
 APP_SCHEMA_DOCUMENT = json.dumps(configs.APP_SCHEMA)
@@ -100,7 +99,7 @@ def drift_policy_impact(
     lake = Lake(spark, data_dir, work_dir)
     return reviews.policies_on_columns(
         reviews.added_and_dropped_columns(*_release(lake)),
-        current_grants(lake),
+        lake.grants(distinct=False),
         lake.table("tag_assignments"),
         lake.table("cell_filters"),
     )

@@ -20,12 +20,6 @@ DEFINING_SCRIPTS = ("create_tags", "delete_tags")
 ASSIGNING_SCRIPTS = ("add_tags", "remove_tags")
 
 
-def current_grants(lake: Lake) -> DataFrame:
-    """The grant state that jobs have published, or else that of the source permission records."""
-    published = lake.published("grants")
-    return grants.grants_of(lake.table("permission_records")) if published is None else published
-
-
 def sound_requests(lake: Lake, *scripts: str) -> DataFrame:
     """The requests in the sound sheets of some scripts. The other sheets are set aside."""
     lines = requests.of_scripts(lake.table("sheet_lines"), scripts)
@@ -37,7 +31,7 @@ def sound_requests(lake: Lake, *scripts: str) -> DataFrame:
 def replayed_sheets(lake: Lake) -> DataFrame:
     """What all sound grant and revoke sheets, in order, do to the current grants."""
     changes = grants.sheet_changes(sound_requests(lake, *requests.PERMISSION_SCRIPTS))
-    return grants.apply_changes(current_grants(lake), changes)
+    return grants.apply_changes(lake.grants(distinct=False), changes)
 
 
 def submit_sheets(
@@ -262,7 +256,7 @@ def _apply_everything(
 ) -> DataFrame:
     scripts = [script for script in requests.PERMISSION_SCRIPTS if script.startswith(verb)]
     from_sheets = grants.sheet_changes(sound_requests(lake, *scripts)).select(*configured.columns)
-    settled = apply(current_grants(lake), configured.unionByName(from_sheets))
+    settled = apply(lake.grants(distinct=False), configured.unionByName(from_sheets))
     settled = lake.publish("grant_outcomes", settled)
     lake.publish("grants", grants.held_grants(settled))
     return settled.select(*grants.GRANT, "grantable", "outcome")
@@ -270,9 +264,9 @@ def _apply_everything(
 
 def _change_kind(lake: Lake, kind: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Change the grants of one kind, keep the others, and report the outcome for each grant."""
-    before = current_grants(lake)
-    settled = lake.publish("grant_outcomes", change(before.filter(f"kind = '{kind}'")))
-    others = before.filter(f"kind <> '{kind}'")
+    before = lake.grants(distinct=False).filter(f"kind = '{kind}'")
+    settled = lake.publish("grant_outcomes", change(before))
+    others = lake.grants().filter(f"kind <> '{kind}'")
     lake.publish("grants", others.unionByName(grants.held_grants(settled)))
     return settled.select("principal", "resource", "permission", "grantable", "outcome")
 

@@ -6,7 +6,7 @@ WITH loaded AS (
 delivered AS (
     SELECT year_registered, term_registered_code, record_type, campus_registered_code,
            count(*) AS files, arg_min(line_count, recency) AS lines,
-           arg_min(arrived_at, recency) AS last_arrival
+           make_timestamp(epoch_us(arg_min(arrived_at, recency))) AS last_arrival
     FROM deliveries GROUP BY ALL),
 seen AS (SELECT * FROM loaded UNION ALL BY NAME SELECT * FROM delivered),
 expected AS (

@@ -219,7 +219,8 @@ def _convert_through(lake: Lake, feed: Feed, formats: Sequence[str]) -> DataFram
     for name in formats:
         declared = replace(original, stored_as=name, **COPY_SETTINGS.get(name, OTHER_COPY_SETTINGS))
         target = declared.at(lake.path("copies", f"{original.name}_{name}"))
-        copy = tables.convert_format(lake.spark, source, target)
-        copies.append(copy.select(F.lit(name).alias("storage_format"), *CHECKED_COLUMNS))
+        tables.convert_format(lake.spark, source, target)
+        copy = tables.read_table(lake.spark, target, columns=CHECKED_COLUMNS)
+        copies.append(copy.select(F.lit(name).alias("storage_format"), "*"))
         source = target
     return union_all(copies)

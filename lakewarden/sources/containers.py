@@ -1,6 +1,7 @@
 """SequenceFile and RCFile tables, which Spark reads and writes through its bundled Hive support."""
 
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,15 @@ CODEC_CLASSES = {
 }
 
 
-def read_container(spark: SparkSession, spec: TableSpec) -> DataFrame:
+def read_container(
+    spark: SparkSession, spec: TableSpec, where: str, columns: Sequence[str]
+) -> DataFrame:
+    """Chosen rows and columns. They are chosen here, as later steps may not reach the scan."""
     hive = hive_session(spark)
     name = _define_table(hive, spec)
     if spec.partition_keys:
         hive.catalog.recoverPartitions(name)
-    return _hand_over(hive.table(name), spark)
+    return _hand_over(hive.table(name).filter(where).selectExpr(*columns), spark)
 
 
 def write_container(df: DataFrame, spec: TableSpec) -> None:

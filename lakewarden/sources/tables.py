@@ -34,22 +34,22 @@ DATA_SOURCES = {
 }
 
 
-def read_table(spark: SparkSession, spec: TableSpec, where: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, spec: TableSpec, where: str = "true", columns: Sequence[str] = ("*",)
+) -> DataFrame:
     """The table's rows under its declared schema; none if nothing has been written yet.
 
-    ``where`` is a predicate on the partition keys. In the columnar formats, later filters and
+    ``where`` is a predicate on the partition keys. In Parquet, ORC and Avro, later filters and
     projections reach the scan as well.
     """
     storage_format = spec.storage_format
     if not exists(spark, spec.location):
-        return empty_table(spark, spec)
-    if spec.is_text:
-        return scan_text(spark, spec, where)
+        return empty_table(spark, spec).selectExpr(*columns)
     if storage_format in CONTAINER_SERDES:
-        rows = read_container(spark, spec)
-    else:
-        rows = read_files(spark, spec, [spec.location])
-    return rows.filter(where) if where else rows
+        return read_container(spark, spec, where, columns)
+    if spec.is_text:
+        return scan_text(spark, spec, where).selectExpr(*columns)
+    return read_files(spark, spec, [spec.location]).filter(where).selectExpr(*columns)
 
 
 def read_files(spark: SparkSession, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
@@ -147,10 +147,11 @@ def stored_partitions(spark: SparkSession, spec: TableSpec) -> list[dict[str, st
     return list(level.values())
 
 
-def convert_format(spark: SparkSession, source: TableSpec, target: TableSpec) -> DataFrame:
-    """Rewrite a table under another definition of the same columns, and return the copy."""
+def convert_format(spark: SparkSession, source: TableSpec, target: TableSpec) -> None:
+    """Rewrite a table under another definition of the same columns."""
+    if not exists(spark, source.location):
+        raise FileNotFoundError(f"{source.name}: nothing to convert at {source.location}")
     write_table(read_table(spark, source), target, clustered=source.key_names == target.key_names)
-    return read_table(spark, target)
 
 
 def write_bucketed(df: DataFrame, spec: TableSpec, database: str) -> DataFrame:

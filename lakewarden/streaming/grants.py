@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewarden.frames import run_together
 from lakewarden.lake import Lake
 from lakewarden.operators import grants, requests
-from lakewarden.plans.policy import current_grants
 from lakewarden.schemas import SHEET_LINES
 from lakewarden.streaming.runner import read_table_stream, start_batches
 
@@ -24,7 +23,7 @@ def stream_grant_requests(
     lake = Lake(spark, data_dir, work_dir)
     lines = read_table_stream(spark, inbox or lake.source_path("sheet_lines"), SHEET_LINES)
     follow_requests(lines, lake).awaitTermination()
-    return current_grants(lake).drop("detail")
+    return lake.grants().drop("detail")
 
 
 def follow_requests(sheet_lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -56,6 +55,6 @@ def follow_requests(sheet_lines: DataFrame, lake: Lake, every: str | None = None
 def _merge_changes(lake: Lake, changes: DataFrame) -> None:
     history = lake.published(HISTORY_TABLE)
     if history is None:
-        history = grants.start_history(current_grants(lake))
+        history = grants.start_history(lake.grants(distinct=False))
     history = lake.publish(HISTORY_TABLE, grants.extend_history(history, changes))
     lake.publish("grants", grants.held_grants(grants.settle(history)))

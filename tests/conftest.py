@@ -1,4 +1,5 @@
 import os
+import time
 import uuid
 from pathlib import Path
 
@@ -14,6 +15,9 @@ pytest.register_assert_rewrite("tests.helpers")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Collected timestamps are in the process's time zone, and the SQL states them in UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     session = open_session(
         {
             "spark.master": "local[*]",

@@ -110,6 +110,8 @@ def test_a_managed_table_is_never_dropped(spark, tmp_path, database):
         ({"stored_as": "parqet"}, "unknown format"),
         ({"location": None}, "needs a location"),
         ({"columns": (Column("name", "strnig"),)}, "STRNIG"),
+        ({"columns": (Column("name"), Column("NAME"))}, "already exists"),
+        ({"columns": (Column("name", "strnig"),), "stored_as": "textfile"}, "STRNIG"),
     ],
 )
 def test_a_faulty_definition_leaves_the_table_in_place(spark, tmp_path, database, fault, message):
@@ -118,6 +120,7 @@ def test_a_faulty_definition_leaves_the_table_in_place(spark, tmp_path, database
     with pytest.raises(Exception, match=message):
         redeploy(spark, replace(spec, **fault), database)
     assert spark.table(name).count() == 2
+    assert spark.sql(f"SHOW TABLES IN {database}").filter("NOT isTemporary").count() == 1
 
 
 def test_a_registered_csv_table_skips_its_headers(spark, tmp_path, database):

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakewarden import Lake
-from lakewarden.operators.filters import exclude_columns
+from lakewarden.operators.filters import count_visible, exclude_columns
 from lakewarden.operators.governed import AccessRefused, Rule, govern
 from lakewarden.plans import access
 from lakewarden.plans.sql import with_shared_parts
@@ -163,6 +163,13 @@ def test_visible_rows_by_principal(spark, data_dir, duck):
     assert bag(access.visible_rows_by_principal(spark, data_dir)) == bag(expected)
 
 
+def test_many_overlapping_filters_count_a_row_once(spark, people):
+    filters = [(f"P{n % 2}", f"n > {n}", ["name"] if n == 0 else []) for n in range(100)]
+    schema = "principal string, row_expression string, excluded_columns array<string>"
+    counts = count_visible(people, frame(spark, filters, schema), {"names": "name"})
+    assert bag(counts) == bag([("P0", 50, 4, 1), ("P1", 50, 3, 3)])
+
+
 def test_each_extract_holds_just_what_its_filter_shows(spark, data_dir, duck, tmp_path):
     lake = Lake(spark, data_dir, tmp_path)
     report = {row[0]: row[1:] for row in run(access.write_filter_extracts, lake).collect()}

@@ -82,7 +82,7 @@ def test_granting_and_revoking_on_expressions_in_any_order_of_terms(spark, tmp_p
     lake = small_lake(
         spark, tmp_path, permission_records=records, sheet_lines=lines, lake_roles=ROLES
     )
-    before = bag(policy.current_grants(lake).drop("detail"))
+    before = bag(lake.grants().drop("detail"))
 
     def outcomes(job):
         rows = run(job, lake).collect()
@@ -94,7 +94,7 @@ def test_granting_and_revoking_on_expressions_in_any_order_of_terms(spark, tmp_p
     assert set(outcomes(policy.grant_by_tags).values()) == {"kept"}
     revoked = {"SELECT": "downgraded", "ALTER": "removed", "DROP": "kept"}
     assert outcomes(policy.revoke_by_tags) == revoked
-    assert bag(policy.current_grants(lake).drop("detail")) == before
+    assert bag(lake.grants().drop("detail")) == before
     exported = run(audit.export_permissions, lake).select("kind", "permissions")
     assert bag(exported) == bag(
         [("LF_TAG_POLICY_TABLE", "DROP,SELECT"), ("LF_TAG_POLICY_DATABASE", "SELECT")]

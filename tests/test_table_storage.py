@@ -62,7 +62,8 @@ def test_every_format_gives_back_what_was_written(spark, tmp_path, stored_as, co
     write_table(frame(spark, rows, NOTES.schema), source)
     target = replace(NOTES, stored_as=stored_as, properties={"write.compression": codec})
     target = replace(target, serde_properties=ESCAPES if target.is_text else {})
-    copy = convert_format(spark, source, target.at(tmp_path / "copy"))
+    convert_format(spark, source, target.at(tmp_path / "copy"))
+    copy = read_table(spark, target.at(tmp_path / "copy"))
     assert copy.sparkSession is spark
     assert copy.dtypes == read_table(spark, source).dtypes
     assert bag(copy) == bag(rows)
