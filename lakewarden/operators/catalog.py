@@ -50,7 +50,7 @@ def create_database(
 ) -> str:
     """Create the environment's database if it is absent, and return its name."""
     database = database_name(name, env)
-    at = f" LOCATION {literal(location)}" if location else ""
+    at = f" LOCATION {literal(qualified(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{at}")
     return database
 
@@ -58,7 +58,7 @@ def create_database(
 def define_table(spark: SparkSession, spec: TableSpec, database: str) -> str:
     """Create the external table unless it exists, without partitions, and return its name."""
     stored, name = quote(database, _stored_name(spec)), quote(database, spec.name)
-    statement = _create_statement(spec, stored)
+    statement = _create_statement(_located(spark, spec), stored)
     if spec.partition_keys:
         make_folder(spark, spec.location)
     spark.sql(statement)
@@ -101,7 +101,7 @@ def redeploy_tables(spark: SparkSession, specs: Sequence[TableSpec], database: s
     between, the next one finds the table missing and creates it. A managed table is refused
     before anything changes, because dropping it would delete its data.
     """
-    wanted = {spec.name: spec.at(qualified(spark, _location(spec))) for spec in specs}
+    wanted = {spec.name: _located(spark, spec) for spec in specs}
     live = {name: spec for name in wanted if (spec := describe_table(spark, database, name))}
     verdicts = classify_table_drift(
         declared_frame(spark, wanted.values(), database),
@@ -176,10 +176,11 @@ def _format_name(details: Mapping) -> str:
     return names.get(details["input_format"] if provider == "hive" else provider, provider)
 
 
-def _location(spec: TableSpec) -> str:
+def _located(spark: SparkSession, spec: TableSpec) -> TableSpec:
+    """With its location in full: the catalog would take a relative one as under its database."""
     if not spec.location:
         raise ValueError(f"{spec.name}: an external table needs a location")
-    return spec.location
+    return spec.at(qualified(spark, spec.location))
 
 
 def _try_definition(spark: SparkSession, spec: TableSpec, database: str) -> None:
@@ -221,7 +222,7 @@ def _create_statement(spec: TableSpec, name: str) -> str:
     if spec.comment is not None:
         clauses.append(f"COMMENT {literal(spec.comment)}")
     properties = {**spec.properties, ROW_FORMAT_PROPERTY: json.dumps(row_format)}
-    clauses += [f"LOCATION {literal(_location(spec))}", _settings("TBLPROPERTIES", properties)]
+    clauses += [f"LOCATION {literal(spec.location)}", _settings("TBLPROPERTIES", properties)]
     return "\n".join(clauses)
 
 

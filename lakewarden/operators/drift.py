@@ -40,6 +40,15 @@ _SERDE_PROPERTIES = property_map(
     key="IF(lower(_p.key) = 'colelction.delim', 'collection.delim', lower(_p.key))",
 )
 
+# Over a joined row, in which the declared side is "new" and the deployed side "old".
+_ATTRIBUTE_DIFFERS = {
+    "comment": "(NOT new_comment <=> old_comment)",
+    "bucketing": "(NOT new_bucketing <=> old_bucketing)",
+    "input_format": "(NOT new_input_format <=> old_input_format)",
+    "output_format": "(NOT nvl(new_output_format, old_output_format) <=> old_output_format)",
+    "location": "(new_location IS NULL OR NOT new_location <=> old_location)",
+}
+
 
 def diff_columns(declared: DataFrame, catalog: DataFrame) -> DataFrame:
     """Added, dropped, retyped, moved and re-commented columns and partition keys."""
@@ -159,15 +168,6 @@ def as_deployed(declared: DataFrame) -> DataFrame:
     )
 
 
-_ATTRIBUTE_DIFFERS = {
-    "comment": "(NOT new_comment <=> old_comment)",
-    "bucketing": "(NOT new_bucketing <=> old_bucketing)",
-    "input_format": "(NOT new_input_format <=> old_input_format)",
-    "output_format": "(NOT nvl(new_output_format, old_output_format) <=> old_output_format)",
-    "location": "(new_location IS NULL OR NOT new_location <=> old_location)",
-}
-
-
 def _pairs(declared: DataFrame, catalog: DataFrame) -> DataFrame:
     tables = catalog.filter(f"table_type <> '{VIEW_TYPE}'")
     return _declared_side(declared).join(_deployed_side(tables), TABLE)

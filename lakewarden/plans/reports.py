@@ -32,7 +32,8 @@ SKETCH_BITS = 15
 # A percentile's position is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1000
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-FLAGS_PER_WORD = 32
+# With more, the code generated to pack one word is too large for the JVM to compile.
+FLAGS_PER_WORD = 16
 
 
 def headcount_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

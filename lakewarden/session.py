@@ -14,7 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A task that holds few partitions writes them side by side instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.functions.sql import literal, quote
 from lakewarden.session import session_settings
 from lakewarden.spec import TableSpec, schema_text
-from lakewarden.storage import scratch_dir
+from lakewarden.storage import qualified, scratch_dir
 
 # Binary row formats, which keep nulls, empty text and separators apart without escaping.
 CONTAINER_SERDES = {
@@ -71,7 +71,7 @@ def _define_table(hive: SparkSession, spec: TableSpec) -> str:
     keys = f"PARTITIONED BY ({schema_text(spec.partition_keys)})" if spec.partition_keys else ""
     hive.sql(
         f"CREATE EXTERNAL TABLE {name} ({schema_text(spec.columns)}) {keys}"
-        f" {storage_clause(spec)} LOCATION {literal(spec.location)}"
+        f" {storage_clause(spec)} LOCATION {literal(qualified(hive, spec.location))}"
     )
     return name
 

@@ -20,6 +20,13 @@ from lakewarden.storage import exists, qualified
 
 PARTITIONS_PER_BLOCK = 10_000
 
+# The value numbered ``_index`` of a key with the ``_domain`` that `_key_domain` describes.
+_KEY_VALUE = """CASE _domain.kind
+    WHEN 'enum' THEN _domain.choices[CAST(_index AS int)]
+    WHEN 'date' THEN CAST(date_from_unix_date(CAST(_domain.low + _index AS int)) AS string)
+    ELSE format_string(
+        concat('%0', greatest(_domain.digits, 1), 'd'), _domain.low + _index * _domain.step) END"""
+
 
 def expand_projected_partitions(tables: DataFrame) -> DataFrame:
     """Each projected partition of each table: ``key_values``, ``partition_name``, ``folder``.
@@ -133,10 +140,3 @@ def _key_domain() -> str:
 
 def _product(numbers: str) -> str:
     return f"aggregate({numbers}, 1L, (_so_far, _next) -> _so_far * _next)"
-
-
-_KEY_VALUE = """CASE _domain.kind
-    WHEN 'enum' THEN _domain.choices[CAST(_index AS int)]
-    WHEN 'date' THEN CAST(date_from_unix_date(CAST(_domain.low + _index AS int)) AS string)
-    ELSE format_string(
-        concat('%0', greatest(_domain.digits, 1), 'd'), _domain.low + _index * _domain.step) END"""

@@ -21,6 +21,7 @@ from lakewarden.storage import (
     join_path,
     list_folder,
     partition_folder,
+    qualified,
     without_wildcards,
 )
 
@@ -164,8 +165,9 @@ def write_bucketed(df: DataFrame, spec: TableSpec, database: str) -> DataFrame:
         raise ValueError(f"{spec.name}: bucket columns and a bucket count are needed")
     name = quote(database, spec.name)
     rows = _with_checked_keys(df, spec, spec.columns)
-    writer = _writer(rows, spec).option("partitionOverwriteMode", "static")
-    writer.bucketBy(spec.num_buckets, *spec.bucket_columns).saveAsTable(name, path=spec.location)
+    writer = _writer(rows, spec).bucketBy(spec.num_buckets, *spec.bucket_columns)
+    location = qualified(df.sparkSession, spec.location)
+    writer.saveAsTable(name, path=location, partitionOverwriteMode="static")
     return df.sparkSession.table(name)
 
 

@@ -77,6 +77,17 @@ def sheet(sheet_id: int, script: str, *lines: str, env: str = "dev") -> list[dic
     ]
 
 
+def registration(student, year="2023", term="1", campus="01", **values) -> dict:
+    return {
+        "identification_number": student,
+        "year_registered": year,
+        "term_registered_code": term,
+        "record_type": "EOT",
+        "campus_registered_code": campus,
+        **values,
+    }
+
+
 def record(principal: str, permissions=("SELECT",), options=(), **resource) -> dict:
     return {
         "principal": principal,

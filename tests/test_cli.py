@@ -1,3 +1,5 @@
+from os.path import relpath
+
 import pytest
 
 from lakewarden.cli import main
@@ -13,7 +15,7 @@ def test_a_report_is_written_with_the_options_given(spark, data_dir, tmp_path):
 
 def test_landed_files_can_be_queried(spark, tmp_path, database, capsys):
     write_file(tmp_path / "landing" / "reg_eot_2024_1_07_v1.txt", "E|07|0000000042|24|1| Doe, Jo ")
-    folders = ["--landing", str(tmp_path / "landing"), "--work-dir", str(tmp_path / "lake")]
+    folders = ["--landing", relpath(tmp_path / "landing"), "--work-dir", relpath(tmp_path / "lake")]
     sql = "SELECT name, campus_registered_code FROM reg_eot"
     main(["landing_to_sql", *folders, "--database", database, "--sql", sql])
     assert "|Doe, Jo|07 " in capsys.readouterr().out

@@ -6,18 +6,7 @@ import pytest
 from lakewarden.operators.students import link_identities, upsert_student_records
 from lakewarden.plans import quality, reports, students
 from lakewarden.streaming.quality import stream_delivery_quality
-from tests.helpers import bag, run, small_lake, table
-
-
-def registration(student, year="2023", term="1", campus="01", **values):
-    return {
-        "identification_number": student,
-        "year_registered": year,
-        "term_registered_code": term,
-        "record_type": "EOT",
-        "campus_registered_code": campus,
-        **values,
-    }
+from tests.helpers import bag, registration, run, small_lake, table
 
 
 @pytest.fixture(scope="module")
