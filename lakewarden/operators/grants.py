@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import splittable
+from lakewarden.frames import materialize, splittable
 from lakewarden.functions.resources import (
     DIRECT_KINDS,
     IS_DIRECT,
@@ -116,20 +116,18 @@ def extend_history(history: DataFrame, changes: DataFrame) -> DataFrame:
     never takes an option away. Revoking takes ``permissions`` along with their option, and just
     the option of those only in ``permissions_with_grant``.
     """
-    touched = "IF(revoke, array_union(permissions, permissions_with_grant), permissions)"
-    events = (
-        _labelled(changes)
-        .selectExpr("*", f"explode({touched}) AS permission")
-        .selectExpr(
-            *GRANT,
-            "detail",
-            "false AS held_before",
-            "false AS grantable_before",
-            *(f"IF({happens}, seq, NULL) AS {moment}" for moment, happens in _MOMENTS.items()),
-        )
-    )
-    latest = (F.max(name).alias(name) for name in history.columns if name not in GRANT)
-    return history.unionByName(events).groupBy(*GRANT).agg(*latest)
+    return _latest(history.unionByName(_moments(changes)))
+
+
+def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """`extend_history` for a few changes to a history that has one row per grant.
+
+    Only the grants that the changes touch are grouped again. The rest are not shuffled, as long
+    as the changes are small enough for Spark to broadcast.
+    """
+    news = materialize(_latest(_moments(changes)), "grant-changes")
+    touched = stored.join(news, GRANT, "left_semi").unionByName(news)
+    return stored.join(news, GRANT, "left_anti").unionByName(_latest(touched))
 
 
 def settle(history: DataFrame) -> DataFrame:
@@ -192,6 +190,27 @@ def permissions_for_table(grants: DataFrame, tables: DataFrame) -> DataFrame:
     return direct.join(wanted, TABLE, "left_semi").select(*TABLE, *GRANT, "grantable")
 
 
+def _moments(changes: DataFrame) -> DataFrame:
+    """Changes as history rows, one for each permission that a change touches."""
+    touched = "IF(revoke, array_union(permissions, permissions_with_grant), permissions)"
+    return (
+        _labelled(changes)
+        .selectExpr("*", f"explode({touched}) AS permission")
+        .selectExpr(
+            *GRANT,
+            "detail",
+            "false AS held_before",
+            "false AS grantable_before",
+            *(f"IF({happens}, seq, NULL) AS {moment}" for moment, happens in _MOMENTS.items()),
+        )
+    )
+
+
+def _latest(history: DataFrame) -> DataFrame:
+    maxima = (F.max(name).alias(name) for name in history.columns if name not in GRANT)
+    return history.groupBy(*GRANT).agg(*maxima)
+
+
 def _labelled(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("resource", "detail").selectExpr(
         "*", f"{kind_of('detail')} AS kind", f"{label_of('detail')} AS resource"

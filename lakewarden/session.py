@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Plans over 135 columns are slow to describe in full and to trace back to Python lines.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a larger method; Spark then generates the code in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task that holds few partitions writes them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Split a hot join key even where that costs the next stage a shuffle.

@@ -53,8 +53,10 @@ def follow_requests(sheet_lines: DataFrame, lake: Lake, every: str | None = None
 
 
 def _merge_changes(lake: Lake, changes: DataFrame) -> None:
-    history = lake.published(HISTORY_TABLE)
-    if history is None:
-        history = grants.start_history(lake.grants(distinct=False))
-    history = lake.publish(HISTORY_TABLE, grants.extend_history(history, changes))
+    stored = lake.published(HISTORY_TABLE)
+    if stored is None:
+        merged = grants.extend_history(grants.start_history(lake.grants(distinct=False)), changes)
+    else:
+        merged = grants.upsert_history(stored, changes)
+    history = lake.publish(HISTORY_TABLE, merged)
     lake.publish("grants", grants.held_grants(grants.settle(history)))
