@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ MAX_CONTROL_ROWS = 200_000
 MAX_PARALLEL_JOBS = 8
 MIN_BYTES_PER_CORE = 32 * 1024 * 1024
 MIN_TASK_BYTES = 2 * 1024 * 1024
+SALTS = 256
 
 T = TypeVar("T")
 
@@ -93,6 +94,22 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def salt(column: str) -> Column:
+    """One of a fixed number of slots for each row, to share out the rows of one join key."""
+    return F.pmod(F.xxhash64(column), F.lit(SALTS))
+
+
+def salted_join(holders: DataFrame, items: DataFrame, key: str, by: str) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides.
+
+    Adaptive execution judges skew by a key's input, but here it is the output that is large. The
+    holders of a key are shared out ``by`` a column, and its items copied to the slots in use.
+    """
+    salted = holders.withColumn("_salt", salt(by))
+    copies = items.join(salted.select(key, "_salt").distinct(), key)
+    return copies.join(salted, [key, "_salt"]).drop("_salt")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that no one's last tasks idle the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import splittable, union_all
+from lakewarden.frames import salted_join, splittable, union_all
 from lakewarden.functions.resources import IS_DIRECT
 from lakewarden.functions.sql import let
 from lakewarden.operators.definitions import COLUMN_NAMES, TABLE, VIEW_TYPE, table_columns
@@ -52,7 +52,8 @@ def location_access(grants: DataFrame, catalog: DataFrame) -> DataFrame:
         "split(trim(TRAILING '/' FROM location), '/', -1)",
         "transform(_steps, (_step, _at) -> array_join(slice(_steps, 1, _at + 1), '/'))",
     )
-    contained = catalog.selectExpr(*TABLE, f"explode({folders}) AS folder").join(granted, "folder")
+    stored = catalog.selectExpr(*TABLE, f"explode({folders}) AS folder")
+    contained = salted_join(granted, stored, "folder", by="principal")
     readable = with_targets(grants.filter(f"{IS_DIRECT} AND permission = 'SELECT'"))
     return (
         union_all([contained, readable.selectExpr("principal", *TABLE, "true AS selects")])

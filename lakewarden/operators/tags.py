@@ -8,7 +8,7 @@ if, for every term, they hold the key with one of the values.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import splittable, union_all
+from lakewarden.frames import salt, splittable, union_all
 from lakewarden.functions.sql import once
 from lakewarden.operators.definitions import TABLE
 from lakewarden.sources.sheets import cell, list_cell
@@ -135,7 +135,7 @@ def match_expressions(askers: DataFrame, tagged: DataFrame, assignments: DataFra
     Some tags, such as the environment, are on most of the lake and in most expressions, so a join
     on every term would pair nearly everything with everything. Each distinct expression is instead
     joined on just its rarest term, judged by ``assignments``, and its other terms are checked on
-    those few candidates.
+    those few candidates. The askers of one expression are shared out by their first column.
     """
     term = "struct(t.tag_key, sort_array(array_distinct(t.tag_values)) AS tag_values)"
     canonical = f"sort_array(array_distinct(transform(asked_terms, t -> {term})))"
@@ -143,15 +143,18 @@ def match_expressions(askers: DataFrame, tagged: DataFrame, assignments: DataFra
         askers.withColumnRenamed("terms", "asked_terms")
         .selectExpr("*", f"{once(canonical)} AS terms")
         .drop("asked_terms")
+        .withColumn("salt", salt(askers.columns[0]))
     )
-    anchors = _rarest_terms(askers.select("terms").distinct(), assignments)
+    expressions = askers.groupBy("terms").agg(F.sort_array(F.collect_set("salt")).alias("salts"))
+    anchors = _rarest_terms(expressions, assignments)
     matches = (
         tagged.selectExpr("*", "explode(tags) AS (tag_key, tag_value)")
         .join(anchors, TAG)
         .filter("forall(terms, t -> array_contains(t.tag_values, tags[t.tag_key]))")
-        .drop("tags", *TAG)
+        .withColumn("salt", F.explode("salts"))
+        .drop("tags", "salts", *TAG)
     )
-    return askers.join(matches, "terms").drop("terms")
+    return askers.join(matches, ["terms", "salt"]).drop("terms", "salt")
 
 
 def _tag_maps(assignments: DataFrame, where: str) -> DataFrame:
@@ -187,12 +190,12 @@ def _rarest_terms(expressions: DataFrame, assignments: DataFrame) -> DataFrame:
     """For each expression, a row per (tag_key, tag_value) of its least used term."""
     uses = splittable(assignments.groupBy(*TAG).agg(F.count("*").alias("uses")))
     return (
-        expressions.selectExpr("terms", "explode(terms) AS term")
+        expressions.selectExpr("*", "explode(terms) AS term")
         .selectExpr("*", "term.tag_key", "explode_outer(term.tag_values) AS tag_value")
         .join(uses, TAG, "left")
-        .groupBy("terms", "term")
+        .groupBy(*expressions.columns, "term")
         .agg(F.sum("uses").alias("uses"))
-        .groupBy("terms")
+        .groupBy(*expressions.columns)
         .agg(F.min(F.struct("uses", "term")).term.alias("term"))
-        .selectExpr("terms", "term.tag_key", "explode(term.tag_values) AS tag_value")
+        .selectExpr(*expressions.columns, "term.tag_key", "explode(term.tag_values) AS tag_value")
     )

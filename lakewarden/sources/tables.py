@@ -152,6 +152,9 @@ def convert_format(spark: SparkSession, source: TableSpec, target: TableSpec) ->
     """Rewrite a table under another definition of the same columns."""
     if not exists(spark, source.location):
         raise FileNotFoundError(f"{source.name}: nothing to convert at {source.location}")
+    read_from, written_to = (qualified(spark, spec.location) + "/" for spec in (source, target))
+    if read_from.startswith(written_to):
+        raise ValueError(f"{source.name}: the copy would overwrite its own source")
     write_table(read_table(spark, source), target, clustered=source.key_names == target.key_names)
 
 

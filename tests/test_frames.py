@@ -1,11 +1,12 @@
+from collections import Counter
 from contextlib import ExitStack
 
 import pytest
 
-from lakewarden.frames import broadcast_if_small, control_rows, splittable
+from lakewarden.frames import broadcast_if_small, control_rows, salted_join, splittable
 from lakewarden.functions.sql import literal, quote
 from lakewarden.session import session_settings
-from tests.helpers import physical_plan
+from tests.helpers import bag, physical_plan
 
 # What a join looks like when neither side can be broadcast and a hot key is large.
 AT_SCALE = {
@@ -26,6 +27,16 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_key_with_many_rows_on_both_sides_is_shared_out(spark):
+    holders = spark.range(300).selectExpr("IF(id < 290, 0, id) AS key", "id AS holder")
+    items = spark.range(295).selectExpr("IF(id < 200, 0, id) AS key", "id AS item")
+    with session_settings(spark, {**AT_SCALE, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(holders, items, "key", by="holder")
+        rows = joined.selectExpr("key", "holder", "item", "spark_partition_id()").collect()
+    assert bag(row[:3] for row in rows) == bag(holders.join(items, "key"))
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 8
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark):
     with session_settings(spark, AT_SCALE):
         for size, expected in ((10, True), (11, False)):

@@ -98,6 +98,15 @@ def test_text_refuses_a_value_that_it_could_not_give_back(spark, tmp_path, serde
         write_table(notes(spark, (text, "x")), spec)
 
 
+def test_a_conversion_never_overwrites_its_source(spark, tmp_path):
+    source = NOTES.unpartitioned().at(tmp_path / "t")
+    write_table(notes(spark, ("kept", "01")), source)
+    for place in (tmp_path / "t", tmp_path):
+        with pytest.raises(ValueError, match="its own source"):
+            convert_format(spark, source, replace(source, stored_as="orc").at(place))
+    assert read_table(spark, source).count() == 1
+
+
 def test_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown format"):
         write_table(notes(spark), replace(NOTES, stored_as="parqet").at(tmp_path / "t"))
