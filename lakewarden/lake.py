@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden.frames import local_frame
 from lakewarden.operators.catalog import create_database
 from lakewarden.operators.grants import grant_rows, grants_of
 from lakewarden.schemas import SOURCE_TABLES
@@ -46,6 +47,10 @@ class Lake:
             return published
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.source_path(name))
 
+    def empty_table(self, name: str) -> DataFrame:
+        """A stand-in for a source table that a job can do without."""
+        return local_frame(self.spark, [], SOURCE_TABLES[name])
+
     def grants(self, *, distinct: bool = True) -> DataFrame:
         """The grant state that jobs have published, or else that of the permission records.
 

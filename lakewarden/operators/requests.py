@@ -30,20 +30,30 @@ def of_scripts(sheet_lines: DataFrame, scripts: Iterable[str]) -> DataFrame:
     return sheet_lines.filter(f"script IN ({literal_list(scripts)})")
 
 
-def resolve_principals(sheet_lines: DataFrame, roles: DataFrame) -> DataFrame:
+def requests_of(sheet_lines: DataFrame) -> DataFrame:
     """The requests with their ``cells``, bound ``role_name`` and ``bound_location``.
 
-    ``principal`` is null for an unknown role. Rows for another environment are not requests.
+    Rows for another environment are not requests. No ``principal`` is looked up.
     """
     role = f"IF(script = '{MANAGEMENT}', {cell('ROLE')}, {bind_env(cell('ROLE'))})"
     return (
         cut_cells(sheet_lines)
         .filter(f"line_no > 1 AND (script <> '{MANAGEMENT}' OR {cell('ENV')} = env)")
-        .selectExpr("*", f"{role} AS role_name", f"{bind_env(cell('LOCATION'))} AS bound_location")
-        .join(roles.select("role_name", "principal"), "role_name", "left")
+        .selectExpr(
+            "*",
+            f"{role} AS role_name",
+            f"{bind_env(cell('LOCATION'))} AS bound_location",
+            "string(NULL) AS principal",
+        )
     )
 
 
+def resolve_principals(sheet_lines: DataFrame, roles: DataFrame) -> DataFrame:
+    """The grant and revoke requests with their ``principal``; null for an unknown role."""
+    requests = requests_of(of_scripts(sheet_lines, PERMISSION_SCRIPTS)).drop("principal")
+    return requests.join(roles.select("role_name", "principal"), "role_name", "left")
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's ``problem``, null for a good one, and the cell or role ``at_fault``."""
     problem = """CASE WHEN malformed_cell IS NOT NULL THEN 'malformed'

@@ -80,7 +80,9 @@ def read_as_role(
     if reader is None:
         raise AccessRefused("the role does not exist")
     held = lake.grants(distinct=False).filter(f"principal = {literal(reader.principal)}")
-    policy = (cataloged, lake.table("tag_assignments"), lake.table("cell_filters"))
+    policy = [cataloged]
+    for kind, name in ((TAG_POLICY, "tag_assignments"), ("CELL_FILTER", "cell_filters")):
+        policy.append(lake.table(name) if kind in kinds else lake.empty_table(name))
     governed = Governed(*(filters.on_table(part, DATABASE, table) for part in policy))
     return govern(data, reader_rules(covered_columns(held, governed, kinds)))
 

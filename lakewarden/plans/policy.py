@@ -4,10 +4,11 @@ Each checks whole sheets first and publishes their faults as ``sheet_errors``. I
 the next version of the state it changes, so a stopped run leaves the previous one in force.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden.frames import union_all
 from lakewarden.functions.resources import TAG_POLICY
 from lakewarden.functions.sql import sorted_text
 from lakewarden.lake import Lake
@@ -22,10 +23,7 @@ ASSIGNING_SCRIPTS = ("add_tags", "remove_tags")
 
 def sound_requests(lake: Lake, *scripts: str) -> DataFrame:
     """The requests in the sound sheets of some scripts. The other sheets are set aside."""
-    lines = requests.of_scripts(lake.table("sheet_lines"), scripts)
-    asked = requests.resolve_principals(lines, lake.table("lake_roles"))
-    errors = lake.publish("sheet_errors", requests.sheet_errors(lines, asked))
-    return requests.in_sound_sheets(asked, errors)
+    return requests.in_sound_sheets(*_check_sheets(lake, scripts))
 
 
 def replayed_sheets(lake: Lake) -> DataFrame:
@@ -54,10 +52,8 @@ def validate_policy_sheets(
 ) -> DataFrame:
     """A verdict on every sheet, with its first bad line. Nothing is applied."""
     lake = Lake(spark, data_dir, work_dir)
-    lines = lake.table("sheet_lines")
-    asked = requests.resolve_principals(lines, lake.table("lake_roles"))
-    errors = lake.publish("sheet_errors", requests.sheet_errors(lines, asked))
-    return requests.sheet_verdicts(lines, asked, errors)
+    asked, errors = _check_sheets(lake, list(sheets.SCRIPT_CELLS))
+    return requests.sheet_verdicts(lake.table("sheet_lines"), asked, errors)
 
 
 def resolve_principals(
@@ -68,8 +64,7 @@ def resolve_principals(
     Requests whose role does not exist are also published as ``unknown_roles``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    lines = requests.of_scripts(lake.table("sheet_lines"), requests.PERMISSION_SCRIPTS)
-    asked = requests.resolve_principals(lines, lake.table("lake_roles"))
+    asked = requests.resolve_principals(lake.table("sheet_lines"), lake.table("lake_roles"))
     unknown = asked.filter("principal IS NULL").select("sheet_id", "script", "line_no", "role_name")
     lake.publish("unknown_roles", unknown)
     return asked.select("seq", "script", "role_name", "principal", "bound_location")
@@ -238,6 +233,18 @@ def search_tables_by_tags(
     return tags.match_expressions(searches, tagged, assignments)
 
 
+def _check_sheets(lake: Lake, scripts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The requests of some scripts and their published errors. Roles are read only if named."""
+    lines, parts = requests.of_scripts(lake.table("sheet_lines"), scripts), []
+    without_role = [script for script in scripts if script not in requests.PERMISSION_SCRIPTS]
+    if without_role:
+        parts.append(requests.requests_of(requests.of_scripts(lines, without_role)))
+    if len(without_role) < len(scripts):
+        parts.append(requests.resolve_principals(lines, lake.table("lake_roles")))
+    asked = union_all(parts)
+    return asked, lake.publish("sheet_errors", requests.sheet_errors(lines, asked))
+
+
 def _apply_sheets(lake: Lake, script: str, kind: str) -> DataFrame:
     changes = grants.sheet_changes(sound_requests(lake, script))
     return _change_kind(lake, kind, lambda held: grants.apply_changes(held, changes))

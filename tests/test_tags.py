@@ -28,9 +28,7 @@ def test_assignments_agree_with_applying_requests_one_by_one(spark, tmp_path):
             elif script == "remove_tags" and state.get(target, [None])[0] in values:
                 del state[target]
     stored.append(("db", "0", None, "gone", "x"))
-    lake = small_lake(
-        spark, tmp_path, sheet_lines=lines[::-1], tag_assignments=stored, lake_roles=[]
-    )
+    lake = small_lake(spark, tmp_path, sheet_lines=lines[::-1], tag_assignments=stored)
     expected = bag(("db", *target, "k", *tag) for target, tag in state.items() if tag[0] != "z")
     for _ in range(2):
         assert bag(run(policy.merge_tag_assignments, lake)) == expected
