@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that SQL on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,15 +8,32 @@ import pytest
 import lakewarden
 from lakewarden.cli import jobs
 from lakewarden.plans.sql import equivalent_sql
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import bag, physical_plan
 
 STATEMENTS = equivalent_sql(Path(lakewarden.__file__).parent)
 
 
+@pytest.fixture(scope="module")
+def reports(spark, data_dir, request):
+    """The selected jobs, run a few at a time in sessions of their own, to use the cores."""
+
+    def run(name, session):
+        report = jobs()[name](session, data_dir)
+        return report.columns, bag(report), physical_plan(report)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name, spark.newSession()) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, duck, name):
-    report = jobs()[name](spark, data_dir)
-    assert_matches_sql(report, duck, STATEMENTS[name])
-    plan = physical_plan(report)
+def test_job_matches_its_sql(reports, duck, name):
+    expected = duck.sql(STATEMENTS[name])
+    columns, rows, plan = reports[name].result()
+    assert rows, "an empty result proves nothing"
+    assert columns == list(expected.columns)
+    assert rows == bag(expected.fetchall())
     for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert costly not in plan
