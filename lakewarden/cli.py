@@ -7,6 +7,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden.operators.archive import locate_files
 from lakewarden.operators.loading import Zones
 from lakewarden.plans import (
     access,
@@ -60,7 +61,17 @@ def route_landing_files(
     """Deliver landed files to the raw tables: those there now, or continuously at an interval."""
     zones = Zones(work_dir)
     landing_stream.route_landing_files(spark, landing, zones, every=every).awaitTermination()
-    return ingest.routing_report(spark, landing, zones)
+    return ingest.routing_report(spark, zones)
+
+
+def archive_landing_files(
+    spark: SparkSession, landing: str, work_dir: str, *, every: str | None = None
+) -> DataFrame:
+    """Route landed files and move each to the archive or the unrouted folder; report where."""
+    zones = Zones(work_dir)
+    stream = landing_stream.route_landing_files(spark, landing, zones, every=every, archive=True)
+    stream.awaitTermination()
+    return locate_files(spark, landing, zones)
 
 
 def stream_landing_to_typed(
@@ -74,7 +85,13 @@ def stream_landing_to_typed(
 
 def jobs() -> dict[str, Job]:
     """The jobs on a landing folder, and every function of ``(spark, data_dir, ...)``."""
-    found = [landing_to_sql, route_landing_files, stream_landing_to_typed]
+    found = [
+        landing_to_sql,
+        ingest.csv_landing_to_sql,
+        route_landing_files,
+        archive_landing_files,
+        stream_landing_to_typed,
+    ]
     for module in _JOB_MODULES:
         for function in filter(inspect.isfunction, vars(module).values()):
             if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:

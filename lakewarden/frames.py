@@ -1,14 +1,15 @@
 """Helpers that decide where a DataFrame lives: stored, spread, broadcast or collected."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from functools import reduce
+from itertools import batched
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +17,8 @@ from pyspark.sql.types import StructType
 from lakewarden.session import session_settings
 from lakewarden.storage import scratch_dir
 
-MAX_CONTROL_ROWS = 200_000
+CHUNK_ROWS = 20_000
+MAX_BROADCAST_ROWS = 200_000
 MAX_PARALLEL_JOBS = 8
 MIN_BYTES_PER_CORE = 32 * 1024 * 1024
 MIN_TASK_BYTES = 2 * 1024 * 1024
@@ -47,15 +49,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def control_rows(df: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
-    """Collect values that shape a plan, such as paths or predicates; too many are refused."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what} in one run; narrow the request")
-    return rows
+def control_rows(df: DataFrame) -> Iterator[dict]:
+    """Values that shape a plan, such as paths or predicates, fetched one partition at a time."""
+    return (row.asDict() for row in df.toLocalIterator())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataFrame:
+def in_chunks(values: Iterable[T]) -> Iterator[list[T]]:
+    """All the values, in lists that are each small enough to plan with and to broadcast."""
+    return map(list, batched(values, CHUNK_ROWS))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a join side of narrow rows for broadcast if it is small; else leave it to a shuffle."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 

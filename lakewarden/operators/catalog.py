@@ -7,6 +7,7 @@ as a table of lines, ``<name>__lines``, and a view ``<name>`` that cuts them int
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
@@ -21,9 +22,9 @@ from lakewarden.operators.definitions import declared_frame
 from lakewarden.operators.drift import as_deployed, classify_table_drift
 from lakewarden.sources.containers import storage_clause
 from lakewarden.sources.tables import DATA_SOURCES, with_stored_types
-from lakewarden.sources.text import LINE, cut_once, holds_a_row
+from lakewarden.sources.text import LINE, ORIGIN, after_header, cut_once, holds_a_row
 from lakewarden.spec import INPUT_CLASSES, Column, TableSpec
-from lakewarden.storage import make_folder, qualified
+from lakewarden.storage import any_child, make_folder, qualified
 
 ENVIRONMENTS = ("dev", "qa", "uat", "prod")
 DATABASE_PLACEHOLDER = "%%DATABASE%%"
@@ -31,6 +32,10 @@ LINES_SUFFIX = "__lines"
 # The table property that keeps what Spark's catalog has no place for.
 ROW_FORMAT_PROPERTY = "lakewarden.row_format"
 
+# Numeric types, each of which can read the stored values of those before it in its group.
+_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+_DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
+
 
 def check_environment(env: str) -> None:
     if env not in ENVIRONMENTS:
@@ -79,6 +84,14 @@ def register_table(spark: SparkSession, spec: TableSpec, database: str) -> str:
     return name
 
 
+def register_here(spark: SparkSession, spec: TableSpec, database: str) -> str:
+    """`register_table`, after dropping an external table of that name that reads other files."""
+    live = describe_table(spark, database, spec.name)
+    if live and live.location != _located(spark, spec).location:
+        _drop_definition(spark, database, spec.name)
+    return register_table(spark, spec, database)
+
+
 def recover_partitions(spark: SparkSession, spec: TableSpec, database: str) -> DataFrame:
     """Register the ``key=value`` folders that the catalog lacks, and return their key values."""
     known = list_partitions(spark, spec, database)
@@ -99,7 +112,8 @@ def redeploy_tables(spark: SparkSession, specs: Sequence[TableSpec], database: s
 
     A table that drifted is dropped and created again over the same files. If a run stops in
     between, the next one finds the table missing and creates it. A managed table is refused
-    before anything changes, because dropping it would delete its data.
+    before anything changes, because dropping it would delete its data. So is a definition under
+    which the table's files could no longer be read.
     """
     wanted = {spec.name: _located(spark, spec) for spec in specs}
     live = {name: spec for name in wanted if (spec := describe_table(spark, database, name))}
@@ -108,12 +122,14 @@ def redeploy_tables(spark: SparkSession, specs: Sequence[TableSpec], database: s
         as_deployed(declared_frame(spark, live.values(), database)),
     )
     plan = [verdict.asDict() for verdict in verdicts.collect()]
-    for step in plan:
-        name = step["table_name"]
-        if step["action"] == "recreate":
-            _try_definition(spark, wanted[name], database)
+    drifted = {step["table_name"] for step in plan if step["action"] == "recreate"}
+    for name in drifted:
+        _try_definition(spark, wanted[name], database)
+        _check_readable(spark, live[name], wanted[name])
+    for name, spec in wanted.items():
+        if name in drifted:
             _drop_definition(spark, database, name)
-        register_table(spark, wanted[name], database)
+        register_table(spark, spec, database)
     return local_frame(spark, plan, "table_name string, action string, aspect string")
 
 
@@ -183,6 +199,32 @@ def _located(spark: SparkSession, spec: TableSpec) -> TableSpec:
     return spec.at(qualified(spark, spec.location))
 
 
+def _check_readable(spark: SparkSession, live: TableSpec, wanted: TableSpec) -> None:
+    """Refuse another format, or a type that stored values do not have, over the same files."""
+    stored = {column.name.lower(): column.value_type for column in live.columns}
+    conflicts = [
+        f"{column.name} from {old} to {column.value_type}"
+        for column in wanted.columns
+        if (old := stored.get(column.name.lower()))
+        and not _reads_as(old, column.value_type, wanted.storage_format)
+    ]
+    if live.stored_as != wanted.storage_format:
+        conflicts.append(f"its format from {live.stored_as} to {wanted.storage_format}")
+    if conflicts and live.location == wanted.location and any_child(spark, live.location):
+        raise ValueError(f"{live.name}: convert its files before changing {', '.join(conflicts)}")
+
+
+def _reads_as(stored: str, wanted: str, storage_format: str) -> bool:
+    """Whether values stored under one type can be read under another. Text is cast on reading."""
+    if stored == wanted or storage_format == "textfile":
+        return True
+    if storage_format not in DATA_SOURCES:
+        return False
+    if (old := _DECIMAL.fullmatch(stored)) and (new := _DECIMAL.fullmatch(wanted)):
+        return int(new[1]) - int(old[1]) >= int(new[2]) - int(old[2]) >= 0
+    return any(stored in group and wanted in group[group.index(stored) :] for group in _WIDENINGS)
+
+
 def _try_definition(spark: SparkSession, spec: TableSpec, database: str) -> None:
     """Create a definition under another name, to find its faults before a live one is dropped."""
     trial = replace(spec, name=f"{spec.name}_{uuid.uuid4().hex}")
@@ -239,11 +281,7 @@ def _settings(keyword: str, settings: Mapping[str, str | None]) -> str:
 def _decoding_query(spec: TableSpec, lines: str) -> str:
     keys = [quote(key) for key in spec.key_names]
     if spec.header_lines:
-        # Numbering by split keeps each window small; naming the keys keeps partition pruning.
-        split = ", ".join([*keys, "_metadata.file_path", "_metadata.file_block_start"])
-        lines = f"""(SELECT * FROM (
-            SELECT *, _metadata.file_block_start AS _start, row_number() OVER (
-                PARTITION BY {split} ORDER BY monotonically_increasing_id()) AS _order
-            FROM {lines}) WHERE _start > 0 OR _order > {spec.header_lines})"""
+        located = f"(SELECT *, {', '.join(ORIGIN)} FROM {lines})"
+        lines = f"({after_header(located, spec.header_lines)})"
     cut = f"SELECT {', '.join([cut_once(spec), *keys])} FROM {lines} WHERE {holds_a_row(spec)}"
     return f"SELECT {', '.join([*decode_columns('_fields', spec), *keys])} FROM ({cut})"

@@ -2,6 +2,7 @@
 
 A delivery is the full content of its partition, and the latest one counts: the greatest
 ``arrived_at``, then the greatest ``file_name``. All feeds of a lake share their partition keys.
+A name that starts with ``_`` or ``.`` is never that of a delivery.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.frames import broadcast_if_small
-from lakewarden.functions.sql import literal, quote
+from lakewarden.functions.sql import literal, literal_list, quote
 from lakewarden.spec import Feed
+from lakewarden.storage import HIDDEN_PREFIXES
 
 
 def partition_keys(feeds: Sequence[Feed]) -> list[str]:
@@ -33,7 +35,8 @@ def route_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         )
         return f"WHEN file_name RLIKE {pattern} THEN struct({literal(feed.name)} AS feed, {keys})"
 
-    routed = files.withColumn("_route", F.expr(f"CASE {' '.join(map(route, feeds))} END"))
+    hidden = f"WHEN left(file_name, 1) IN ({literal_list(HIDDEN_PREFIXES)}) THEN NULL"
+    routed = files.withColumn("_route", F.expr(f"CASE {hidden} {' '.join(map(route, feeds))} END"))
     return routed.select(*files.columns, "_route.*")
 
 

@@ -4,15 +4,23 @@ Every step replaces whole partitions and notes its progress only afterwards, so
 stopped is simply run again.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, local_frame, run_together, tasks_sized_for, union_all
+from lakewarden.frames import (
+    control_rows,
+    in_chunks,
+    local_frame,
+    run_together,
+    tasks_sized_for,
+    union_all,
+)
+from lakewarden.functions.sql import percent_decoded
 from lakewarden.operators.conform import (
     check_on_error,
     line_violations,
@@ -22,7 +30,14 @@ from lakewarden.operators.conform import (
 )
 from lakewarden.operators.deliveries import partition_keys, with_status
 from lakewarden.registrations import FEEDS
-from lakewarden.sources.landing import read_landed_lines
+from lakewarden.sources.landing import (
+    ANY_TEXT,
+    LANDED_FILE,
+    entry_of,
+    file_name_of,
+    is_hidden,
+    read_landed_lines,
+)
 from lakewarden.sources.tables import (
     cluster_by_partition,
     partition_path,
@@ -31,10 +46,10 @@ from lakewarden.sources.tables import (
     write_lines,
     write_table,
 )
-from lakewarden.sources.text import LINE, scan_lines
+from lakewarden.sources.text import LINE, measure_files, scan_lines
 from lakewarden.sources.versioned import VersionedTable
 from lakewarden.spec import Column, Feed, TableSpec, schema_text
-from lakewarden.storage import join_path
+from lakewarden.storage import copy_file, existing, join_path
 
 Partitions = Sequence[Mapping[str, str]]
 
@@ -55,8 +70,14 @@ class Zones:
         """The lines of the files that no feed takes, in one folder per file."""
         return TableSpec("unrouted", (LINE,), (Column("file_name"),), self.path("unrouted"))
 
+    def unrouted_file(self, file_name: str) -> str:
+        """Where a plain file lies in the unrouted folder as a whole, under a name readers take."""
+        folder = partition_path(self.unrouted, {"file_name": file_name})
+        return join_path(folder, "content" if is_hidden(file_name) else file_name)
+
     def raw(self, feed: Feed) -> TableSpec:
-        return feed.raw.at(self.path("raw", feed.raw.name))
+        """The raw table. It holds data lines only: a header stays in the landed file."""
+        return feed.raw.without_header().at(self.path("raw", feed.raw.name))
 
     def typed(self, feed: Feed) -> TableSpec:
         """The typed table, named so that the folder ``typed`` can be a job's ``data_dir``."""
@@ -73,9 +94,9 @@ class Zones:
 
 
 class Ledger:
-    """The landed files that one step has dealt with. It knows which new ones are due."""
+    """The landed files that one step has dealt with, in a log to which it only adds."""
 
-    SCHEMA = "file_name string, arrived_at timestamp, entry string"
+    SCHEMA = f"{LANDED_FILE}, line_count bigint"
 
     def __init__(self, spark: SparkSession, zones: Zones, step: str):
         self.spark = spark
@@ -84,38 +105,43 @@ class Ledger:
 
     def files(self) -> DataFrame:
         """Every file seen, with its feed, partition keys and ``status``."""
-        return with_status(self._seen(), self.feeds)
+        return with_status(self._latest(self._log()), self.feeds)
 
-    @contextmanager
-    def advancing(self, files: DataFrame) -> Iterator[list[dict]]:
-        """Yield the new files that are current or unrouted; record all new ones on success.
+    def advance(self, files: DataFrame, handle: Callable[[list[dict]], None]) -> None:
+        """Pass the new ones of ``files`` to ``handle`` chunk by chunk, recording each on success.
 
-        A new file that is older than its partition's delivery is recorded but not yielded, so the
-        outcome does not depend on the order in which files are offered.
+        A new file that is older than its partition's delivery has the ``status`` superseded, so
+        the outcome does not depend on the order in which files are offered.
         """
-        offered = files.selectExpr("file_name", "arrived_at", "entry", "false AS done")
-        latest = F.max(F.struct("arrived_at", "done", "entry")).alias("latest")
-        known = (
-            union_all([self._seen().withColumn("done", F.lit(True)), offered])
-            .groupBy("file_name")
-            .agg(latest)
-            .select("file_name", "latest.*")
-        )
-        new = control_rows(with_status(known, self.feeds).filter("NOT done"), "new landed files")
-        yield [file.asDict() for file in new if file.status != "superseded"]
-        if new:
-            self.table.publish(known.drop("done"))
-
-    def _seen(self) -> DataFrame:
-        seen = self.table.read(self.SCHEMA)
-        return local_frame(self.spark, [], self.SCHEMA) if seen is None else seen
-
-
-def route_to_raw(files: DataFrame, landing: str, zones: Zones) -> None:
-    """Deliver the lines of new landed files, unchanged, to their raw partitions.
-
-    A delivery replaces its partition and an empty one clears it. Files that no feed takes go to
-    the unrouted folder. Lines are copied split by split, without a shuffle.
+        offered = files.selectExpr("file_name", "arrived_at", "false AS done", "entry")
+        known = self._latest(union_all([offered, self._log().withColumn("done", F.lit(True))]))
+        new = with_status(known, self.feeds).filter("NOT done")
+        # As a number, a time does not pass through the local time zone.
+        new = new.withColumn("arrived_at", F.unix_micros("arrived_at"))
+        for chunk in in_chunks(control_rows(new)):
+            handle(chunk)
+            self.table.append(local_frame(self.spark, chunk, self.SCHEMA).coalesce(1))
+        if self.table.needs_compaction():
+            self.table.publish(self._latest(self._log()))
+
+    def _log(self) -> DataFrame:
+        stored = (self.table.read(self.SCHEMA), self.table.read_appended(self.SCHEMA))
+        parts = [part for part in stored if part is not None]
+        return union_all(parts) if parts else local_frame(self.spark, [], self.SCHEMA)
+
+    @staticmethod
+    def _latest(files: DataFrame) -> DataFrame:
+        """For each name the last arrival, and of equal ones the greatest by the other columns."""
+        latest = F.max(F.struct(*files.drop("file_name").columns)).alias("latest")
+        return files.groupBy("file_name").agg(latest).select("file_name", "latest.*")
+
+
+def route_to_raw(files: DataFrame, landing: str, zones: Zones, *, copy_strays: bool = True) -> None:
+    """Deliver the data lines of new landed files, unchanged, to their raw partitions.
+
+    A delivery replaces its partition and an empty one clears it. Lines are copied split by split,
+    without a shuffle, and the ledger notes how many each file has. Files that no feed takes are
+    copied to the unrouted folder, unless the caller is going to move them there.
     """
     spark = files.sparkSession
 
@@ -123,19 +149,30 @@ def route_to_raw(files: DataFrame, landing: str, zones: Zones) -> None:
         with replacing_partitions(spark, zones.raw(feed), deliveries):
             write_lines(_delivered_lines(spark, landing, feed, deliveries), zones.raw(feed))
 
-    with Ledger(spark, zones, "raw").advancing(files) as due:
-        steps = [partial(deliver, *of_feed) for of_feed in _by_feed(due, zones)]
-        if unrouted := [file for file in due if file["feed"] is None]:
-            steps.append(partial(_set_aside, spark, landing, unrouted, zones.unrouted))
-        run_together(spark, steps)
+    def set_aside(strays: list[dict]) -> None:
+        with replacing_partitions(spark, zones.unrouted, strays, create=True):
+            write_lines(_landed_lines(spark, landing, strays, ANY_TEXT), zones.unrouted)
+
+    def copies(new: list[dict]) -> list[Callable]:
+        steps = [partial(deliver, *of_feed) for of_feed in _current_by_feed(new, zones)]
+        strays = [file for file in new if file["feed"] is None and not is_hidden(file["entry"])]
+        return [*steps, partial(set_aside, strays)] if strays and copy_strays else steps
+
+    def route(new: list[dict]) -> None:
+        measure = partial(_measure, spark, landing, zones, new)
+        sizes, *_ = run_together(spark, [measure, *copies(new)])
+        for file in new:
+            file.update(sizes.get(file["file_name"], {"line_count": 0}))
+        run_together(spark, copies([file for file in new if file.get("marked")]))
+
+    Ledger(spark, zones, "raw").advance(files, route)
 
 
 def convert_routed(spark: SparkSession, zones: Zones, on_error: str = "null") -> None:
     """Convert the raw partitions whose delivery changed since the last conversion."""
+    convert = partial(raw_to_typed, spark, zones, on_error=on_error)
     routed = Ledger(spark, zones, "raw").files()
-    with Ledger(spark, zones, "typed").advancing(routed) as due:
-        convert = partial(raw_to_typed, spark, zones, on_error=on_error)
-        run_together(spark, [partial(convert, *of_feed) for of_feed in _by_feed(due, zones)])
+    Ledger(spark, zones, "typed").advance(routed, partial(_each_feed, spark, zones, convert))
 
 
 def load_to_typed(files: DataFrame, landing: str, zones: Zones, on_error: str = "reject") -> None:
@@ -146,8 +183,7 @@ def load_to_typed(files: DataFrame, landing: str, zones: Zones, on_error: str =
         lines = _delivered_lines(spark, landing, feed, deliveries)
         load_lines(lines, zones, feed, deliveries, on_error, clustered=True)
 
-    with Ledger(spark, zones, "typed").advancing(files) as due:
-        run_together(spark, [partial(load, *of_feed) for of_feed in _by_feed(due, zones)])
+    Ledger(spark, zones, "typed").advance(files, partial(_each_feed, spark, zones, load))
 
 
 def raw_to_typed(
@@ -161,22 +197,23 @@ def raw_to_typed(
     raw = zones.raw(feed)
     if partitions is None:
         partitions = stored_partitions(spark, raw)
-    lines = scan_lines(spark, raw, folders=[partition_path(raw, values) for values in partitions])
+    folders = existing(spark, {partition_path(raw, values) for values in partitions})
+    lines = scan_lines(spark, raw, folders=folders)
     load_lines(lines, zones, feed, partitions, on_error, clustered=True)
 
 
 def load_deliveries(lines: DataFrame, deliveries: DataFrame, zones: Zones) -> None:
     """Replace typed partitions with deliveries whose lines are rows of a table, by ``file_id``."""
     spark = lines.sparkSession
-    chosen = control_rows(deliveries.select("file_id", "feed", *zones.keys), "deliveries")
+    chosen = deliveries.select("file_id", "feed", F.lit("current").alias("status"), *zones.keys)
 
     def load(feed: Feed, files: list[dict]) -> None:
         keyed = _with_partition_keys(lines, feed, files, Column("file_id", "bigint"))
         load_lines(keyed, zones, feed, files)
 
-    by_feed = _by_feed([delivery.asDict() for delivery in chosen], zones)
     with tasks_sized_for(lines):
-        run_together(spark, [partial(load, *of_feed) for of_feed in by_feed])
+        for chunk in in_chunks(control_rows(chosen)):
+            _each_feed(spark, zones, load, chunk)
 
 
 def load_lines(
@@ -215,24 +252,56 @@ def load_lines(
         run_together(spark, writes)
 
 
-def _by_feed(files: list[dict], zones: Zones) -> list[tuple[Feed, list[dict]]]:
-    grouped = [(feed, [f for f in files if f["feed"] == feed.name]) for feed in zones.feeds]
+def _current_by_feed(files: list[dict], zones: Zones) -> list[tuple[Feed, list[dict]]]:
+    current = [file for file in files if file["status"] == "current"]
+    grouped = [(feed, [f for f in current if f["feed"] == feed.name]) for feed in zones.feeds]
     return [(feed, of_feed) for feed, of_feed in grouped if of_feed]
 
 
+def _each_feed(
+    spark: SparkSession, zones: Zones, step: Callable[[Feed, list[dict]], None], files: list[dict]
+) -> None:
+    run_together(spark, [partial(step, *of_feed) for of_feed in _current_by_feed(files, zones)])
+
+
+def _landed_lines(
+    spark: SparkSession, landing: str, files: list[dict], spec: TableSpec
+) -> DataFrame:
+    marked = [path for file in files for path in file.get("marked", [])]
+    return read_landed_lines(spark, landing, [file["entry"] for file in files], spec, marked)
+
+
 def _delivered_lines(
     spark: SparkSession, landing: str, feed: Feed, deliveries: list[dict]
 ) -> DataFrame:
-    lines = read_landed_lines(spark, landing, [file["entry"] for file in deliveries])
+    lines = _landed_lines(spark, landing, deliveries, feed.raw)
     return _with_partition_keys(lines, feed, deliveries, Column("file_name"))
 
 
 def _with_partition_keys(lines: DataFrame, feed: Feed, files: list[dict], by: Column) -> DataFrame:
-    """The lines of ``files``, a list of checked size, with their file's partition keys."""
+    """The lines of one chunk of ``files``, with their file's partition keys."""
     keys = local_frame(lines.sparkSession, files, schema_text((by, *feed.raw.partition_keys)))
     return lines.join(F.broadcast(keys), by.name)
 
 
-def _set_aside(spark: SparkSession, landing: str, files: list[dict], spec: TableSpec) -> None:
-    with replacing_partitions(spark, spec, files, create=True):
-        write_lines(read_landed_lines(spark, landing, [file["entry"] for file in files]), spec)
+def _measure(spark: SparkSession, landing: str, zones: Zones, files: list[dict]) -> dict[str, dict]:
+    """By name, the ``line_count`` of files with content, and their parts that are ``marked``."""
+    line_ends = {feed.name: feed.raw.delimiters.line for feed in zones.feeds}
+    paths = defaultdict(list)
+    for file in files:
+        path = landed = join_path(landing, file["entry"])
+        if is_hidden(file["entry"]):
+            # No task can open it under its own name.
+            path = zones.unrouted_file(file["file_name"])
+            copy_file(spark, landed, path)
+        paths[line_ends.get(file["feed"])].append(path)
+    sizes = (
+        union_all(measure_files(spark, alike, line_end) for line_end, alike in paths.items())
+        .withColumn("entry", F.expr(entry_of(percent_decoded("file_path"))))
+        .groupBy(F.expr(file_name_of("entry")).alias("file_name"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.expr("collect_list(file_path) FILTER (WHERE marked)").alias("marked"),
+        )
+    )
+    return {size["file_name"]: size for size in control_rows(sizes)}

@@ -15,11 +15,14 @@ from lakewarden.operators.loading import (
     load_deliveries,
     route_to_raw,
 )
-from lakewarden.plans.tables import ENROLLMENT_QUESTION
-from lakewarden.registrations import END_OF_TERM, FEEDS, PARTITION, UNITS, WITHDREW
-from lakewarden.sources.landing import landed_entries, list_landing, read_landed_lines
+from lakewarden.plans.tables import CHECKED_COLUMNS, ENROLLMENT_QUESTION
+from lakewarden.registrations import CSV_FEEDS, END_OF_TERM, FEEDS, PARTITION, UNITS, WITHDREW
+from lakewarden.sources.landing import list_landing
 from lakewarden.sources.tables import read_table, write_table
-from lakewarden.sources.text import scan_lines
+
+ALL_REGISTRATIONS = " UNION ALL ".join(
+    f"SELECT {', '.join(CHECKED_COLUMNS)} FROM {feed.typed.name}" for feed in FEEDS
+)
 
 
 def landing_to_sql(
@@ -43,6 +46,19 @@ def landing_to_sql(
     return query_database(spark, query, database)
 
 
+def csv_landing_to_sql(
+    spark: SparkSession,
+    landing: str,
+    work_dir: str,
+    *,
+    database: str = "enroll",
+    sql: str = ALL_REGISTRATIONS,
+    on_error: str = "null",
+) -> DataFrame:
+    """The whole data path for deliveries in quoted CSV, each of which loses just its header."""
+    return landing_to_sql(spark, landing, Zones(work_dir, CSV_FEEDS), database, sql, on_error)
+
+
 def reload_delivered_partitions(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """Merge the current deliveries into the typed tables of ``work_dir``, partition by partition.
 
@@ -126,28 +142,16 @@ def write_partitioned(batch: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
-def routing_report(spark: SparkSession, landing: str, zones: Zones) -> DataFrame:
-    """Every routed file with its status, its lines, and how many of them the raw tables hold."""
+def routing_report(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Every routed file with its status, its lines, and how many of them the raw tables hold.
+
+    Lines were counted when their file was routed, so no file is read again.
+    """
+    headers = F.create_map(*(F.lit(v) for f in zones.feeds for v in (f.name, f.raw.header_lines)))
+    data_lines = F.greatest(F.col("line_count") - headers[F.col("feed")], F.lit(0))
+    raw_lines = F.when(F.col("status") == "current", data_lines).otherwise(0).alias("raw_lines")
     files = Ledger(spark, zones, "raw").files()
-    entries = [entry.name for entry in landed_entries(spark, landing)]
-    landed = read_landed_lines(spark, landing, entries)
-    line_counts = landed.groupBy("file_name").agg(F.count("*").alias("line_count"))
-    raw = union_all(
-        scan_lines(spark, zones.raw(feed)).withColumn("feed", F.lit(feed.name))
-        for feed in zones.feeds
-    )
-    raw_counts = raw.groupBy("feed", *zones.keys).agg(F.count("*").alias("raw_lines"))
-    return (
-        files.join(line_counts, "file_name", "left")
-        .join(raw_counts, ["feed", *zones.keys], "left")
-        .selectExpr(
-            "file_name",
-            "status",
-            *zones.keys,
-            "coalesce(line_count, 0) AS line_count",
-            "IF(status = 'current', coalesce(raw_lines, 0), 0) AS raw_lines",
-        )
-    )
+    return files.select("file_name", "status", *zones.keys, "line_count", raw_lines)
 
 
 def loading_report(spark: SparkSession, zones: Zones) -> DataFrame:

@@ -20,22 +20,18 @@ from lakewarden.registrations import (
     STUDENT,
     TERM,
     THIRD_WEEK,
+    THIRD_WEEK_CSV,
     UNITS,
     YEAR,
 )
 from lakewarden.sources.landing import scan_landed_files
 from lakewarden.sources.projection import scan_projected
 from lakewarden.sources.tables import read_table
-from lakewarden.spec import CSV_SERDE, Column, Feed, TableSpec
+from lakewarden.spec import HEADER_PROPERTY, Column, Feed, TableSpec
 from lakewarden.storage import join_path
 
 SIDE_FEEDS = {
-    ".csv": replace(
-        THIRD_WEEK.raw,
-        serde=CSV_SERDE,
-        serde_properties={"separatorChar": ",", "quoteChar": '"', "escapeChar": '"'},
-        properties={"skip.header.line.count": "1"},
-    ),
+    ".csv": THIRD_WEEK_CSV.raw,
     ".esc": replace(
         THIRD_WEEK.raw,
         serde_properties={
@@ -45,7 +41,7 @@ SIDE_FEEDS = {
             "line.delim": "\n",
         },
     ),
-    ".hdr": replace(END_OF_TERM.raw, properties={"skip.header.line.count": "3"}),
+    ".hdr": replace(END_OF_TERM.raw, properties={HEADER_PROPERTY: "3"}),
     ".lst": TableSpec(
         "course_loads",
         (Column(STUDENT), Column("majors", "array<string>"), Column("units", "map<string,string>")),

@@ -4,7 +4,9 @@ The column names, types and order below are the agreed file layouts. In the name
 total to date and ``pnp`` pass or no pass.
 """
 
-from lakewarden.spec import Column, Feed, TableSpec
+from dataclasses import replace
+
+from lakewarden.spec import CSV_SERDE, HEADER_PROPERTY, Column, Feed, TableSpec
 
 YEAR = "year_registered"
 TERM = "term_registered_code"
@@ -154,3 +156,18 @@ THIRD_WEEK = _feed(
 )
 END_OF_TERM = _feed("EOT", _END_OF_TERM_COLUMNS, _FILE_RENAMES)
 FEEDS = (THIRD_WEEK, END_OF_TERM)
+
+
+def _in_csv(feed: Feed) -> Feed:
+    """The same deliveries as quoted, comma-separated text under a header line."""
+    raw = replace(
+        feed.raw,
+        serde=CSV_SERDE,
+        serde_properties={"separatorChar": ",", "quoteChar": '"', "escapeChar": '"'},
+        properties={HEADER_PROPERTY: "1"},
+    )
+    return replace(feed, file_pattern=feed.file_pattern.removesuffix("txt") + "csv", raw=raw)
+
+
+CSV_FEEDS = tuple(map(_in_csv, FEEDS))
+THIRD_WEEK_CSV = CSV_FEEDS[0]

@@ -31,19 +31,23 @@ def read_container(
 ) -> DataFrame:
     """Chosen rows and columns. They are chosen here, as later steps may not reach the scan."""
     hive = hive_session(spark)
-    name = _define_table(hive, spec)
+    # The result needs its definition for as long as it lives, so all reads of a table share one.
+    layout = (qualified(spark, spec.location), spec.schema, spec.key_names, storage_clause(spec))
+    name = _define_table(hive, spec, uuid.uuid5(uuid.NAMESPACE_URL, repr(layout)))
     if spec.partition_keys:
-        hive.catalog.recoverPartitions(name)
+        hive.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     return _hand_over(hive.table(name).filter(where).selectExpr(*columns), spark)
 
 
 def write_container(df: DataFrame, spec: TableSpec) -> None:
     """Replace the table's content, or the partitions for which ``df`` has rows."""
     hive = hive_session(df.sparkSession)
-    name = _define_table(hive, spec)
     with session_settings(hive, {"hive.exec.dynamic.partition.mode": "nonstrict", **_codec(spec)}):
-        _hand_over(df, hive).write.insertInto(name, overwrite=True)
-    hive.sql(f"DROP TABLE {name}")
+        name = _define_table(hive, spec, uuid.uuid4())
+        try:
+            _hand_over(df, hive).write.insertInto(name, overwrite=True)
+        finally:
+            hive.sql(f"DROP TABLE {name}")
 
 
 def storage_clause(spec: TableSpec) -> str:
@@ -66,11 +70,11 @@ def _codec(spec: TableSpec) -> dict[str, str]:
     }
 
 
-def _define_table(hive: SparkSession, spec: TableSpec) -> str:
-    name = quote("default", f"container_{uuid.uuid4().hex}")
+def _define_table(hive: SparkSession, spec: TableSpec, identity: uuid.UUID) -> str:
+    name = quote("default", f"container_{identity.hex}")
     keys = f"PARTITIONED BY ({schema_text(spec.partition_keys)})" if spec.partition_keys else ""
     hive.sql(
-        f"CREATE EXTERNAL TABLE {name} ({schema_text(spec.columns)}) {keys}"
+        f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({schema_text(spec.columns)}) {keys}"
         f" {storage_clause(spec)} LOCATION {literal(qualified(hive, spec.location))}"
     )
     return name

@@ -1,45 +1,79 @@
 """The landing zone: a folder into which senders drop files.
 
 A landed file is either a plain file, or a folder ``file_name=<name>`` of parts, which is how a
-file too large for one writer is uploaded. Either must be moved into the zone complete. Its
-arrival time is its modification time. Nothing here changes or removes a landed file.
+file too large for one writer is uploaded. Parts hold whole lines and are numbered in their order.
+Either must be moved into the zone complete. Its arrival time is its modification time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import local_frame
+from lakewarden.frames import local_frame, union_all
 from lakewarden.functions.sql import literal, percent_decoded
 from lakewarden.sources.text import LINE, decode_lines, scan_lines
 from lakewarden.spec import Column, TableSpec
 from lakewarden.storage import HIDDEN_PREFIXES, Entry, join_path, list_folder, without_wildcards
 
 PARTS_PREFIX = "file_name="
+LANDED_FILE = "file_name string, arrived_at timestamp, entry string"
 ANY_TEXT = TableSpec("landed", (LINE,))
+# The ending under which Hadoop's own tools upload a file until it is complete.
+IN_TRANSIT = ("._COPYING_",)
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 NO_AGE_LIMIT = "365000d"
 
 
 def list_landing(
-    spark: SparkSession, folder: str, only: Callable[[Entry], bool] | None = None
+    spark: SparkSession, folder: str, in_transit: Sequence[str] = IN_TRANSIT
 ) -> DataFrame:
-    """One row per landed file: ``file_name``, ``arrived_at`` and its ``entry`` in the folder."""
+    """One row per landed file: ``file_name``, ``arrived_at`` and its ``entry`` in the folder.
+
+    Names with an ending of ``in_transit`` have not landed yet. A file is ``unseen`` if a stream
+    has no row for it, because it is empty or has a name that Spark's readers skip.
+    """
     files = (
-        {"file_name": _file_name(entry.name), "millis": entry.modified_ms, "entry": entry.name}
-        for entry in filter(only, landed_entries(spark, folder))
+        {
+            "file_name": _file_name(entry.name),
+            "arrived_at": 1000 * entry.modified_ms,
+            "entry": entry.name,
+            "in_parts": entry.is_folder,
+            "unseen": entry.is_empty_file or is_hidden(entry.name),
+        }
+        for entry in landed_entries(spark, folder)
+        if not entry.name.endswith(tuple(in_transit))
     )
-    listing = local_frame(spark, files, "file_name string, millis bigint, entry string")
-    return listing.selectExpr("file_name", "timestamp_millis(millis) AS arrived_at", "entry")
+    return local_frame(spark, files, f"{LANDED_FILE}, in_parts boolean, unseen boolean")
 
 
 def landed_entries(spark: SparkSession, folder: str, ending: str = "") -> list[Entry]:
-    """The entries of the landed files whose names have an ending."""
-    landed = filter(_is_landed, list_folder(spark, folder))
-    return [entry for entry in landed if _file_name(entry.name).endswith(ending)]
+    """The entries of the plain files and files in parts whose names have an ending."""
+    return [
+        entry
+        for entry in list_folder(spark, folder)
+        if entry.name.startswith(PARTS_PREFIX) or not entry.is_folder
+        if _file_name(entry.name).endswith(ending)
+    ]
+
+
+def is_hidden(entry: str) -> bool:
+    """Whether Spark's readers skip an entry of this name, even when it is asked for."""
+    return entry.startswith(HIDDEN_PREFIXES) or entry.endswith(IN_TRANSIT)
+
+
+def entry_of(path: str) -> str:
+    """SQL for the entry to which the file at ``path`` belongs: its folder of parts, or itself."""
+    parent, leaf = f"split_part({path}, '/', -2)", f"split_part({path}, '/', -1)"
+    return f"IF(startswith({parent}, {literal(PARTS_PREFIX)}), {parent}, {leaf})"
+
+
+def file_name_of(entry: str) -> str:
+    """SQL for the name of the file that an entry holds."""
+    in_folder_name = percent_decoded(f"substr({entry}, {len(PARTS_PREFIX) + 1})")
+    return f"IF(startswith({entry}, {literal(PARTS_PREFIX)}), {in_folder_name}, {entry})"
 
 
 def watch_landing(
@@ -57,40 +91,38 @@ def watch_landing(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    parent, leaf = "split_part(path, '/', -2)", "split_part(path, '/', -1)"
-    entry = f"IF(startswith({parent}, {literal(PARTS_PREFIX)}), {parent}, {leaf}) AS entry"
-    return reader.load(without_wildcards(str(folder))).selectExpr(entry)
+    files = reader.load(without_wildcards(str(folder)))
+    return files.selectExpr(f"{entry_of('path')} AS entry")
 
 
 def read_landed_lines(
-    spark: SparkSession, folder: str, entries: Iterable[str], spec: TableSpec = ANY_TEXT
+    spark: SparkSession,
+    folder: str,
+    entries: Iterable[str],
+    spec: TableSpec = ANY_TEXT,
+    marked: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``line`` and ``file_name`` of every line in the given entries of the landing zone."""
-    plain, in_parts = [], []
+    """The ``line`` and ``file_name`` of every line, after any header, in some landed entries."""
+    plain, in_parts, lines = [], [], []
     for entry in entries:
         (in_parts if entry.startswith(PARTS_PREFIX) else plain).append(join_path(folder, entry))
-    by_file = replace(spec.at(folder), partition_keys=(Column("file_name"),))
-    own_name = percent_decoded("substring_index(file_path, '/', -1)")
-    return (
-        scan_lines(spark, spec.one_partition(folder), folders=plain)
-        .withColumn("file_name", F.expr(own_name))
-        .unionByName(scan_lines(spark, by_file, folders=in_parts))
-        .select("line", "file_name")
-    )
+    if in_parts:
+        by_file = replace(spec.at(folder), partition_keys=(Column("file_name"),))
+        parts = scan_lines(spark, by_file, folders=in_parts, file_column="file_name", marked=marked)
+        lines.append(parts)
+    if plain or not in_parts:
+        own_name = F.expr(percent_decoded("substring_index(file_path, '/', -1)"))
+        whole = scan_lines(spark, spec.one_partition(folder), folders=plain, marked=marked)
+        lines.append(whole.withColumn("file_name", own_name))
+    return union_all(lines).select("line", "file_name")
 
 
 def scan_landed_files(spark: SparkSession, folder: str, ending: str, spec: TableSpec) -> DataFrame:
     """The rows, with their ``file_name``, of the landed files with an ending, read by ``spec``."""
-    entries = [entry.name for entry in landed_entries(spark, folder, ending)]
+    names = (entry.name for entry in landed_entries(spark, folder, ending))
+    entries = [name for name in names if not is_hidden(name)]
     return decode_lines(read_landed_lines(spark, folder, entries, spec), spec)
 
 
-def _is_landed(entry: Entry) -> bool:
-    if entry.name.startswith(PARTS_PREFIX):
-        return True
-    in_transit = entry.name.startswith(HIDDEN_PREFIXES) or entry.name.endswith("._COPYING_")
-    return not entry.is_folder and not in_transit
-
-
 def _file_name(entry: str) -> str:
     return unquote(entry.removeprefix(PARTS_PREFIX)) if entry.startswith(PARTS_PREFIX) else entry

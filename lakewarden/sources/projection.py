@@ -6,17 +6,19 @@ A table with ``projection.enabled`` describes each partition key ``K`` in its pr
 names the folders where they are not ``K=value``.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, local_frame
+from lakewarden.frames import control_rows, in_chunks, local_frame, union_all
 from lakewarden.functions.properties import property_map
 from lakewarden.functions.sql import let, literal, once, percent_decoded, quote
 from lakewarden.operators.definitions import declared_frame
 from lakewarden.sources.tables import DATA_SOURCES, empty_table, read_files
 from lakewarden.sources.text import decode_lines, scan_lines
 from lakewarden.spec import TableSpec, schema_text
-from lakewarden.storage import exists, qualified
+from lakewarden.storage import existing, qualified
 
 PARTITIONS_PER_BLOCK = 10_000
 
@@ -84,13 +86,21 @@ def scan_projected(spark: SparkSession, spec: TableSpec, where: str | None = Non
     ]
     projected = expand_projected_partitions(declared_frame(spark, [spec], ""))
     wanted = projected.selectExpr("folder AS _folder", *keys).filter(where or "true")
-    stored = [
-        {**row.asDict(), "_folder": qualified(spark, row["_folder"])}
-        for row in control_rows(wanted, "projected partitions")
-        if exists(spark, row["_folder"])
-    ]
-    if not stored:
-        return empty_table(spark, spec)
+    stored = _stored(spark, control_rows(wanted.hint("rebalance")))
+    parts = [_read_partitions(spark, spec, chunk) for chunk in in_chunks(stored)]
+    return union_all(parts) if parts else empty_table(spark, spec)
+
+
+def _stored(spark: SparkSession, partitions: Iterator[dict]) -> Iterator[dict]:
+    """The partitions whose ``_folder`` exists, with that folder spelt as readers report it."""
+    for chunk in in_chunks(partitions):
+        present = set(existing(spark, {partition["_folder"] for partition in chunk}))
+        for partition in chunk:
+            if partition["_folder"] in present:
+                yield {**partition, "_folder": qualified(spark, partition["_folder"])}
+
+
+def _read_partitions(spark: SparkSession, spec: TableSpec, stored: list[dict]) -> DataFrame:
     rows = _read_folders(spark, spec, sorted({partition["_folder"] for partition in stored}))
     folder = "left(file_path, length(file_path) - length(substring_index(file_path, '/', -1)) - 1)"
     key_values = local_frame(spark, stored, f"_folder string, {schema_text(spec.partition_keys)}")

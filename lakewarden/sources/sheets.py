@@ -4,19 +4,17 @@ Line 1 is a header and a line that starts with ``#`` is a comment. Nothing is qu
 the last cell takes the rest of the line, and missing cells are empty.
 """
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.frames import control_rows, local_frame
+from lakewarden.frames import broadcast_if_small, materialize
 from lakewarden.functions.json import (
     decode_string,
     decode_string_list,
     is_json_string,
     is_json_string_list,
 )
-from lakewarden.functions.sql import let, literal, literal_list, once
+from lakewarden.functions.sql import let, literal_list, once
 
 _TAG_TARGET = ("DB", "TYPE", "TABLE", "KEY", "VALUES", "COLUMNS")
 _TAG_TERMS = ("KEY1", "VALUES1", "KEY2", "VALUES2", "KEY3", "VALUES3")
@@ -43,11 +41,14 @@ SCRIPT_CELLS = {
 LIST_CELLS = ("VALUES", "VALUES1", "VALUES2", "VALUES3", "COLUMNS", "EXCLUDED", *_PERMISSIONS)
 
 
-def read_sheet_files(spark: SparkSession, path: str, script: str, env: str) -> DataFrame:
+def read_sheet_files(
+    spark: SparkSession, path: str, script: str, env: str, last_seq: int = 0, last_sheet: int = 0
+) -> DataFrame:
     """Read the sheet files at ``path`` into the ``sheet_lines`` layout.
 
-    Sheets are numbered in the order of their paths, and ``seq`` follows sheet and then line.
-    Lines are numbered split by split, so no file is gathered in one task.
+    Sheets are numbered in the order of their paths, and ``seq`` follows sheet and then line, both
+    from after the last numbers in use. Lines are numbered split by split, so no file is gathered
+    in one task; only one row per split is put in a single order.
     """
     if script not in SCRIPT_CELLS:
         raise ValueError(f"unknown script {script!r}; use one of {', '.join(SCRIPT_CELLS)}")
@@ -58,27 +59,24 @@ def read_sheet_files(spark: SparkSession, path: str, script: str, env: str) -> D
         "_metadata.file_modification_time AS submitted_at",
         "monotonically_increasing_id() AS order_in_split",
     )
-    split = ["file_path", "file_block_start"]
-    sizes, starts = sorted(control_rows(lines.groupBy(*split).count(), "sheets")), []
-    for sheet_id, (_, of_sheet) in enumerate(groupby(sizes, lambda size: size.file_path), start=1):
-        lines_before = 0
-        for size in of_sheet:
-            starts.append({**size.asDict(), "sheet_id": sheet_id, "lines_before": lines_before})
-            lines_before += size["count"]
-    schema = "file_path string, file_block_start bigint, sheet_id bigint, lines_before int"
+    lines, split = materialize(lines, "sheet-files"), ["file_path", "file_block_start"]
+    everything, own_sheet = Window.partitionBy(F.lit(0)), Window.partitionBy("file_path")
+    sizes = lines.groupBy(*split).count()
+    starts = sizes.select(
+        *split,
+        F.dense_rank().over(everything.orderBy("file_path")).alias("sheet"),
+        (F.sum("count").over(everything.orderBy(*split)) - F.col("count")).alias("all_before"),
+        (F.sum("count").over(own_sheet.orderBy(*split)) - F.col("count")).alias("own_before"),
+    )
     within_split = F.row_number().over(Window.partitionBy(*split).orderBy("order_in_split"))
-    return (
-        lines.join(F.broadcast(local_frame(spark, starts, schema)), split)
-        .withColumn("line_no", F.col("lines_before") + within_split)
-        .selectExpr(
-            "shiftleft(sheet_id, 31) + line_no AS seq",
-            "sheet_id",
-            f"{literal(script)} AS script",
-            f"{literal(env)} AS env",
-            "submitted_at",
-            "line_no",
-            "line",
-        )
+    return lines.join(broadcast_if_small(starts), split).select(
+        (F.col("all_before") + within_split + last_seq).alias("seq"),
+        (F.col("sheet").cast("long") + last_sheet).alias("sheet_id"),
+        F.lit(script).alias("script"),
+        F.lit(env).alias("env"),
+        "submitted_at",
+        (F.col("own_before") + within_split).cast("int").alias("line_no"),
+        "line",
     )
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewarden.frames import run_together, tasks_sized_for
@@ -16,12 +17,14 @@ from lakewarden.sources.containers import CONTAINER_SERDES, read_container, writ
 from lakewarden.sources.text import LINE, scan_text
 from lakewarden.spec import Column, TableSpec
 from lakewarden.storage import (
-    any_child,
+    child_names,
+    existing,
     exists,
+    files_under,
     join_path,
-    list_folder,
     partition_folder,
     qualified,
+    side_by_side,
     without_wildcards,
 )
 
@@ -120,13 +123,18 @@ def replacing_partitions(
     passed over, and is overwritten with no rows. With ``create``, so is one that has no folder.
     """
     folders = {partition_path(spec, values) for values in partitions}
-    old_files = {folder: any_child(spark, folder) for folder in folders}
+    stored = existing(spark, folders)
+    old_files = files_under(spark, stored)
     yield
-    without_rows = [
-        spec.one_partition(folder)
-        for folder, old in old_files.items()
-        if (exists(spark, old) if old else create and not exists(spark, folder))
-    ]
+    passed_over = {path.rpartition("/")[0] for path in old_files & files_under(spark, stored)}
+    if create:
+        passed_over |= folders.difference(existing(spark, folders))
+    clear_partitions(spark, spec, passed_over)
+
+
+def clear_partitions(spark: SparkSession, spec: TableSpec, folders: Iterable[str]) -> None:
+    """Write each of a table's partition folders anew, without rows."""
+    without_rows = map(spec.one_partition, folders)
     run_together(spark, [partial(write_table, empty_table(spark, p), p) for p in without_rows])
 
 
@@ -139,11 +147,12 @@ def stored_partitions(spark: SparkSession, spec: TableSpec) -> list[dict[str, st
     """The key values of the table's partition folders, those without rows included."""
     level = {spec.location: {}}
     for key in spec.key_names:
+        listings = side_by_side(partial(child_names, spark), level)
         level = {
-            join_path(folder, entry.name): {**values, key: unquote(entry.name.partition("=")[2])}
-            for folder, values in level.items()
-            for entry in list_folder(spark, folder)
-            if entry.name.startswith(f"{key}=")
+            join_path(folder, name): {**values, key: unquote(name.partition("=")[2])}
+            for (folder, values), names in zip(level.items(), listings, strict=True)
+            for name in names
+            if name.startswith(f"{key}=")
         }
     return list(level.values())
 
@@ -161,24 +170,29 @@ def convert_format(spark: SparkSession, source: TableSpec, target: TableSpec) ->
 def write_bucketed(df: DataFrame, spec: TableSpec, database: str) -> DataFrame:
     """Store a table in hash buckets and record them in the catalog, for joins without a shuffle.
 
-    Each task writes its own file per bucket. Gathering a bucket in one task would give fewer
-    files, but would put a hot key, and the whole write, on a handful of tasks.
+    Rows are gathered by bucket, and a large bucket is split again over several tasks. So the
+    number of files follows the size of the data, and a hot key holds up no single task.
     """
     if not spec.bucket_columns or not spec.num_buckets:
         raise ValueError(f"{spec.name}: bucket columns and a bucket count are needed")
     name = quote(database, spec.name)
-    rows = _with_checked_keys(df, spec, spec.columns)
+    bucket = F.pmod(F.hash(*map(quote, spec.bucket_columns)), F.lit(spec.num_buckets))
+    gathered = df.withColumn("_bucket", bucket).hint("rebalance", *spec.key_names, "_bucket")
+    rows = _with_checked_keys(gathered, spec, spec.columns)
     writer = _writer(rows, spec).bucketBy(spec.num_buckets, *spec.bucket_columns)
     location = qualified(df.sparkSession, spec.location)
     writer.saveAsTable(name, path=location, partitionOverwriteMode="static")
     return df.sparkSession.table(name)
 
 
-def with_bucket_no(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Chosen columns of a bucketed table, and the bucket whose file holds each row."""
+def read_with_bucket_no(spark: SparkSession, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
+    """Chosen columns of a bucketed table, and the bucket whose file holds each row.
+
+    The files are read as plain ones, by as many tasks as their size calls for.
+    """
     in_file_name = literal(r"_(\d+)\.c\d+")
     bucket = f"CAST(regexp_extract(_metadata.file_name, {in_file_name}, 1) AS int) AS bucket_no"
-    return table.selectExpr(*map(quote, columns), bucket)
+    return read_files(spark, spec, [spec.location]).selectExpr(*map(quote, columns), bucket)
 
 
 def _writer(rows: DataFrame, spec: TableSpec) -> DataFrameWriter:

@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.frames import local_frame, stored_bytes
 from lakewarden.functions.delimited import cut_line, decode_columns
-from lakewarden.functions.sql import once, quote
+from lakewarden.functions.sql import literal, once, quote
 from lakewarden.session import listing_per_core
 from lakewarden.spec import Column, TableSpec, schema_text
 from lakewarden.storage import exists, without_wildcards
 
 LINE = Column("line")
+BYTE_ORDER_MARK = "\ufeff"
+# Where a line comes from, as `numbered_lines` needs to know.
+ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
+
+# The endings by which readers know that a file is compressed.
+_COMPRESSED = literal(r"\.(gz|gzip|bz2|deflate|snappy|lz4|zst|zstd)$")
 
 
 def scan_text(spark: SparkSession, spec: TableSpec, where: str | None = None) -> DataFrame:
@@ -28,14 +34,20 @@ def scan_lines(
     spec: TableSpec,
     where: str | None = None,
     folders: Sequence[str] | None = None,
+    *,
+    file_column: str = "file_path",
+    marked: Sequence[str] = (),
 ) -> DataFrame:
     """The lines of a text table after any headers: ``line``, partition keys and ``file_path``.
 
-    With ``folders``, only those are listed and read. A missing folder has no lines.
+    With ``folders``, which must exist, only those are listed and read. Files that agree in
+    ``file_column`` are the parts of one file, which has one header. Readers drop a byte order
+    mark; the ``marked`` files, as `measure_files` finds them, get theirs back.
     """
     schema = schema_text((LINE, *spec.partition_keys))
-    wanted = [spec.location] if folders is None else folders
-    paths = [without_wildcards(folder) for folder in wanted if exists(spark, folder)]
+    if folders is None:
+        folders = [spec.location] if exists(spark, spec.location) else []
+    paths = [without_wildcards(folder) for folder in folders]
     reader = spark.read.schema(schema)
     if spec.partition_keys:
         reader = reader.option("basePath", spec.location)
@@ -44,14 +56,73 @@ def scan_lines(
     # Without any content Spark discovers no partitions, and takes the keys for data columns.
     if lines is None or not stored_bytes(lines):
         return local_frame(spark, [], f"{schema}, file_path string")
-    lines = lines.filter(where or "true")
+    lines = lines.filter(where or "true").select("*", *ORIGIN)
     if spec.header_lines:
-        lines = _skip_headers(lines, spec.header_lines)
-    else:
-        lines = lines.select("*", "_metadata.file_path")
+        lines = spark.sql(after_header("{lines}", spec.header_lines, file_column), lines=lines)
+    elif marked:
+        opens_marked_file = (F.col("_number") == 1) & F.col("file_path").isin(*marked)
+        mark = F.when(opens_marked_file, BYTE_ORDER_MARK).otherwise("")
+        lines = spark.sql(numbered_lines("{lines}", 1, "file_path"), lines=lines)
+        lines = lines.withColumn(LINE.name, F.concat(mark, LINE.name))
     return lines.select(LINE.name, *map(quote, spec.key_names), "file_path")
 
 
+def after_header(lines: str, count: int, file_column: str = "file_path") -> str:
+    """SQL for the rows of the relation ``lines`` but for the first ``count`` of every file."""
+    return f"SELECT * FROM ({numbered_lines(lines, count, file_column)}) WHERE _number > {count}"
+
+
+def numbered_lines(lines: str, count: int, file_column: str) -> str:
+    """SQL that gives the first ``count`` lines of a file their ``_number``, and others a greater.
+
+    Lines are in the order of their parts (shorter names first, so 9 precedes 10), then of the
+    splits. Each task passes on only its first few, from which a hash of each file's first lines is
+    broadcast: a few bytes per file, less than the listing of the files. Just the lines with such a
+    hash are shuffled and numbered. The result does not depend on how files are split.
+    """
+    number = f"""row_number() OVER (PARTITION BY {quote(file_column)}
+        ORDER BY length(file_path), file_path, file_block_start, monotonically_increasing_id())"""
+    hashed = f"(SELECT *, xxhash64(file_path, line) AS _hash FROM {lines})"
+    first = f"""(SELECT _hash AS _first FROM (SELECT _hash, {number} AS _number FROM {hashed})
+        WHERE _number <= {count}) AS first_lines ON _hash = _first"""
+    return f"""
+        SELECT /*+ BROADCAST(first_lines) */ *, {number} AS _number
+        FROM {hashed} LEFT SEMI JOIN {first}
+        UNION ALL
+        SELECT /*+ BROADCAST(first_lines) */ *, {count + 1} AS _number
+        FROM {hashed} LEFT ANTI JOIN {first}"""
+
+
+def measure_files(
+    spark: SparkSession, paths: Sequence[str], line_end: str | None = None
+) -> DataFrame:
+    """The ``line_count`` and ``character_count`` of every ``file_path`` with content under paths.
+
+    A file is ``marked`` if it starts with a byte order mark, which counts as a character. Readers
+    hide the mark, but it shows as bytes that the lines do not account for. To that end lines are
+    cut at line feeds alone, and those that end at a carriage return are counted afterwards.
+    """
+    separator = line_end or "\n"
+    reader = spark.read.option("recursiveFileLookup", "true")
+    with listing_per_core(spark):
+        lines = reader.text([without_wildcards(path) for path in paths], lineSep=separator)
+    returns = r"octet_length(value) - octet_length(replace(value, '\r', ''))"
+    inner_returns = rf"{returns} - int(endswith(value, '\r'))"
+    if line_end:
+        returns = inner_returns = "0"
+    accounted = f"sum(octet_length(value) + {len(separator.encode())})"
+    marked = f"file_size > {accounted} AND NOT file_path RLIKE {_COMPRESSED}"
+    return (
+        lines.select("value", "_metadata.file_path", "_metadata.file_size")
+        .groupBy("file_path", "file_size")
+        .agg(
+            F.expr(f"count(*) + sum({inner_returns})").alias("line_count"),
+            F.expr(f"sum(length(value) - ({returns})) + int({marked})").alias("character_count"),
+            F.expr(marked).alias("marked"),
+        )
+    )
+
+
 def decode_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace the column ``line`` with the table's data columns; other columns follow them."""
     others = [quote(name) for name in lines.columns if name != LINE.name]
@@ -67,22 +138,3 @@ def holds_a_row(spec: TableSpec) -> str:
 def cut_once(spec: TableSpec) -> str:
     """The fields of ``line`` as the column ``_fields``."""
     return f"{once(cut_line('line', spec))} AS _fields"
-
-
-def _skip_headers(lines: DataFrame, count: int) -> DataFrame:
-    """Drop the first lines of every file.
-
-    Headers begin in a file's first split, so only that split is numbered. The rest of a file,
-    however large, is read in parallel and never shuffled.
-    """
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    in_file_order = Window.partitionBy("file_path").orderBy("_order")
-    first_splits = (
-        lines.filter(in_first_split)
-        .select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("_order"))
-        .withColumn("_order", F.row_number().over(in_file_order))
-        .filter(F.col("_order") > count)
-        .drop("_order")
-    )
-    later_splits = lines.filter(~in_first_split).select("*", "_metadata.file_path")
-    return first_splits.unionByName(later_splits)

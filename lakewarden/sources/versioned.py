@@ -1,45 +1,80 @@
-"""Tables that are replaced as a whole, one numbered version after another."""
+"""Tables kept as numbered steps: whole versions, and batches of rows appended after them."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lakewarden.storage import exists, join_path, list_folder
+from lakewarden.storage import child_names, exists, file_system, join_path
 
-_VERSION_FOLDER = re.compile(r"v(\d+)")
+APPENDS_PER_VERSION = 16
+
+_VERSION, _APPENDED = "v", "a"
+_STEP_FOLDER = re.compile(rf"([{_VERSION}{_APPENDED}])(\d+)")
 
 
 class VersionedTable:
     """State on plain files, for one writer at a time.
 
-    Each write goes to a new folder, and readers take the newest one that is complete. A job can
-    therefore read the version it replaces, and a stopped run leaves the previous one in force.
+    Each write goes to a new folder, and readers take only complete ones. A job can therefore read
+    the version it replaces, and a stopped run leaves the previous state in force.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-
-    def current_path(self) -> str | None:
-        """The folder of the newest complete version, if there is one."""
-        paths = (self._path(version) for version in reversed(self._versions()))
-        return next((p for p in paths if exists(self.spark, join_path(p, "_SUCCESS"))), None)
+        self._own_steps: list[tuple[int, str]] = []
 
     def read(self, schema: str | None = None) -> DataFrame | None:
-        """The current rows, or None if nothing has been published."""
-        path = self.current_path()
-        return self.spark.read.load(path, "parquet", schema) if path else None
+        """The newest whole version, or None if nothing has been published."""
+        version, _ = self._current()
+        return self.spark.read.load(version, "parquet", schema) if version else None
+
+    def read_appended(self, schema: str | StructType) -> DataFrame | None:
+        """The rows appended since that version, or None if there are no such batches."""
+        _, batches = self._current()
+        return self.spark.read.load(batches, "parquet", schema) if batches else None
 
     def publish(self, df: DataFrame) -> DataFrame:
-        """Make ``df`` the current version and return it as stored."""
-        path = self._path(max(self._versions(), default=0) + 1)
+        """Make ``df`` the whole table and return it as stored."""
+        return self.spark.read.load(self._write(df, _VERSION), "parquet", df.schema)
+
+    def append(self, df: DataFrame) -> None:
+        """Add a batch of rows without rewriting any other."""
+        self._write(df, _APPENDED)
+
+    def needs_compaction(self) -> bool:
+        """Whether enough batches have been appended to be worth merging into a new version."""
+        return len(self._current()[1]) >= APPENDS_PER_VERSION
+
+    def expire_own_steps(self, kept_versions: int = 2) -> None:
+        """Remove what this very object wrote before its last few versions, and nothing else."""
+        versions = [step for step in self._own_steps if step[1] == _VERSION]
+        while len(versions) >= kept_versions and self._own_steps[0] < versions[-kept_versions]:
+            files, path = file_system(self.spark, self._path(*self._own_steps.pop(0)))
+            files.delete(path, True)
+
+    def _current(self) -> tuple[str | None, list[str]]:
+        """The folders of the newest complete version and of the complete batches after it."""
+        batches = []
+        for number, kind in reversed(self._steps()):
+            path = self._path(number, kind)
+            if exists(self.spark, join_path(path, "_SUCCESS")):
+                if kind == _VERSION:
+                    return path, batches
+                batches.append(path)
+        return None, batches
+
+    def _write(self, df: DataFrame, kind: str) -> str:
+        number = max((number for number, _ in self._steps()), default=0) + 1
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, "parquet")
-        return self.spark.read.load(path, "parquet", df.schema)
+        writer.save(self._path(number, kind), "parquet")
+        self._own_steps.append((number, kind))
+        return self._path(number, kind)
 
-    def _versions(self) -> list[int]:
-        names = (entry.name for entry in list_folder(self.spark, self.folder))
-        return sorted(int(found[1]) for found in map(_VERSION_FOLDER.fullmatch, names) if found)
+    def _steps(self) -> list[tuple[int, str]]:
+        matches = map(_STEP_FOLDER.fullmatch, child_names(self.spark, self.folder))
+        return sorted((int(found[2]), found[1]) for found in matches if found)
 
-    def _path(self, version: int) -> str:
-        return join_path(self.folder, f"v{version:08d}")
+    def _path(self, number: int, kind: str) -> str:
+        return join_path(self.folder, f"{kind}{number:08d}")

@@ -19,6 +19,7 @@ INPUT_CLASSES = {
 DEFAULT_FORMAT = "textfile"
 DELIMITED_SERDE = "org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe"
 CSV_SERDE = "org.apache.hadoop.hive.serde2.OpenCSVSerde"
+HEADER_PROPERTY = "skip.header.line.count"
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ class TableSpec:
 
     @property
     def header_lines(self) -> int:
-        return int(self.table_property("skip.header.line.count", "0"))
+        return int(self.table_property(HEADER_PROPERTY, "0"))
 
     @property
     def compression(self) -> str | None:
@@ -145,6 +146,11 @@ class TableSpec:
         """The same definition over other files."""
         return replace(self, location=str(location))
 
+    def without_header(self) -> Self:
+        """The same definition for files that hold only data lines."""
+        kept = {k: v for k, v in self.properties.items() if k.lower() != HEADER_PROPERTY}
+        return replace(self, properties=kept)
+
     def unpartitioned(self) -> Self:
         """The same table with its partition keys stored in the files, as ordinary columns."""
         return replace(self, columns=self.all_columns, partition_keys=())

@@ -3,13 +3,23 @@
 import re
 import tempfile
 import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from typing import NamedTuple
+from itertools import chain
+from typing import NamedTuple, TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from lakewarden.session import listing_per_core
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 HIDDEN_PREFIXES = ("_", ".")
+PARALLEL_CALLS = 16
+
+T = TypeVar("T")
 
 # The characters that Spark percent-encodes in the name of a key=value folder.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -55,6 +65,62 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
+def side_by_side(call: Callable[..., T], items: Iterable) -> list[T]:
+    """Make a storage call for every item without waiting for one round trip after another."""
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
+def existing(spark: SparkSession, paths: Collection[str]) -> list[str]:
+    """Those of the paths that exist, sorted.
+
+    Siblings are found by one listing of their folder, and the folders in the same way, so nothing
+    is asked about the paths under a folder that is missing.
+    """
+    by_folder = defaultdict(dict)
+    for path in paths:
+        folder, _, name = path.rstrip("/").rpartition("/")
+        by_folder[folder][path] = name
+
+    def present(folder: str) -> list[str]:
+        siblings = by_folder[folder]
+        if len(siblings) == 1 or not _is_listable(folder):
+            return [path for path in siblings if exists(spark, path)]
+        names = set(child_names(spark, folder))
+        return [path for path, name in siblings.items() if name in names]
+
+    folders = list(by_folder)
+    if 1 < len(folders) and all(map(_is_listable, folders)):
+        folders = existing(spark, folders)
+    return sorted(chain.from_iterable(side_by_side(present, folders)))
+
+
+def files_under(spark: SparkSession, folders: Collection[str]) -> set[str]:
+    """The files that readers see under existing folders, as Spark's tasks list them."""
+    if not folders:
+        return set()
+    reader = spark.read.option("recursiveFileLookup", "true")
+    with listing_per_core(spark):
+        index = reader.text([without_wildcards(folder) for folder in folders])
+    return set(map(unquote, index.inputFiles()))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    files, hadoop_target = file_system(spark, target)
+    files.mkdirs(hadoop_target.getParent())
+    _, hadoop_source = file_system(spark, source)
+    if files.exists(hadoop_target) or not files.rename(hadoop_source, hadoop_target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream one file's bytes to another path. Only for files that tasks cannot open."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    ends = (*file_system(spark, source), *file_system(spark, target))
+    copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless something is there already."""
     files, hadoop_path = file_system(spark, path)
@@ -84,6 +150,14 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     ]
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Just the names in `list_folder`."""
+    files, hadoop_path = file_system(spark, path)
+    if not files.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in files.listStatus(hadoop_path)]
+
+
 def any_child(spark: SparkSession, folder: str) -> str | None:
     """The path of one entry of a folder that readers do not skip, without listing them all."""
     files, hadoop_path = file_system(spark, folder)
@@ -102,12 +176,17 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return join_path(_shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def _is_listable(folder: str) -> bool:
+    """Whether the part of a path before a slash is a folder, and not just a scheme or nothing."""
+    return bool(folder.strip("/")) and not folder.rstrip("/").endswith(":")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _single_machine_folder()
 

@@ -4,16 +4,18 @@ No file is too late. Which delivery of a partition counts is decided against a s
 the tables do not depend on the order of arrival, on batching or on restarts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewarden.frames import control_rows
+from lakewarden.operators.archive import route_and_archive
 from lakewarden.operators.loading import Zones, load_to_typed, route_to_raw
 from lakewarden.session import listing_per_core
-from lakewarden.sources.landing import list_landing, watch_landing
+from lakewarden.sources.landing import IN_TRANSIT, is_hidden, list_landing, watch_landing
+from lakewarden.storage import child_names
 from lakewarden.streaming.runner import start_batches
 
 
@@ -24,10 +26,27 @@ def route_landing_files(
     *,
     every: str | None = None,
     files_per_batch: int | None = None,
+    archive: bool = False,
+    in_transit: Sequence[str] = IN_TRANSIT,
 ) -> StreamingQuery:
-    """Watch a landing folder and deliver each file's lines, unchanged, to its raw partition."""
-    deliver = partial(route_to_raw, landing=landing, zones=zones)
-    return _watch(spark, landing, deliver, zones.path("checkpoints", "raw"), every, files_per_batch)
+    """Watch a landing folder and deliver each file's lines, unchanged, to its raw partition.
+
+    With ``archive``, every routed file then leaves the folder, which keeps its listing short.
+    Names with an ending of ``in_transit`` are left alone. A file with a hidden name starts no
+    batch; it is set aside with the next one, or when the stream starts.
+    """
+
+    def deliver(files: DataFrame) -> None:
+        if archive:
+            # All that is still in the folder is due, a name that has been there before included.
+            route_and_archive(list_landing(spark, landing, in_transit), landing, zones)
+        else:
+            route_to_raw(files, landing, zones)
+
+    if archive or any(map(is_hidden, child_names(spark, landing))):
+        deliver(list_landing(spark, landing, in_transit).filter("unseen"))
+    checkpoint = zones.path("checkpoints", "raw")
+    return _watch(spark, landing, deliver, checkpoint, every, files_per_batch, in_transit)
 
 
 def stream_landing_to_typed(
@@ -50,12 +69,14 @@ def _watch(
     checkpoint: str,
     every: str | None,
     files_per_batch: int | None,
+    in_transit: Sequence[str] = IN_TRANSIT,
 ) -> StreamingQuery:
-    """Hand over each batch's files, along with the empty ones, which have no row in a batch."""
+    """Hand over each batch's files, along with those that have no row in any batch."""
 
     def on_batch(entries: DataFrame, _batch_id: int) -> None:
-        arrived = {row.entry for row in control_rows(entries.distinct(), "new landed files")}
-        handle(list_landing(spark, landing, lambda e: e.name in arrived or e.is_empty_file))
+        arrived = entries.distinct().withColumn("arrived", F.lit(True))
+        landed = list_landing(spark, landing, in_transit)
+        handle(landed.join(arrived, "entry", "left").filter("arrived OR unseen"))
 
     with listing_per_core(spark):
         entries = watch_landing(spark, landing, files_per_batch)

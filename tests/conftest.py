@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from lakewarden import open_session
+from lakewarden import frames, open_session
 from lakewarden.operators.catalog import create_database
 from lakewarden.schemas import SOURCE_TABLES
 
@@ -47,3 +47,8 @@ def duck(data_dir):
 @pytest.fixture
 def database(spark, tmp_path):
     return create_database(spark, f"test_{uuid.uuid4().hex}", location=str(tmp_path / "database"))
+
+
+@pytest.fixture
+def chunks_of_three(monkeypatch):
+    monkeypatch.setattr(frames, "CHUNK_ROWS", 3)

@@ -127,6 +127,18 @@ def physical_plan(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(df) -> list[int]:
+    """How many rows each shuffle of a collected DataFrame carried."""
+    counts, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return counts
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.10g}")

@@ -3,7 +3,7 @@ from contextlib import ExitStack
 
 import pytest
 
-from lakewarden.frames import broadcast_if_small, control_rows, salted_join, splittable
+from lakewarden.frames import broadcast_if_small, control_rows, in_chunks, salted_join, splittable
 from lakewarden.functions.sql import literal, quote
 from lakewarden.session import session_settings
 from tests.helpers import bag, physical_plan
@@ -45,10 +45,9 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
             assert joined.count() == size
 
 
-def test_control_rows_are_all_collected_or_refused(spark):
-    assert len(control_rows(spark.range(5), "paths", limit=5)) == 5
-    with pytest.raises(ValueError, match="more than 5 paths"):
-        control_rows(spark.range(6), "paths", limit=5)
+def test_control_rows_all_come_in_bounded_chunks(spark, chunks_of_three):
+    chunks = [[row["id"] for row in chunk] for chunk in in_chunks(control_rows(spark.range(10)))]
+    assert chunks == [[0, 1, 2], [3, 4, 5], [6, 7, 8], [9]]
 
 
 def test_any_text_survives_as_a_literal_or_a_name(spark):

@@ -53,3 +53,13 @@ def test_redeploying_to_a_hive_catalog(spark, hive, tmp_path, stored_as):
     runs = [catalog.redeploy_tables(hive, [s], database).first() for s in (spec, spec, grown)]
     assert [run.action for run in runs] == ["create", "unchanged", "recreate"]
     assert bag(hive.table(f"{database}.t")) == bag([("Ada", None, "01")])
+
+
+def test_repeated_reads_share_one_definition_and_see_new_rows(spark, hive, tmp_path):
+    spec = TableSpec("t", (Column("n"),), (Column("site"),), str(tmp_path / "t"), "rcfile")
+    definitions = []
+    for count in (1, 2):
+        write_table(frame(spark, [("x", str(count))], spec.schema), spec)
+        assert read_table(spark, spec).count() == count
+        definitions.append(bag(hive.sql("SHOW TABLES IN default")))
+    assert definitions[0] == definitions[1]

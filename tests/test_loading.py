@@ -1,15 +1,20 @@
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from lakewarden.operators import loading
+from lakewarden.operators import archive, loading
+from lakewarden.operators.archive import locate_files
 from lakewarden.operators.loading import Zones, raw_to_typed, route_to_raw
 from lakewarden.plans.ingest import landing_to_sql, load_clean_deliveries, routing_report
+from lakewarden.session import session_settings
+from lakewarden.sources import versioned
 from lakewarden.sources.landing import list_landing
 from lakewarden.sources.tables import read_table
 from lakewarden.sources.text import scan_lines
 from lakewarden.sources.versioned import VersionedTable
+from lakewarden.spec import CSV_SERDE
 from lakewarden.streaming.landing import route_landing_files, stream_landing_to_typed
 from tests.helpers import VISITS, bag, data_files, run, small_lake, write_file
 
@@ -120,7 +125,7 @@ def test_routing_does_not_depend_on_order_or_batches(spark, landing, zones, file
     write_file(landing / "visits_02_v2.txt", arrived=901 * DAY)
     write_file(landing / "empty.tmp", arrived=901 * DAY)
     route()
-    assert bag(routing_report(spark, landing, zones)) == bag(
+    assert bag(routing_report(spark, zones)) == bag(
         [
             ("visits_01_v1.txt", "superseded", "01", 1, 0),
             ("visits_01_v2.txt", "current", "01", 3, 3),
@@ -138,6 +143,88 @@ def test_routing_does_not_depend_on_order_or_batches(spark, landing, zones, file
     assert Path(zones.unrouted.location, "file_name=empty.tmp").is_dir()
 
 
+def test_a_csv_delivery_loses_one_header_in_batch_stream_and_raw_view(
+    spark, landing, tmp_path, database
+):
+    raw = replace(VISITS.raw, serde=CSV_SERDE, properties={"skip.header.line.count": "1"})
+    feed, lines = replace(VISITS, raw=raw), [f'V,"{n}",1' for n in range(600)]
+    write_file(landing / "visits_01_v1.txt", "kind,id,hours", *lines, "")
+    write_file(landing / "file_name=visits_02_v1.txt" / "part-0", "\ufeffkind,id,hours", lines[0])
+    write_file(landing / "file_name=visits_02_v1.txt" / "part-1", *lines[1:])
+    expected = bag((str(n), site) for n in range(600) for site in ("01", "02"))
+    batch, stream = (Zones(str(tmp_path / name), [feed]) for name in ("batch", "stream"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        answer = landing_to_sql(spark, landing, batch, database, "SELECT visitor, site FROM visits")
+        stream_landing_to_typed(spark, landing, stream).awaitTermination()
+    assert bag(answer) == typed(spark, stream) == expected
+    assert bag(spark.table(f"{database}.visits_raw").select("id", "site")) == expected
+    assert read_table(spark, stream.quarantine(feed)).count() == 0
+
+
+def test_a_backlog_is_worked_through_in_chunks(spark, landing, zones, chunks_of_three, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_VERSION", 4)
+    for site in range(10):
+        write_file(landing / f"visits_{site}_v1.txt", "V|a|1")
+    stream_landing_to_typed(spark, landing, zones).awaitTermination()
+    assert typed(spark, zones) == bag(("a", str(site)) for site in range(10))
+    assert VersionedTable(spark, zones.path("ledgers", "typed")).read().count() == 10
+
+
+def test_routing_keeps_a_byte_order_mark_and_sets_hidden_names_aside(spark, landing, zones):
+    (landing / "visits_01_v1.txt").write_bytes("\ufeffV|a\r\nV|a\rV|b".encode())
+    for name in ("_notes.txt", ".draft", "upload._COPYING_"):
+        write_file(landing / name, "one", "two")
+    route_landing_files(spark, landing, zones).awaitTermination()
+    stored = b"".join(Path(file).read_bytes() for file in data_files(zones.raw(VISITS).location))
+    assert sorted(stored.decode().split()) == ["V|a", "V|b", "\ufeffV|a"]
+    strays = [(name, "unrouted", None, 2, 0) for name in ("_notes.txt", ".draft")]
+    routed = [("visits_01_v1.txt", "current", "01", 3, 3), *strays]
+    assert bag(routing_report(spark, zones)) == bag(routed)
+    assert scan_lines(spark, zones.unrouted).count() == 4
+
+
+def test_routing_a_new_file_reads_and_rewrites_nothing_old(spark, landing, zones):
+    write_file(landing / "visits_01_v1.txt", "a", "b", arrived=100)
+    route_to_raw(list_landing(spark, landing), landing, zones)
+    written = data_files(zones.root)
+    write_file(landing / "visits_01_v1.txt", "changed, so that a reread would show", arrived=100)
+    write_file(landing / "visits_02_v1.txt", "c")
+    route_to_raw(list_landing(spark, landing), landing, zones)
+    counts = routing_report(spark, zones).select("site", "line_count")
+    assert bag(counts) == bag([("01", 2), ("02", 1)])
+    assert written.items() <= data_files(zones.root).items()
+
+
+def test_archiving_empties_the_landing_zone_and_loses_nothing(spark, landing, zones, monkeypatch):
+    def route():
+        route_landing_files(spark, landing, zones, archive=True).awaitTermination()
+
+    write_file(landing / "visits_01_v2.txt", "\ufeffnew", "", arrived=200)
+    write_file(landing / "file_name=a b%3F.doc" / "part-0", "é")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        stop_at(patch, archive, "move")
+        route()
+    assert len(list(landing.iterdir())) == 2
+    write_file(landing / "_hidden", "first", arrived=100)
+    route()
+    write_file(landing / "visits_01_v1.txt", "older", arrived=100)
+    write_file(landing / "visits_02_v1.txt")
+    write_file(landing / "_hidden", "sent again", arrived=200)
+    route()
+    assert list(landing.iterdir()) == []
+    assert bag(locate_files(spark, landing, zones)) == bag(
+        [
+            ("visits_01_v2.txt", "archive", "site=01", 2, 4),
+            ("visits_01_v1.txt", "archive", "site=01", 1, 5),
+            ("visits_02_v1.txt", "archive", "site=02", 0, 0),
+            ("a b?.doc", "unrouted", None, 1, 1),
+            ("_hidden", "unrouted", None, 1, 10),
+        ]
+    )
+    assert scan_lines(spark, zones.raw(VISITS)).count() == 2
+    assert "first\n" in {Path(file).read_text() for file in data_files(zones.path("replaced"))}
+
+
 def test_typed_stream_replaces_rows_and_quarantine_together(spark, landing, zones, monkeypatch):
     def load():
         stream_landing_to_typed(spark, landing, zones).awaitTermination()
@@ -150,7 +237,7 @@ def test_typed_stream_replaces_rows_and_quarantine_together(spark, landing, zone
     write_file(landing / "visits_01_v2.txt", "V|a|1", "V|b|10", arrived=200)
     write_file(landing / "visits_02_v2.txt", "V|c too|?", arrived=200)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        stop_at(patch, VersionedTable, "publish")
+        stop_at(patch, VersionedTable, "append")
         load()
     rejected = bag([("V|c too|?", ["visitor", "hours"], "02")])
     assert load() == (bag([("a", "01"), ("b", "01")]), rejected)

@@ -20,6 +20,18 @@ def projected(name, location="loc", **keys):
     }
 
 
+def hourly(folder, days):
+    settings = {
+        "projection.enabled": "true",
+        "projection.day.type": "date",
+        "projection.day.range": days,
+        "projection.hour.type": "integer",
+        "projection.hour.range": "0,23",
+    }
+    keys = (Column("day"), Column("hour", "int"))
+    return TableSpec("t", (Column("note"),), keys, str(folder), properties=settings)
+
+
 def expand(spark, *tables):
     return expand_projected_partitions(table(spark, "catalog_tables", tables))
 
@@ -98,3 +110,16 @@ def test_scan_reads_only_projected_folders(spark, tmp_path, stored_as):
     )
     nothing = scan_projected(spark, spec, "day = '2024-01-20'")
     assert (nothing.columns, nothing.count()) == (["hours", "site", "day"], 0)
+
+
+def test_every_hour_of_many_years_can_be_projected(spark, tmp_path):
+    spec = hourly(tmp_path, "2000-01-01,2026-12-31")
+    write_file(tmp_path / "day=2026-12-31" / "hour=23" / "f", "last")
+    assert bag(scan_projected(spark, spec)) == bag([("last", "2026-12-31", 23)])
+
+
+def test_stored_partitions_are_read_in_chunks(spark, tmp_path, chunks_of_three):
+    for hour in range(10):
+        write_file(tmp_path / "day=2024-01-01" / f"hour={hour}" / "f", "x")
+    scanned = scan_projected(spark, hourly(tmp_path, "2024-01-01,2024-01-02"))
+    assert bag(scanned) == bag(("x", "2024-01-01", hour) for hour in range(10))

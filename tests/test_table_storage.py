@@ -181,6 +181,13 @@ def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path, database):
         assert "Exchange" not in physical_plan(left.join(right, "note"))
 
 
+def test_bucket_files_follow_the_data_and_not_the_tasks(spark, tmp_path, database):
+    spec = TableSpec("t", (Column("id", "bigint"),), (), str(tmp_path / "t"), "parquet")
+    spec = replace(spec, bucket_columns=("id",), num_buckets=4)
+    write_bucketed(spark.range(0, 2000, 1, 20), spec, database)
+    assert len(data_files(spec.location)) == 4
+
+
 def test_each_student_is_in_one_bucket_of_both_tables(spark, data_dir, duck):
     report = jobs.write_bucketed(spark, data_dir).collect()
     expected = duck.sql(

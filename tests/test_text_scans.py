@@ -10,7 +10,7 @@ from lakewarden.plans import scans
 from lakewarden.session import session_settings
 from lakewarden.sources.tables import read_table
 from lakewarden.spec import CSV_SERDE
-from tests.helpers import bag, physical_plan, write_file
+from tests.helpers import bag, physical_plan, shuffled_rows, write_file
 
 THREE = TableSpec("three", (Column("a"), Column("b"), Column("c")))
 NESTED = TableSpec(
@@ -128,6 +128,20 @@ def test_headers_are_skipped_once_per_file_however_it_is_split(spark, tmp_path):
         assert scanned == bag([line.split("|")[0]] for line in [*body, "only"])
 
 
+def test_a_banner_longer_than_a_split_is_still_one_line(spark, tmp_path):
+    lines = ["x" * 5000, "twice", "twice", "data", "twice"]
+    spec = replace(THREE, properties={"skip.header.line.count": "3"})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert bag(scan(spark, tmp_path, spec, *lines).select("a")) == bag([("data",), ("twice",)])
+
+
+def test_skipping_headers_shuffles_only_the_first_lines(spark, tmp_path):
+    spec = replace(THREE, properties={"skip.header.line.count": "2"})
+    rows = scan(spark, tmp_path, spec, *map(str, range(5000)))
+    assert len(rows.collect()) == 4998
+    assert 0 < max(shuffled_rows(rows)) <= 2
+
+
 def test_partition_values_stay_text_and_prune_folders(spark, tmp_path):
     write_file(tmp_path / "site=01" / "f.txt", "a|b|c")
     write_file(tmp_path / "site=02" / "f.txt", "d|e|f")
@@ -143,8 +157,9 @@ def test_side_feeds_are_told_apart_in_the_landing_zone(spark, tmp_path):
     write_file(tmp_path / "a b.csv", "header", '3,01,7,24,1,"Doe, ""Jo"""')
     write_file(tmp_path / "a.esc", r"3|01|NULL|24|1|Doe\|Jo")
     write_file(tmp_path / "a.lst", "7|001,002|upper:4.0")
-    for part in ("8", "9"):
-        write_file(tmp_path / "file_name=a.hdr" / part, "", "banner", "header", f"E|01|{part}")
+    write_file(tmp_path / "file_name=a.hdr" / "part-9", "", "banner")
+    write_file(tmp_path / "file_name=a.hdr" / "part-10", "header", "E|01|8")
+    write_file(tmp_path / "file_name=a.hdr" / "part-11", "E|01|9")
     assert scans.scan_csv(spark, tmp_path).first()[:3] == ("a b.csv", "7", 'Doe, "Jo"')
     assert scans.scan_delimited_escaped(spark, tmp_path).first()[:3] == ("a.esc", None, "Doe|Jo")
     loads = ("a.lst", "7", 2, "001", "002", 1, None, "4.0", None)
