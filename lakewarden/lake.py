@@ -6,10 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.frames import local_frame
 from lakewarden.operators.catalog import create_database
-from lakewarden.operators.grants import grant_rows, grants_of
+from lakewarden.operators.grants import (
+    grant_rows,
+    grants_of,
+    held_grants,
+    overrule_history,
+    settle,
+    upsert_history,
+)
 from lakewarden.schemas import SOURCE_TABLES
 from lakewarden.sources.versioned import VersionedTable
-from lakewarden.storage import join_path, scratch_dir
+from lakewarden.storage import exists, join_path, scratch_dir
+
+GRANT_HISTORY = "grant_history"
+
+
+def database_of(*folders: str) -> str:
+    """A catalog database name that is the same for the same folders, and for no others."""
+    return "lake_" + hashlib.sha256("\n".join(folders).encode()).hexdigest()[:12]
 
 
 class Lake:
@@ -28,10 +42,12 @@ class Lake:
     @property
     def database(self) -> str:
         """A catalog database name that belongs to this pair of folders alone."""
-        folders = f"{self.data_dir}\n{self.work_dir}"
-        return "lake_" + hashlib.sha256(folders.encode()).hexdigest()[:12]
+        return database_of(self.data_dir, self.work_dir)
 
-    def create_database(self) -> str:
+    def create_database(self, name: str | None = None) -> str:
+        """Create the named database, or else the lake's own, unless it exists; return its name."""
+        if name:
+            return create_database(self.spark, name)
         return create_database(self.spark, self.database, location=self.path("database"))
 
     def path(self, *parts: str) -> str:
@@ -47,6 +63,9 @@ class Lake:
             return published
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.source_path(name))
 
+    def has_table(self, name: str) -> bool:
+        return exists(self.spark, self.source_path(name)) or self.published(name) is not None
+
     def empty_table(self, name: str) -> DataFrame:
         """A stand-in for a source table that a job can do without."""
         return local_frame(self.spark, [], SOURCE_TABLES[name])
@@ -56,12 +75,30 @@ class Lake:
 
         A job that groups the grants anyway passes ``distinct=False`` and saves a shuffle.
         """
-        published = self.published("grants")
+        published = self.published_grants()
         if published is not None:
             return published
         records = self.table("permission_records")
         return grants_of(records) if distinct else grant_rows(records)
 
+    def published_grants(self) -> DataFrame | None:
+        history = self.grant_history()
+        return self.published("grants") if history is None else held_grants(settle(history))
+
+    def publish_grants(self, grants: DataFrame) -> DataFrame:
+        """Make ``grants`` the state that all jobs and streams go on from; return it as stored."""
+        history = self.grant_history()
+        if history is None:
+            return self.publish("grants", grants)
+        return held_grants(settle(self.publish(GRANT_HISTORY, overrule_history(history, grants))))
+
+    def grant_history(self) -> DataFrame | None:
+        """When each grant was last given and taken. Once a stream has run, this is the state."""
+        table = VersionedTable(self.spark, self.path(GRANT_HISTORY))
+        stored = table.read()
+        news = None if stored is None else table.read_appended(stored.schema)
+        return stored if news is None else upsert_history(stored, news)
+
     def published(self, name: str) -> DataFrame | None:
         return VersionedTable(self.spark, self.path(name)).read()
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, splittable
+from lakewarden.frames import splittable, union_all
 from lakewarden.functions.resources import (
     DIRECT_KINDS,
     IS_DIRECT,
@@ -47,6 +47,11 @@ _MOMENTS = {
     "option_given_at": "NOT revoke AND array_contains(permissions_with_grant, permission)",
     "option_taken_at": "revoke",
 }
+# What each state of a grant follows from: how it began, when it was last given and last taken.
+_STATES = {
+    "held": ("held_before", "given_at", "taken_at"),
+    "grantable": ("grantable_before", "option_given_at", "option_taken_at"),
+}
 
 
 def grant_rows(records: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def with_targets(grants: DataFrame) -> DataFrame:
     return grants.selectExpr("*", *targets_of("detail"))
 
 
-def sheet_changes(requests: DataFrame) -> DataFrame:
+def sheet_changes(requests: DataFrame, *carried: str) -> DataFrame:
     """Good grant and revoke requests as permission records with ``seq`` and ``revoke``."""
     named_filter = (cell("DB"), cell("TABLE"), cell("FILTER"))
     resource = f"""CASE substring_index(script, '_', -1)
@@ -98,6 +103,7 @@ def sheet_changes(requests: DataFrame) -> DataFrame:
         f"{list_cell('OPTIONS')} AS permissions_with_grant",
         "seq",
         "startswith(script, 'revoke_') AS revoke",
+        *carried,
     )
 
 
@@ -109,6 +115,30 @@ def start_history(grants: DataFrame) -> DataFrame:
     )
 
 
+def as_history(changes: DataFrame, *carried: str) -> DataFrame:
+    """Changes as history rows, one for each permission that a change touches."""
+    touched = "IF(revoke, array_union(permissions, permissions_with_grant), permissions)"
+    return (
+        _labelled(changes)
+        .selectExpr("*", f"explode({touched}) AS permission")
+        .selectExpr(
+            *GRANT,
+            "detail",
+            "false AS held_before",
+            "false AS grantable_before",
+            *(f"IF({happens}, seq, NULL) AS {moment}" for moment, happens in _MOMENTS.items()),
+            *carried,
+        )
+    )
+
+
+def merge_history(history: DataFrame, *apart: str) -> DataFrame:
+    """One row per grant, and per value of the columns to keep ``apart``."""
+    keys = [*GRANT, *apart]
+    maxima = (F.max(name).alias(name) for name in history.columns if name not in keys)
+    return history.groupBy(*keys).agg(*maxima)
+
+
 def extend_history(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge changes into a history. Their order and any repeats among them do not matter.
 
@@ -116,35 +146,50 @@ def extend_history(history: DataFrame, changes: DataFrame) -> DataFrame:
     never takes an option away. Revoking takes ``permissions`` along with their option, and just
     the option of those only in ``permissions_with_grant``.
     """
-    return _latest(history.unionByName(_moments(changes)))
+    return merge_history(history.unionByName(as_history(changes)))
 
 
-def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """`extend_history` for a few changes to a history that has one row per grant.
+def upsert_history(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """`merge_history` for a few new rows and a history that has one row per grant.
 
-    Only the grants that the changes touch are grouped again. The rest are not shuffled, as long
-    as the changes are small enough for Spark to broadcast.
+    Only the grants that the news touch are grouped again. The rest are not shuffled, as long as
+    the news are small enough for Spark to broadcast.
     """
-    news = materialize(_latest(_moments(changes)), "grant-changes")
     touched = stored.join(news, GRANT, "left_semi").unionByName(news)
-    return stored.join(news, GRANT, "left_anti").unionByName(_latest(touched))
+    return stored.join(news, GRANT, "left_anti").unionByName(merge_history(touched))
 
 
-def settle(history: DataFrame) -> DataFrame:
-    """Each grant that was or is held: ``held_before``, ``held``, ``grantable`` and ``outcome``."""
+def overrule_history(history: DataFrame, grants: DataFrame) -> DataFrame:
+    """The history changed so that it settles to exactly ``grants``.
+
+    Each difference is entered as happening after all that the history knows of its grant. So a
+    request that is seen again cannot undo it, and only a later one can.
+    """
+    wanted = grants.selectExpr(*GRANT, "detail", "true AS held", "grantable")
+    last = f"greatest({', '.join(_MOMENTS)})"
+    overruled = []
+    for state, (before, given, taken) in _STATES.items():
+        is_wanted, holds = f"({state} IS TRUE)", f"({_in_force(state)} IS TRUE)"
+        overruled += [
+            f"IF({last} IS NULL, {is_wanted}, {before}) AS {before}",
+            f"IF({is_wanted} AND NOT {holds}, {last} + 1, {given}) AS {given}",
+            f"IF({holds} AND NOT {is_wanted}, {last}, {taken}) AS {taken}",
+        ]
+    return merge_history(union_all([history, wanted])).selectExpr(*GRANT, "detail", *overruled)
+
+
+def with_state(history: DataFrame) -> DataFrame:
+    """Add whether each grant is ``held`` and ``grantable`` after its history."""
+    return history.selectExpr("*", *(f"{_in_force(state)} AS {state}" for state in _STATES))
 
-    def in_force(before: str, given: str, taken: str) -> str:
-        return f"IF({taken} IS NULL, {before} OR {given} IS NOT NULL, ({given} > {taken}) IS TRUE)"
 
+def settle(history: DataFrame) -> DataFrame:
+    """Each grant that was or is held: ``held_before``, ``held``, ``grantable`` and ``outcome``."""
     outcome = """CASE WHEN NOT held THEN 'removed' WHEN NOT held_before THEN 'added'
         WHEN grantable = grantable_before THEN 'kept'
         WHEN grantable THEN 'upgraded' ELSE 'downgraded' END"""
     return (
-        history.selectExpr(
-            "*",
-            f"{in_force('held_before', 'given_at', 'taken_at')} AS held",
-            f"{in_force('grantable_before', 'option_given_at', 'option_taken_at')} AS grantable",
-        )
+        with_state(history)
         .filter("held_before OR held")
         .selectExpr(*GRANT, "grantable", "detail", "held_before", "held", f"{outcome} AS outcome")
     )
@@ -190,25 +235,9 @@ def permissions_for_table(grants: DataFrame, tables: DataFrame) -> DataFrame:
     return direct.join(wanted, TABLE, "left_semi").select(*TABLE, *GRANT, "grantable")
 
 
-def _moments(changes: DataFrame) -> DataFrame:
-    """Changes as history rows, one for each permission that a change touches."""
-    touched = "IF(revoke, array_union(permissions, permissions_with_grant), permissions)"
-    return (
-        _labelled(changes)
-        .selectExpr("*", f"explode({touched}) AS permission")
-        .selectExpr(
-            *GRANT,
-            "detail",
-            "false AS held_before",
-            "false AS grantable_before",
-            *(f"IF({happens}, seq, NULL) AS {moment}" for moment, happens in _MOMENTS.items()),
-        )
-    )
-
-
-def _latest(history: DataFrame) -> DataFrame:
-    maxima = (F.max(name).alias(name) for name in history.columns if name not in GRANT)
-    return history.groupBy(*GRANT).agg(*maxima)
+def _in_force(state: str) -> str:
+    before, given, taken = _STATES[state]
+    return f"IF({taken} IS NULL, {before} OR {given} IS NOT NULL, ({given} > {taken}) IS TRUE)"
 
 
 def _labelled(records: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ the next version of the state it changes, so a stopped run leaves the previous o
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.frames import union_all
+from lakewarden.frames import materialize, run_together, union_all
 from lakewarden.functions.resources import TAG_POLICY
 from lakewarden.functions.sql import sorted_text
 from lakewarden.lake import Lake
@@ -19,6 +20,8 @@ from lakewarden.sources import sheets
 
 DEFINING_SCRIPTS = ("create_tags", "delete_tags")
 ASSIGNING_SCRIPTS = ("add_tags", "remove_tags")
+TAG_SCRIPTS = (*DEFINING_SCRIPTS, *ASSIGNING_SCRIPTS)
+FILTER_SCRIPTS = ("create_filters", "delete_filters")
 
 
 def sound_requests(lake: Lake, *scripts: str) -> DataFrame:
@@ -32,14 +35,31 @@ def replayed_sheets(lake: Lake) -> DataFrame:
     return grants.apply_changes(lake.grants(distinct=False), changes)
 
 
+def apply_all_sheets(lake: Lake) -> None:
+    """Apply all sound tag, filter and grant sheets. Applying them again changes nothing."""
+    scripts = (*TAG_SCRIPTS, *FILTER_SCRIPTS, *requests.PERMISSION_SCRIPTS)
+    asked = materialize(sound_requests(lake, *scripts), "requests")
+    changes = grants.sheet_changes(requests.of_scripts(asked, requests.PERMISSION_SCRIPTS))
+    held = grants.held_grants(grants.apply_changes(lake.grants(distinct=False), changes))
+    steps = [partial(step, lake, asked) for step in (_define_and_assign_tags, _merge_filters)]
+    run_together(lake.spark, [*steps, partial(lake.publish_grants, held)])
+
+
 def submit_sheets(
     spark: SparkSession, data_dir: str, work_dir: str, *, path: str, script: str, env: str
 ) -> DataFrame:
-    """Make the sheet files at ``path`` the ones that the next jobs apply, and check them."""
+    """Make the sheet files at ``path`` the ones that the next jobs apply, and check them.
+
+    They are numbered after all earlier sheets and take their place. Only the sheets that define
+    tags stay in force beside them, because an assignment lasts only while its tag is defined.
+    """
     check_environment(env)
-    lines = sheets.read_sheet_files(spark, path, script, env)
-    Lake(spark, data_dir, work_dir).publish("sheet_lines", lines)
-    return validate_policy_sheets(spark, data_dir, work_dir)
+    lake, name = Lake(spark, data_dir, work_dir), "sheet_lines"
+    earlier = lake.table(name) if lake.has_table(name) else lake.empty_table(name)
+    last_seq, last_sheet = earlier.selectExpr("nvl(max(seq), 0)", "nvl(max(sheet_id), 0)").first()
+    lines = sheets.read_sheet_files(spark, path, script, env, last_seq, last_sheet)
+    lake.publish(name, requests.of_scripts(earlier, DEFINING_SCRIPTS).unionByName(lines))
+    return validate_policy_sheets(spark, data_dir, work_dir).filter(f"sheet_id > {last_sheet}")
 
 
 def scan_policy_sheet(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -113,7 +133,7 @@ def replay_grant_sheets(
 ) -> DataFrame:
     """Apply all grant and revoke sheets in their order, and return the grants then held."""
     lake = Lake(spark, data_dir, work_dir)
-    return lake.publish("grants", grants.held_grants(replayed_sheets(lake))).drop("detail")
+    return lake.publish_grants(grants.held_grants(replayed_sheets(lake))).drop("detail")
 
 
 def grant_named_tables(
@@ -176,13 +196,15 @@ def merge_tag_assignments(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Add tags to tables and columns and remove them, keeping only those that are still defined."""
-    _, assignments = _define_and_assign_tags(Lake(spark, data_dir, work_dir))
+    lake = Lake(spark, data_dir, work_dir)
+    _, assignments = _define_and_assign_tags(lake, sound_requests(lake, *TAG_SCRIPTS))
     return assignments
 
 
 def merge_tags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all tag sheets, and list every tag value with the tables and columns that carry it."""
-    return tags.tag_usage(*_define_and_assign_tags(Lake(spark, data_dir, work_dir)))
+    lake = Lake(spark, data_dir, work_dir)
+    return tags.tag_usage(*_define_and_assign_tags(lake, sound_requests(lake, *TAG_SCRIPTS)))
 
 
 def merge_cell_filters(
@@ -190,12 +212,9 @@ def merge_cell_filters(
 ) -> DataFrame:
     """Create and delete filters, and return those that exist."""
     lake = Lake(spark, data_dir, work_dir)
-    asked = sound_requests(lake, "create_filters", "delete_filters")
-    merged = filters.merge_cell_filters(lake.table("cell_filters"), asked)
+    merged = _merge_filters(lake, sound_requests(lake, *FILTER_SCRIPTS))
     excluded = f"{sorted_text('excluded_columns')} AS excluded_columns"
-    return lake.publish("cell_filters", merged).selectExpr(
-        *filters.FILTER, "row_expression", excluded, "seq"
-    )
+    return merged.selectExpr(*filters.FILTER, "row_expression", excluded, "seq")
 
 
 def effective_tags(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -265,7 +284,7 @@ def _apply_everything(
     from_sheets = grants.sheet_changes(sound_requests(lake, *scripts)).select(*configured.columns)
     settled = apply(lake.grants(distinct=False), configured.unionByName(from_sheets))
     settled = lake.publish("grant_outcomes", settled)
-    lake.publish("grants", grants.held_grants(settled))
+    lake.publish_grants(grants.held_grants(settled))
     return settled.select(*grants.GRANT, "grantable", "outcome")
 
 
@@ -274,7 +293,7 @@ def _change_kind(lake: Lake, kind: str, change: Callable[[DataFrame], DataFrame]
     before = lake.grants(distinct=False).filter(f"kind = '{kind}'")
     settled = lake.publish("grant_outcomes", change(before))
     others = lake.grants().filter(f"kind <> '{kind}'")
-    lake.publish("grants", others.unionByName(grants.held_grants(settled)))
+    lake.publish_grants(others.unionByName(grants.held_grants(settled)))
     return settled.select("principal", "resource", "permission", "grantable", "outcome")
 
 
@@ -283,8 +302,13 @@ def _define_tags(lake: Lake, asked: DataFrame) -> DataFrame:
     return lake.publish("tag_definitions", merged)
 
 
-def _define_and_assign_tags(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    asked = sound_requests(lake, *DEFINING_SCRIPTS, *ASSIGNING_SCRIPTS)
+def _merge_filters(lake: Lake, asked: DataFrame) -> DataFrame:
+    changes = requests.of_scripts(asked, FILTER_SCRIPTS)
+    merged = filters.merge_cell_filters(lake.table("cell_filters"), changes)
+    return lake.publish("cell_filters", merged)
+
+
+def _define_and_assign_tags(lake: Lake, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
     definitions = _define_tags(lake, requests.of_scripts(asked, DEFINING_SCRIPTS))
     merged = tags.merge_tag_assignments(
         lake.table("tag_assignments"), requests.of_scripts(asked, ASSIGNING_SCRIPTS), definitions

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.frames import run_together
-from lakewarden.lake import Lake
+from lakewarden.lake import GRANT_HISTORY, Lake
 from lakewarden.operators import grants, requests
 from lakewarden.schemas import SHEET_LINES
+from lakewarden.sources.versioned import VersionedTable
 from lakewarden.streaming.runner import read_table_stream, start_batches
 
-HISTORY_TABLE = "grant_history"
 QUARANTINE = "quarantined_requests"
 
 
@@ -31,9 +31,11 @@ def follow_requests(sheet_lines: DataFrame, lake: Lake, every: str | None = None
 
     Each request stands alone here, as the rest of its sheet may not have arrived. The stored
     history remembers when each grant was last given and taken, so a late request lands where its
-    ``seq`` puts it and a replayed batch changes nothing. While a stream keeps the grants of a
-    work folder, no other job should change them.
+    ``seq`` puts it and a replayed batch changes nothing. Batch jobs on the same work folder change
+    that same history. A batch only appends its own changes; now and then they are merged into a
+    new version, and the stream removes the older ones that it wrote itself.
     """
+    history = VersionedTable(lake.spark, lake.path(GRANT_HISTORY))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         resolved = requests.resolve_principals(batch, lake.table("lake_roles"))
@@ -44,19 +46,20 @@ def follow_requests(sheet_lines: DataFrame, lake: Lake, every: str | None = None
             lake.spark,
             [
                 lambda: quarantine.parquet(lake.path(QUARANTINE, f"batch_id={batch_id}")),
-                lambda: _merge_changes(lake, changes),
+                lambda: _merge_changes(lake, history, changes),
             ],
         )
 
     asked = requests.of_scripts(sheet_lines, requests.PERMISSION_SCRIPTS)
-    return start_batches(asked, merge, lake.path("checkpoints", HISTORY_TABLE), every)
+    return start_batches(asked, merge, lake.path("checkpoints", GRANT_HISTORY), every)
 
 
-def _merge_changes(lake: Lake, changes: DataFrame) -> None:
-    stored = lake.published(HISTORY_TABLE)
-    if stored is None:
-        merged = grants.extend_history(grants.start_history(lake.grants(distinct=False)), changes)
-    else:
-        merged = grants.upsert_history(stored, changes)
-    history = lake.publish(HISTORY_TABLE, merged)
-    lake.publish("grants", grants.held_grants(grants.settle(history)))
+def _merge_changes(lake: Lake, history: VersionedTable, changes: DataFrame) -> None:
+    if history.read() is None:
+        opening = grants.start_history(lake.grants(distinct=False))
+        history.publish(grants.extend_history(opening, changes))
+        return
+    history.append(grants.merge_history(grants.as_history(changes)))
+    if history.needs_compaction():
+        history.publish(lake.grant_history())
+        history.expire_own_steps()

@@ -1,13 +1,17 @@
 import json
 import random
+from pathlib import Path
 
 import pytest
 
 from lakewarden import Lake
 from lakewarden.operators import grants
 from lakewarden.plans import audit, policy
+from lakewarden.schemas import SHEET_LINES
+from lakewarden.sources import versioned
 from lakewarden.sources.permission_snapshot import read_permission_snapshot
-from lakewarden.streaming.grants import QUARANTINE, stream_grant_requests
+from lakewarden.streaming.grants import QUARANTINE, follow_requests, stream_grant_requests
+from lakewarden.streaming.runner import read_table_stream
 from tests.helpers import bag, record, run, sheet, small_lake, table, terms
 
 ROLES = [("r", "R")]
@@ -70,6 +74,53 @@ def test_the_stream_is_indifferent_to_order_restarts_and_repeats(spark, tmp_path
     assert bag(quarantined) == bag([("gone|there|[]|[]", "unknown_role")])
 
 
+def arrive(lake, lines):
+    """Let sheet lines arrive at the stream, and return the filters that are then granted."""
+    table(lake.spark, "sheet_lines", lines).write.parquet(lake.path("inbox"), "append")
+    held = run(stream_grant_requests, lake, inbox=lake.path("inbox"))
+    return sorted((row.resource.removeprefix("db.t/"), row.grantable) for row in held.collect())
+
+
+def request(name, permissions='["SELECT"]', options="[]"):
+    return f"r|{name}|db|t|{permissions}|{options}"
+
+
+def test_the_stream_never_undoes_a_batch_job(spark, tmp_path):
+    with_option = request("b", options='["SELECT"]')
+    streamed = [
+        *sheet(1, "grant_filters", request("a"), with_option),
+        *sheet(2, "revoke_filters", request("c")),
+    ]
+    in_batch = [
+        *sheet(3, "revoke_filters", request("a"), request("b", "[]", '["SELECT"]')),
+        *sheet(4, "grant_filters", request("c")),
+    ]
+    lake = small_lake(
+        spark, tmp_path, permission_records=[], sheet_lines=in_batch, lake_roles=ROLES
+    )
+    assert arrive(lake, streamed) == [("a", False), ("b", True)]
+    run(policy.revoke_by_cell_filters, lake)
+    run(policy.grant_by_cell_filters, lake)
+    unrelated = sheet(5, "grant_filters", request("d"))
+    assert arrive(lake, streamed + unrelated) == [("b", False), ("c", False), ("d", False)]
+    assert ("a", False) in arrive(lake, sheet(6, "grant_filters", request("a")))
+
+
+def test_a_batch_writes_only_its_changes_and_old_versions_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_VERSION", 1)
+    records = [record(f"P{n}", catalog={"catalog_id": "1"}) for n in range(500)]
+    lake = small_lake(spark, tmp_path, permission_records=records, lake_roles=ROLES)
+    for number in range(3):
+        lines = table(spark, "sheet_lines", sheet(number, "grant_filters", request(number)))
+        lines.coalesce(1).write.parquet(lake.path("inbox"), "append")
+    stream = read_table_stream(spark, lake.path("inbox"), SHEET_LINES, files_per_batch=1)
+    follow_requests(stream, lake).awaitTermination()
+    steps = Path(lake.path("grant_history")).iterdir()
+    rows = {step.name: spark.read.parquet(str(step)).count() for step in steps}
+    assert rows == {"v00000003": 502, "a00000004": 1, "v00000005": 503}
+    assert lake.grants().count() == 503
+
+
 def test_granting_and_revoking_on_expressions_in_any_order_of_terms(spark, tmp_path):
     expression = {"resource_type": "TABLE", "expression": terms(b="21", a="1")}
     records = [record("R", ["SELECT", "DROP"], lf_tag_policy=expression)]

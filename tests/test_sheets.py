@@ -114,3 +114,19 @@ def test_sheet_files_are_submitted_and_applied_one_after_another(spark, tmp_path
 
     with pytest.raises(ValueError, match="unknown script"):
         submit("drop_everything", [])
+
+
+def test_a_submitted_sheet_follows_the_others_and_keeps_the_tags_defined(spark, tmp_path):
+    lake = small_lake(
+        spark,
+        tmp_path,
+        lake_roles=ROLES,
+        sheet_lines=sheet(7, "create_tags", 'zone|["raw","typed"]'),
+        tag_assignments=[("db", name, None, "zone", "raw") for name in "ab"],
+    )
+    write_file(tmp_path / "tags.csv", "HEADER", 'db|table|c|zone|["typed"]')
+    options = {"path": tmp_path / "tags.csv", "script": "add_tags", "env": "dev"}
+    verdicts = run(policy.submit_sheets, lake, **options).select("sheet_id", "status")
+    assert bag(verdicts) == bag([(8, "accepted")])
+    merged = run(policy.merge_tag_assignments, lake).select("table_name", "tag_value", "seq")
+    assert bag(merged) == bag([("a", "raw", None), ("b", "raw", None), ("c", "typed", 7004)])
