@@ -1,20 +1,27 @@
-"""Which columns of the lake each SELECT grant covers, and the questions that build on that."""
+"""Which columns of the lake each SELECT grant covers, and the questions that build on that.
+
+Columns stay together in one list per grant or principal and table. A row per principal and column
+would make a lake-wide grant as large as all principals times all columns.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, union_all
+from lakewarden.frames import materialize, salted_join, splittable, union_all
 from lakewarden.functions.resources import DIRECT_KINDS, IS_DIRECT, TAG_POLICY
-from lakewarden.functions.sql import literal, literal_list, once, sorted_text
+from lakewarden.functions.sql import literal, literal_list, once
 from lakewarden.operators.definitions import TABLE
 from lakewarden.operators.grants import with_targets
 from lakewarden.operators.tags import TARGET, match_expressions, tagged_column_groups
 
 COVERING_KINDS = (*DIRECT_KINDS, TAG_POLICY)
 
+# Who is counted for a column, by the grants that count for it.
+_AUDIENCES = {"readers": "true", "tag_readers": f"kind = '{TAG_POLICY}'", "delegators": "grantable"}
+
 
 class Governed(NamedTuple):
     """What grants are resolved against: tables with their ``columns``, their tags and filters."""
@@ -27,12 +34,12 @@ class Governed(NamedTuple):
         return tagged_column_groups(self.tables, self.assignments)
 
 
-def covered_columns(
+def granted_columns(
     grants: DataFrame, governed: Governed, kinds: Sequence[str] = COVERING_KINDS
 ) -> DataFrame:
-    """One row per SELECT grant of ``kinds`` and column it covers, with any ``row_expression``.
+    """Each SELECT grant of ``kinds`` and table it reaches: ``columns`` and any ``row_expression``.
 
-    Grants on tables, columns or filters that do not exist cover nothing.
+    Grants on tables or filters that do not exist reach nothing. The list of columns may be empty.
     """
     selects = grants.filter(f"permission = 'SELECT' AND kind IN ({literal_list(kinds)})")
     routes = []
@@ -41,38 +48,53 @@ def covered_columns(
     if TAG_POLICY in kinds:
         routes.append(_covered_by_tags(selects.filter(f"kind = '{TAG_POLICY}'"), governed))
     kept = [name for name in grants.columns if name != "detail"]
-    covered = union_all(routes).select(*kept, *TABLE, "columns", "row_expression")
-    return covered.withColumn("column_name", F.explode("columns")).drop("columns")
+    reached = union_all(routes).select(*kept, *TABLE, "columns", "row_expression")
+    return reached.filter("columns IS NOT NULL")
+
+
+def covered_columns(
+    grants: DataFrame, governed: Governed, kinds: Sequence[str] = COVERING_KINDS
+) -> DataFrame:
+    """The rows of `granted_columns` that cover any column."""
+    return granted_columns(grants, governed, kinds).filter("size(columns) > 0")
+
+
+def all_columns(where: str = "true") -> Column:
+    """An aggregate: the distinct, sorted ``columns`` of the rows that pass ``where``."""
+    lists = F.expr(f"collect_set(columns) FILTER (WHERE {where})")
+    return F.sort_array(F.array_distinct(F.flatten(lists)))
 
 
 def table_access(grants: DataFrame, governed: Governed) -> DataFrame:
     """For each principal and table it can read: how many columns, and by which ``routes``."""
-    per_column = (
-        covered_columns(grants, governed)
-        .groupBy("principal", *TARGET)
-        .agg(*(F.expr(f"bool_or(kind = '{kind}') AS by_{kind}") for kind in COVERING_KINDS))
-    )
-    unfiltered = " OR ".join(f"by_{kind}" for kind in COVERING_KINDS if kind != "CELL_FILTER")
-    routes = ", ".join(f"IF(bool_or(by_{kind}), '{kind}', NULL)" for kind in COVERING_KINDS)
     counts = ("covered_columns", "unfiltered_columns", "total_columns")
     return (
-        per_column.groupBy("principal", *TABLE)
+        covered_columns(grants, governed)
+        .groupBy("principal", *TABLE)
         .agg(
-            F.count("*").alias("covered_columns"),
-            F.expr(f"count_if({unfiltered})").alias("unfiltered_columns"),
-            F.expr(sorted_text(f"array({routes})")).alias("routes"),
+            _count(all_columns()).alias("covered_columns"),
+            _count(all_columns("kind <> 'CELL_FILTER'")).alias("unfiltered_columns"),
+            F.expr("array_join(sort_array(collect_set(kind)), ',')").alias("routes"),
         )
-        .join(governed.tables.selectExpr(*TABLE, "bigint(size(columns)) AS total_columns"), TABLE)
+        .join(governed.tables.select(*TABLE, _count("columns").alias("total_columns")), TABLE)
         .select("principal", *TABLE, *counts, "routes")
     )
 
 
+def access_by_predicate(grants: DataFrame, governed: Governed) -> DataFrame:
+    """The ``column_names`` that each principal may read under each predicate; null is all rows."""
+    names = F.array_join(all_columns(), ",").alias("column_names")
+    covered = covered_columns(grants, governed)
+    return covered.groupBy("principal", *TABLE, "row_expression").agg(names)
+
+
 def column_exposure(
     grants: DataFrame, governed: Governed, tag_key: str, tag_value: str
 ) -> DataFrame:
     """Who can read, and pass on, each column that has the tag's value or lacks the tag.
 
-    Grants are resolved against those columns only.
+    Grants are resolved against those columns only, and principals who have the same of them are
+    counted before the lists are taken apart.
     """
     value = f"tags[{literal(tag_key)}]"
     watched = materialize(
@@ -87,11 +109,12 @@ def column_exposure(
     )
     readers = (
         covered_columns(grants, governed._replace(tables=watched.drop("untagged")))
-        .groupBy(*TARGET, "principal")
-        .agg(
-            F.expr(f"bool_or(kind = '{TAG_POLICY}')").alias("by_tags"),
-            F.bool_or("grantable").alias("delegates"),
-        )
+        .groupBy("principal", *TABLE)
+        .agg(*(all_columns(where).alias(name) for name, where in _AUDIENCES.items()))
+        .unpivot(TABLE, list(_AUDIENCES), "audience", "columns")
+        .groupBy(*TABLE, "audience", "columns")
+        .count()
+        .selectExpr(*TABLE, "audience", "count", "explode(columns) AS column_name")
     )
     every_column = watched.selectExpr("*", "explode(columns) AS column_name").selectExpr(
         *TARGET, "array_contains(untagged, column_name) AS lacks_tag"
@@ -101,9 +124,7 @@ def column_exposure(
         .groupBy(*TARGET)
         .agg(
             F.expr(f"IF(bool_or(lacks_tag), NULL, {literal(tag_value)})").alias(tag_key),
-            F.count("principal").alias("readers"),
-            F.count_if("by_tags").alias("tag_readers"),
-            F.count_if("delegates").alias("delegators"),
+            *(F.expr(f"sum(IF(audience = '{name}', count, 0))").alias(name) for name in _AUDIENCES),
         )
     )
 
@@ -111,23 +132,67 @@ def column_exposure(
 def access_changes(settled: DataFrame, governed: Governed) -> DataFrame:
     """The columns that principals gain and lose between the two sides of settled grant changes.
 
-    Grants know whether they are held before and after, so coverage is worked out once for both.
+    The changed grants are resolved first. Only for the principals and tables that they reach are
+    the unchanged ones resolved as well.
     """
+    changed = covered_columns(settled.filter("held <> held_before"), governed)
+    changed = materialize(changed, "changed-coverage")
+
+    def reached(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.join(splittable(changed.select(*keys).distinct()), list(keys), "left_semi")
+
+    unchanged = reached(settled.filter("held = held_before"), "principal")
+    kept = covered_columns(unchanged, governed._replace(tables=reached(governed.tables, *TABLE)))
     return (
-        covered_columns(settled, governed)
-        .groupBy("principal", *TARGET)
-        .agg(F.bool_or("held_before").alias("before"), F.bool_or("held").alias("after"))
+        changed.unionByName(reached(kept, "principal", *TABLE))
         .groupBy("principal", *TABLE)
-        .agg(
-            F.count_if("before").alias("columns_before"),
-            F.count_if("after").alias("columns_after"),
-            F.expr("count_if(after AND NOT before)").alias("gained"),
-            F.expr("count_if(before AND NOT after)").alias("lost"),
+        .agg(all_columns("held_before").alias("before"), all_columns("held").alias("after"))
+        .filter("before <> after")
+        .select(
+            "principal",
+            *TABLE,
+            _count("before").alias("columns_before"),
+            _count("after").alias("columns_after"),
+            _count(F.array_except("after", "before")).alias("gained"),
+            _count(F.array_except("before", "after")).alias("lost"),
+        )
+    )
+
+
+def view_gaps(
+    grants: DataFrame, governed: Governed, bases: DataFrame, tag_key: str, tag_value: str
+) -> DataFrame:
+    """The columns that readers of a view lack in the tables beneath it, and how many have a tag.
+
+    ``bases`` has a row for each ``view_name`` and table on which it depends.
+    """
+    readable = covered_columns(grants, governed).groupBy("principal", *TABLE)
+    readable = materialize(readable.agg(all_columns().alias("readable")), "readable-columns")
+    tagged = all_columns(f"tags[{literal(tag_key)}] = {literal(tag_value)}").alias("tagged")
+    layouts = governed.column_groups().groupBy(*TABLE).agg(all_columns().alias("columns"), tagged)
+    readers = readable.selectExpr("principal", "struct(db_name, table_name AS view_name) AS view")
+    beneath = bases.join(splittable(layouts), TABLE).withColumn(
+        "view", F.struct("db_name", "view_name")
+    )
+    return (
+        salted_join(readers, beneath, "view", by="principal")
+        .join(readable, ["principal", *TABLE], "left")
+        .withColumn("uncovered", F.expr(once("array_except(columns, nvl(readable, array()))")))
+        .filter("size(uncovered) > 0")
+        .select(
+            "principal",
+            "view.*",
+            "table_name",
+            _count("uncovered").alias("uncovered_columns"),
+            _count(F.array_intersect("uncovered", "tagged")).alias(f"{tag_value}_columns"),
         )
-        .filter("gained + lost > 0")
     )
 
 
+def _count(columns: Column | str) -> Column:
+    return F.size(columns).cast("long")
+
+
 def _covered_directly(grants: DataFrame, governed: Governed) -> DataFrame:
     covered = """CASE
         WHEN kind = 'CELL_FILTER' THEN array_except(columns, excluded_columns)

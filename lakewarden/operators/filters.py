@@ -9,14 +9,15 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column as Expression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.frames import (
     control_rows,
-    local_frame,
+    in_chunks,
     materialize,
     run_together,
+    salted_join,
     splittable,
     union_all,
 )
@@ -25,7 +26,13 @@ from lakewarden.functions.sql import literal, quote
 from lakewarden.operators.definitions import TABLE
 from lakewarden.session import session_settings
 from lakewarden.sources.sheets import cell, list_cell
-from lakewarden.sources.tables import replacing_partitions, write_table
+from lakewarden.sources.tables import (
+    clear_partitions,
+    partition_path,
+    replacing_partitions,
+    stored_partitions,
+    write_table,
+)
 from lakewarden.spec import Column, TableSpec
 
 FILTER = [*TABLE, "filter_name"]
@@ -98,37 +105,17 @@ def extracts_spec(folder: str, columns: Sequence[Column]) -> TableSpec:
 def write_filter_extracts(df: DataFrame, filters: DataFrame, folder: str) -> dict[str, list[str]]:
     """Write what each filter shows of ``df`` to ``folder/filter_name=<name>``, replacing it.
 
-    Filters that keep the same columns share one scan. Returns the columns of each extract.
+    Filters that keep the same columns share one scan. The extract of a filter that no longer
+    exists is replaced with an empty one. Returns the columns of each extract.
     """
-    spark, layouts = df.sparkSession, defaultdict(list)
-    columns = [Column(*field) for field in df.dtypes]
-    for stored in control_rows(filters, "filters"):
-        layouts[tuple(c for c in columns if c.name not in stored.excluded_columns)].append(stored)
-
-    def write(kept: tuple[Column, ...], group: Sequence[Row]) -> None:
-        spec = extracts_spec(folder, kept or [_NO_COLUMNS])
-        passed = _passing({stored.filter_name: stored.row_expression for stored in group})
-        rows = (
-            df.filter(any_of([stored.row_expression for stored in group]))
-            .withColumn("filter_name", F.explode(passed))
-            .filter("filter_name IS NOT NULL")
-            .withColumn(_NO_COLUMNS.name, F.lit(None).cast(_NO_COLUMNS.type))
-        )
-        with replacing_partitions(spark, spec, group, create=True):
-            write_table(rows, spec, clustered=True)
-
-    writes = [
-        partial(write, kept, group)
-        for kept, alike in layouts.items()
-        for group in batched(alike, EXTRACTS_PER_SCAN)
-    ]
+    spark, layouts = df.sparkSession, {}
     with session_settings(spark, _SMALL_METHODS | _SEVERAL_OPEN_FILES):
-        run_together(spark, writes)
-    return {
-        stored.filter_name: [column.name for column in kept]
-        for kept, alike in layouts.items()
-        for stored in alike
-    }
+        for chunk in in_chunks(control_rows(filters)):
+            layouts |= _write_extracts(df, chunk, folder)
+    emptied = extracts_spec(folder, [_NO_COLUMNS])
+    orphans = (p for p in stored_partitions(spark, emptied) if p["filter_name"] not in layouts)
+    clear_partitions(spark, emptied, (partition_path(emptied, values) for values in orphans))
+    return layouts
 
 
 def count_visible(df: DataFrame, held: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -136,48 +123,74 @@ def count_visible(df: DataFrame, held: DataFrame, columns: dict[str, str]) -> Da
 
     ``held`` has a row per principal and filter, and ``columns`` maps result names to columns.
     The table is scanned once and reduced to a count per combination of predicates passed. Those
-    counts meet each distinct set of filters once, however many principals hold it.
+    counts meet each distinct set of filters once, however many principals hold it. Predicates,
+    combinations and sets go by hashes, and the sets that share a predicate are spread over tasks.
     """
-    texts = control_rows(held.select("row_expression").distinct(), "row predicates")
-    predicates = dict(enumerate(sorted(row.row_expression for row in texts)))
-    numbered = ({"predicate": n, "row_expression": text} for n, text in predicates.items())
-    numbers = local_frame(df.sparkSession, numbered, "predicate int, row_expression string")
+    predicates = control_rows(held.select("row_expression").distinct())
+    texts = sorted(predicate["row_expression"] for predicate in predicates)
+    passed = F.array(*(F.when(F.expr(text), F.xxhash64(F.lit(text))) for text in texts))
     counts = {"visible_rows": "*", **columns}
-
     with session_settings(df.sparkSession, _SMALL_METHODS):
         combinations = materialize(
-            df.groupBy(_passing(predicates).cast("array<int>").alias("passed"))
+            df.groupBy(passed.cast("array<bigint>").alias("passed"))
             .agg(*(F.count(column).alias(name) for name, column in counts.items()))
-            .withColumn("passed", F.array_compact("passed")),
+            .withColumn("combination", F.xxhash64("passed"))
+            .selectExpr("combination", *counts, "explode(array_compact(passed)) AS predicate"),
             "predicates-passed",
         )
-    rule = ["predicate", "true AS shows_visible_rows"] + [
+    rule = ["xxhash64(row_expression) AS predicate", "true AS shows_visible_rows"] + [
         f"NOT array_contains(excluded_columns, {literal(column)}) AS shows_{name}"
         for name, column in columns.items()
     ]
     principals = (
-        held.join(F.broadcast(numbers), "row_expression")
-        .groupBy("principal")
+        held.groupBy("principal")
         .agg(
             F.count("*").alias("filter_count"),
             F.expr(f"sort_array(collect_set(struct({', '.join(rule)})))").alias("rules"),
         )
+        .withColumn("rule_set", F.xxhash64("rules"))
     )
+    rules = principals.selectExpr("rule_set", "inline(rules)").distinct()
     per_rule_set = (
-        principals.select("rules")
-        .distinct()
-        .selectExpr("rules", "inline(rules)")
-        .join(combinations.selectExpr("*", "explode(passed) AS predicate"), "predicate")
-        .groupBy("rules", "passed")
+        salted_join(rules, combinations, "predicate", by="rule_set")
+        .groupBy("rule_set", "combination")
         .agg(*(F.expr(f"max(IF(shows_{name}, {name}, 0)) AS {name}") for name in counts))
-        .groupBy("rules")
+        .groupBy("rule_set")
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    return principals.join(splittable(per_rule_set), "rules", "left").selectExpr(
+    return principals.join(splittable(per_rule_set), "rule_set", "left").selectExpr(
         "principal", "filter_count", *(f"coalesce({name}, 0) AS {name}" for name in counts)
     )
 
 
-def _passing(predicates: dict) -> Expression:
-    """A list with the key of each predicate that passes the row, and null for each other."""
-    return F.array(*(F.when(F.expr(text), F.lit(key)) for key, text in predicates.items()))
+def _write_extracts(df: DataFrame, filters: list[dict], folder: str) -> dict[str, list[str]]:
+    spark, layouts = df.sparkSession, defaultdict(list)
+    columns = [Column(*field) for field in df.dtypes]
+    for stored in filters:
+        kept = tuple(column for column in columns if column.name not in stored["excluded_columns"])
+        layouts[kept].append(stored)
+
+    def write(kept: tuple[Column, ...], group: Sequence[dict]) -> None:
+        spec = extracts_spec(folder, kept or [_NO_COLUMNS])
+        predicates = {stored["filter_name"]: stored["row_expression"] for stored in group}
+        passed = F.array(*(F.when(F.expr(text), name) for name, text in predicates.items()))
+        rows = (
+            df.filter(any_of(list(predicates.values())))
+            .withColumn("filter_name", F.explode(passed))
+            .filter("filter_name IS NOT NULL")
+            .withColumn(_NO_COLUMNS.name, F.lit(None).cast(_NO_COLUMNS.type))
+        )
+        with replacing_partitions(spark, spec, group, create=True):
+            write_table(rows, spec, clustered=True)
+
+    writes = [
+        partial(write, kept, group)
+        for kept, alike in layouts.items()
+        for group in batched(alike, EXTRACTS_PER_SCAN)
+    ]
+    run_together(spark, writes)
+    return {
+        stored["filter_name"]: [column.name for column in kept]
+        for kept, alike in layouts.items()
+        for stored in alike
+    }

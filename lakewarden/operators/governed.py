@@ -12,10 +12,10 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakewarden.frames import control_rows
 from lakewarden.functions.sql import quote
+from lakewarden.operators.coverage import all_columns
 from lakewarden.operators.filters import any_of, sealed
 
 
@@ -32,9 +32,8 @@ class Rule(NamedTuple):
 
 def reader_rules(coverage: DataFrame) -> list[Rule]:
     """The rules in the covered columns of one principal on one table."""
-    by_predicate = coverage.groupBy("row_expression").agg(F.collect_set("column_name"))
-    rows = control_rows(by_predicate, "row predicates")
-    return [Rule(predicate, frozenset(columns)) for predicate, columns in rows]
+    rules = control_rows(coverage.groupBy("row_expression").agg(all_columns().alias("columns")))
+    return [Rule(rule["row_expression"], frozenset(rule["columns"])) for rule in rules]
 
 
 def govern(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

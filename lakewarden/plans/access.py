@@ -11,7 +11,7 @@ from lakewarden.functions.resources import TAG_POLICY
 from lakewarden.functions.sql import literal, quote
 from lakewarden.lake import Lake
 from lakewarden.operators import filters
-from lakewarden.operators.coverage import COVERING_KINDS, Governed, covered_columns
+from lakewarden.operators.coverage import COVERING_KINDS, Governed, covered_columns, granted_columns
 from lakewarden.operators.definitions import table_columns
 from lakewarden.operators.governed import AccessRefused, govern, reader_rules
 from lakewarden.operators.grants import with_targets
@@ -66,10 +66,12 @@ def read_as_role(
     role: str,
     kinds: Sequence[str] = COVERING_KINDS,
     cataloged: DataFrame | None = None,
+    blank_rows: bool = False,
 ) -> DataFrame:
     """A table as a role sees it under its grants of ``kinds``; `AccessRefused` if it has none.
 
     Grants apply to the table's own columns, unless ``cataloged`` lists them as a catalog has them.
+    With ``blank_rows``, a filter that excludes every column still shows that its rows exist.
     """
     data = lake.table(table)
     if cataloged is None:
@@ -84,7 +86,8 @@ def read_as_role(
     for kind, name in ((TAG_POLICY, "tag_assignments"), ("CELL_FILTER", "cell_filters")):
         policy.append(lake.table(name) if kind in kinds else lake.empty_table(name))
     governed = Governed(*(filters.on_table(part, DATABASE, table) for part in policy))
-    return govern(data, reader_rules(covered_columns(held, governed, kinds)))
+    resolve = granted_columns if blank_rows else covered_columns
+    return govern(data, reader_rules(resolve(held, governed, kinds)))
 
 
 def read_by_cell_grants(
@@ -98,7 +101,7 @@ def read_by_cell_grants(
 ) -> DataFrame:
     """Chosen columns of the rows and cells that a role's granted filters show."""
     lake = Lake(spark, data_dir, work_dir)
-    visible = _read_or_refuse(lake, table, role, kinds=["CELL_FILTER"])
+    visible = _read_or_refuse(lake, table, role, kinds=["CELL_FILTER"], blank_rows=True)
     return _in_layout(visible, lake.table(table), columns)
 
 

@@ -1,5 +1,6 @@
 """Stored predicates are data, so the expected results are built from them filter by filter."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,11 +8,19 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from lakewarden import Lake
-from lakewarden.operators.filters import count_visible, exclude_columns
+from lakewarden import Column, Lake
+from lakewarden.operators.filters import (
+    count_visible,
+    exclude_columns,
+    extracts_spec,
+    write_filter_extracts,
+)
 from lakewarden.operators.governed import AccessRefused, Rule, govern
 from lakewarden.plans import access
 from lakewarden.plans.sql import with_shared_parts
+from lakewarden.registrations import THIRD_WEEK
+from lakewarden.session import session_settings
+from lakewarden.sources.tables import read_table
 from tests.helpers import (
     assert_matches_sql,
     bag,
@@ -200,3 +209,38 @@ def test_a_rerun_replaces_each_extract_even_with_nothing(spark, tmp_path):
     (file,) = data_files(lake.path("extracts"))
     assert Path(file).parent.parent.name == "reg_eot"
     assert "name" not in pq.read_schema(file).names
+
+
+def test_the_extract_of_a_deleted_filter_is_emptied(spark, tmp_path, people, chunks_of_three):
+    def extract(names):
+        stored = table(spark, "cell_filters", [("db", "t", name, "n = 1", []) for name in names])
+        assert sorted(write_filter_extracts(people, stored, str(tmp_path))) == list(names)
+        return bag(read_table(spark, extracts_spec(str(tmp_path), [Column("name")])))
+
+    for names in ("abcdefghij", "b"):
+        assert extract(names) == bag(("a", name) for name in names)
+
+
+def test_a_filter_without_columns_still_passes_its_rows(spark, tmp_path):
+    on_table = {"database_name": access.DATABASE, "table_name": "reg_3wk"}
+    filters = {"shown": ("name = 'a'", []), "blank": ("name = 'b'", THIRD_WEEK.typed.column_names)}
+    lake = small_lake(
+        spark,
+        tmp_path,
+        reg_3wk=[{"name": name} for name in "abc"],
+        lake_roles=[("reader", "R")],
+        cell_filters=[(*on_table.values(), name, *rest) for name, rest in filters.items()],
+        permission_records=[
+            record("R", data_cells_filter={**on_table, "name": name}) for name in filters
+        ],
+    )
+    report = run(access.read_by_cell_grants, lake, role="reader", columns=["name"])
+    assert bag(report) == bag([("a",), (None,)])
+
+
+def test_the_holders_of_a_common_predicate_are_spread_over_tasks(spark, people):
+    filters = [(f"P{n}", text, []) for n in range(20) for text in ("n > 0", f"n = {n}")]
+    schema = "principal string, row_expression string, excluded_columns array<string>"
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(count_visible(people, frame(spark, filters, schema), {}))
+    assert re.search(r"hashpartitioning\(predicate#\d+L, _salt#", plan)
