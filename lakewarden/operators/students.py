@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.frames import materialize, splittable
 from lakewarden.operators.graphs import connected_components
-from lakewarden.registrations import CAMPUS, IS_KNOWN_STUDENT, LEVEL, STUDENT, TERM_LABEL
+from lakewarden.registrations import CAMPUS, IS_KNOWN_STUDENT, LEVEL, STUDENT, TERM_LABEL, YEAR
 
 STANDING = [CAMPUS, LEVEL, "major_code", "units_completed_ttd"]
 
@@ -40,6 +40,29 @@ def upsert_student_records(records: DataFrame | None, registrations: DataFrame)
     )
 
 
+def term_fingerprints(registrations: DataFrame) -> DataFrame:
+    """For each ``term`` a sum of hashes that changes whenever its part in the records may."""
+    hashed = F.xxhash64(*(part for name in (STUDENT, *STANDING) for part in (name, F.isnull(name))))
+    return (
+        registrations.filter(IS_KNOWN_STUDENT)
+        .groupBy(YEAR, F.expr(TERM_LABEL).alias("term"))
+        .agg(F.sum(hashed.cast("decimal(28)")).alias("fingerprint"))
+    )
+
+
+def refresh_terms(records: DataFrame, registrations: DataFrame, terms: set[str]) -> DataFrame:
+    """Bring the records up to date with registrations in which only ``terms`` have changed.
+
+    Their rows are merged in. A correction can also take something away, so a student whose record
+    already has one of these terms is built again from all their rows.
+    """
+    is_stale = F.arrays_overlap("terms", F.lit(sorted(terms)))
+    rows = registrations.filter(F.expr(TERM_LABEL).isin(*terms))
+    if not (stale := records.filter(is_stale)).isEmpty():
+        rows = rows.unionByName(registrations.join(stale, STUDENT, "left_semi"))
+    return upsert_student_records(records.filter(~is_stale), rows)
+
+
 def link_identities(registrations: DataFrame) -> DataFrame:
     """Each student's ``person_id`` and how many student numbers that person has.
 

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, union_all
+from lakewarden.frames import control_rows, materialize, union_all
 from lakewarden.lake import Lake
-from lakewarden.operators.students import STANDING, link_identities, upsert_student_records
+from lakewarden.operators.students import (
+    STANDING,
+    link_identities,
+    refresh_terms,
+    term_fingerprints,
+    upsert_student_records,
+)
 from lakewarden.operators.withdrawal import CASE, score_withdrawal_risk, withdrawal_cases
 from lakewarden.registrations import FEEDS, STUDENT, YEAR
 
 RECORDS_TABLE = "student_records"
+MERGED_TERMS = "student_record_terms"
 
 
 def curate_student_records(
@@ -17,19 +24,22 @@ def curate_student_records(
 ) -> DataFrame:
     """Keep ``student_records`` current: each student's first and last term and latest standing.
 
-    The first run builds the table from the earlier years. Every run then merges in the years from
-    the last one that the table has seen.
+    The first run builds the table from the earlier years. Every run then merges in the terms
+    whose rows differ from those last merged: new ones, and late or corrected ones of any year.
     """
     lake = Lake(spark, data_dir, work_dir)
-    registrations, records = lake.table("reg_eot"), lake.published(RECORDS_TABLE)
-    if records is None:
-        since = registrations.agg(F.max(YEAR)).first()[0]
-        earlier = registrations.filter(F.col(YEAR) < since)
-        records = lake.publish(RECORDS_TABLE, upsert_student_records(None, earlier))
-    else:
-        since = records.agg(F.max(F.substring_index("last_term", "-", 1))).first()[0] or ""
-    recent = registrations.filter(F.col(YEAR) >= since)
-    return lake.publish(RECORDS_TABLE, upsert_student_records(records, recent)).selectExpr(
+    registrations = lake.table("reg_eot")
+    fingerprints = materialize(term_fingerprints(registrations), "term-fingerprints")
+    if lake.published(MERGED_TERMS) is None:
+        earlier = F.col(YEAR) < fingerprints.agg(F.max(YEAR)).first()[0]
+        lake.publish(RECORDS_TABLE, upsert_student_records(None, registrations.filter(earlier)))
+        lake.publish(MERGED_TERMS, fingerprints.filter(earlier))
+    merged, records = lake.published(MERGED_TERMS), lake.published(RECORDS_TABLE)
+    differing = fingerprints.subtract(merged).unionByName(merged.subtract(fingerprints))
+    if terms := {row["term"] for row in control_rows(differing)}:
+        records = lake.publish(RECORDS_TABLE, refresh_terms(records, registrations, terms))
+        lake.publish(MERGED_TERMS, fingerprints)
+    return records.selectExpr(
         STUDENT,
         "array_min(terms) AS first_term",
         "last_term",

@@ -107,6 +107,16 @@ def test_the_curated_table_catches_up_with_new_years(spark, tmp_path):
         assert curated[:4] == ("1", "2021-1", "2023-1", 3)
 
 
+def test_the_curated_table_follows_late_and_corrected_terms(spark, tmp_path):
+    rows = [registration("1", "2021"), registration("1", "2023"), registration("gone", "2021")]
+    lake = small_lake(spark, tmp_path, reg_eot=rows)
+    run(students.curate_student_records, lake)
+    lake.publish("reg_eot", table(spark, "reg_eot", [rows[1], registration("late", "2022")]))
+    assert bag(row[:4] for row in run(students.curate_student_records, lake).collect()) == bag(
+        [("1", "2023-1", "2023-1", 1), ("late", "2022-1", "2022-1", 1)]
+    )
+
+
 def test_only_real_numbers_link_students(spark):
     # The social security numbers are made up for the test.
     holders = {
