@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, run_together, splittable, union_all
+from lakewarden.frames import materialize, run_together, salted_join, splittable, union_all
 
 SHORTCUTS_PER_EDGE = 8
 WIDEST_SHORTCUT_NODE = 2
@@ -39,13 +39,14 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     The state has one row per node with what is known so far, and one per open edge, whose
     ``level`` is its length. An edge closes when its target has no open edge left, and skips over a
-    target that has exactly one. What stays open once no edge closes leads into a cycle.
+    target that has exactly one. What stays open once no edge closes leads into a cycle. A node
+    that no open edge touches is finished, and stays behind in the pass that last wrote it.
     """
     rows = [
         nodes.selectExpr("node", "1L AS level", "flagged"),
         edges.selectExpr("node", "target", "1L AS level", "false AS flagged"),
     ]
-    state, open_edges = _merge_levels(rows), None
+    state, open_edges, left_behind = _merge_levels(rows), None, []
     while (remaining := state.filter("target IS NOT NULL").count()) not in (0, open_edges):
         open_edges = remaining
         targets = _summarize_levels(state).selectExpr("node AS target", "struct(*) AS reached")
@@ -55,9 +56,12 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             reached.open > 1, target, level, false
         ) AS (applies, target, level, flagged)"""
         followed = state.join(splittable(targets), "target").selectExpr("node", learnt_and_kept)
-        state = _merge_levels([state.filter("target IS NULL"), followed.filter("applies")])
+        ends = state.filter("target IS NOT NULL").selectExpr("stack(2, node, target) AS node")
+        left_behind.append(state.filter("target IS NULL"))
+        unfinished = left_behind[-1].join(ends.distinct(), "node", "left_semi")
+        state = _merge_levels([unfinished, followed.filter("applies")])
     level = "IF(open = 0, level, NULL) AS level"
-    return _summarize_levels(state).selectExpr("node", level, "flagged")
+    return _summarize_levels(union_all([*left_behind, state])).selectExpr("node", level, "flagged")
 
 
 def shortest_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -122,11 +126,8 @@ def _summarize_levels(state: DataFrame) -> DataFrame:
 
 
 def _hop_further(reached: DataFrame, hops: DataFrame) -> DataFrame:
-    offers = (
-        reached.filter("improved")
-        .join(hops, "node")
-        .selectExpr("source", "target AS node", "distance + span AS offered")
-    )
+    onward = salted_join(reached.filter("improved"), hops, "node", by="source")
+    offers = onward.selectExpr("source", "target AS node", "distance + span AS offered")
     return (
         union_all([reached, offers])
         .groupBy("source", "node")

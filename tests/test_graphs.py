@@ -77,6 +77,21 @@ def test_levels_agree_with_recursion(spark, passes):
     assert len(passes) <= 14
 
 
+def test_finished_nodes_are_not_written_again(spark, monkeypatch):
+    states, materialize = [], graphs.materialize
+
+    def recording(df, label):
+        states.append(materialize(df, label))
+        return states[-1]
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    ladder = [(n, n - step) for n in range(2, 5) for step in (1, 2)]
+    nodes = spark.range(1000).selectExpr("int(id) AS node", "false AS flagged")
+    levels = graphs.dependency_levels(nodes, frame(spark, ladder, "node int, target int"))
+    assert bag(levels.select("level")) == bag([(1,)] * 997 + [(2,), (3,), (4,)])
+    assert len(states) > 2 and all(state.count() < 12 for state in states[1:])
+
+
 @pytest.mark.parametrize(
     "edges",
     [
