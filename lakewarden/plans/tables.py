@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.frames import local_frame, materialize, run_together, union_all
 from lakewarden.functions.sql import quote
-from lakewarden.lake import Lake
+from lakewarden.lake import Lake, database_of
 from lakewarden.operators import catalog
 from lakewarden.operators.profiles import filled_rows
 from lakewarden.registrations import (
@@ -79,10 +79,14 @@ CHECKED_COLUMNS = [
 
 
 def query_tables(
-    spark: SparkSession, data_dir: str, *, sql: str = ENROLLMENT_QUESTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql: str = ENROLLMENT_QUESTION,
+    database: str | None = None,
 ) -> DataFrame:
     """Run SQL over both registration tables; by default students, units and fees per partition."""
-    return catalog.query_database(spark, sql, _register_sources(Lake(spark, data_dir)))
+    return catalog.query_database(spark, sql, _register_sources(Lake(spark, data_dir), database))
 
 
 def publish_view(
@@ -91,9 +95,10 @@ def publish_view(
     *,
     name: str = "registrations",
     releases: Sequence[str] = REGISTRATIONS_VIEW_RELEASES,
+    database: str | None = None,
 ) -> DataFrame:
     """Apply the releases of a reporting view in order, each replacing the last, and read it."""
-    database = _register_sources(Lake(spark, data_dir))
+    database = _register_sources(Lake(spark, data_dir), database)
     for query in releases:
         catalog.publish_view(spark, name, query, database)
     return spark.table(quote(database, name))
@@ -122,10 +127,10 @@ def write_bucketed(
 
     def store(feed: Feed) -> DataFrame:
         spec = replace(feed.typed.unpartitioned(), bucket_columns=(STUDENT,), num_buckets=buckets)
-        stored = tables.write_bucketed(
-            lake.table(spec.name), spec.at(lake.path("bucketed", spec.name)), database
-        )
-        return tables.with_bucket_no(stored, [STUDENT]).withColumn("feed", F.lit(feed.name))
+        spec = spec.at(lake.path("bucketed", spec.name))
+        tables.write_bucketed(lake.table(spec.name), spec, database)
+        stored = tables.read_with_bucket_no(spark, spec, [STUDENT])
+        return stored.withColumn("feed", F.lit(feed.name))
 
     return (
         union_all(run_together(spark, [partial(store, feed) for feed in FEEDS]))
@@ -205,11 +210,13 @@ def _source_spec(lake: Lake, feed: Feed) -> TableSpec:
     return spec if in_folders else spec.unpartitioned()
 
 
-def _register_sources(lake: Lake) -> str:
-    """Register the source registration tables where they lie, and return their database."""
-    database = lake.create_database()
+def _register_sources(lake: Lake, database: str | None) -> str:
+    """Register the source tables where they lie, by default in the database of their folder."""
+    location = None if database else lake.path("database")
+    database = database or database_of(lake.data_dir)
+    catalog.create_database(lake.spark, database, location=location)
     for feed in FEEDS:
-        catalog.register_table(lake.spark, _source_spec(lake, feed), database)
+        catalog.register_here(lake.spark, _source_spec(lake, feed), database)
     return database
 
 

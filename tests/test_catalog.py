@@ -4,7 +4,7 @@ import pytest
 
 from lakewarden import Column, TableSpec
 from lakewarden.operators import catalog
-from lakewarden.plans.tables import register_tables
+from lakewarden.plans.tables import publish_view, query_tables, register_tables
 from lakewarden.sources.tables import write_table
 from lakewarden.spec import CSV_SERDE
 from tests.helpers import bag, data_files, frame, physical_plan, write_file
@@ -123,6 +123,32 @@ def test_a_faulty_definition_leaves_the_table_in_place(spark, tmp_path, database
     assert spark.sql(f"SHOW TABLES IN {database}").filter("NOT isTemporary").count() == 1
 
 
+@pytest.mark.parametrize("stored_as", ["parquet", "orc", "avro"])
+def test_only_types_that_can_read_the_files_are_deployed(spark, tmp_path, database, stored_as):
+    spec = stored(spark, tmp_path, replace(PEOPLE, stored_as=stored_as))
+    name = catalog.register_table(spark, spec, database)
+    for change in ({"columns": (Column("NAME", "int"),)}, {"stored_as": "textfile"}):
+        with pytest.raises(ValueError, match="convert its files"):
+            redeploy(spark, replace(spec, **change), database)
+    wider = replace(spec, columns=(Column("name"), Column("age", "bigint")))
+    assert redeploy(spark, wider, database) == ("recreate", "columns")
+    assert bag(spark.table(name)) == bag([("Ada", 3, "01"), (None, 4, "0=2")])
+
+
+def test_repeated_jobs_replace_their_view_and_add_nothing(spark, data_dir, database):
+    def objects():
+        tables = spark.sql(f"SHOW TABLES IN {database}").filter("NOT isTemporary")
+        return bag(spark.sql("SHOW DATABASES")), bag(tables)
+
+    seen = []
+    for release in (1, 2):
+        publish_view(spark, data_dir, releases=[f"SELECT {release} AS n"], database=database)
+        query_tables(spark, data_dir)
+        seen.append(objects())
+    assert seen[0] == seen[1]
+    assert bag(spark.table(f"{database}.registrations")) == bag([(2,)])
+
+
 def test_a_registered_csv_table_skips_its_headers(spark, tmp_path, database):
     for site in ("01", "02"):
         write_file(tmp_path / "t" / f"site={site}" / "f.csv", "name,age", '"A,a",3', "", "B,4")
