@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewarden.frames import splittable, union_all
 from lakewarden.functions.sql import literal
 from lakewarden.operators.catalog import DATABASE_PLACEHOLDER
-from lakewarden.operators.definitions import TABLE
+from lakewarden.operators.definitions import EXTERNAL_TYPE, TABLE
 from lakewarden.operators.graphs import dependency_levels, shortest_distances
 
 _OBJECT = "struct(db_name, table_name)"
@@ -55,3 +55,10 @@ def dependent_views(objects: DataFrame, declared: DataFrame) -> DataFrame:
     return shortest_distances(objects.selectExpr(f"{_OBJECT} AS source"), read_by).selectExpr(
         "source.db_name", "source.table_name", "node.table_name AS view_name", "distance"
     )
+
+
+def base_tables(declared: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each declared view with every deployed table, other than a view to be, that it depends on."""
+    views = declared.filter("view_sql IS NOT NULL")
+    tables = catalog.filter(F.col("table_type") == EXTERNAL_TYPE).join(views, TABLE, "left_anti")
+    return dependent_views(tables, declared).drop("distance")

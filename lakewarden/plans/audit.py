@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.frames import materialize, splittable
+from lakewarden.frames import local_frame, materialize
 from lakewarden.functions.resources import IS_DIRECT, kind_of, label_of
+from lakewarden.functions.sql import literal
 from lakewarden.lake import Lake
-from lakewarden.operators import catalog, coverage, grants, reviews
+from lakewarden.operators import catalog, coverage, grants, periods, requests, reviews, views
 from lakewarden.operators.definitions import TABLE, table_columns
-from lakewarden.plans.policy import replayed_sheets
+from lakewarden.plans.policy import apply_all_sheets, replayed_sheets, sound_requests
 from lakewarden.sources import permission_snapshot
 from lakewarden.sources.tables import write_table
 from lakewarden.spec import Column, TableSpec
@@ -41,7 +42,7 @@ def export_permissions(
 
 
 def role_permission_report(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, database: str | None = None
 ) -> DataFrame:
     """What each role holds on each table, as a view over the flattened snapshot."""
     lake = Lake(spark, data_dir, work_dir)
@@ -51,13 +52,8 @@ def role_permission_report(
         .join(lake.table("lake_roles"), "principal", "left")
         .selectExpr("role_name", *grants.GRANT, "grantable", *TABLE, whole_table)
     )
-    columns = tuple(Column(*field) for field in flat.dtypes)
-    spec = TableSpec("role_permission", columns, (), lake.path("role_permission"), "parquet")
-    write_table(flat, spec)
-    database = lake.create_database()
-    catalog.register_table(spark, spec, database)
-    view = catalog.publish_view(spark, "role_permission_report", ROLE_PERMISSION_REPORT, database)
-    return spark.table(view)
+    view = "role_permission_report"
+    return _as_view(lake, database, "role_permission", flat, view, ROLE_PERMISSION_REPORT)
 
 
 def permissions_by_resource_type(
@@ -73,11 +69,16 @@ def permissions_by_resource_type(
 
 
 def permissions_for_table(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    database: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """The direct grants on every table of the next release."""
+    """The direct grants on one named table, or on those of the next release."""
     lake = Lake(spark, data_dir, work_dir)
-    return grants.permissions_for_table(lake.grants(), lake.table("declared_tables"))
+    return grants.permissions_for_table(lake.grants(), _named_tables(lake, database, table))
 
 
 def effective_table_access(
@@ -108,9 +109,65 @@ def access_change_preview(
     """The columns that principals would gain and lose by the sheets. No grant is changed."""
     lake = Lake(spark, data_dir, work_dir)
     selects = materialize(replayed_sheets(lake).filter("permission = 'SELECT'"), "preview")
-    affected = selects.filter("held <> held_before").select("principal").distinct()
-    of_affected = selects.join(splittable(affected), "principal", "left_semi")
-    return coverage.access_changes(of_affected, _governed(lake))
+    return coverage.access_changes(selects, _governed(lake))
+
+
+def policy_sheets_to_access(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    database: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Apply all tag, filter and grant sheets, then list who may read which columns of which rows.
+
+    If a ``database`` or ``table`` is named, its direct grants are published as ``table_grants``.
+    """
+    lake = Lake(spark, data_dir, work_dir)
+    apply_all_sheets(lake)
+    if database or table:
+        named = _named_tables(lake, database, table)
+        lake.publish("table_grants", grants.permissions_for_table(lake.grants(), named))
+    return coverage.access_by_predicate(lake.grants(), _governed(lake))
+
+
+def permission_history(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    database: str | None = None,
+    through: str = "9999-12-31",
+) -> DataFrame:
+    """Record from when to when every grant was held and how it ended, and publish that as a view.
+
+    The sheets submitted up to the day ``through`` are merged into the nights already stored, so a
+    history can be extended night by night, and a night that is added again changes nothing.
+    """
+    lake = Lake(spark, data_dir, work_dir)
+    nights = lake.published("grant_nights")
+    if nights is None:
+        nights = periods.opening_night(grants.grant_rows(lake.table("permission_records")))
+    asked = sound_requests(lake, *requests.PERMISSION_SCRIPTS)
+    nights = lake.publish("grant_nights", periods.add_nights(nights, asked, through))
+    history, query = periods.grant_periods(nights), "SELECT * FROM %%DATABASE%%.grant_periods"
+    return _as_view(lake, database, "grant_periods", history, "permission_history", query)
+
+
+def view_access_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    tag_key: str = "sensitivity",
+    tag_value: str = "restricted",
+) -> DataFrame:
+    """Readers of a view who may not read all columns of a table beneath it, restricted ones too."""
+    lake = Lake(spark, data_dir, work_dir)
+    bases = views.base_tables(lake.table("declared_tables"), lake.table("catalog_tables"))
+    held = lake.grants(distinct=False)
+    return coverage.view_gaps(held, _governed(lake), bases, tag_key, tag_value)
 
 
 def location_access_report(
@@ -130,12 +187,33 @@ def stale_grants(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 def _exported_records(lake: Lake) -> DataFrame:
     """Export the current permissions, and return the records of that snapshot."""
-    state, folder = lake.published("grants"), lake.path("permission_snapshot")
+    state, folder = lake.published_grants(), lake.path("permission_snapshot")
     records = lake.table("permission_records") if state is None else grants.records_of(state)
     permission_snapshot.export_permissions(records, folder)
     return permission_snapshot.read_permission_snapshot(lake.spark, folder)
 
 
+def _named_tables(lake: Lake, database: str | None, table: str | None) -> DataFrame:
+    """The table of both names, declared or not; else the declared ones with any name given."""
+    named = {key: name for key, name in zip(TABLE, (database, table), strict=True) if name}
+    if len(named) == len(TABLE):
+        return local_frame(lake.spark, [named], "db_name string, table_name string")
+    conditions = [f"{key} = {literal(name)}" for key, name in named.items()]
+    return lake.table("declared_tables").filter(" AND ".join(conditions) or "true")
+
+
+def _as_view(
+    lake: Lake, database: str | None, table: str, rows: DataFrame, view: str, query: str
+) -> DataFrame:
+    """Store rows as a table of a database, publish a view over it, and read that by name."""
+    columns = tuple(Column(*field) for field in rows.dtypes)
+    spec = TableSpec(table, columns, (), lake.path(table), "parquet")
+    write_table(rows, spec)
+    database = lake.create_database(database)
+    catalog.register_here(lake.spark, spec, database)
+    return lake.spark.table(catalog.publish_view(lake.spark, view, query, database))
+
+
 def _governed(lake: Lake) -> coverage.Governed:
     tables = table_columns(lake.table("catalog_tables"))
     return coverage.Governed(tables, lake.table("tag_assignments"), lake.table("cell_filters"))
