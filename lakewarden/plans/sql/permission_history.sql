@@ -6,7 +6,7 @@ WITH steps AS (
     FROM grants
     UNION ALL
     SELECT principal, kind, resource, permission, seq, submitted_at::DATE, effect
-    FROM permission_changes JOIN sheet_lines USING (seq)),
+    FROM permission_changes JOIN sheet_lines USING (seq) WHERE sound),
 snapshots AS (
     SELECT principal, kind, resource, permission, night,
            list_reduce(list(effect ORDER BY seq NULLS FIRST), lambda state, step: CASE

@@ -274,8 +274,9 @@ def test_all_sheets_together_decide_the_access(lake, tmp_path):
 def test_a_history_grows_night_by_night(spark, lake, database):
     def periods(**options):
         run(audit.permission_history, lake, database=database, **options)
-        history = spark.table(f"{database}.permission_history").drop("kind", "resource", "permission")
-        return bag(history.filter("coalesce(valid_from, valid_to) IS NOT NULL"))
+        history = spark.table(f"{database}.permission_history")
+        dated = history.filter("coalesce(valid_from, valid_to) IS NOT NULL")
+        return bag(dated.drop("kind", "resource", "permission"))
 
     second, third, fourth = (date(1970, 1, day) for day in (2, 3, 4))
     assert periods(through="1970-01-02") == bag([("C", False, second, None, None)])
