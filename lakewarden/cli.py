@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,8 +100,13 @@ def jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, output, rows = jobs()[options.pop("job")], options.pop("output"), options.pop("show")
+    run_chosen(jobs(), arguments)
+
+
+def run_chosen(offered: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and write or show its report."""
+    options = vars(_parser(offered).parse_args(arguments))
+    job, output, rows = offered[options.pop("job")], options.pop("output"), options.pop("show")
     report = job(open_session(), **options)
     if output:
         report.write.parquet(output)
@@ -109,10 +114,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakewarden", description="Run one job of the lake.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
