@@ -1,16 +1,20 @@
 """Token ids and counts from a public tokenizer, exactly as its own library gives them.
 
 Texts are cut where no token can cross, and each distinct segment of a batch is encoded once. Words
-repeat, so the tokenizer sees a fraction of the bytes, and never a long text at once.
+repeat, so the tokenizer sees a fraction of the bytes, and never a long text at once. A shortcut is
+taken only if it leaves the ids of an awkward probe text as they are.
 """
 
 import os
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
-from lakewarden.llm.arrays import (
-    as_texts,
-    byte_batches,
-    byte_class,
-    offsets_of,
-    ranges,
-    text_bytes,
-)
+from lakewarden.llm.arrays import as_texts, byte_batches, byte_class, offsets_of, text_bytes
 from lakewarden.llm.tasks import with_text_results
 
 COUNT_BATCH_BYTES = 16 << 20
@@ -35,10 +32,12 @@ LIBRARY_BATCH_BYTES = 16 << 10
 # The bytes before which a text may be cut, from the finest choice to none at all.
 CUT_CHOICES = (b" \n.,;:!?", b" ", b"")
 
-# Text on which a choice of cuts must give the same ids as the uncut text.
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbour.
+_ALPHABETS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _PROBE = (
     " Two  spaces,   three\tand a tab.\nIt's 12,345.67 (or so)!!\n\n  Indented: a.b, c;d? 'Yes'."
     "\r\nGröße été año. Привет, мир! 你好 世界。 e\u0301 \u0301 a\xa0 \xa0b \u2581 x, of the end "
+    "camelCaseWords iPhone HTMLParser ΟΔΟΣ "
 )
 _LETTER = byte_class(string.ascii_letters.encode())
 _BLANK = byte_class(b" \n")
@@ -46,6 +45,13 @@ _BLANK = byte_class(b" \n")
 _MAYBE_BLANK = byte_class(bytes([*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF]))
 
 
+class _Shortcuts(NamedTuple):
+    """Where texts are cut, and whether plain words go straight to the tokenizer's model."""
+
+    cuts: bytes
+    plain_words: bool
+
+
 @dataclass(frozen=True)
 class Segments:
     """Texts as ``codes`` into their ``distinct`` segments; ``offsets`` bound each text's codes."""
@@ -64,16 +70,14 @@ class EncodedTexts:
     """The ids of many texts, held once per distinct segment."""
 
     segments: Segments
-    ids: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
+    ids: pa.LargeListArray
 
     def counts(self) -> np.ndarray:
-        return self.segments.totals(self.lengths)
+        return self.segments.totals(self.ids.value_lengths().to_numpy().astype(np.int32))
 
     def ids_of(self, text: int) -> np.ndarray:
         codes = self.segments.codes[slice(*self.segments.offsets[text : text + 2])]
-        return self.ids[ranges(self.starts[codes], self.lengths[codes])]
+        return self.ids.take(codes).values.to_numpy()
 
 
 class Tokenizer:
@@ -93,21 +97,21 @@ class Tokenizer:
 
     def count(self, texts: pa.LargeStringArray) -> np.ndarray:
         """The number of tokens of each text. Ids are dropped as soon as they are counted."""
-        segments = self._segments(texts, self._cuts)
-        encoded = chain.from_iterable(self._encode_segments(segments.distinct))
+        segments = self._segments(texts, self._shortcuts.cuts)
+        encoded = chain.from_iterable(self._encode_segments(segments, self._shortcuts))
         return segments.totals(np.fromiter(map(len, encoded), np.int32))
 
     def encode(self, texts: pa.LargeStringArray) -> EncodedTexts:
-        return self._encode(texts, self._cuts)
+        return self._encode(texts, self._shortcuts)
 
-    def _encode(self, texts: pa.LargeStringArray, cuts: bytes) -> EncodedTexts:
-        segments = self._segments(texts, cuts)
+    def _encode(self, texts: pa.LargeStringArray, shortcuts: _Shortcuts) -> EncodedTexts:
+        segments = self._segments(texts, shortcuts.cuts)
         ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int32)]
-        for batch in self._encode_segments(segments.distinct):
+        for batch in self._encode_segments(segments, shortcuts):
             ids.append(np.fromiter(chain.from_iterable(batch), np.uint32))
             counts.append(np.fromiter(map(len, batch), np.int32))
-        lengths = np.concatenate(counts)
-        return EncodedTexts(segments, np.concatenate(ids), offsets_of(lengths), lengths)
+        offsets = offsets_of(np.concatenate(counts))
+        return EncodedTexts(segments, pa.LargeListArray.from_arrays(offsets, np.concatenate(ids)))
 
     def _segments(self, texts: pa.LargeStringArray, cuts: bytes) -> Segments:
         if self._is_sentencepiece:
@@ -120,15 +124,30 @@ class Tokenizer:
         coded = cut.dictionary_encode()
         return Segments(coded.dictionary, coded.indices.to_numpy(), places + np.arange(len(places)))
 
-    def _encode_segments(self, segments: pa.LargeStringArray) -> Iterator[list[list[int]]]:
-        for batch in byte_batches(segments, LIBRARY_BATCH_BYTES):
+    def _encode_segments(self, segments: Segments, shortcuts: _Shortcuts) -> Iterator[list]:
+        for batch in byte_batches(segments.distinct, LIBRARY_BATCH_BYTES):
             strings = batch.to_numpy(zero_copy_only=False).tolist()
             if self._is_sentencepiece:
                 # Every segment starts with a space, which the library puts back by itself.
                 yield self._library.encode([text[1:] for text in strings], num_threads=1)
+            elif shortcuts.plain_words:
+                yield self._encode_plain_words(strings)
             else:
-                found = self._library.encode_batch_fast(strings, add_special_tokens=False)
-                yield [encoding.ids for encoding in found]
+                yield self._encode_in_full(strings)
+
+    def _encode_in_full(self, strings: list[str]) -> list[list[int]]:
+        encodings = self._library.encode_batch_fast(strings, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _encode_plain_words(self, strings: list[str]) -> list[list[int]]:
+        """Spare words of letters the normalizer and pre-tokenizer, which take most of the time."""
+        (plain, spelling), tokenize = self._spelling, self._library.model.tokenize
+        matches = list(map(plain.fullmatch, strings))
+        others = iter(self._encode_in_full(list(compress(strings, map(not_, matches)))))
+        return [
+            [token.id for token in tokenize(word[0].translate(spelling))] if word else next(others)
+            for word in matches
+        ]
 
     @cached_property
     def _library(self) -> sentencepiece.SentencePieceProcessor | tokenizers.Tokenizer:
@@ -142,12 +161,27 @@ class Tokenizer:
         return library
 
     @cached_property
-    def _cuts(self) -> bytes:
-        """The finest choice of cuts that changes neither the probe's ids nor an added token's."""
+    def _spelling(self) -> tuple[re.Pattern, dict[int, str]]:
+        """The plain words, and how their characters reach the model, as the library shows."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [text] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(text)]
+
+        inside_words = {letter: pieces(f"a{letter}a") for letter in _ALPHABETS}
+        spelling = {letter: word[1:-1] for letter, (word, *cut) in inside_words.items() if not cut}
+        plain = re.compile(f" ?[a{''.join(spelling)}]+")
+        return plain, str.maketrans({**spelling, " ": "".join(pieces(" a"))[:-1]})
+
+    @cached_property
+    def _shortcuts(self) -> _Shortcuts:
+        """The best shortcuts that change neither the probe's ids nor an added token's."""
         added = {} if self._is_sentencepiece else self._library.get_added_tokens_decoder()
         probe = as_texts([" a ".join([*(token.content for token in added.values()), _PROBE])])
-        ids = {cuts: self._encode(probe, cuts).ids_of(0) for cuts in CUT_CHOICES}
-        return next(cuts for cuts in CUT_CHOICES if np.array_equal(ids[cuts], ids[b""]))
+        exact = self._encode(probe, _Shortcuts(b"", False)).ids_of(0)
+        choices = (_Shortcuts(cuts, plain) for cuts in CUT_CHOICES for plain in (True, False))
+        return next(c for c in choices if np.array_equal(self._encode(probe, c).ids_of(0), exact))
 
 
 def count_tokens(

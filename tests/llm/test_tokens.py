@@ -14,7 +14,7 @@ from tests.llm.helpers import documents, prose
 
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *" \n\t\r.,!?;:'_\x00\x1c\x85\xa0 ▁　̸́﻿İΣéя中😀",
+    *" \n\t\r.,!?;:'_\x00\x1c\x85\xa0\u2003\u2581\u3000\u0301\u0338\ufeffİΣéя中😀",
     *[" ", " ", "  ", "the", "A", "s", "42", "'ll", "<s>", "</s>", "<|endoftext|>"],
 ]
 AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=6)
@@ -31,6 +31,14 @@ def test_cut_texts_have_the_ids_of_whole_ones(library_encoder, name, texts):
     assert loaded(name).count(as_texts(texts)).tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_character_keeps_its_ids_anywhere_in_a_word(library_encoder, name):
+    texts = [f"{c} {c}{c} x{c} {c}y a{c}B{c}." for c in map(chr, range(0x600))]
+    encoded = loaded(name).encode(as_texts(texts))
+    ids = [encoded.ids_of(number).tolist() for number in range(len(texts))]
+    assert ids == list(map(library_encoder(name), texts))
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_a_long_text_reaches_the_library_in_short_distinct_segments(name):
     segments = loaded(name).encode(as_texts(["one two three " * 10_000])).segments
