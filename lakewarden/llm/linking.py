@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakewarden.operators.graphs import connected_components
 
 TILE = ("low_block", "high_block")
+FILTER_WORDS = 1 << 20
 
 
 def block_of(id_col: str, blocks: Column) -> Column:
@@ -25,6 +26,19 @@ def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     return met.withColumns(dict(zip(TILE, ends, strict=True))).drop("partner")
 
 
+def perhaps_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``id`` is wanted, and some others, found without shuffling ``rows``.
+
+    A bitmap of hashed ids is broadcast, of at most ``FILTER_WORDS`` words however many they are.
+    The fuller it gets, the more rows it leaves to the exact join that follows.
+    """
+    word = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(id), 58)))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi")
+
+
 def component_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For ``count`` rows of one task, the first row that each is linked with by any path."""
     roots = np.arange(count)

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from lakewarden.frames import materialize, splittable, union_all
 from lakewarden.llm.arrays import as_texts, budgeted_slices, hash_rows, run_offsets
 from lakewarden.llm.bags import Bags
-from lakewarden.llm.linking import TILE, block_of, component_roots, in_tiles, with_components
+from lakewarden.llm.linking import (
+    TILE,
+    block_of,
+    component_roots,
+    in_tiles,
+    perhaps_among,
+    with_components,
+)
 from lakewarden.llm.tasks import TEXT_BATCH_BYTES, identified_texts, map_batches, map_groups
 
 # A text loads a block with its bytes and this much more, which bounds the block's rows as well.
@@ -65,14 +72,16 @@ def link_near_duplicates(
     own = F.array(block_of("id", F.col("blocks")))
     blocks = F.when(F.expr("id = hub"), F.expr("sequence(0, blocks - 1)")).otherwise(own)
     dealt = members.join(splittable(sized), "hub").withColumn("block", F.explode(blocks))
-    checked = comparison.check(dealt, texts, ["block"], split=F.expr("blocks > 1"))
+    candidates = perhaps_among(texts, members)
+    checked = comparison.check(dealt, candidates, ["block"], split=F.expr("blocks > 1"))
     checked = materialize(checked, "checked")
     links.append(checked)
 
     split = checked.filter("prefix IS NOT NULL")
     if not split.filter("NOT settled").isEmpty():
-        tiles = _remaining_tiles(split, block_bytes)
-        links.append(comparison.check(tiles, texts, list(TILE), split=F.lit(False)))
+        rivals = _rivals(split)
+        tiles, candidates = _remaining_tiles(rivals, block_bytes), perhaps_among(texts, rivals)
+        links.append(comparison.check(tiles, candidates, list(TILE), split=F.lit(False)))
     links = union_all(found.select("id", "root") for found in links)
     classes = with_components(signed.select("id").distinct(), links)
     return classes.toDF(id_col, "component_id", "kept")
@@ -146,8 +155,8 @@ def _hub_members(originals: DataFrame) -> DataFrame:
     return materialize(members.distinct(), "members")
 
 
-def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which every unsettled member meets all members that it may be similar to."""
+def _rivals(members: DataFrame) -> DataFrame:
+    """The members whose prefix meets that of another, with at least one of the two unsettled."""
     elements = members.select("hub", "id", "load", "settled", F.explode("prefix").alias("element"))
     contested = (
         elements.groupBy("hub", "element")
@@ -155,7 +164,11 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
         .filter("contested")
     )
     rivals = elements.join(splittable(contested), ["hub", "element"], "left_semi").drop("element")
-    rivals = materialize(rivals.distinct(), "rivals")
+    return materialize(rivals.distinct(), "rivals")
+
+
+def _remaining_tiles(rivals: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles in which every unsettled rival meets all other rivals of its hub."""
     settled = F.col("settled")
     sized = rivals.groupBy("hub").agg(
         _blocks(~settled, block_bytes).alias("unsettled_blocks"),
