@@ -1,9 +1,11 @@
 """Jobs that load campus deliveries into the lake."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, spread, union_all
+from lakewarden.frames import materialize, run_together, spread, union_all
 from lakewarden.lake import Lake
 from lakewarden.operators.catalog import create_database, query_database, register_table
 from lakewarden.operators.conform import by_feed, line_violations
@@ -37,12 +39,14 @@ def landing_to_sql(
 
     Only files that are new since the last run are worked on, and a stopped run can be repeated.
     """
-    route_to_raw(list_landing(spark, landing), landing, zones)
-    convert_routed(spark, zones, on_error)
+    register_raw, register_typed = (
+        [partial(register_table, spark, zone(feed), database) for feed in zones.feeds]
+        for zone in (zones.raw, zones.typed)
+    )
     create_database(spark, database, location=zones.path("database"))
-    for feed in zones.feeds:
-        register_table(spark, zones.raw(feed), database)
-        register_table(spark, zones.typed(feed), database)
+    route_to_raw(list_landing(spark, landing), landing, zones)
+    run_together(spark, [partial(convert_routed, spark, zones, on_error), *register_raw])
+    run_together(spark, register_typed)
     return query_database(spark, query, database)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.operators.archive import route_and_archive
-from lakewarden.operators.loading import Zones, load_to_typed, route_to_raw
+from lakewarden.operators.loading import Ledger, Zones, load_to_typed, route_to_raw
 from lakewarden.session import listing_per_core
 from lakewarden.sources.landing import IN_TRANSIT, is_hidden, list_landing, watch_landing
 from lakewarden.storage import child_names
@@ -43,7 +43,12 @@ def route_landing_files(
         else:
             route_to_raw(files, landing, zones)
 
-    if archive or any(map(is_hidden, child_names(spark, landing))):
+    # First the files that would start no batch.
+    if archive:
+        known = Ledger(spark, zones, "raw").files().select("file_name", "status")
+        landed = list_landing(spark, landing, in_transit).join(known, "file_name", "left")
+        route_and_archive(landed.filter("unseen OR status IS NOT NULL"), landing, zones)
+    elif any(map(is_hidden, child_names(spark, landing))):
         deliver(list_landing(spark, landing, in_transit).filter("unseen"))
     checkpoint = zones.path("checkpoints", "raw")
     return _watch(spark, landing, deliver, checkpoint, every, files_per_batch, in_transit)

@@ -222,7 +222,12 @@ def test_archiving_empties_the_landing_zone_and_loses_nothing(spark, landing, zo
         ]
     )
     assert scan_lines(spark, zones.raw(VISITS)).count() == 2
-    assert "first\n" in {Path(file).read_text() for file in data_files(zones.path("replaced"))}
+
+    write_file(landing / "visits_01_v1.txt", "sent again", arrived=300)
+    route()
+    assert bag(scan_lines(spark, zones.raw(VISITS)).select("line")) == bag([("sent again",)])
+    replaced = {Path(file).read_text() for file in data_files(zones.path("replaced"))}
+    assert list(landing.iterdir()) == [] and {"first\n", "older\n"} <= replaced
 
 
 def test_typed_stream_replaces_rows_and_quarantine_together(spark, landing, zones, monkeypatch):
