@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.frames import (
@@ -180,8 +180,8 @@ def load_to_typed(files: DataFrame, landing: str, zones: Zones, on_error: str =
     spark = files.sparkSession
 
     def load(feed: Feed, deliveries: list[dict]) -> None:
-        lines = _delivered_lines(spark, landing, feed, deliveries)
-        load_lines(lines, zones, feed, deliveries, on_error, clustered=True)
+        read = partial(_delivered_lines, spark, landing, feed)
+        load_lines(read, zones, feed, deliveries, on_error, clustered=True)
 
     Ledger(spark, zones, "typed").advance(files, partial(_each_feed, spark, zones, load))
 
@@ -195,11 +195,14 @@ def raw_to_typed(
 ) -> None:
     """Convert a raw table, or just the given partitions of it, to its typed table."""
     raw = zones.raw(feed)
+
+    def read(wanted: Partitions) -> DataFrame:
+        folders = existing(spark, {partition_path(raw, values) for values in wanted})
+        return scan_lines(spark, raw, folders=folders)
+
     if partitions is None:
         partitions = stored_partitions(spark, raw)
-    folders = existing(spark, {partition_path(raw, values) for values in partitions})
-    lines = scan_lines(spark, raw, folders=folders)
-    load_lines(lines, zones, feed, partitions, on_error, clustered=True)
+    load_lines(read, zones, feed, partitions, on_error, clustered=True)
 
 
 def load_deliveries(lines: DataFrame, deliveries: DataFrame, zones: Zones) -> None:
@@ -208,8 +211,8 @@ def load_deliveries(lines: DataFrame, deliveries: DataFrame, zones: Zones) -> No
     chosen = deliveries.select("file_id", "feed", F.lit("current").alias("status"), *zones.keys)
 
     def load(feed: Feed, files: list[dict]) -> None:
-        keyed = _with_partition_keys(lines, feed, files, Column("file_id", "bigint"))
-        load_lines(keyed, zones, feed, files)
+        read = partial(_with_partition_keys, lines, feed, by=Column("file_id", "bigint"))
+        load_lines(read, zones, feed, files)
 
     with tasks_sized_for(lines):
         for chunk in in_chunks(control_rows(chosen)):
@@ -217,7 +220,7 @@ def load_deliveries(lines: DataFrame, deliveries: DataFrame, zones: Zones) -> No
 
 
 def load_lines(
-    lines: DataFrame,
+    read: Callable[[Partitions], DataFrame],
     zones: Zones,
     feed: Feed,
     partitions: Partitions,
@@ -225,31 +228,41 @@ def load_lines(
     *,
     clustered: bool = False,
 ) -> None:
-    """Make ``lines`` the whole content of ``partitions`` in the feed's typed table.
+    """Make the lines that ``read`` gives the whole content of ``partitions`` in the typed table.
 
     With ``on_error="null"`` a violation becomes null, with ``"reject"`` its line goes to the
     quarantine, and with ``"fail"`` nothing is written. Earlier rejects of these partitions go
     along with their rows. Any shuffle or sort is done on the lines, which are several times
-    smaller than the rows cut from them.
+    smaller than the rows cut from them. Only partitions with rejects are read a second time.
     """
     check_on_error(on_error)
-    spark, typed, quarantine = lines.sparkSession, zones.typed(feed), zones.quarantine(feed)
-    accepted, writes = lines.select(LINE.name, *zones.keys), []
-    if on_error != "null":
-        checked = with_failed_columns(accepted, line_violations(feed))
-        accepted = without_failures(checked, typed, on_error)
-    if on_error == "reject":
-        rejected = checked.filter("size(failed_columns) > 0")
-        writes.append(partial(write_table, rejected, quarantine, clustered=clustered))
+    typed, quarantine, violations = zones.typed(feed), zones.quarantine(feed), line_violations(feed)
+    accepted = read(partitions).select(LINE.name, *zones.keys)
     if not clustered:
         accepted = cluster_by_partition(accepted, typed)
+    # Observed after the shuffle: a stage that passes on no row is dropped with its observations.
+    is_rejected, seen = F.size("failed_columns") > 0, Observation()
+    if on_error != "null":
+        keys = F.struct(*(accepted[key].cast("string") for key in zones.keys))
+        with_rejects = F.collect_set(F.when(is_rejected, keys)).alias("with_rejects")
+        checked = with_failed_columns(accepted, violations).observe(seen, with_rejects)
+        accepted = without_failures(checked, typed, on_error)
     rows = typed_rows(accepted.sortWithinPartitions(*zones.keys), feed)
-    writes.append(partial(write_table, rows, typed, clustered=True))
     with (
-        replacing_partitions(spark, typed, partitions),
-        replacing_partitions(spark, quarantine, partitions),
+        replacing_partitions(rows.sparkSession, typed, partitions),
+        replacing_partitions(rows.sparkSession, quarantine, partitions),
     ):
-        run_together(spark, writes)
+        write_table(rows, typed, clustered=True)
+        if on_error == "reject" and (faulty := set(map(tuple, seen.get["with_rejects"]))):
+            again = read(_with_key_values(partitions, zones.keys, faulty))
+            rejected = with_failed_columns(again, violations).filter(is_rejected)
+            write_table(rejected, quarantine, clustered=clustered)
+
+
+def _with_key_values(partitions: Partitions, keys: list[str], wanted: set[tuple]) -> Partitions:
+    """The partitions with these values; all of them if a typed key is spelt otherwise, as 07."""
+    by_values = {tuple(str(partition[key]) for key in keys): partition for partition in partitions}
+    return [by_values[values] for values in wanted] if wanted <= by_values.keys() else partitions
 
 
 def _current_by_feed(files: list[dict], zones: Zones) -> list[tuple[Feed, list[dict]]]:

@@ -16,7 +16,7 @@ from lakewarden.sources.text import scan_lines
 from lakewarden.sources.versioned import VersionedTable
 from lakewarden.spec import CSV_SERDE
 from lakewarden.streaming.landing import route_landing_files, stream_landing_to_typed
-from tests.helpers import VISITS, bag, data_files, run, small_lake, write_file
+from tests.helpers import VISITS, bag, data_files, frame, run, small_lake, write_file
 
 DAY = 86_400
 
@@ -109,6 +109,24 @@ def test_converting_the_whole_table_clears_what_has_no_rows_left(spark, landing,
     assert typed(spark, zones) == bag([])
 
 
+def test_only_partitions_with_rejects_are_read_twice(spark, zones):
+    lines, asked = {"01": "V|a|1", "02": "V|b|many"}, []
+
+    def read(partitions):
+        asked.append([partition["site"] for partition in partitions])
+        return frame(spark, [(lines[site], site) for site in asked[-1]], "line string, site string")
+
+    loading.load_lines(read, zones, VISITS, [{"site": site} for site in lines], "reject")
+    assert asked == [["01", "02"], ["02"]]
+    assert bag(read_table(spark, zones.quarantine(VISITS))) == bag([("V|b|many", ["hours"], "02")])
+    lines["01"] = "V|a|none"
+    loading.load_lines(read, zones, VISITS, [{"site": "01"}], "reject")
+    assert not typed(spark, zones) and read_table(spark, zones.quarantine(VISITS)).count() == 2
+    nothing = spark.range(9).selectExpr("string(id) AS line", "'01' AS site").filter("line = ''")
+    loading.load_lines(lambda _: nothing, zones, VISITS, [{"site": "01"}], "reject")
+    assert read_table(spark, zones.quarantine(VISITS)).count() == 1
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 2])
 def test_routing_does_not_depend_on_order_or_batches(spark, landing, zones, files_per_batch):
     def route():
