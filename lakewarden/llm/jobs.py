@@ -101,7 +101,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece lies."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return pack_into_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -135,12 +135,12 @@ def mix_measured(measured: DataFrame) -> DataFrame:
     return mix_sources(measured, weights, scale=MIXTURE_SCALE, max_epochs=MAX_EPOCHS)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Each piece of the packed documents with its place and a checksum of its token ids."""
+def pack_into_pieces(documents: DataFrame) -> DataFrame:
+    """Each piece of the packed documents with its place, its token ``ids`` and their checksum."""
     sequences = pack_documents(documents, Tokenizer(PACKING_TOKENIZER), end_id=DOCUMENT_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids"
     )
 
 

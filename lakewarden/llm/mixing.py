@@ -6,6 +6,7 @@ and taken until their sizes add up to that rest.
 
 The sort has two levels, so that no source has to fit one task. Keys fall into slices by their
 logarithm; sums per slice find the one slice in which the budget ends, and only that is sorted.
+Targets are worked out over a single row per source.
 """
 
 from collections.abc import Sequence
