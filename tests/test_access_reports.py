@@ -1,12 +1,17 @@
 """The access jobs on one small lake whose answers were worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from lakewarden import Lake
 from lakewarden.plans import access, audit, deploy, policy
+from lakewarden.plans.sql import equivalent_sql, with_shared_parts
+from lakewarden.schemas import SOURCE_TABLES
 from tests.helpers import (
+    assert_matches_sql,
     bag,
     columns,
     record,
@@ -271,6 +276,26 @@ def test_all_sheets_together_decide_the_access(lake, tmp_path):
     assert bag(run(audit.policy_sheets_to_access, lake).drop("db_name")) == bag(expected)
 
 
+def test_access_after_all_sheets_matches_the_sql_of_its_steps(spark, data_dir):
+    after = duckdb.connect()
+    for name in SOURCE_TABLES:
+        after.execute(f"CREATE TABLE {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    steps = equivalent_sql(Path(policy.__file__).parent)
+    as_list = "string_split(excluded_columns, ',') AS excluded_columns"
+    filters = f"SELECT * REPLACE ({as_list}) FROM ({steps['merge_cell_filters']})"
+    after.execute(f"CREATE OR REPLACE TABLE cell_filters AS {filters}")
+    after.execute(f"CREATE OR REPLACE TABLE tag_assignments AS {steps['merge_tag_assignments']}")
+    expected = """-- uses: resource_columns, replayed_grants
+        SELECT principal, c.db_name, c.table_name, row_expression,
+               string_agg(DISTINCT column_name, ',' ORDER BY column_name) AS column_names
+        FROM replayed_grants JOIN resource_columns c USING (kind, resource)
+        LEFT JOIN cell_filters f
+            ON resource = f.db_name || '.' || f.table_name || '/' || filter_name
+        WHERE whole_sheets AND permission = 'SELECT' GROUP BY ALL"""
+    report = audit.policy_sheets_to_access(spark, data_dir)
+    assert_matches_sql(report, after, with_shared_parts(expected))
+
+
 def test_a_history_grows_night_by_night(spark, lake, database):
     def periods(**options):
         run(audit.permission_history, lake, database=database, **options)
