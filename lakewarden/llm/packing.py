@@ -133,6 +133,7 @@ class _Packer:
             rows = ((first_id + next(numbers), *sequence) for sequence in self._sequences(shard))
             for part in batched(rows, _SEQUENCES_AT_ONCE):
                 yield list(zip(*part, strict=True))
+            pa.default_memory_pool().release_unused()
 
     def _bounded_tables(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """The shard at once, or in parts if the repeats of one id have made it too large."""
@@ -151,7 +152,7 @@ class _Packer:
         changes = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
         runs = run_offsets(shard["id"].to_numpy(), np.r_[0, np.cumsum(changes)])
         doc_ids, first_copies = (shard[name].take(runs[:-1]).to_pylist() for name in ("id", "copy"))
-        encoded = self.tokenizer.encode(texts.take(runs[:-1]))
+        encoded = self.tokenizer.encode(texts if len(runs) > len(texts) else texts.take(runs[:-1]))
         lengths = (encoded.counts() + 1).tolist()
         index = Bm25Index(_terms(encoded.segments))
         for pieces in fill_sequences(index, lengths, np.diff(runs), self.max_tokens):
@@ -171,6 +172,7 @@ def _terms(segments: Segments) -> Iterator[np.ndarray]:
     words = pc.utf8_lower(pc.ascii_trim(segments.distinct, _AROUND_WORDS))
     is_word = pc.binary_length(words).to_numpy() > 0
     terms = np.where(is_word, words.dictionary_encode().indices.to_numpy(), np.int32(-1))
+    pa.default_memory_pool().release_unused()
     for start, stop in pairwise(segments.offsets):
         found = terms[segments.codes[start:stop]]
         yield found[found >= 0]

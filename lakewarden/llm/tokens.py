@@ -23,11 +23,19 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
-from lakewarden.llm.arrays import as_texts, byte_batches, byte_class, offsets_of, text_bytes
-from lakewarden.llm.tasks import with_text_results
+from lakewarden.llm.arrays import (
+    as_texts,
+    budgeted_slices,
+    byte_batches,
+    byte_class,
+    offsets_of,
+    text_bytes,
+)
+from lakewarden.llm.tasks import TEXT_BATCH_BYTES, with_text_results
 
 COUNT_BATCH_BYTES = 16 << 20
 LIBRARY_BATCH_BYTES = 16 << 10
+SEGMENTS_AT_ONCE = 1 << 16
 
 # The bytes before which a text may be cut, from the finest choice to none at all.
 CUT_CHOICES = (b" \n.,;:!?", b" ", b"")
@@ -62,7 +70,12 @@ class Segments:
 
     def totals(self, per_distinct: np.ndarray) -> np.ndarray:
         """For each text, the sum of a number that every distinct segment has."""
-        return np.add.reduceat(per_distinct[self.codes], self.offsets[:-1], dtype=np.int64)
+        totals = np.empty(len(self.offsets) - 1, np.int64)
+        for texts in budgeted_slices(np.diff(self.offsets), SEGMENTS_AT_ONCE):
+            own = self.offsets[texts.start : texts.stop + 1]
+            numbers = per_distinct[self.codes[own[0] : own[-1]]]
+            totals[texts] = np.add.reduceat(numbers, own[:-1] - own[0])
+        return totals
 
 
 @dataclass(frozen=True)
@@ -117,12 +130,12 @@ class Tokenizer:
         if self._is_sentencepiece:
             texts = pc.binary_replace_slice(texts, 0, 0, " ")
         data, offsets = text_bytes(texts)
-        inner = _safe_boundaries(data, offsets, cuts)
-        places = np.searchsorted(inner, offsets)
-        bounds = pa.py_buffer(np.insert(inner, places, offsets))
-        cut = pa.LargeStringArray.from_buffers(len(inner) + len(texts), bounds, pa.py_buffer(data))
+        bounds, first_segments = _segment_bounds(data, offsets, cuts)
+        cut = pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
         coded = cut.dictionary_encode()
-        return Segments(coded.dictionary, coded.indices.to_numpy(), places + np.arange(len(places)))
+        # Arrow would hold on to the memory of its hash table, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
+        return Segments(coded.dictionary, coded.indices.to_numpy(), first_segments)
 
     def _encode_segments(self, segments: Segments, shortcuts: _Shortcuts) -> Iterator[list]:
         for batch in byte_batches(segments.distinct, LIBRARY_BATCH_BYTES):
@@ -204,6 +217,18 @@ def count_tokens(
     return with_text_results(docs, text_col, measure, "n_bytes long, n_tokens long", batch_bytes)
 
 
+def _segment_bounds(data: np.ndarray, offsets: np.ndarray, cuts: bytes) -> tuple[np.ndarray, ...]:
+    """The offsets of the segments in ``data``, and those of the texts among the segments."""
+    bounds, counts = [], [np.empty(0, np.int64)]
+    for texts in budgeted_slices(np.diff(offsets), TEXT_BATCH_BYTES):
+        own = offsets[texts.start : texts.stop + 1]
+        inner = own[0] + _safe_boundaries(data[own[0] : own[-1]], own - own[0], cuts)
+        places = np.searchsorted(inner, own)
+        bounds.append(np.insert(inner, places[:-1], own[:-1]))
+        counts.append(np.diff(places) + 1)
+    return np.concatenate([*bounds, offsets[-1:]]), offsets_of(np.concatenate(counts))
+
+
 def _safe_boundaries(data: np.ndarray, offsets: np.ndarray, cuts: bytes) -> np.ndarray:
     """Where white space follows a visible character, or punctuation follows an ASCII letter."""
     wanted = byte_class(cuts)[data]
