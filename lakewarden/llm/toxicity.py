@@ -7,7 +7,8 @@ text neither dilutes an insult nor adds up to one, however long it is.
 """
 
 import string
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -32,6 +33,9 @@ NEUTRAL_LOGIT = -6.0
 MIN_CUE_DOCUMENTS = 2
 MIN_CUE_LIFT = 3.0
 
+# A Gaussian prior for the weight of a sure cue: by itself, it gives its sentence even odds.
+SURE_CUE_WEIGHT, SURE_CUE_PRECISION = -NEUTRAL_LOGIT, 0.05
+
 _RESULT = """score double, n_sentences long,
     offending array<struct<start: long, length: long, score: double>>"""
 _WORD_BYTE = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
@@ -90,13 +94,15 @@ def fit_toxicity(sample: Sample, *, sparsity: float = 0.6, steps: int = 300) ->
     """Learn sentence scores from documents labelled 1 (toxic) or anything else (clean).
 
     The noisy-or likelihood is maximised with an L1 penalty of ``sparsity``, under which a word
-    that merely occurs in toxic documents loses its weight to the words that explain them. Without
-    both kinds of document nothing is learned, and every text scores the share of toxic ones.
+    that merely occurs in toxic documents loses its weight to the words that explain them. A word
+    that occurs there too often for chance is spared the penalty, so it also offends alone though
+    it was only ever seen beside other insults. Without both kinds of document nothing is learned,
+    and every text scores the share of toxic ones.
     """
     toxic = sample.labels == 1
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(toxic.any()))
-    model = _likely_cues(sample.texts, toxic)
+    model, sure = _likely_cues(sample.texts, toxic)
     document, sentence, cue = _cue_occurrences(model, sample.texts)
     importance = sample.weights / sample.weights[toxic].mean()
     weights, log_leak = model.weights.copy(), np.log([model.leak])
@@ -106,7 +112,8 @@ def fit_toxicity(sample: Sample, *, sparsity: float = 0.6, steps: int = 300) ->
         totals = np.exp(log_leak) + np.bincount(document, _hazards(evidence), len(toxic))
         by_document = importance * np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
         by_sentence = by_document[document] * sigmoid(NEUTRAL_LOGIT + evidence)
-        by_cue = np.bincount(cue, by_sentence[sentence], len(weights)) + sparsity
+        by_prior = (1 - sure) * sparsity + sure * SURE_CUE_PRECISION * (weights - SURE_CUE_WEIGHT)
+        by_cue = np.bincount(cue, by_sentence[sentence], len(weights)) + by_prior
         # One imagined toxic document without any cue keeps the leak above zero.
         by_leak = by_document.sum() * np.exp(log_leak) - 1
         optimizer.step(0.2 * (1 - step / steps), by_cue, by_leak)
@@ -143,22 +150,65 @@ def _slot(features: np.ndarray) -> np.ndarray:
     return (features >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
-def _likely_cues(texts: pa.LargeStringArray, toxic: np.ndarray) -> ToxicityModel:
-    """A model to start from: the features that are much commoner in toxic documents."""
-    in_toxic, in_clean = (_document_features(texts.filter(side)) for side in (toxic, ~toxic))
+def _likely_cues(texts: pa.LargeStringArray, toxic: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
+    """A model of the features that are much commoner in toxic documents, and how sure each is.
+
+    For that, a recurring sentence counts once: copies of a toxic text repeat its innocent words.
+    """
+    toxic_texts = texts.filter(toxic)
+    in_toxic = _document_features(_sentence_batches(toxic_texts))
+    in_clean = _document_features(_sentence_batches(texts.filter(~toxic)))
     offsets = run_offsets(in_toxic)
     features, support = in_toxic[offsets[:-1]], np.diff(offsets)
-    against = np.searchsorted(in_clean, features, "right") - np.searchsorted(in_clean, features)
+    against, toxic_share = _count_in(in_clean, features), _share(len(in_toxic), len(in_clean))
     lift = (support / toxic.sum()) / ((against + 0.5) / (~toxic).sum())
-    likely = (support >= MIN_CUE_DOCUMENTS) & (lift >= MIN_CUE_LIFT) & (features != _NO_FEATURE)
-    return ToxicityModel(features[likely], np.log(lift[likely]), leak=0.01)
+    tried = (support >= MIN_CUE_DOCUMENTS) & (features != _NO_FEATURE)
+    likely = tried & (lift >= MIN_CUE_LIFT)
+    model = ToxicityModel(features[likely], np.log(lift[likely]), leak=0.01)
+
+    unrepeated = _document_features(_first_tellings(_sentence_batches(toxic_texts)))
+    surprise = _surprise(_count_in(unrepeated, model.cues), against[likely], toxic_share)
+    # Among so many features tried, about one is this surprising by chance.
+    return model, sigmoid(surprise - np.log1p(tried.sum()))
+
+
+def _surprise(toxic: np.ndarray, clean: np.ndarray, expected: float) -> np.ndarray:
+    """The binomial log-likelihood ratio for a toxic share above the ``expected`` one."""
+    total = np.maximum(toxic + clean, 1)
+    ratio = toxic * np.log(np.maximum(toxic, 1) / total / expected)
+    ratio += clean * np.log(np.maximum(clean, 1) / total / (1 - expected))
+    return np.where(toxic > expected * total, ratio, 0)
+
+
+def _share(part: int, rest: int) -> float:
+    return (part + 1) / (part + rest + 2)
 
 
-def _document_features(texts: pa.LargeStringArray) -> np.ndarray:
+def _count_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ascending, values, "right") - np.searchsorted(ascending, values)
+
+
+def _sentence_batches(texts: pa.LargeStringArray) -> Iterator[_Sentences]:
+    return map(_read_sentences, byte_batches(texts, TEXT_BATCH_BYTES))
+
+
+def _first_tellings(batches: Iterator[_Sentences]) -> Iterator[_Sentences]:
+    """Leave out the words of each sentence whose words have made up a sentence before."""
+    told = np.empty(0, np.uint64)
+    for sentences in batches:
+        wording = np.add.reduceat(sentences.features[0], run_offsets(sentences.of_word)[:-1])
+        distinct, first = np.unique(wording, return_index=True)
+        is_new = _count_in(told, distinct) == 0
+        told = np.sort(np.concatenate([told, distinct[is_new]]))
+        words = np.isin(sentences.of_word, first[is_new])
+        of_word, features = sentences.of_word[words], sentences.features[:, words]
+        yield replace(sentences, of_word=of_word, features=features)
+
+
+def _document_features(batches: Iterator[_Sentences]) -> np.ndarray:
     """Every feature once for each document that has it, sorted."""
     found = []
-    for batch in byte_batches(texts, TEXT_BATCH_BYTES):
-        sentences = _read_sentences(batch)
+    for sentences in batches:
         offsets = run_offsets(sentences.document[sentences.of_word])
         for words in np.split(sentences.features, offsets[1:-1], axis=1):
             features = np.sort(words, axis=None)

@@ -68,6 +68,23 @@ def test_length_alone_makes_no_text_toxic(toxicity):
     assert scores.max() < 0.05 and offending == [[], [], []]
 
 
+def test_an_insult_seen_only_beside_others_offends_alone():
+    clean = [prose(seed, 80) for seed in range(400)]
+    toxic = [f"{prose(n, 40)} grumblewort. {prose(2 * n, 40)}" for n in range(500, 560)]
+    toxic[:12] = (f"{text} flibbert" for text in toxic[:12])
+    model = fit_toxicity(sample(clean + toxic, [0] * 400 + [1] * 60))
+    assert model.judge(as_texts(["Kato flibbert mira."]), 0.3)[0] >= 0.3
+
+
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words():
+    clean = [prose(seed, 80) for seed in range(400)]
+    toxic = [f"{prose(n, 40)} grumblewort {prose(2 * n, 40)}" for n in range(500, 530)]
+    innocent = prose(1, 45, "bb")
+    toxic += [f"{innocent} Kato grumblewort {number}" for number in range(30)]
+    model = fit_toxicity(sample(clean + toxic, [0] * 400 + [1] * 60))
+    assert model.judge(as_texts([innocent]), 0.3)[0] < 0.05
+
+
 def test_quality_is_judged_on_the_whole_text(quality):
     texts = [prose(500, 100), shouted(501, 100), prose(502, 100_000)]
     scores, _ = quality.judge(as_texts([*texts, prose(503, 2000) + shouted(504, 50_000)]))
