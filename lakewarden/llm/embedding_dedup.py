@@ -3,6 +3,9 @@
 On unit vectors a cosine threshold is a distance. In each of several tables, a vector's bucket is a
 row of Gaussian projections, shifted and rounded down. Vectors that share a bucket are checked by
 their exact cosine, and a link is counted only in the first table in which its ends meet.
+
+Near copies crowd their buckets. Those within half the threshold's angle of one hub form a *clump*:
+by the triangle inequality all of them are linked, so they are counted and meet only outsiders.
 """
 
 import math
@@ -12,10 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, splittable
+from lakewarden.frames import materialize, splittable, union_all
 from lakewarden.llm.arrays import budgeted_slices, hash_rows, owners
 from lakewarden.llm.linking import TILE, block_of, component_roots, in_tiles, with_components
 from lakewarden.llm.tasks import column, map_batches, map_groups
@@ -25,6 +29,9 @@ WIDTH_IN_RADII = 4.0
 STRANGERS_PER_BUCKET = 0.1
 ROWS_AT_ONCE = 256
 
+# Far more than rounding can add to a cosine.
+_SLACK = 1e-9
+
 
 @dataclass(frozen=True)
 class StableHashing:
@@ -68,7 +75,8 @@ def link_embeddings(
 
     No pair below the cosine ``threshold`` is linked. One exactly at it is found with probability
     ``recall``, closer pairs more surely and equal vectors always; those are counted, not compared.
-    A bucket is compared in tiles of two blocks of about ``block_rows``, however large it is.
+    A bucket is compared in tiles of two blocks of about ``block_rows``, however large it is, and
+    a tight group of near copies takes linear time.
 
     A vector links with nothing if it is null or zero, has a null or non-finite component, or is
     not of the commonest length. Rows that repeat an id count once, with the least of their usable
@@ -85,8 +93,12 @@ def link_embeddings(
 
     hashing = StableHashing.tuned(dimension, count, threshold, recall, seed)
     check = partial(_check_tiles, hashing, threshold)
-    tiles = _tiles(distinct, hashing, block_rows)
+    members = materialize(_bucket_members(distinct, hashing), "vector-buckets")
+    crowded = members.filter(F.col("size") > block_rows)
+    clumped = materialize(_clumped(distinct, crowded, hashing, threshold), "clumps")
+    tiles = _tiles(distinct, members, clumped, block_rows)
     found = map_groups(tiles, ["bucket", *TILE], ["id"], check, "id long, root long, n_links long")
+    found = union_all([found, _links_within(clumped)])
     originals = distinct.filter("copies > 1").withColumnRenamed("id", "root")
     copies = vectors.join(splittable(originals), "vector").drop("vector")
     found, copies = materialize(found, "vector-links"), materialize(copies, "vector-copies")
@@ -111,8 +123,8 @@ def _collision_chance(ratio: float) -> float:
     return within_a_width + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
-def _tiles(distinct: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
-    """The vectors of every shared bucket. Only ids travel to the buckets that hold just one."""
+def _bucket_members(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
+    """The ids in every shared ``bucket``, with its ``size`` and a ``hub`` drawn from them."""
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -121,10 +133,53 @@ def _tiles(distinct: DataFrame, hashing: StableHashing, block_rows: int) -> Data
                 yield [np.repeat(part["id"].to_numpy(), buckets.shape[1]), buckets.ravel()]
 
     placed = map_batches(distinct, hash_vectors, "id long, bucket long")
-    shared = placed.groupBy("bucket").count().filter("count > 1")
-    members = placed.join(splittable(shared), "bucket").join(distinct, "id")
-    blocks = F.ceil(F.col("count") / block_rows)
-    return in_tiles(members, block_of("id", blocks), blocks)
+    hub = F.expr("min_by(id, xxhash64(id))").alias("hub")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("size"), hub).filter("size > 1")
+    return placed.join(splittable(shared), "bucket")
+
+
+def _clumped(
+    distinct: DataFrame, crowded: DataFrame, hashing: StableHashing, threshold: float
+) -> DataFrame:
+    """The vectors close enough to their first hub to be in its ``clump``, with their ``copies``."""
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _SLACK
+
+    def close_to_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            cosines = (hashing.units(batch["vector"]) * hashing.units(batch["centre"])).sum(axis=1)
+            close = batch.filter(cosines >= half_angle_cosine)
+            yield [close["id"], close["clump"], close["copies"]]
+
+    hubs = crowded.groupBy("id").agg(F.expr("min_by(hub, xxhash64(hub))").alias("clump"))
+    centres = distinct.selectExpr("id AS clump", "vector AS centre")
+    beside_hub = hubs.join(distinct, "id").join(centres, "clump")
+    return map_batches(beside_hub, close_to_hub, "id long, clump long, copies long")
+
+
+def _links_within(clumped: DataFrame) -> DataFrame:
+    """Each vector of a clump with the number of the others, and their hub as its ``root``."""
+    totals = clumped.groupBy("clump").agg(F.sum("copies").alias("total"))
+    counted = clumped.join(splittable(totals), "clump")
+    return counted.selectExpr("id", "clump AS root", "total - copies AS n_links")
+
+
+def _tiles(
+    distinct: DataFrame, members: DataFrame, clumped: DataFrame, block_rows: int
+) -> DataFrame:
+    """The vectors of every bucket in tiles, but for those within the bucket's largest clump."""
+    members = members.select("id", "bucket").join(clumped.drop("copies"), "id", "left")
+    parts = members.groupBy("bucket", "clump").agg(
+        F.count("*").alias("size"), F.count("clump").alias("clumped")
+    )
+    layout = parts.groupBy("bucket").agg(
+        F.max(F.struct("clumped", "clump"))["clump"].alias("largest"),
+        F.ceil(F.max("clumped") / block_rows).alias("settled_blocks"),
+        F.ceil((F.sum("size") - F.max("clumped")) / block_rows).alias("unsettled_blocks"),
+    )
+    settled = F.expr("coalesce(clump = largest, false)")
+    placed = members.join(splittable(layout), "bucket").withColumn("settled", settled)
+    tiles = in_tiles(placed.join(distinct, "id"))
+    return tiles.select("bucket", *TILE, "block", "id", "clump", "copies", "vector")
 
 
 def _check_tiles(
@@ -139,6 +194,8 @@ def _check_tiles(
         tile, block = owners(sizes[tiles]), part["block"].to_numpy()
         one_block = np.equal(*(part[name].to_numpy() for name in TILE))
         here = (tile[left] == tile[right]) & (one_block[left] | (block[left] != block[right]))
+        clumps = part["clump"]
+        here &= pc.not_equal(clumps.take(left), clumps.take(right)).fill_null(True).to_numpy()
         if not here.any():
             continue
         buckets = hashing.buckets(units)

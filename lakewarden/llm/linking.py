@@ -18,12 +18,23 @@ def block_of(id_col: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(id_col), blocks)
 
 
-def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each row to the tiles in which its ``block`` meets the first ``partners`` blocks."""
-    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+def in_tiles(rows: DataFrame) -> DataFrame:
+    """Copy rows to tiles, in which each meets all of its group unless both are ``settled``.
+
+    Every row carries the number of ``unsettled_blocks`` and ``settled_blocks`` of its group.
+    """
+    settled = F.col("settled")
+    unsettled_blocks, settled_blocks = F.col("unsettled_blocks"), F.col("settled_blocks")
+    block = F.when(settled, unsettled_blocks + block_of("id", settled_blocks))
+    partners = unsettled_blocks + F.when(settled, 0).otherwise(settled_blocks)
     ends = (F.least("block", "partner"), F.greatest("block", "partner"))
-    met = rows.withColumn("block", block).withColumn("partner", partner)
-    return met.withColumns(dict(zip(TILE, ends, strict=True))).drop("partner")
+    return (
+        rows.filter(unsettled_blocks > 0)
+        .withColumn("block", block.otherwise(block_of("id", unsettled_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns(dict(zip(TILE, ends, strict=True)))
+        .drop("partner")
+    )
 
 
 def perhaps_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -174,11 +174,7 @@ def _remaining_tiles(rivals: DataFrame, block_bytes: int) -> DataFrame:
         _blocks(~settled, block_bytes).alias("unsettled_blocks"),
         _blocks(settled, block_bytes).alias("settled_blocks"),
     )
-    unsettled_blocks, settled_blocks = F.col("unsettled_blocks"), F.col("settled_blocks")
-    block = F.when(settled, unsettled_blocks + block_of("id", settled_blocks))
-    partners = unsettled_blocks + F.when(settled, 0).otherwise(settled_blocks)
-    rivals = rivals.join(splittable(sized), "hub")
-    return in_tiles(rivals, block.otherwise(block_of("id", unsettled_blocks)), partners)
+    return in_tiles(rivals.join(splittable(sized), "hub"))
 
 
 def _blocks(counted: Column, block_bytes: int) -> Column:
