@@ -54,7 +54,8 @@ def nearest_neighbours(
     neighbour is found with probability ``confidence`` or more. ``score`` is the exact product in
     double precision, and ties go to the smaller id. A query never finds its own id, and finds all
     other rows if there are no more than ``k``. A task holds about ``cell_rows`` vectors and
-    ``query_block_rows`` queries, however many fall into one cell.
+    ``query_block_rows`` queries, however many fall into one cell. Equal vectors tie for every
+    query, so their ``k + 1`` least ids stand for them all without changing any result.
 
     A vector takes no part if it is null or zero, has a null or non-finite component, lacks an id
     or is not of the rows' commonest length. Of rows that repeat an id, the least usable vector
@@ -62,7 +63,7 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k is at least 1, and confidence lies strictly between 0 and 1")
-    vectors = materialize(usable_vectors(rows, id_col, vector_col), "vectors")
+    vectors = materialize(_least_copies(usable_vectors(rows, id_col, vector_col), k + 1), "vectors")
     dimension, count = commonest_dimension(vectors)
     vectors = vectors.filter(F.size("vector") == dimension)
     asked = usable_vectors(queries, id_col, vector_col).filter(F.size("vector") == dimension)
@@ -212,6 +213,12 @@ def _visit(
     return tiles.applyInArrow(lambda rows, queries: search.search_tile(rows, queries), _FOUND)
 
 
+def _least_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """So many least ids of each vector. Spark thins a large group before it shuffles the rows."""
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return vectors.withColumn("copy", copy).filter(F.col("copy") <= copies).drop("copy")
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= k)

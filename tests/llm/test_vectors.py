@@ -59,6 +59,22 @@ def test_links_equal_those_of_comparing_all_pairs(spark, block_rows):
     )
 
 
+def test_a_crowd_of_near_copies_keeps_every_link_with_its_fringe(spark):
+    random = np.random.default_rng(5)
+    noise = np.r_[np.full(3000, 0.01), random.uniform(0.05, 0.5, 60)][:, None]
+    vectors = random.normal(size=16) + noise * random.normal(size=(3060, 16))
+    vectors = np.vstack([vectors, vectors[[7, 7, 3030]], random.normal(size=(100, 16))])
+    linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    least = np.arange(len(vectors))
+    while ((lower := np.where(linked, least, len(least)).min(axis=1)) < least).any():
+        least = lower
+    found = link_embeddings(embeddings(spark, enumerate(vectors)), recall=1 - 1e-6, block_rows=64)
+    assert bag(found) == bag(
+        (number, linked[number].sum() - 1, root, number == root)
+        for number, root in enumerate(least.tolist())
+    )
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(UNUSABLE * 2), (20, [1e200, 1e200]), (21, [1e-200, 1e-200])]
     rows += [(22, [2, 2]), (22, [2, 2]), (22, None), (23, [-1, -1]), (None, [1, 1])]
@@ -95,6 +111,16 @@ def test_search_over_many_cells_finds_the_largest_products(spark):
     assert_good_search(found, vectors, range(0, 1500, 10), 10)
 
 
+def test_countless_copies_tie_in_the_order_of_their_ids(spark):
+    rows = spark.range(60_000).selectExpr("id AS vec_id", "array(1D, 2D) AS embedding")
+    found = nearest_neighbours(rows, rows.filter("vec_id % 20 = 1"), 3)
+    assert bag(found) == bag(
+        (query, rank, number, 5.0)
+        for query in range(1, 60_000, 20)
+        for rank, number in enumerate([0, 2, 3] if query == 1 else [0, 1, 2], 1)
+    )
+
+
 def test_odd_vectors_take_no_part_in_a_search(spark):
     rows = [*enumerate(UNUSABLE), (10, [1, 0]), (11, [2, 5]), (12, [2, 5]), (12, [2, 5])]
     table = embeddings(spark, [*rows, (13, [-3, 0]), (None, [9, 9])]).withColumn("score", F.lit(0))
