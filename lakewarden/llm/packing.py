@@ -7,7 +7,7 @@ the next seed, so only the last sequence of a shard has any padding.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, count, pairwise
+from itertools import batched, count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +51,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_bytes: int = 24 << 20,
+    max_tasks: int = 100_000,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids`` and the ``pieces`` in it.
 
@@ -58,6 +59,7 @@ def pack_documents(
     holds little-endian unsigned 32-bit numbers, padded with ``pad_id`` to ``max_tokens`` unless
     ``n_tokens`` is a power of two. Sequence ids are unique but not consecutive, and reruns agree.
     Texts are shuffled once, to shards of about ``shard_bytes``, within which neighbours are sought.
+    If there are more shards than ``max_tasks``, a task packs several in turn, to the same result.
 
     A null or empty text is just ``end_id``, and a long one runs over as many sequences as it needs.
     Rows that repeat an id are all packed, numbered by ``copy``; equal ones share a sequence only if
@@ -71,7 +73,7 @@ def pack_documents(
     shards = (texts.agg(F.sum(load)).first()[0] or 0) // shard_bytes + 1
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     copy = F.row_number().over(Window.partitionBy("shard", "id").orderBy("text")) - 1
-    dealt = texts.withColumn("shard", shard).repartitionById(shards, "shard")
+    dealt = texts.withColumn("shard", shard).repartitionById(min(shards, max_tasks), "shard")
     in_order = dealt.withColumn("copy", copy).sortWithinPartitions("shard", "id", "text")
     packer = _Packer(tokenizer, end_id, pad_id, max_tokens, 2 * shard_bytes)
     return map_batches(in_order, packer.pack, _SEQUENCE)
@@ -127,18 +129,18 @@ class _Packer:
     max_load: int
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        numbers = count()
-        for shard in self._bounded_tables(batches):
-            first_id = shard["shard"][0].as_py() << 32
-            rows = ((first_id + next(numbers), *sequence) for sequence in self._sequences(shard))
-            for part in batched(rows, _SEQUENCES_AT_ONCE):
-                yield list(zip(*part, strict=True))
-            pa.default_memory_pool().release_unused()
+        for shard, of_shard in groupby(_cut_at_shards(batches), lambda b: b["shard"][0].as_py()):
+            numbers = count(shard << 32)
+            for table in self._bounded_tables(of_shard):
+                rows = ((next(numbers), *sequence) for sequence in self._sequences(table))
+                for part in batched(rows, _SEQUENCES_AT_ONCE):
+                    yield list(zip(*part, strict=True))
+                pa.default_memory_pool().release_unused()
 
     def _bounded_tables(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """The shard at once, or in parts if the repeats of one id have made it too large."""
         held, load = [], 0
-        for batch in filter(len, batches):
+        for batch in batches:
             held.append(batch)
             load += batch.nbytes + ROW_LOAD * len(batch)
             if load > self.max_load:
@@ -167,6 +169,12 @@ class _Packer:
             yield offset, (ids[:offset] if offset.bit_count() == 1 else ids).tobytes(), placed
 
 
+def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in pairwise(run_offsets(batch["shard"].to_numpy())):
+            yield batch[start:stop]
+
+
 def _terms(segments: Segments) -> Iterator[np.ndarray]:
     """The words of each text as term numbers, from the segments that were cut for the tokenizer."""
     words = pc.utf8_lower(pc.ascii_trim(segments.distinct, _AROUND_WORDS))
