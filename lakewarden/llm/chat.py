@@ -15,10 +15,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewarden.frames import broadcast_if_small, materialize
+from lakewarden.frames import broadcast_if_small, materialize, union_all
 from lakewarden.llm.arrays import as_texts
 from lakewarden.llm.tasks import map_batches, map_groups
 from lakewarden.llm.tokens import Tokenizer
@@ -36,6 +36,7 @@ _DIGEST = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, l
 _TO_ESCAPE = re.compile(r"<(?=\\*\|)")
 _ESCAPED = re.compile(r"<\\(?=\\*\|)")
 _ROWS_AT_ONCE = 1024
+_RANGE_KEY_CHARS = 64
 
 
 def escape(text: str) -> str:
@@ -70,8 +71,9 @@ def format_conversations(
     limited by ``history_turns`` and ``history_tokens``, and gives way to the first new turn. No
     turn is ever cut: one that does not fit beside the system turn gets a window over the budget.
 
-    A conversation of more than ``section_turns`` rows is cut into equal ranges of turn numbers,
-    which different tasks format. Each section starts from the system turn, without history.
+    A conversation of more than ``section_turns`` rows is ``split`` into sections of so many,
+    whatever their turn numbers, which different tasks format. Each section starts from the system
+    turn, without history.
 
     A null role or text is empty. Rows without a turn number come last, equal numbers go by role
     and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are left out. Other
@@ -85,16 +87,28 @@ def format_conversations(
     ).filter("conv_id IS NOT NULL")
     formatter = _Formatter(tokenizer, max_tokens, history_turns, history_tokens)
     order = [F.desc("repeated"), F.asc_nulls_last("turn"), "role", "text"]
-    sections = _in_sections(rows, section_turns)
-    return map_groups(sections, ["conv_id", "section"], order, formatter.format, _WINDOW)
 
+    def windows(sections: DataFrame, split: bool) -> DataFrame:
+        formatted = map_groups(sections, ["conv_id", "section"], order, formatter.format, _WINDOW)
+        return formatted.withColumn("split", F.lit(split))
 
-def digest_conversations(windows: DataFrame) -> DataFrame:
+    sized = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / section_turns).alias("sections"))
+    long_ones = broadcast_if_small(materialize(sized.filter("sections > 1"), "long-conversations"))
+    short = rows.join(long_ones, "conv_id", "left_anti")
+    whole = windows(short.selectExpr("*", "0L AS section", "false AS repeated"), split=False)
+    sections = _in_sections(rows.join(long_ones, "conv_id"), section_turns)
+    return whole.unionByName(windows(sections, split=True))
+
+
+def digest_conversations(windows: DataFrame, *, as_formatted: bool = False) -> DataFrame:
     """Read windows back into one row per conversation, to prove that formatting lost nothing.
 
     ``turns_sha256`` covers role, line break, text and line break of all ``n_turns``, and
     ``loss_sha256`` the ``loss_chars`` code points under the mask, unescaped. A conversation's
     windows stream through the digests, so its length takes no memory.
+
+    Pass ``as_formatted`` if the windows come straight from `format_conversations`. Only those of
+    split conversations are then shuffled, because the others still lie together and in order.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -102,36 +116,42 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
         found = (_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
         return (list(zip(*part, strict=True)) for part in batched(found, _ROWS_AT_ONCE))
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
-    return map_batches(in_order, digests, _DIGEST)
+    def gathered(apart: DataFrame) -> DataFrame:
+        return apart.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+
+    if not as_formatted:
+        return map_batches(gathered(windows), digests, _DIGEST)
+    in_order = (windows.filter("NOT split"), gathered(windows.filter("split")))
+    return union_all(map_batches(part, digests, _DIGEST) for part in in_order)
 
 
 def _in_sections(rows: DataFrame, section_turns: int) -> DataFrame:
     """Add each row's ``section``, and to every later section a ``repeated`` system turn."""
-    long_ones = (
-        rows.groupBy("conv_id")
-        .agg(
-            F.ceil(F.count("*") / section_turns).alias("sections"),
-            F.min("turn").alias("first"),
-            F.max("turn").alias("last"),
-        )
-        .filter("sections > 1")
-    )
-    long_ones = broadcast_if_small(materialize(long_ones, "long-conversations"))
-    place = "floor((double(turn) - first) / (double(last) - first + 1) * sections)"
-    section = F.expr(f"coalesce(least({place}, sections - 1), 0)").alias("section")
-    placed = rows.join(long_ones, "conv_id", "left").select(*rows.columns, section)
-    openings = (
-        rows.join(long_ones, "conv_id")
-        .filter("turn = first")
-        .groupBy("conv_id", "sections")
-        .agg(F.min(F.struct("turn", "role", "text")).alias("opening"))
-        .filter(F.col("opening.role") == SYSTEM)
-        .selectExpr("conv_id", "opening.*", "explode(sequence(1, sections - 1)) AS section")
-    )
-    return placed.withColumn("repeated", F.lit(False)).unionByName(
-        openings.withColumn("repeated", F.lit(True))
+    placed, turn = _with_places(rows), ("conv_id", "turn", "role", "text")
+    own = placed.selectExpr(*turn, f"place DIV {section_turns} AS section", "false AS repeated")
+    openings = placed.filter((F.col("place") == 0) & (F.col("role") == SYSTEM))
+    later = "explode(sequence(1, sections - 1)) AS section"
+    return own.unionByName(openings.selectExpr(*turn, later, "true AS repeated"))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add each row's ``place`` in its conversation, without bringing one into a single task.
+
+    Rows are sorted and numbered in ranges, and the sizes of the ranges before are added to that.
+    """
+    order = ["conv_id", F.asc_nulls_last("turn"), "role"]
+    # The bounds of the ranges are drawn from a sample of their keys, which whole texts would bloat.
+    ranges = rows.repartitionByRange(*order, F.substring("text", 1, _RANGE_KEY_CHARS))
+    numbers = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = ranges.sortWithinPartitions(*order, "text").withColumns(numbers)
+    numbered = materialize(numbered, "numbered-turns")
+    runs = numbered.groupBy("conv_id", "part").agg(
+        F.count("*").alias("size"), F.max("serial").alias("last")
     )
+    so_far = F.sum("size").over(Window.partitionBy("conv_id").orderBy("part"))
+    shifts = runs.select("conv_id", "part", (so_far - 1 - F.col("last")).alias("shift"))
+    shifted = numbered.join(broadcast_if_small(materialize(shifts, "shifts")), ["conv_id", "part"])
+    return shifted.withColumn("place", F.col("serial") + F.col("shift"))
 
 
 @dataclass(frozen=True)

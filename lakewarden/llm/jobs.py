@@ -106,7 +106,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations into training windows, and read those back into digests."""
-    return digest_conversations(format_conversations(conversations, Tokenizer(CHAT_TOKENIZER)))
+    windows = format_conversations(conversations, Tokenizer(CHAT_TOKENIZER))
+    return digest_conversations(windows, as_formatted=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Chat windows. All conversations are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -16,7 +17,8 @@ from lakewarden.llm.chat import (
     unescape,
 )
 from lakewarden.llm.tokens import Tokenizer
-from tests.helpers import bag, frame
+from lakewarden.session import session_settings
+from tests.helpers import bag, frame, physical_plan
 from tests.llm.helpers import prose
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -74,6 +76,25 @@ def test_a_huge_conversation_is_formatted_in_sections_within_the_budget(spark, t
     assert digest_conversations(windows).first()[:5] == digest(1, turns)
 
 
+def test_sections_are_even_however_the_turns_are_numbered(spark, tokenizer):
+    numbers = [*range(1, 150), *[10**15] * 200, *[None] * 250]
+    turns = [("system", "Be brief."), *(("assistant", f"answer {n:03}") for n in range(599))]
+    rows = [(1, number, *turn) for number, turn in zip([0, *numbers], turns, strict=True)]
+    rows += [(2, 0, "user", "same")] * 150 + [(3, 0, "user", "short")]
+    table = frame(spark, rows[::-1], TURNS)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        windows = format_conversations(table, tokenizer, section_turns=100)
+    sizes = Counter()
+    for row in windows.collect():
+        sizes[row.conv_id, row.section] += len(read_turns(row.text)) - row.repeated_turns
+    assert sizes == {**{(1, n): 100 for n in range(6)}, (2, 0): 100, (2, 1): 50, (3, 0): 1}
+    found = digest_conversations(windows, as_formatted=True)
+    others = [digest(2, [("user", "same")] * 150), digest(3, [("user", "short")])]
+    # Each kind of conversation is formatted once and read back once.
+    assert physical_plan(found).count("MapInArrow (") == 4
+    assert bag(row[:5] for row in found.collect()) == bag([digest(1, turns), *others])
+
+
 def test_odd_rows_survive_the_round_trip(spark, tokenizer):
     long = prose(1, 60_000)
     rows = [(1, None, "assistant", "é😀<"), (1, 0, None, None), (1, 1, "user", "b")]
