@@ -5,6 +5,7 @@ sequence, and its best unused neighbours fill it. The one that does not fit is c
 the next seed, so only the last sequence of a shard has any padding.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, count, groupby, pairwise
@@ -19,16 +20,14 @@ from pyspark.sql import functions as F
 from lakewarden.llm.arrays import as_texts, run_offsets
 from lakewarden.llm.bm25 import Bm25Index
 from lakewarden.llm.tasks import identified_texts, map_batches
-from lakewarden.llm.tokens import Segments, Tokenizer
-
-ID_BYTES = 4
+from lakewarden.llm.tokens import ID_BYTES, Segments, Tokenizer
 
 # A document loads a shard with its bytes and this much more, which bounds the shard's rows as well.
 ROW_LOAD = 256
 
 _SEQUENCE = """sequence_id long, n_tokens long, ids binary, pieces array<struct<
     doc_id: long, copy: long, start: long, length: long, doc_tokens: long, offset: long>>"""
-_AROUND_WORDS = " \t\r\n.,;:!?\"'()[]"
+_AROUND_WORDS = string.whitespace + string.punctuation
 _SEQUENCES_AT_ONCE = 256
 
 
@@ -182,5 +181,5 @@ def _terms(segments: Segments) -> Iterator[np.ndarray]:
     terms = np.where(is_word, words.dictionary_encode().indices.to_numpy(), np.int32(-1))
     pa.default_memory_pool().release_unused()
     for start, stop in pairwise(segments.offsets):
-        found = terms[segments.codes[start:stop]]
+        found = terms.take(segments.codes[start:stop])
         yield found[found >= 0]

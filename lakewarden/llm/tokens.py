@@ -33,19 +33,21 @@ from lakewarden.llm.arrays import (
 )
 from lakewarden.llm.tasks import TEXT_BATCH_BYTES, with_text_results
 
+ID_BYTES = 4
 COUNT_BATCH_BYTES = 16 << 20
 LIBRARY_BATCH_BYTES = 16 << 10
 SEGMENTS_AT_ONCE = 1 << 16
 
 # The bytes before which a text may be cut, from the finest choice to none at all.
-CUT_CHOICES = (b" \n.,;:!?", b" ", b"")
+CUT_CHOICES = (b' \n.,;:!?"#$%&()*+-/=@[]{}', b" \n.,;:!?", b" ", b"")
 
 # Latin, Greek and Cyrillic letters, none of which combines with its neighbour.
 _ALPHABETS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _PROBE = (
     " Two  spaces,   three\tand a tab.\nIt's 12,345.67 (or so)!!\n\n  Indented: a.b, c;d? 'Yes'."
     "\r\nGröße été año. Привет, мир! 你好 世界。 e\u0301 \u0301 a\xa0 \xa0b \u2581 x, of the end "
-    "camelCaseWords iPhone HTMLParser ΟΔΟΣ "
+    "camelCaseWords iPhone HTMLParser ΟΔΟΣ well-known and/or C# C++ US$ R&D me@home **bold** "
+    'f(x) a[i]={b} x=y%z "said" '
 )
 _LETTER = byte_class(string.ascii_letters.encode())
 _BLANK = byte_class(b" \n")
@@ -80,17 +82,21 @@ class Segments:
 
 @dataclass(frozen=True)
 class EncodedTexts:
-    """The ids of many texts, held once per distinct segment."""
+    """The ids of many texts, held once per distinct segment.
+
+    A segment's ids are one string of bytes, which Arrow copies much faster than a list of numbers.
+    """
 
     segments: Segments
-    ids: pa.LargeListArray
+    ids: pa.LargeBinaryArray
 
     def counts(self) -> np.ndarray:
-        return self.segments.totals(self.ids.value_lengths().to_numpy().astype(np.int32))
+        lengths = pc.binary_length(self.ids).to_numpy() // ID_BYTES
+        return self.segments.totals(lengths.astype(np.int32))
 
     def ids_of(self, text: int) -> np.ndarray:
         codes = self.segments.codes[slice(*self.segments.offsets[text : text + 2])]
-        return self.ids.take(codes).values.to_numpy()
+        return text_bytes(self.ids.take(codes))[0].view(np.uint32)
 
 
 class Tokenizer:
@@ -123,8 +129,10 @@ class Tokenizer:
         for batch in self._encode_segments(segments, shortcuts):
             ids.append(np.fromiter(chain.from_iterable(batch), np.uint32))
             counts.append(np.fromiter(map(len, batch), np.int32))
-        offsets = offsets_of(np.concatenate(counts))
-        return EncodedTexts(segments, pa.LargeListArray.from_arrays(offsets, np.concatenate(ids)))
+        offsets = ID_BYTES * offsets_of(np.concatenate(counts))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(ids))]
+        per_segment = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        return EncodedTexts(segments, per_segment)
 
     def _segments(self, texts: pa.LargeStringArray, cuts: bytes) -> Segments:
         if self._is_sentencepiece:
@@ -184,8 +192,9 @@ class Tokenizer:
 
         inside_words = {letter: pieces(f"a{letter}a") for letter in _ALPHABETS}
         spelling = {letter: word[1:-1] for letter, (word, *cut) in inside_words.items() if not cut}
-        plain = re.compile(f" ?[a{''.join(spelling)}]+")
-        return plain, str.maketrans({**spelling, " ": "".join(pieces(" a"))[:-1]})
+        blanks = " \n" if pieces("\na") == pieces(" a") else " "
+        plain = re.compile(f"[{blanks}]?[a{''.join(spelling)}]+")
+        return plain, str.maketrans(spelling | dict.fromkeys(blanks, "".join(pieces(" a"))[:-1]))
 
     @cached_property
     def _shortcuts(self) -> _Shortcuts:

@@ -1,3 +1,4 @@
+import string
 from functools import cache
 
 import pytest
@@ -33,12 +34,27 @@ def test_cut_texts_have_the_ids_of_whole_ones(library_encoder, name, texts):
 
 @pytest.mark.parametrize("name", FILES)
 def test_every_character_keeps_its_ids_anywhere_in_a_word(library_encoder, name):
-    texts = [f"{c} {c}{c} x{c} {c}y a{c}B{c}." for c in map(chr, range(0x600))]
+    texts = [f"{c} {c}{c} x{c} {c}y\n{c}z a{c}B{c}." for c in map(chr, range(0x600))]
     encoded = loaded(name).encode(as_texts(texts))
     ids = [encoded.ids_of(number).tolist() for number in range(len(texts))]
     assert ids == list(map(library_encoder(name), texts))
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_keep_their_ids_before_any_two_marks(library_encoder, name):
+    marks = [first + second for first in string.punctuation for second in string.punctuation + " s"]
+    texts = [" ".join(f"{word}{mark}the" for mark in marks) for word in ("a", "it", "http", "Z")]
+    encoded = loaded(name).encode(as_texts(texts))
+    ids = [encoded.ids_of(number).tolist() for number in range(len(texts))]
+    assert ids == list(map(library_encoder(name), texts))
+
+
+@pytest.mark.parametrize("name", [name for name in FILES if name.endswith(".json")])
+def test_a_word_is_encoded_once_whatever_mark_follows_it(name):
+    segments = loaded(name).encode(as_texts(['a word) word" word- word* word.'])).segments
+    assert [text for text in segments.distinct.to_pylist() if "word" in text] == [" word", " word."]
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_a_long_text_reaches_the_library_in_short_distinct_segments(name):
     segments = loaded(name).encode(as_texts(["one two three " * 10_000])).segments
