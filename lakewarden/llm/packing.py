@@ -1,43 +1,44 @@
 """Pack documents into training sequences in which they stand next to related ones.
 
-Documents are dealt out to shards of about equal bytes, each with its own BM25 index. A seed opens a
-sequence, and its best unused neighbours fill it. The one that does not fit is cut, and its rest is
-the next seed, so only the last sequence of a shard has any padding.
+A seed opens a sequence, and its best unused neighbours by BM25 in the whole corpus fill it. A
+corpus of one shard is packed in one task. A larger one is encoded and indexed shard by shard, every
+seed searches all shards, and the tokens are then sent to the sequences that were chosen for them.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, count, groupby, pairwise
-from typing import NamedTuple
+from functools import lru_cache
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.llm.arrays import as_texts, run_offsets
+from lakewarden.frames import broadcast_if_small, local_frame, materialize
+from lakewarden.llm.arrays import as_texts, hash_spans, offsets_of, run_offsets, text_bytes
 from lakewarden.llm.bm25 import Bm25Index
+from lakewarden.llm.bm25_shards import POSTINGS, SPARE_MATCHES, ShardedBm25Index, shard_postings
+from lakewarden.llm.filling import MATCHES_AT_ONCE, Piece, fill_sequences
 from lakewarden.llm.tasks import identified_texts, map_batches
-from lakewarden.llm.tokens import ID_BYTES, Segments, Tokenizer
+from lakewarden.llm.tokens import ID_BYTES, EncodedTexts, Segments, Tokenizer
+from lakewarden.storage import scratch_dir
 
 # A document loads a shard with its bytes and this much more, which bounds the shard's rows as well.
 ROW_LOAD = 256
 
 _SEQUENCE = """sequence_id long, n_tokens long, ids binary, pieces array<struct<
     doc_id: long, copy: long, start: long, length: long, doc_tokens: long, offset: long>>"""
+_PART = f"""key long, {POSTINGS}, documents array<struct<
+    doc_id: long, first_copy: long, copies: long, doc_tokens: long, ids: binary>>"""
+_PLACE = "sequence_id long, place int, document long, copy long, start long, length long"
 _AROUND_WORDS = string.whitespace + string.punctuation
 _SEQUENCES_AT_ONCE = 256
-
-
-class Piece(NamedTuple):
-    """The tokens from ``start`` of one ``copy`` of a ``document``."""
-
-    document: int
-    copy: int
-    start: int
-    length: int
+_PLACES_AT_ONCE = 50_000
+_BROADCAST_PLACES = 1_000_000
 
 
 def pack_documents(
@@ -57,8 +58,9 @@ def pack_documents(
     A document is its tokens and then ``end_id``; each of these lies in exactly one piece. ``ids``
     holds little-endian unsigned 32-bit numbers, padded with ``pad_id`` to ``max_tokens`` unless
     ``n_tokens`` is a power of two. Sequence ids are unique but not consecutive, and reruns agree.
-    Texts are shuffled once, to shards of about ``shard_bytes``, within which neighbours are sought.
-    If there are more shards than ``max_tasks``, a task packs several in turn, to the same result.
+    Texts are indexed in shards of about ``shard_bytes``, and neighbours are sought in all of them,
+    so the search grows with the square of the corpus. The calling process holds a few numbers per
+    document. If there are more shards than ``max_tasks``, a task takes several, to the same result.
 
     A null or empty text is just ``end_id``, and a long one runs over as many sequences as it needs.
     Rows that repeat an id are all packed, numbered by ``copy``; equal ones share a sequence only if
@@ -71,11 +73,16 @@ def pack_documents(
     load = F.octet_length("text").cast("long") + ROW_LOAD
     shards = (texts.agg(F.sum(load)).first()[0] or 0) // shard_bytes + 1
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    copy = F.row_number().over(Window.partitionBy("shard", "id").orderBy("text")) - 1
-    dealt = texts.withColumn("shard", shard).repartitionById(min(shards, max_tasks), "shard")
-    in_order = dealt.withColumn("copy", copy).sortWithinPartitions("shard", "id", "text")
+    tasks = min(shards, max_tasks)
+    distinct = _distinct_rows(texts.withColumn("shard", shard).repartitionById(tasks, "shard"))
     packer = _Packer(tokenizer, end_id, pad_id, max_tokens, 2 * shard_bytes)
-    return map_batches(in_order, packer.pack, _SEQUENCE)
+    if shards == 1:
+        return map_batches(distinct, packer.pack, _SEQUENCE)
+    parts = materialize(map_batches(distinct, packer.encode, _PART), "encoded-shards")
+    pieces = _pieces_across_shards(parts, max_tokens, shards, tasks)
+    dealt = pieces.repartitionById(tasks, F.shiftright("sequence_id", 32).cast("int"))
+    in_order = dealt.sortWithinPartitions("sequence_id", "place").drop("place")
+    return map_batches(in_order, packer.assemble, _SEQUENCE)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
@@ -85,38 +92,54 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", pieces).select("piece.*", "sequence_id", "ids")
 
 
-def fill_sequences(
-    index: Bm25Index, lengths: list[int], copies: np.ndarray, max_tokens: int
-) -> Iterator[list[Piece]]:
-    """The pieces of each sequence, for documents of ``lengths`` tokens in so many ``copies``."""
-    left, unused, rest = copies.copy(), copies > 0, None
-
-    def begin(document: int) -> Piece:
-        left[document] -= 1
-        unused[document] = False
-        return Piece(document, copies[document] - left[document] - 1, 0, lengths[document])
-
-    def companions(seed: int | None) -> Iterator[int]:
-        """The seed's neighbours; when they run out, the first unused document and its own."""
-        while left.any():
-            if seed is None:
-                seed = int(np.argmax(unused if unused.any() else left))
-                yield seed
-            yield from index.neighbours(seed, unused)
-            seed = None
-
-    while rest or left.any():
-        pieces, room = [], max_tokens
-        coming = map(begin, companions(rest.document if rest else None))
-        while room and (whole := rest or next(coming, None)):
-            taken = min(whole.length, room)
-            pieces.append(whole._replace(length=taken))
-            room -= taken
-            over = whole._replace(start=whole.start + taken, length=whole.length - taken)
-            rest = over if over.length else None
-        for piece in pieces[:-1] if rest else pieces:
-            unused[piece.document] = left[piece.document] > 0
-        yield pieces
+def _distinct_rows(dealt: DataFrame) -> DataFrame:
+    """Equal rows once, in order, with the number of their first ``copy`` and of ``copies``."""
+    of_id = Window.partitionBy("shard", "id").orderBy("text")
+    copy, before = F.row_number().over(of_id) - 1, F.rank().over(of_id) - 1
+    numbers = {"copy": copy, "before": before, "copies": F.count("*").over(of_id) - before}
+    firsts = dealt.withColumns(numbers).filter("copy = before").drop("before")
+    return firsts.sortWithinPartitions("shard", "id", "text")
+
+
+def _pieces_across_shards(parts: DataFrame, max_tokens: int, shards: int, tasks: int) -> DataFrame:
+    """Every piece with its ids and its ``place`` in a sequence, chosen by searching all parts."""
+    spark = parts.sparkSession
+    sizes = parts.select("key", "documents.doc_tokens", "documents.copies").toArrow().sort_by("key")
+    lengths, copies = (pc.list_flatten(sizes[name]).to_numpy() for name in ("doc_tokens", "copies"))
+    firsts = offsets_of(pc.list_value_length(sizes["copies"]).to_numpy()).tolist()
+    keys = enumerate(sizes["key"].to_pylist())
+    layout = ({"key": key, "part": part, "first": firsts[part]} for part, key in keys)
+    layout = local_frame(spark, layout, "key long, part int, first long")
+    parts = parts.join(F.broadcast(layout), "key")
+
+    index = ShardedBm25Index(parts, tasks)
+    max_seeds = max(MATCHES_AT_ONCE // (SPARE_MATCHES * len(sizes)), 1)
+    filled = fill_sequences(
+        lambda *request: index.search(*request).neighbours, lengths, copies, max_tokens, max_seeds
+    )
+    places = _stored_places(spark, filled, int(lengths @ copies) // (max_tokens * shards) + 1)
+
+    listed = parts.selectExpr("first", "posexplode(documents)")
+    documents = listed.selectExpr("first + pos AS document", "col.*")
+    placed = documents.join(broadcast_if_small(places, _BROADCAST_PLACES), "document")
+    width = "(octet_length(ids) DIV doc_tokens)"
+    ids = f"substring(ids, {width} * start + 1, {width} * length) AS ids"
+    piece = ("doc_id", "first_copy + copy AS copy", "start", "length", "doc_tokens", ids)
+    return placed.selectExpr("sequence_id", "place", *piece)
+
+
+def _stored_places(spark: SparkSession, filled: Iterable[list[Piece]], per_shard: int) -> DataFrame:
+    """Write down where the pieces lie as they are chosen, ``per_shard`` sequences to a shard."""
+    path = scratch_dir(spark, "piece-places")
+    rows = (
+        {"sequence_id": (number // per_shard << 32) + number % per_shard, "place": place}
+        | piece._asdict()
+        for number, pieces in enumerate(filled)
+        for place, piece in enumerate(pieces)
+    )
+    for chunk in batched(rows, _PLACES_AT_ONCE):
+        local_frame(spark, chunk, _PLACE).write.mode("append").parquet(path)
+    return spark.read.schema(_PLACE).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -128,14 +151,22 @@ class _Packer:
     max_load: int
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        """The sequences of a corpus that is one shard."""
+        if held := list(filter(len, batches)):
+            yield from self._sequences(self._pieces(pa.Table.from_batches(held)))
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        """One row for each part of a shard, with its postings and its documents' ids."""
         for shard, of_shard in groupby(_cut_at_shards(batches), lambda b: b["shard"][0].as_py()):
-            numbers = count(shard << 32)
-            for table in self._bounded_tables(of_shard):
-                rows = ((next(numbers), *sequence) for sequence in self._sequences(table))
-                for part in batched(rows, _SEQUENCES_AT_ONCE):
-                    yield list(zip(*part, strict=True))
+            for key, table in enumerate(self._bounded_tables(of_shard), shard << 32):
+                yield [[key], *self._encoded_part(table)]
                 pa.default_memory_pool().release_unused()
 
+    def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        """The sequences of pieces that arrive in order."""
+        columns = (batch.to_pydict().values() for batch in batches)
+        return self._sequences(piece for values in columns for piece in zip(*values, strict=True))
+
     def _bounded_tables(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """The shard at once, or in parts if the repeats of one id have made it too large."""
         held, load = [], 0
@@ -148,24 +179,46 @@ class _Packer:
         if held:
             yield pa.Table.from_batches(held)
 
-    def _sequences(self, shard: pa.Table) -> Iterator[tuple]:
-        texts = as_texts(shard["text"])
-        changes = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
-        runs = run_offsets(shard["id"].to_numpy(), np.r_[0, np.cumsum(changes)])
-        doc_ids, first_copies = (shard[name].take(runs[:-1]).to_pylist() for name in ("id", "copy"))
-        encoded = self.tokenizer.encode(texts if len(runs) > len(texts) else texts.take(runs[:-1]))
-        lengths = (encoded.counts() + 1).tolist()
-        index = Bm25Index(_terms(encoded.segments))
-        for pieces in fill_sequences(index, lengths, np.diff(runs), self.max_tokens):
-            ids, offset, placed = np.full(self.max_tokens, self.pad_id, "<u4"), 0, []
+    def _encoded_part(self, table: pa.Table) -> list:
+        encoded = self.tokenizer.encode(as_texts(table["text"]))
+        words, terms = _terms(encoded.segments)
+        data, offsets = text_bytes(words)
+        postings = shard_postings(terms, hash_spans(data, offsets[:-1], offsets[1:]).view(np.int64))
+        wide = (self._ids(encoded, document) for document in range(len(table)))
+        # Ids are stored and shuffled in the narrowest type that holds those of their document.
+        ids = [own.astype(np.min_scalar_type(own.max())).tobytes() for own in wide]
+        given = (table[name].combine_chunks() for name in ("id", "copy", "copies"))
+        names = ["doc_id", "first_copy", "copies", "doc_tokens", "ids"]
+        documents = pa.StructArray.from_arrays([*given, encoded.counts() + 1, ids], names)
+        listed = pa.ListArray.from_arrays([0, len(documents)], documents)
+        return [*([value] for value in postings), listed]
+
+    def _pieces(self, corpus: pa.Table) -> Iterator[tuple]:
+        doc_ids, first_copies = corpus["id"].to_pylist(), corpus["copy"].to_pylist()
+        encoded = self.tokenizer.encode(as_texts(corpus["text"]))
+        index = Bm25Index(_terms(encoded.segments)[1])
+        lengths, copies = encoded.counts() + 1, corpus["copies"].to_numpy()
+        ids_of = lru_cache(1)(lambda document: self._ids(encoded, document))
+        filled = fill_sequences(lambda *_: index.neighbours, lengths, copies, self.max_tokens)
+        for number, pieces in enumerate(filled):
             for document, copy, start, length in pieces:
-                if start == 0:
-                    tokens = np.append(encoded.ids_of(document), np.uint32(self.end_id))
-                ids[offset : offset + length] = tokens[start : start + length]
-                source = (doc_ids[document], first_copies[document] + int(copy))
-                placed.append((*source, start, length, lengths[document], offset))
-                offset += length
-            yield offset, (ids[:offset] if offset.bit_count() == 1 else ids).tobytes(), placed
+                source, ids = (doc_ids[document], first_copies[document] + copy), ids_of(document)
+                yield number, *source, start, length, len(ids), ids[start:][:length].tobytes()
+
+    def _ids(self, encoded: EncodedTexts, document: int) -> np.ndarray:
+        return np.append(encoded.ids_of(document), np.uint32(self.end_id))
+
+    def _sequences(self, pieces: Iterable[tuple]) -> Iterator[list]:
+        rows = (self._sequence(*sequence) for sequence in groupby(pieces, itemgetter(0)))
+        return (list(zip(*part, strict=True)) for part in batched(rows, _SEQUENCES_AT_ONCE))
+
+    def _sequence(self, number: int, pieces: Iterable[tuple]) -> tuple:
+        ids, offset, placed = np.full(self.max_tokens, self.pad_id, "<u4"), 0, []
+        for _, doc_id, copy, start, length, doc_tokens, own in pieces:
+            ids[offset : offset + length] = np.frombuffer(own, f"u{len(own) // length}")
+            placed.append((doc_id, copy, start, length, doc_tokens, offset))
+            offset += length
+        return number, offset, (ids[:offset] if offset.bit_count() == 1 else ids).tobytes(), placed
 
 
 def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,12 +227,11 @@ def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch[start:stop]
 
 
-def _terms(segments: Segments) -> Iterator[np.ndarray]:
-    """The words of each text as term numbers, from the segments that were cut for the tokenizer."""
+def _terms(segments: Segments) -> tuple[pa.LargeStringArray, Iterator[np.ndarray]]:
+    """The distinct words, and each text as their numbers, from the tokenizer's segments."""
     words = pc.utf8_lower(pc.ascii_trim(segments.distinct, _AROUND_WORDS))
-    is_word = pc.binary_length(words).to_numpy() > 0
-    terms = np.where(is_word, words.dictionary_encode().indices.to_numpy(), np.int32(-1))
+    is_word, coded = pc.binary_length(words).to_numpy() > 0, words.dictionary_encode()
+    terms = np.where(is_word, coded.indices.to_numpy(), np.int32(-1))
     pa.default_memory_pool().release_unused()
-    for start, stop in pairwise(segments.offsets):
-        found = terms.take(segments.codes[start:stop])
-        yield found[found >= 0]
+    texts = (terms.take(segments.codes[start:stop]) for start, stop in pairwise(segments.offsets))
+    return coded.dictionary, (found[found >= 0] for found in texts)
