@@ -19,11 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, splittable, union_all
+from lakewarden.frames import local_frame, materialize, splittable, union_all
 from lakewarden.llm.arrays import budgeted_slices, hash_rows, owners
 from lakewarden.llm.linking import TILE, block_of, component_roots, in_tiles, with_components
 from lakewarden.llm.tasks import column, map_batches, map_groups
-from lakewarden.llm.vectors import as_matrix, commonest_dimension, unit_rows, usable_vectors
+from lakewarden.llm.vectors import (
+    as_matrix,
+    dimension_counts,
+    of_dimension,
+    unit_rows,
+    usable_vectors,
+)
 
 WIDTH_IN_RADII = 4.0
 STRANGERS_PER_BUCKET = 0.1
@@ -31,6 +37,7 @@ ROWS_AT_ONCE = 256
 
 # Far more than rounding can add to a cosine.
 _SLACK = 1e-9
+_LINKS = "id long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -78,27 +85,23 @@ def link_embeddings(
     A bucket is compared in tiles of two blocks of about ``block_rows``, however large it is, and
     a tight group of near copies takes linear time.
 
-    A vector links with nothing if it is null or zero, has a null or non-finite component, or is
-    not of the commonest length. Rows that repeat an id count once, with the least of their usable
-    vectors, and rows without an id are left out. Other columns are ignored, and an empty table
-    gives no rows.
+    Vectors link with those of their own length. One links with nothing if it is null or zero, or
+    has a null or non-finite component. Rows that repeat an id count once, with the least of their
+    usable vectors, and rows without an id are left out. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall lie strictly between 0 and 1")
     vectors = materialize(usable_vectors(rows, id_col, vector_col), "vectors")
-    dimension, count = commonest_dimension(vectors)
-    vectors = vectors.filter(F.size("vector") == dimension)
     distinct = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct-vectors")
 
-    hashing = StableHashing.tuned(dimension, count, threshold, recall, seed)
-    check = partial(_check_tiles, hashing, threshold)
-    members = materialize(_bucket_members(distinct, hashing), "vector-buckets")
-    crowded = members.filter(F.col("size") > block_rows)
-    clumped = materialize(_clumped(distinct, crowded, hashing, threshold), "clumps")
-    tiles = _tiles(distinct, members, clumped, block_rows)
-    found = map_groups(tiles, ["bucket", *TILE], ["id"], check, "id long, root long, n_links long")
-    found = union_all([found, _links_within(clumped)])
+    found = local_frame(rows.sparkSession, [], _LINKS)
+    for dimension, count in dimension_counts(vectors).items():
+        if count > 1:
+            hashing = StableHashing.tuned(dimension, count, threshold, recall, seed)
+            alike = of_dimension(distinct, dimension)
+            found = found.unionByName(_links(alike, hashing, threshold, block_rows))
     originals = distinct.filter("copies > 1").withColumnRenamed("id", "root")
     copies = vectors.join(splittable(originals), "vector").drop("vector")
     found, copies = materialize(found, "vector-links"), materialize(copies, "vector-copies")
@@ -123,6 +126,19 @@ def _collision_chance(ratio: float) -> float:
     return within_a_width + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
+def _links(
+    distinct: DataFrame, hashing: StableHashing, threshold: float, block_rows: int
+) -> DataFrame:
+    """The links among distinct vectors of one length."""
+    check = partial(_check_tiles, hashing, threshold)
+    members = materialize(_bucket_members(distinct, hashing), "vector-buckets")
+    crowded = members.filter(F.col("size") > block_rows)
+    clumped = materialize(_clumped(distinct, crowded, hashing, threshold), "clumps")
+    tiles = _tiles(distinct, members, clumped, block_rows)
+    found = map_groups(tiles, ["bucket", *TILE], ["id"], check, _LINKS)
+    return union_all([found, _links_within(clumped)])
+
+
 def _bucket_members(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
     """The ids in every shared ``bucket``, with its ``size`` and a ``hub`` drawn from them."""
 

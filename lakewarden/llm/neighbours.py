@@ -19,12 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize
+from lakewarden.frames import local_frame, materialize
 from lakewarden.llm.arrays import run_offsets
 from lakewarden.llm.kd_tree import KdTree
 from lakewarden.llm.linking import block_of
 from lakewarden.llm.tasks import map_batches, uniform
-from lakewarden.llm.vectors import as_matrix, commonest_dimension, unit_rows, usable_vectors
+from lakewarden.llm.vectors import (
+    as_matrix,
+    dimension_counts,
+    of_dimension,
+    unit_rows,
+    usable_vectors,
+)
 
 LEAF_ROWS = 256
 PAIRS_AT_ONCE = 1024
@@ -57,51 +63,27 @@ def nearest_neighbours(
     ``query_block_rows`` queries, however many fall into one cell. Equal vectors tie for every
     query, so their ``k + 1`` least ids stand for them all without changing any result.
 
-    A vector takes no part if it is null or zero, has a null or non-finite component, lacks an id
-    or is not of the rows' commonest length. Of rows that repeat an id, the least usable vector
+    A query searches the rows of its own length. A vector takes no part if it is null or zero, has a
+    null or non-finite component or lacks an id. Of rows that repeat an id, the least usable vector
     counts. Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k is at least 1, and confidence lies strictly between 0 and 1")
     vectors = materialize(_least_copies(usable_vectors(rows, id_col, vector_col), k + 1), "vectors")
-    dimension, count = commonest_dimension(vectors)
-    vectors = vectors.filter(F.size("vector") == dimension)
-    asked = usable_vectors(queries, id_col, vector_col).filter(F.size("vector") == dimension)
-    longest = vectors.selectExpr("max(aggregate(vector, 0D, (n, x) -> hypot(n, x)))").first()[0]
-    matrix = np.random.default_rng(seed).normal(size=(dimension + 1, projections))
-    search = _Search(matrix, longest or 1.0, chi_square_quantile(projections, confidence), k)
-
-    drawn = vectors.filter(uniform("id") < sample_rows / max(count, 1))
-    sample = drawn.orderBy(uniform("id"), "id").limit(sample_rows).toArrow()["vector"]
-    sampled_per_cell = math.ceil(cell_rows * len(sample) / max(count, 1))
-    cells = KdTree(search.project_rows(search.read(sample)), max(sampled_per_cell, 1))
-
-    @F.arrow_udf("long")
-    def row_cell(values: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(search.project_rows(search.read(values))))
-
-    @F.arrow_udf("long")
-    def query_cell(values: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(search.project_queries(search.read(values))))
-
-    def open_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            values, bar = search.read(batch["vector"]), batch["bar"].to_numpy()
-            reach = search.stopping_reach(values, bar)
-            for cell, near in cells.reached(search.project_queries(values), reach):
-                going = batch.take(near[batch["cell"].to_numpy()[near] != cell])
-                yield [going["id"], going["vector"], going["bar"], np.full(len(going), cell)]
-
-    index = materialize(vectors.withColumn("cell", row_cell("vector")), "vector-index")
-    at_home = materialize(asked.withColumn("cell", query_cell("vector")), "queries")
-    tile_rows = (cell_rows, query_block_rows)
-    nearby = _visit(search, index, at_home.withColumn("bar", F.lit(-math.inf)), *tile_rows)
-    nearby = materialize(_ranked(nearby, k), "neighbours")
-    bars = nearby.filter(F.col("rank") == k).selectExpr("query_id AS id", "score AS bar")
-    barred = at_home.join(bars, "id", "left").fillna({"bar": -math.inf})
-    schema = f"id long, vector {dict(asked.dtypes)['vector']}, bar double, cell long"
-    further = _visit(search, index, map_batches(barred, open_cells, schema), *tile_rows)
-    best = _ranked(nearby.drop("rank").unionByName(further), k)
+    asked = usable_vectors(queries, id_col, vector_col)
+    best = local_frame(rows.sparkSession, [], f"{_FOUND}, rank int")
+    for dimension, count in dimension_counts(vectors).items():
+        alike, asking = of_dimension(vectors, dimension), of_dimension(asked, dimension)
+        longest = alike.selectExpr("max(aggregate(vector, 0D, (n, x) -> hypot(n, x)))").first()[0]
+        matrix = np.random.default_rng(seed).normal(size=(dimension + 1, projections))
+        search = _Search(matrix, longest, chi_square_quantile(projections, confidence), k)
+
+        drawn = alike.filter(uniform("id") < sample_rows / count)
+        sample = drawn.orderBy(uniform("id"), "id").limit(sample_rows).toArrow()["vector"]
+        sampled_per_cell = math.ceil(cell_rows * len(sample) / count)
+        cells = KdTree(search.project_rows(search.read(sample)), max(sampled_per_cell, 1))
+        found = _search_cells(search, cells, alike, asking, (cell_rows, query_block_rows))
+        best = best.unionByName(found)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
@@ -190,6 +172,38 @@ class _Best:
         self.bar[changed] = np.maximum(self.bar[changed], scores[top[:, -1]])
 
 
+def _search_cells(
+    search: _Search, cells: KdTree, vectors: DataFrame, asked: DataFrame, tile_rows: tuple[int, int]
+) -> DataFrame:
+    """The ranked neighbours of queries among vectors, all of one length."""
+
+    @F.arrow_udf("long")
+    def row_cell(values: pa.Array) -> pa.Array:
+        return pa.array(cells.locate(search.project_rows(search.read(values))))
+
+    @F.arrow_udf("long")
+    def query_cell(values: pa.Array) -> pa.Array:
+        return pa.array(cells.locate(search.project_queries(search.read(values))))
+
+    def open_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            values, bar = search.read(batch["vector"]), batch["bar"].to_numpy()
+            reach = search.stopping_reach(values, bar)
+            for cell, near in cells.reached(search.project_queries(values), reach):
+                going = batch.take(near[batch["cell"].to_numpy()[near] != cell])
+                yield [going["id"], going["vector"], going["bar"], np.full(len(going), cell)]
+
+    index = materialize(vectors.withColumn("cell", row_cell("vector")), "vector-index")
+    at_home = materialize(asked.withColumn("cell", query_cell("vector")), "queries")
+    nearby = _visit(search, index, at_home.withColumn("bar", F.lit(-math.inf)), *tile_rows)
+    nearby = materialize(_ranked(nearby, search.k), "neighbours")
+    bars = nearby.filter(F.col("rank") == search.k).selectExpr("query_id AS id", "score AS bar")
+    barred = at_home.join(bars, "id", "left").fillna({"bar": -math.inf})
+    schema = f"id long, vector {dict(asked.dtypes)['vector']}, bar double, cell long"
+    further = _visit(search, index, map_batches(barred, open_cells, schema), *tile_rows)
+    return _ranked(nearby.drop("rank").unionByName(further), search.k)
+
+
 def _visit(
     search: _Search, index: DataFrame, visits: DataFrame, cell_rows: int, block_rows: int
 ) -> DataFrame:

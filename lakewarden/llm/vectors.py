@@ -27,10 +27,13 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def commonest_dimension(vectors: DataFrame) -> tuple[int, int]:
-    """The length that most vectors have, the greater on a tie, and how many have it."""
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0))
+def dimension_counts(vectors: DataFrame) -> dict[int, int]:
+    """Every length that a vector has, in ascending order, and how many have it."""
+    return dict(sorted(vectors.groupBy(F.size("vector")).count().collect()))
+
+
+def of_dimension(vectors: DataFrame, dimension: int) -> DataFrame:
+    return vectors.filter(F.size("vector") == dimension)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from lakewarden.llm.vectors import unit_rows
 from tests.helpers import bag
 from tests.llm.helpers import embeddings, least_reachable
 
-UNUSABLE = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 0, 0]]
+ODD = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 0, 0]]
 
 
 def true_neighbours(vectors: np.ndarray, queries, k: int) -> set[tuple[int, int]]:
@@ -75,16 +75,26 @@ def test_a_crowd_of_near_copies_keeps_every_link_with_its_fringe(spark):
     )
 
 
-def test_odd_vectors_link_with_nothing(spark):
-    rows = [*enumerate(UNUSABLE * 2), (20, [1e200, 1e200]), (21, [1e-200, 1e-200])]
+def test_unusable_vectors_link_with_nothing(spark):
+    rows = [*enumerate(ODD * 2), (20, [1e200, 1e200]), (21, [1e-200, 1e-200])]
     rows += [(22, [2, 2]), (22, [2, 2]), (22, None), (23, [-1, -1]), (None, [1, 1])]
     table = embeddings(spark, rows).withColumns({"id": F.lit(0), "vector": F.lit("old")})
-    expected = [(number, 0, number, True) for number in [*range(14), 23]]
+    expected = [(number, 0, number, True) for number in [*range(6), *range(7, 13), 23]]
+    expected += [(6, 1, 6, True), (13, 1, 6, False)]
     expected += [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
     assert bag(link_embeddings(table)) == bag(expected)
     assert link_embeddings(embeddings(spark, [])).collect() == []
 
 
+def test_vectors_link_within_every_length(spark):
+    vectors = [[1, 0], [1, 0.01], [0, 1], [-1, 0], [0, -1]]
+    vectors += [[1, 0, 0], [1, 0, 0], [1, 0.01, 0], [0, 0, 1], [1, 0, 0, 0]]
+    roots, links = [0, 0, 2, 3, 4, 5, 5, 5, 8, 9], [1, 1, 0, 0, 0, 2, 2, 2, 0, 0]
+    assert bag(link_embeddings(embeddings(spark, enumerate(vectors)))) == bag(
+        (number, links[number], root, number == root) for number, root in enumerate(roots)
+    )
+
+
 @pytest.mark.parametrize(("degrees", "level", "value"), [(1, 0.95, 3.841), (10, 0.99, 23.209)])
 def test_chi_square_quantiles_match_the_tables(degrees, level, value):
     assert chi_square_quantile(degrees, level) == pytest.approx(value, abs=1e-3)
@@ -122,13 +132,20 @@ def test_countless_copies_tie_in_the_order_of_their_ids(spark):
 
 
 def test_odd_vectors_take_no_part_in_a_search(spark):
-    rows = [*enumerate(UNUSABLE), (10, [1, 0]), (11, [2, 5]), (12, [2, 5]), (12, [2, 5])]
+    rows = [*enumerate(ODD), (10, [1, 0]), (11, [2, 5]), (12, [2, 5]), (12, [2, 5])]
     table = embeddings(spark, [*rows, (13, [-3, 0]), (None, [9, 9])]).withColumn("score", F.lit(0))
     found = nearest_neighbours(table, table.filter("vec_id <= 10"), 20)
     assert bag(found) == bag([(10, 1, 11, 2.0), (10, 2, 12, 2.0), (10, 3, 13, -3.0)])
     assert nearest_neighbours(embeddings(spark, []), table, 20).collect() == []
 
 
+def test_queries_search_the_rows_of_their_own_length(spark):
+    vectors = [[1, 0], [2, 0], [3, 1], [-1, 0], [1, 0, 1], [2, 0, 5], [4, 1, 0]]
+    queries = embeddings(spark, [(0, vectors[0]), (4, vectors[4]), (9, [1, 1, 1, 1])])
+    found = nearest_neighbours(embeddings(spark, enumerate(vectors)), queries, 2)
+    assert bag(found) == bag([(0, 1, 2, 3.0), (0, 2, 1, 2.0), (4, 1, 5, 7.0), (4, 2, 6, 4.0)])
+
+
 def test_job_recalls_the_neighbours_of_the_sample_embeddings(spark, data_dir, stored):
     vectors = np.vstack(stored("embeddings").sort_values("vec_id").embedding).astype(float)
     found = jobs.embedding_neighbours(spark, data_dir).collect()
