@@ -72,8 +72,8 @@ def format_conversations(
     turn is ever cut: one that does not fit beside the system turn gets a window over the budget.
 
     A conversation of more than ``section_turns`` rows is ``split`` into sections of so many,
-    whatever their turn numbers, which different tasks format. Each section starts from the system
-    turn, without history.
+    whatever their turn numbers, which different tasks format. Each section starts a new window,
+    which repeats the system turn and history like any other.
 
     A null role or text is empty. Rows without a turn number come last, equal numbers go by role
     and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are left out. Other
@@ -95,9 +95,9 @@ def format_conversations(
     sized = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / section_turns).alias("sections"))
     long_ones = broadcast_if_small(materialize(sized.filter("sections > 1"), "long-conversations"))
     short = rows.join(long_ones, "conv_id", "left_anti")
-    whole = windows(short.selectExpr("*", "0L AS section", "false AS repeated"), split=False)
-    sections = _in_sections(rows.join(long_ones, "conv_id"), section_turns)
-    return whole.unionByName(windows(sections, split=True))
+    short = short.selectExpr("*", "0L AS section", "false AS repeated", "true AS may_open")
+    sections = _in_sections(rows.join(long_ones, "conv_id"), section_turns, history_turns)
+    return windows(short, split=False).unionByName(windows(sections, split=True))
 
 
 def digest_conversations(windows: DataFrame, *, as_formatted: bool = False) -> DataFrame:
@@ -125,13 +125,17 @@ def digest_conversations(windows: DataFrame, *, as_formatted: bool = False) -> D
     return union_all(map_batches(part, digests, _DIGEST) for part in in_order)
 
 
-def _in_sections(rows: DataFrame, section_turns: int) -> DataFrame:
-    """Add each row's ``section``, and to every later section a ``repeated`` system turn."""
-    placed, turn = _with_places(rows), ("conv_id", "turn", "role", "text")
-    own = placed.selectExpr(*turn, f"place DIV {section_turns} AS section", "false AS repeated")
-    openings = placed.filter((F.col("place") == 0) & (F.col("role") == SYSTEM))
-    later = "explode(sequence(1, sections - 1)) AS section"
-    return own.unionByName(openings.selectExpr(*turn, later, "true AS repeated"))
+def _in_sections(rows: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
+    """Add each row's ``section``, and copy it as ``repeated`` context to later ones that need it.
+
+    Only a row that ``may_open`` its conversation can be the system turn of its windows.
+    """
+    own = f"place DIV {section_turns}"
+    as_history = f"least((place + {max(history_turns, 0)}) DIV {section_turns}, sections - 1)"
+    last = f"if(place = 0 AND role = '{SYSTEM}', sections - 1, {as_history})"
+    copied = _with_places(rows).selectExpr("*", f"explode(sequence({own}, {last})) AS section")
+    marks = (f"section > {own} AS repeated", "place = 0 AS may_open")
+    return copied.selectExpr("conv_id", "turn", "role", "text", "section", *marks)
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
@@ -168,8 +172,8 @@ class _Formatter:
         tokens = (self.tokenizer.count(bodies) + MARKER_TOKENS).tolist()
         sums, windows = [0, *accumulate(tokens)], []
         for first, end in pairwise(offsets.tolist()):
-            system = [first] if rows["role"][first] == SYSTEM else []
-            spans = self._spans(sums, system, range(first + rows["repeated"][first], end))
+            system = [first] if rows["may_open"][first] and rows["role"][first] == SYSTEM else []
+            spans = self._spans(sums, system, range(first, end), sum(rows["repeated"][first:end]))
             for number, (context, new) in enumerate(spans):
                 text, loss = "", []
                 for turn in [*context, *new]:
@@ -182,9 +186,11 @@ class _Formatter:
                 windows.append((*place, text, size, len(context), loss))
         return (list(zip(*part, strict=True)) for part in batched(windows, _ROWS_AT_ONCE))
 
-    def _spans(self, sums: list[int], system: list[int], turns: range) -> Iterator[tuple]:
+    def _spans(
+        self, sums: list[int], system: list[int], turns: range, repeated: int
+    ) -> Iterator[tuple]:
         """The repeated and the new turns of each window; ``sums`` are the tokens before a turn."""
-        start = turns.start
+        start = turns.start + repeated
         while start < turns.stop:
             kept = [turn for turn in system if turn < start]
             room = self.max_tokens - sum(sums[turn + 1] - sums[turn] for turn in kept)

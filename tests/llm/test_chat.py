@@ -76,6 +76,23 @@ def test_a_huge_conversation_is_formatted_in_sections_within_the_budget(spark, t
     assert digest_conversations(windows).first()[:5] == digest(1, turns)
 
 
+@pytest.mark.parametrize(("opening", "section_turns"), [("system", 4), ("system", 2), ("user", 4)])
+def test_history_reaches_across_sections(spark, tokenizer, opening, section_turns):
+    roles = [opening, *["user", "assistant"] * 2, "system", *["user", "assistant"] * 4]
+    turns = list(zip(roles, "abcdefghijklmn", strict=True))
+    options = {"history_turns": 3, "section_turns": section_turns}
+    rows = format_conversations(conversation(spark, turns), tokenizer, **options).collect()
+    assert sorted(row.section * section_turns for row in rows) == list(range(0, 14, section_turns))
+    for row in rows:
+        start = row.section * section_turns
+        system = turns[:1] if start and opening == "system" else []
+        context = system + turns[max(start - 3, len(system)) : start]
+        new = turns[start : start + section_turns]
+        assert (read_turns(row.text), row.repeated_turns) == (context + new, len(context))
+        targets = [row.text[first : first + length] for first, length in row.loss_spans]
+        assert targets == [text for role, text in new if role == "assistant"]
+
+
 def test_sections_are_even_however_the_turns_are_numbered(spark, tokenizer):
     numbers = [*range(1, 150), *[10**15] * 200, *[None] * 250]
     turns = [("system", "Be brief."), *(("assistant", f"answer {n:03}") for n in range(599))]
