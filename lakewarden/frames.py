@@ -64,6 +64,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark either side of a join of two tables that grow, so that neither is broadcast.
+
+    Spark judges a side by the size of its files. Names and tags compress so well that a few
+    megabytes of them fill the memory of the process that gathers a broadcast.
+    """
+    return side.hint("merge")
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind a scan, known from their listing without reading them."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

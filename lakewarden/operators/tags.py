@@ -8,7 +8,7 @@ if, for every term, they hold the key with one of the values.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import salt, splittable, union_all
+from lakewarden.frames import salt, shuffled, splittable, union_all
 from lakewarden.functions.sql import once
 from lakewarden.operators.definitions import TABLE
 from lakewarden.sources.sheets import cell, list_cell
@@ -85,7 +85,8 @@ def tag_usage(definitions: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def table_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
     """The tagged ones of ``tables``, with the tags on the table itself as the map ``tags``."""
-    return tables.join(_tag_maps(assignments, "column_name IS NULL").drop("column_name"), TABLE)
+    of_tables = _tag_maps(assignments, "column_name IS NULL").drop("column_name")
+    return tables.join(shuffled(of_tables), TABLE)
 
 
 def resource_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -157,24 +158,23 @@ def match_expressions(askers: DataFrame, tagged: DataFrame, assignments: DataFra
     return askers.join(matches, ["terms", "salt"]).drop("terms", "salt")
 
 
-def _tag_maps(assignments: DataFrame, where: str) -> DataFrame:
+def _tag_maps(assignments: DataFrame, where: str = "true") -> DataFrame:
     tags = F.map_from_entries(F.collect_list(F.struct(*TAG)))
     return assignments.filter(where).groupBy(*TARGET).agg(tags.alias("tags"))
 
 
 def _with_assigned_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add the tags ``on_table``, and ``on_columns`` by name: at most one entry per real column."""
-    real_columns = tables.selectExpr(*TABLE, "explode(columns) AS column_name")
-    of_columns = _tag_maps(assignments, "column_name IS NOT NULL").join(real_columns, TARGET)
     per_table = (
-        _tag_maps(assignments, "column_name IS NULL")
-        .unionByName(of_columns)
+        _tag_maps(assignments)
+        .join(shuffled(tables.select(*TABLE, "columns")), TABLE)
+        .filter("column_name IS NULL OR array_contains(columns, column_name)")
         .groupBy(*TABLE)
         .agg(F.collect_list(F.struct("column_name", "tags")).alias("assigned"))
     )
     on_table = "get(filter(assigned, a -> a.column_name IS NULL), 0).tags"
     on_columns = "map_from_entries(filter(assigned, a -> a.column_name IS NOT NULL))"
-    return tables.join(per_table, TABLE, "left").selectExpr(
+    return tables.join(shuffled(per_table), TABLE, "left").selectExpr(
         *tables.columns,
         f"nvl({on_table}, map()) AS on_table",
         f"nvl({on_columns}, map()) AS on_columns",
