@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.frames import materialize, run_together, union_all
+from lakewarden.frames import materialize, run_together, shuffled, union_all
 from lakewarden.functions.resources import TAG_POLICY
 from lakewarden.functions.sql import sorted_text
 from lakewarden.lake import Lake
@@ -231,7 +231,7 @@ def get_resource_tags(spark: SparkSession, data_dir: str, work_dir: str | None =
         sound_requests(lake, "get_tags")
         .selectExpr(f"{sheets.cell('DB')} AS db_name", f"{sheets.cell('TABLE')} AS table_name")
         .distinct()
-        .join(table_columns(lake.table("catalog_tables")), TABLE, "left")
+        .join(shuffled(table_columns(lake.table("catalog_tables"))), TABLE, "left")
         .selectExpr(*TABLE, "columns IS NOT NULL AS found", "nvl(columns, array()) AS columns")
     )
     listed = "transform(sort_array(map_entries(tags)), tag -> tag.key || '=' || tag.value)"

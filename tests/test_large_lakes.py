@@ -66,3 +66,13 @@ def test_tags_are_inherited_without_a_large_broadcast(lake):
             ("db", f"{name}_view", "id", name, "yes", True),
         ]
     )
+
+
+def test_tag_questions_are_answered_without_a_large_broadcast(lake):
+    assert rows_of(policy.get_resource_tags, lake) == for_each_name(
+        lambda name: [
+            ("db", name, None, True, "sensitivity=open"),
+            ("db", name, "id", True, "sensitivity=open"),
+            ("db", name, "pay", True, "sensitivity=restricted"),
+        ]
+    )
