@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, salted_join, splittable, union_all
+from lakewarden.frames import materialize, salted_join, shuffled, splittable, union_all
 from lakewarden.functions.resources import DIRECT_KINDS, IS_DIRECT, TAG_POLICY
 from lakewarden.functions.sql import literal, literal_list, once
 from lakewarden.operators.definitions import TABLE
@@ -68,6 +68,7 @@ def all_columns(where: str = "true") -> Column:
 def table_access(grants: DataFrame, governed: Governed) -> DataFrame:
     """For each principal and table it can read: how many columns, and by which ``routes``."""
     counts = ("covered_columns", "unfiltered_columns", "total_columns")
+    totals = governed.tables.select(*TABLE, _count("columns").alias("total_columns"))
     return (
         covered_columns(grants, governed)
         .groupBy("principal", *TABLE)
@@ -76,7 +77,7 @@ def table_access(grants: DataFrame, governed: Governed) -> DataFrame:
             _count(all_columns("kind <> 'CELL_FILTER'")).alias("unfiltered_columns"),
             F.expr("array_join(sort_array(collect_set(kind)), ',')").alias("routes"),
         )
-        .join(governed.tables.select(*TABLE, _count("columns").alias("total_columns")), TABLE)
+        .join(shuffled(totals), TABLE)
         .select("principal", *TABLE, *counts, "routes")
     )
 
@@ -200,8 +201,8 @@ def _covered_directly(grants: DataFrame, governed: Governed) -> DataFrame:
         ELSE columns END"""
     return (
         with_targets(grants)
-        .join(governed.filters, [*TABLE, "filter_name"], "left")
-        .join(governed.tables, TABLE)
+        .join(shuffled(governed.filters), [*TABLE, "filter_name"], "left")
+        .join(shuffled(governed.tables), TABLE)
         .withColumn("columns", F.expr(once(covered)))
     )
 

@@ -150,12 +150,12 @@ def match_expressions(askers: DataFrame, tagged: DataFrame, assignments: DataFra
     anchors = _rarest_terms(expressions, assignments)
     matches = (
         tagged.selectExpr("*", "explode(tags) AS (tag_key, tag_value)")
-        .join(anchors, TAG)
+        .join(shuffled(anchors), TAG)
         .filter("forall(terms, t -> array_contains(t.tag_values, tags[t.tag_key]))")
         .withColumn("salt", F.explode("salts"))
         .drop("tags", "salts", *TAG)
     )
-    return askers.join(matches, ["terms", "salt"]).drop("terms", "salt")
+    return askers.join(shuffled(matches), ["terms", "salt"]).drop("terms", "salt")
 
 
 def _tag_maps(assignments: DataFrame, where: str = "true") -> DataFrame:
@@ -192,7 +192,7 @@ def _rarest_terms(expressions: DataFrame, assignments: DataFrame) -> DataFrame:
     return (
         expressions.selectExpr("*", "explode(terms) AS term")
         .selectExpr("*", "term.tag_key", "explode_outer(term.tag_values) AS tag_value")
-        .join(uses, TAG, "left")
+        .join(shuffled(uses), TAG, "left")
         .groupBy(*expressions.columns, "term")
         .agg(F.sum("uses").alias("uses"))
         .groupBy(*expressions.columns)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakewarden.plans import policy
+from lakewarden.plans import audit, policy
 from lakewarden.session import session_settings
 from tests.helpers import bag, columns, record, sheet, small_lake, terms
 
@@ -76,3 +76,12 @@ def test_tag_questions_are_answered_without_a_large_broadcast(lake):
             ("db", name, "pay", True, "sensitivity=restricted"),
         ]
     )
+
+
+def test_exposure_is_counted_without_a_large_broadcast(lake):
+    assert rows_of(audit.restricted_column_exposure, lake) == for_each_name(
+        lambda name: [
+            ("db", name, "pay", "restricted", 0, 0, 0),
+            ("db", f"{name}_view", "id", None, 1, 1, 0),
+        ]
+    )
