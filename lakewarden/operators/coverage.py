@@ -140,7 +140,8 @@ def access_changes(settled: DataFrame, governed: Governed) -> DataFrame:
     changed = materialize(changed, "changed-coverage")
 
     def reached(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.join(splittable(changed.select(*keys).distinct()), list(keys), "left_semi")
+        touched = splittable(changed.select(*keys).distinct())
+        return rows.join(shuffled(touched), list(keys), "left_semi")
 
     unchanged = reached(settled.filter("held = held_before"), "principal")
     kept = covered_columns(unchanged, governed._replace(tables=reached(governed.tables, *TABLE)))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import splittable, union_all
+from lakewarden.frames import shuffled, splittable, union_all
 from lakewarden.functions.json import is_json_string, is_json_string_list
 from lakewarden.functions.sql import bind_env, literal_list, once
 from lakewarden.sources.sheets import LIST_CELLS, SCRIPT_CELLS, cell, cut_cells
@@ -51,7 +51,7 @@ def requests_of(sheet_lines: DataFrame) -> DataFrame:
 def resolve_principals(sheet_lines: DataFrame, roles: DataFrame) -> DataFrame:
     """The grant and revoke requests with their ``principal``; null for an unknown role."""
     requests = requests_of(of_scripts(sheet_lines, PERMISSION_SCRIPTS)).drop("principal")
-    return requests.join(roles.select("role_name", "principal"), "role_name", "left")
+    return requests.join(shuffled(roles.select("role_name", "principal")), "role_name", "left")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

@@ -85,3 +85,8 @@ def test_exposure_is_counted_without_a_large_broadcast(lake):
             ("db", f"{name}_view", "id", None, 1, 1, 0),
         ]
     )
+
+
+def test_changes_are_previewed_without_a_large_broadcast(lake):
+    expected = bag((name, "db", name, 1, 0, 0, 1) for name in NAMES)
+    assert rows_of(audit.access_change_preview, lake) == expected
