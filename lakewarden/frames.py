@@ -119,8 +119,8 @@ def salted_join(holders: DataFrame, items: DataFrame, key: str, by: str) -> Data
     holders of a key are shared out ``by`` a column, and its items copied to the slots in use.
     """
     salted = holders.withColumn("_salt", salt(by))
-    copies = items.join(salted.select(key, "_salt").distinct(), key)
-    return copies.join(salted, [key, "_salt"]).drop("_salt")
+    copies = items.join(shuffled(salted.select(key, "_salt").distinct()), key)
+    return copies.join(shuffled(salted), [key, "_salt"]).drop("_salt")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

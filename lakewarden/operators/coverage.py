@@ -173,12 +173,12 @@ def view_gaps(
     tagged = all_columns(f"tags[{literal(tag_key)}] = {literal(tag_value)}").alias("tagged")
     layouts = governed.column_groups().groupBy(*TABLE).agg(all_columns().alias("columns"), tagged)
     readers = readable.selectExpr("principal", "struct(db_name, table_name AS view_name) AS view")
-    beneath = bases.join(splittable(layouts), TABLE).withColumn(
+    beneath = bases.join(shuffled(splittable(layouts)), TABLE).withColumn(
         "view", F.struct("db_name", "view_name")
     )
     return (
         salted_join(readers, beneath, "view", by="principal")
-        .join(readable, ["principal", *TABLE], "left")
+        .join(shuffled(readable), ["principal", *TABLE], "left")
         .withColumn("uncovered", F.expr(once("array_except(columns, nvl(readable, array()))")))
         .filter("size(uncovered) > 0")
         .select(

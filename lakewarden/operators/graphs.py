@@ -10,7 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import materialize, run_together, salted_join, splittable, union_all
+from lakewarden.frames import (
+    materialize,
+    run_together,
+    salted_join,
+    shuffled,
+    splittable,
+    union_all,
+)
 
 SHORTCUTS_PER_EDGE = 8
 WIDEST_SHORTCUT_NODE = 2
@@ -153,9 +160,10 @@ def _doubled(hops: DataFrame) -> DataFrame:
         .agg(F.expr("least(count_if(leaves), count_if(NOT leaves))").alias("width"))
         .filter(f"width BETWEEN 1 AND {WIDEST_SHORTCUT_NODE}")
     )
+    onward = hops.selectExpr("node AS target", "target AS beyond")
     return (
-        hops.join(splittable(narrow), "target", "left_semi")
-        .join(hops.selectExpr("node AS target", "target AS beyond"), "target")
+        hops.join(shuffled(splittable(narrow)), "target", "left_semi")
+        .join(shuffled(onward), "target")
         .selectExpr("node", "beyond AS target", "2 * span AS span")
         .distinct()
     )

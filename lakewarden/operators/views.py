@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import splittable, union_all
+from lakewarden.frames import shuffled, splittable, union_all
 from lakewarden.functions.sql import literal
 from lakewarden.operators.catalog import DATABASE_PLACEHOLDER
 from lakewarden.operators.definitions import EXTERNAL_TYPE, TABLE
@@ -60,5 +60,6 @@ def dependent_views(objects: DataFrame, declared: DataFrame) -> DataFrame:
 def base_tables(declared: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each declared view with every deployed table, other than a view to be, that it depends on."""
     views = declared.filter("view_sql IS NOT NULL")
-    tables = catalog.filter(F.col("table_type") == EXTERNAL_TYPE).join(views, TABLE, "left_anti")
+    external = catalog.filter(F.col("table_type") == EXTERNAL_TYPE)
+    tables = external.join(shuffled(views), TABLE, "left_anti")
     return dependent_views(tables, declared).drop("distance")

@@ -90,3 +90,8 @@ def test_exposure_is_counted_without_a_large_broadcast(lake):
 def test_changes_are_previewed_without_a_large_broadcast(lake):
     expected = bag((name, "db", name, 1, 0, 0, 1) for name in NAMES)
     assert rows_of(audit.access_change_preview, lake) == expected
+
+
+def test_view_gaps_are_found_without_a_large_broadcast(lake):
+    expected = bag((name, "db", f"{name}_view", name, 1, 1) for name in NAMES)
+    assert rows_of(audit.view_access_gaps, lake) == expected
