@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import splittable, union_all
+from lakewarden.frames import shuffled, splittable, union_all
 from lakewarden.functions.resources import (
     DIRECT_KINDS,
     IS_DIRECT,
@@ -232,7 +232,7 @@ def permissions_for_table(grants: DataFrame, tables: DataFrame) -> DataFrame:
     """The grants that name one of the tables itself, its columns or its filters."""
     wanted = splittable(tables.select(*TABLE).distinct())
     direct = with_targets(grants.filter(IS_DIRECT))
-    return direct.join(wanted, TABLE, "left_semi").select(*TABLE, *GRANT, "grantable")
+    return direct.join(shuffled(wanted), TABLE, "left_semi").select(*TABLE, *GRANT, "grantable")
 
 
 def _in_force(state: str) -> str:

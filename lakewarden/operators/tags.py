@@ -26,7 +26,7 @@ def merge_tag_definitions(definitions: DataFrame | None, requests: DataFrame) ->
     created = decided.selectExpr("tag_key", values, "last.seq")
     if definitions is None:
         return created
-    return definitions.join(decided, "tag_key", "left_anti").unionByName(created)
+    return definitions.join(shuffled(decided), "tag_key", "left_anti").unionByName(created)
 
 
 def merge_tag_assignments(
@@ -65,7 +65,7 @@ def merge_tag_assignments(
         .filter("last.removed_at IS NULL OR last.added_at > last.removed_at")
         .selectExpr(*TARGET, "tag_key", "last.tag_value", "last.added_at AS seq")
     )
-    return remaining.join(definitions, TAG, "left_semi").select(*TARGET, *TAG, "seq")
+    return remaining.join(shuffled(definitions), TAG, "left_semi").select(*TARGET, *TAG, "seq")
 
 
 def tag_usage(definitions: DataFrame, assignments: DataFrame) -> DataFrame:

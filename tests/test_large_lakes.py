@@ -95,3 +95,9 @@ def test_changes_are_previewed_without_a_large_broadcast(lake):
 def test_view_gaps_are_found_without_a_large_broadcast(lake):
     expected = bag((name, "db", f"{name}_view", name, 1, 1) for name in NAMES)
     assert rows_of(audit.view_access_gaps, lake) == expected
+
+
+def test_sheets_are_applied_again_without_a_large_broadcast(lake, tmp_path):
+    expected = bag((name, "db", f"{name}_view", None, "id") for name in NAMES)
+    for named in ({}, {"database": "db"}):
+        assert rows_of(audit.policy_sheets_to_access, lake, work_dir=tmp_path, **named) == expected
