@@ -4,7 +4,7 @@ Only academic standing is used: units, grade points, level, class year, registra
 part-time status. Nothing about who the student is enters the model.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +21,7 @@ from lakewarden.registrations import (
     WITHDREW,
     YEAR,
 )
+from lakewarden.storage import scratch_dir
 
 CASE = [STUDENT, YEAR, TERM]
 
@@ -74,7 +75,11 @@ def score_withdrawal_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=[*inputs, "codes"], outputCol="features"),
         LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE),
     ]
-    scored = Pipeline(stages=stages).fit(weighted).transform(_with_inputs(cases))
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has
+    # observed any metrics. A stored model has no summary.
+    path = scratch_dir(cases.sparkSession, "withdrawal-model")
+    Pipeline(stages=stages).fit(weighted).save(path)
+    scored = PipelineModel.load(path).transform(_with_inputs(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("risk"))
 
 

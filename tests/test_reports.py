@@ -2,6 +2,8 @@ from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from lakewarden.operators.students import link_identities, upsert_student_records
 from lakewarden.plans import quality, reports, students
@@ -56,6 +58,19 @@ def test_withdrawal_risk_ranks_and_is_calibrated_on_the_held_out_year(spark, lar
     assert scored.risk.mean() == pytest.approx(scored.withdrew.mean(), abs=0.03)
 
 
+def test_withdrawal_is_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    started = [registration(student, year) for student in "ab" for year in ("2022", "2023")]
+    ended = [
+        registration(student, year, reg_status_prior_to_withdrawal=status)
+        for student, status in (("a", None), ("b", "C"))
+        for year in ("2022", "2023")
+    ]
+    lake = small_lake(spark, tmp_path, reg_3wk=started, reg_eot=ended)
+    scored = students.predict_withdrawal(spark, lake.data_dir).collect()
+    assert [row.risk for row in scored] == pytest.approx([0.5, 0.5])
+
+
 def test_outcomes_of_the_scored_year_do_not_reach_the_model(spark, tmp_path):
     def risks(folder, past, status_now):
         started, ended = [], []
