policy_sheets_to_access: merge grants before listing their columns

Symptom: On 0.02 GB of input the job wrote 361 MB of shuffle and read 370 MB.
Evidence: A table's column list travelled with each of its tags (65.5 MB), with each tag match (25.4 MB) and with each reader (55.7 MB).
Fix: A grant now carries only the columns it names or excludes. These are merged per principal, table and predicate, and the catalog's list is joined last, where a busy table can still be split over tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 753 -> 669 s, shuffle 3.97 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 185 MB; at 6 GB of input CPU 2808 -> 2487 s, shuffle 23.92 -> 14.97 GB, spill 0.26 -> 0.00 GB, read 4.70 -> 5.51 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 1376 -> 672 MB; with hot keys, at 1 GB of input CPU 845 -> 812 s, shuffle 3.40 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 185 MB.

@@ -2,6 +2,9 @@
 
 Columns stay together in one list per grant or principal and table. A row per principal and column
 would make a lake-wide grant as large as all principals times all columns.
+
+Shorter still is a grant's scope: either its ``named_columns``, or the whole table but for its
+``excluded_columns``. Scopes can be merged without the table's list, which then is joined last.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,7 @@ from lakewarden.operators.grants import with_targets
 from lakewarden.operators.tags import TARGET, match_expressions, tagged_column_groups
 
 COVERING_KINDS = (*DIRECT_KINDS, TAG_POLICY)
+SCOPE = ["named_columns", "excluded_columns"]
 
 # Who is counted for a column, by the grants that count for it.
 _AUDIENCES = {"readers": "true", "tag_readers": f"kind = '{TAG_POLICY}'", "delegators": "grantable"}
@@ -35,33 +39,45 @@ class Governed(NamedTuple):
 
 
 def granted_columns(
-    grants: DataFrame, governed: Governed, kinds: Sequence[str] = COVERING_KINDS
+    grants: DataFrame,
+    governed: Governed,
+    kinds: Sequence[str] = COVERING_KINDS,
+    *,
+    as_scopes: bool = False,
 ) -> DataFrame:
     """Each SELECT grant of ``kinds`` and table it reaches: ``columns`` and any ``row_expression``.
 
     Grants on tables or filters that do not exist reach nothing. The list of columns may be empty.
+    With ``as_scopes`` a scope stands in its place, and may name a table or columns that are gone.
     """
     selects = grants.filter(f"permission = 'SELECT' AND kind IN ({literal_list(kinds)})")
     routes = []
     if set(kinds) & set(DIRECT_KINDS):
-        routes.append(_covered_directly(selects.filter(IS_DIRECT), governed))
+        direct = _covered_directly(selects.filter(IS_DIRECT), governed)
+        routes.append(direct if as_scopes else _with_columns(direct, governed.tables))
     if TAG_POLICY in kinds:
         routes.append(_covered_by_tags(selects.filter(f"kind = '{TAG_POLICY}'"), governed))
     kept = [name for name in grants.columns if name != "detail"]
-    reached = union_all(routes).select(*kept, *TABLE, "columns", "row_expression")
-    return reached.filter("columns IS NOT NULL")
+    covered = SCOPE if as_scopes else ["columns"]
+    reached = union_all(routes).select(*kept, *TABLE, *covered, "row_expression")
+    return reached.dropna(how="all", subset=covered)
 
 
 def covered_columns(
-    grants: DataFrame, governed: Governed, kinds: Sequence[str] = COVERING_KINDS
+    grants: DataFrame,
+    governed: Governed,
+    kinds: Sequence[str] = COVERING_KINDS,
+    *,
+    as_scopes: bool = False,
 ) -> DataFrame:
-    """The rows of `granted_columns` that cover any column."""
-    return granted_columns(grants, governed, kinds).filter("size(columns) > 0")
+    """The rows of `granted_columns` that cover any column. Until it is listed, any scope may."""
+    granted = granted_columns(grants, governed, kinds, as_scopes=as_scopes)
+    return granted if as_scopes else granted.filter("size(columns) > 0")
 
 
-def all_columns(where: str = "true") -> Column:
-    """An aggregate: the distinct, sorted ``columns`` of the rows that pass ``where``."""
-    lists = F.expr(f"collect_set(columns) FILTER (WHERE {where})")
+def all_columns(where: str = "true", of: str = "columns") -> Column:
+    """An aggregate: the distinct, sorted names in a list ``of`` the rows that pass ``where``."""
+    lists = F.expr(f"collect_set({of}) FILTER (WHERE {where})")
     return F.sort_array(F.array_distinct(F.flatten(lists)))
 
 
@@ -84,9 +100,16 @@ def table_access(grants: DataFrame, governed: Governed) -> DataFrame:
 
 def access_by_predicate(grants: DataFrame, governed: Governed) -> DataFrame:
     """The ``column_names`` that each principal may read under each predicate; null is all rows."""
-    names = F.array_join(all_columns(), ",").alias("column_names")
-    covered = covered_columns(grants, governed)
-    return covered.groupBy("principal", *TABLE, "row_expression").agg(names)
+    keys = ["principal", *TABLE, "row_expression"]
+    return (
+        covered_columns(grants, governed, as_scopes=True)
+        .groupBy(*keys)
+        .agg(*_merged_scopes("covered"))
+        .join(shuffled(_one_per_table(governed.tables)), TABLE)
+        .withColumn("covered", F.expr(once(_listed("covered"))))
+        .filter("size(covered) > 0")
+        .select(*keys, F.array_join("covered", ",").alias("column_names"))
+    )
 
 
 def column_exposure(
@@ -195,16 +218,46 @@ def _count(columns: Column | str) -> Column:
     return F.size(columns).cast("long")
 
 
-def _covered_directly(grants: DataFrame, governed: Governed) -> DataFrame:
-    covered = """CASE
-        WHEN kind = 'CELL_FILTER' THEN array_except(columns, excluded_columns)
+def _merged_scopes(name: str, where: str = "true") -> list[Column]:
+    """Two aggregates over the scopes that pass ``where``: what any names, and what all exclude."""
+    lists = f"collect_set(excluded_columns) FILTER (WHERE {where})"
+    common = f"reduce({lists}, get({lists}, 0), (so_far, next) -> array_intersect(so_far, next))"
+    named = all_columns(where, "named_columns")
+    return [named.alias(f"{name}_named"), F.expr(common).alias(f"{name}_excluded")]
+
+
+def _listed(name: str) -> str:
+    """SQL for those of a table's ``columns`` that `_merged_scopes` covers, sorted."""
+    hidden = f"array_except(nvl({name}_excluded, columns), {name}_named)"
+    return f"sort_array(array_except(columns, {hidden}))"
+
+
+def _one_per_table(tables: DataFrame) -> DataFrame:
+    """Merge the rows of any table that is listed twice. Normally just the names are shuffled."""
+    if tables.groupBy(*TABLE).count().filter("count > 1").isEmpty():
+        return tables
+    return splittable(tables.groupBy(*TABLE).agg(all_columns().alias("columns")))
+
+
+def _with_columns(scopes: DataFrame, tables: DataFrame) -> DataFrame:
+    """Add the ``columns`` in each row's scope. Rows of tables that do not exist are dropped."""
+    listed = """CASE
         WHEN named_columns IS NOT NULL THEN array_intersect(columns, named_columns)
-        ELSE columns END"""
+        WHEN size(excluded_columns) = 0 THEN columns
+        ELSE array_except(columns, excluded_columns) END"""
+    return scopes.join(shuffled(tables), TABLE).withColumn("columns", F.expr(once(listed)))
+
+
+def _covered_directly(grants: DataFrame, governed: Governed) -> DataFrame:
+    scope = {
+        "named_columns": F.expr("IF(kind = 'CELL_FILTER', NULL, named_columns)"),
+        "excluded_columns": F.expr("""CASE WHEN kind = 'CELL_FILTER' THEN excluded_columns
+            WHEN named_columns IS NULL THEN array() END"""),
+    }
     return (
         with_targets(grants)
         .join(shuffled(governed.filters), [*TABLE, "filter_name"], "left")
-        .join(shuffled(governed.tables), TABLE)
-        .withColumn("columns", F.expr(once(covered)))
+        .withColumns(scope)
     )
 
 

@@ -112,13 +112,21 @@ def tagged_column_groups(tables: DataFrame, assignments: DataFrame) -> DataFrame
     """Each table's ``columns`` in groups with the same effective ``tags``.
 
     Most columns only inherit. They stay one row, so an expression is matched to them once.
+    For short, a group is also given as its ``named_columns``, or as all but ``excluded_columns``.
     """
+    own_tags = _over_table_tags("own.value")
     groups = f"""array_append(
         transform(map_entries(on_columns), own ->
-            struct(array(own.key) AS alike, {_over_table_tags("own.value")} AS tags)),
-        struct(array_except(columns, map_keys(on_columns)) AS alike, on_table AS tags))"""
-    grouped = _with_assigned_tags(tables, assignments).selectExpr(*TABLE, f"inline({groups})")
-    return grouped.withColumnRenamed("alike", "columns")
+            struct(array(own.key) AS named, NULL AS excluded, {own_tags} AS tags)),
+        struct(NULL AS named, map_keys(on_columns) AS excluded, on_table AS tags))"""
+    grouped = _with_assigned_tags(tables, assignments).selectExpr("*", f"inline({groups})")
+    return grouped.selectExpr(
+        *TABLE,
+        "nvl(named, array_except(columns, excluded)) AS columns",
+        "tags",
+        "named AS named_columns",
+        "excluded AS excluded_columns",
+    )
 
 
 def effective_tags(tables: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -129,10 +129,19 @@ def physical_plan(df) -> str:
 
 def shuffled_rows(df) -> list[int]:
     """How many rows each shuffle of a collected DataFrame carried."""
+    return _shuffle_metric(df, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(df) -> list[int]:
+    """How many bytes each shuffle of a collected DataFrame carried, before compression."""
+    return _shuffle_metric(df, "dataSize")
+
+
+def _shuffle_metric(df, name: str) -> list[int]:
     counts, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
     for node in nodes:
         if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+            counts.append(node.metrics().apply(name).value())
         if node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         nodes += [node.children().apply(at) for at in range(node.children().size())]
