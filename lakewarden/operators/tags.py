policy_sheets_to_access: shuffle only what a tag match needs

Symptom: Matching tag expressions was the largest part of the job's 297 MB of shuffle.
Evidence: About 450,000 rows were shuffled, one per column group and tag, two thirds of them under lake-wide tags that no expression is joined on. Every term and every match also carried its whole expression.
Fix: The 64 commonest tags that no expression is joined on are dropped before the shuffle, and a digest stands for the expression wherever it is only a key. The asking rows are prepared once instead of by each branch.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 753 -> 669 s, shuffle 3.97 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 185 MB; at 6 GB of input CPU 2808 -> 2487 s, shuffle 23.92 -> 14.97 GB, spill 0.26 -> 0.00 GB, read 4.70 -> 5.51 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 1376 -> 672 MB; with hot keys, at 1 GB of input CPU 845 -> 812 s, shuffle 3.40 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 185 MB.

@@ -5,16 +5,17 @@ own value for a key wins. An expression is a list of terms (tag_key, tag_values)
 if, for every term, they hold the key with one of the values.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.frames import salt, shuffled, splittable, union_all
+from lakewarden.frames import materialize, salt, shuffled, splittable, union_all
 from lakewarden.functions.sql import once
 from lakewarden.operators.definitions import TABLE
 from lakewarden.sources.sheets import cell, list_cell
 
 TARGET = [*TABLE, "column_name"]
 TAG = ["tag_key", "tag_value"]
+MAX_SKIPPED_TAGS = 64
 
 
 def merge_tag_definitions(definitions: DataFrame | None, requests: DataFrame) -> DataFrame:
@@ -145,25 +146,35 @@ def match_expressions(askers: DataFrame, tagged: DataFrame, assignments: DataFra
     on every term would pair nearly everything with everything. Each distinct expression is instead
     joined on just its rarest term, judged by ``assignments``, and its other terms are checked on
     those few candidates. The askers of one expression are shared out by their first column.
+
+    Rows are not shuffled under a common tag that is nobody's rarest term, and wherever an
+    expression only has to be told from others, a 128-bit digest stands for it.
     """
     term = "struct(t.tag_key, sort_array(array_distinct(t.tag_values)) AS tag_values)"
     canonical = f"sort_array(array_distinct(transform(asked_terms, t -> {term})))"
-    askers = (
+    askers = materialize(
         askers.withColumnRenamed("terms", "asked_terms")
         .selectExpr("*", f"{once(canonical)} AS terms")
         .drop("asked_terms")
-        .withColumn("salt", salt(askers.columns[0]))
+        .withColumn("digest", F.expr("unhex(left(sha2(to_json(terms), 256), 32))"))
+        .withColumn("salt", salt(askers.columns[0])),
+        "askers",
+    )
+    expressions = askers.groupBy("digest").agg(
+        F.first("terms").alias("terms"), F.sort_array(F.collect_set("salt")).alias("salts")
     )
-    expressions = askers.groupBy("terms").agg(F.sort_array(F.collect_set("salt")).alias("salts"))
-    anchors = _rarest_terms(expressions, assignments)
+    assigned = assignments.filter("tag_key IS NOT NULL AND tag_value IS NOT NULL")
+    uses = assigned.groupBy(*TAG).agg(F.count("*").alias("uses"))
+    anchors = _rarest_terms(expressions, uses)
     matches = (
         tagged.selectExpr("*", "explode(tags) AS (tag_key, tag_value)")
+        .filter(~F.array_contains(_skipped_tags(uses, anchors), F.struct(*TAG)))
         .join(shuffled(anchors), TAG)
         .filter("forall(terms, t -> array_contains(t.tag_values, tags[t.tag_key]))")
         .withColumn("salt", F.explode("salts"))
-        .drop("tags", "salts", *TAG)
+        .drop("tags", "terms", "salts", *TAG)
     )
-    return askers.join(shuffled(matches), ["terms", "salt"]).drop("terms", "salt")
+    return askers.join(shuffled(matches), ["digest", "salt"]).drop("terms", "digest", "salt")
 
 
 def _tag_maps(assignments: DataFrame, where: str = "true") -> DataFrame:
@@ -194,16 +205,32 @@ def _over_table_tags(own: str) -> str:
     return f"IF(size({own}) = 0, on_table, map_concat({inherited}, {own}))"
 
 
-def _rarest_terms(expressions: DataFrame, assignments: DataFrame) -> DataFrame:
+def _rarest_terms(expressions: DataFrame, uses: DataFrame) -> DataFrame:
     """For each expression, a row per (tag_key, tag_value) of its least used term."""
-    uses = splittable(assignments.groupBy(*TAG).agg(F.count("*").alias("uses")))
-    return (
-        expressions.selectExpr("*", "explode(terms) AS term")
+    rarest = (
+        expressions.selectExpr("digest", "posexplode_outer(terms) AS (position, term)")
         .selectExpr("*", "term.tag_key", "explode_outer(term.tag_values) AS tag_value")
-        .join(shuffled(uses), TAG, "left")
-        .groupBy(*expressions.columns, "term")
+        .join(shuffled(splittable(uses)), TAG, "left")
+        .groupBy("digest", "position")
         .agg(F.sum("uses").alias("uses"))
-        .groupBy(*expressions.columns)
-        .agg(F.min(F.struct("uses", "term")).term.alias("term"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("uses", "position")).position.alias("position"))
+    )
+    return (
+        expressions.join(shuffled(rarest), "digest")
+        .selectExpr("*", "terms[position] AS term")
         .selectExpr(*expressions.columns, "term.tag_key", "explode(term.tag_values) AS tag_value")
     )
+
+
+def _skipped_tags(uses: DataFrame, anchors: DataFrame) -> Column:
+    """The most used tags on which no expression is joined, as a list of bounded length."""
+    commonest = (
+        union_all([uses, anchors.selectExpr(*TAG, "true AS joined")])
+        .groupBy(*TAG)
+        .agg(*(F.max(name).alias(name) for name in ("uses", "joined")))
+        .filter("joined IS NULL")
+        .orderBy(F.desc("uses"))
+        .limit(MAX_SKIPPED_TAGS)
+    )
+    return commonest.agg(F.collect_list(F.struct(*TAG))).scalar()

@@ -3,12 +3,32 @@ import random
 
 from lakewarden.operators import tags
 from lakewarden.plans import policy
-from tests.helpers import bag, frame, run, sheet, small_lake, table
+from tests.helpers import (
+    bag,
+    frame,
+    run,
+    sheet,
+    shuffled_bytes,
+    shuffled_rows,
+    small_lake,
+    table,
+    terms,
+)
 
 TERMS = "n int, terms array<struct<tag_key: string, tag_values: array<string>>>"
 TABLES = "db_name string, table_name string, columns array<string>"
 
 
+def matched(spark, expressions, tagged):
+    """The numbers of expressions, each with the numbers of the tag sets that satisfy it."""
+    rows = [("db", str(n), None, *tag) for n, own in enumerate(tagged) for tag in own.items()]
+    return tags.match_expressions(
+        frame(spark, enumerate(expressions), TERMS),
+        frame(spark, enumerate(tagged), "m int, tags map<string, string>"),
+        table(spark, "tag_assignments", rows),
+    )
+
+
 def test_assignments_agree_with_applying_requests_one_by_one(spark, tmp_path):
     chance = random.Random(11)
     targets = [(str(name), column) for name in range(25) for column in (None, "a", "b")]
@@ -85,3 +105,27 @@ def test_matching_agrees_with_trying_every_expression_on_every_column(spark):
     matches = tags.match_expressions(askers, groups, assignments)
     assert expected
     assert bag(matches.selectExpr("n", "table_name", "explode(columns)")) == bag(expected)
+
+
+def test_matching_with_null_repeated_and_empty_terms(spark):
+    nulls = [None, {"tag_key": None, "tag_values": ["x"]}, {"tag_key": "k", "tag_values": None}]
+    matching = [terms(k=["x", None]), terms(k="xx") * 2, terms(k="xy"), terms(k=["x, y"])]
+    others = [None, [], terms(k=[]), terms(k=[None]), *([*terms(k="x"), null] for null in nulls)]
+    tagged = [{"k": "x"}, {"k": "x", "j": None}, {"k": "x, y"}, {"k": None}, {}]
+    expected = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0), (2, 1), (3, 2)]
+    assert bag(matched(spark, matching + others, tagged)) == bag(expected)
+    assert not bag(matched(spark, [], tagged)) and not bag(matched(spark, matching, []))
+
+
+def test_rows_are_shuffled_under_a_common_tag_only_if_an_expression_needs_it(spark):
+    tagged = [{**dict.fromkeys("abcdef", "x"), "team": str(n)} for n in range(200)]
+    matches = matched(spark, [terms(a="x"), terms(b="x", team=["7"])], tagged)
+    assert bag(matches) == bag([*((0, n) for n in range(200)), (1, 7)])
+    assert max(shuffled_rows(matches)) <= 2 * len(tagged)
+
+
+def test_an_expression_is_not_shuffled_with_each_of_its_matches(spark):
+    long_value, tagged = "y" * 5000, [{"k": "x"}] * 500
+    matches = matched(spark, [terms(k=["x", long_value])], tagged)
+    assert len(matches.collect()) == len(tagged)
+    assert sum(shuffled_bytes(matches)) < len(tagged) * len(long_value) / 5
