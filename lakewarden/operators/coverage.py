access_change_preview: compare grants before listing their columns

Symptom: On 0.02 GB of input the preview wrote 284 MB of shuffle and read 316 MB.
Evidence: Changed and unchanged grants each rebuilt the tagged column groups (27 MB a time) and carried full column lists through their joins. One semi join shuffled rows by the very key that the final grouping shuffled them by again.
Fix: Both passes share one set of column groups and carry only named or excluded columns. The catalog's lists are joined once, to the principals and tables whose grants differ, which makes that semi join unnecessary.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 750 -> 637 s, shuffle 3.15 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.67 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 319 -> 144 MB; at 6 GB of input CPU 2226 -> 1411 s, shuffle 18.99 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.04 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 712 -> 608 s, shuffle 3.11 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 319 -> 144 MB.

@@ -28,13 +28,19 @@ _AUDIENCES = {"readers": "true", "tag_readers": f"kind = '{TAG_POLICY}'", "deleg
 
 
 class Governed(NamedTuple):
-    """What grants are resolved against: tables with their ``columns``, their tags and filters."""
+    """What grants are resolved against: tables with their ``columns``, their tags and filters.
+
+    A job that resolves several sets of grants can work out the column ``groups`` beforehand.
+    """
 
     tables: DataFrame
     assignments: DataFrame
     filters: DataFrame
+    groups: DataFrame | None = None
 
     def column_groups(self) -> DataFrame:
+        if self.groups is not None:
+            return self.groups
         return tagged_column_groups(self.tables, self.assignments)
 
 
@@ -156,22 +162,30 @@ def column_exposure(
 def access_changes(settled: DataFrame, governed: Governed) -> DataFrame:
     """The columns that principals gain and lose between the two sides of settled grant changes.
 
-    The changed grants are resolved first. Only for the principals and tables that they reach are
-    the unchanged ones resolved as well.
+    The changed grants are resolved first. The unchanged ones are resolved only for the principals
+    that those reach, and their tag expressions are matched only to the tables that those reach.
     """
-    changed = covered_columns(settled.filter("held <> held_before"), governed)
-    changed = materialize(changed, "changed-coverage")
+    groups = materialize(governed.column_groups().drop("columns"), "column-groups")
+
+    def scopes(grants: DataFrame, among: DataFrame) -> DataFrame:
+        covered = covered_columns(grants, governed._replace(groups=among), as_scopes=True)
+        return covered.select("principal", *TABLE, *SCOPE, "held_before", "held")
+
+    changed = materialize(scopes(settled.filter("held <> held_before"), groups), "changed-coverage")
 
     def reached(rows: DataFrame, *keys: str) -> DataFrame:
         touched = splittable(changed.select(*keys).distinct())
         return rows.join(shuffled(touched), list(keys), "left_semi")
 
     unchanged = reached(settled.filter("held = held_before"), "principal")
-    kept = covered_columns(unchanged, governed._replace(tables=reached(governed.tables, *TABLE)))
     return (
-        changed.unionByName(reached(kept, "principal", *TABLE))
+        changed.unionByName(scopes(unchanged, reached(groups, *TABLE)))
         .groupBy("principal", *TABLE)
-        .agg(all_columns("held_before").alias("before"), all_columns("held").alias("after"))
+        .agg(*_merged_scopes("before", "held_before"), *_merged_scopes("after", "held"))
+        .filter("before_named <> after_named OR before_excluded IS DISTINCT FROM after_excluded")
+        .join(shuffled(_one_per_table(governed.tables)), TABLE)
+        .withColumn("before", F.expr(once(_listed("before"))))
+        .withColumn("after", F.expr(once(_listed("after"))))
         .filter("before <> after")
         .select(
             "principal",

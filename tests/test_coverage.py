@@ -3,8 +3,9 @@
 import random
 from collections import defaultdict
 
+from lakewarden.frames import union_all
 from lakewarden.operators import coverage, grants
-from tests.helpers import bag, frame, record, shuffled_bytes, table, terms
+from tests.helpers import bag, frame, physical_plan, record, shuffled_bytes, table, terms
 
 TABLES = "db_name string, table_name string, columns array<string>"
 WIDE = [f"column_{number:040d}" for number in range(200)]
@@ -27,6 +28,14 @@ def held(spark, pairs):
     return grants.grant_rows(table(spark, "permission_records", records))
 
 
+def settled(spark, kept=(), added=(), removed=()):
+    sides = [(kept, True, True), (added, False, True), (removed, True, False)]
+    return union_all(
+        held(spark, pairs).selectExpr("*", f"{before} AS held_before", f"{after} AS held")
+        for pairs, before, after in sides
+    )
+
+
 def on_columns(name, *named):
     return {"table_with_columns": {"database_name": "db", "name": name, "column_names": named}}
 
@@ -126,3 +135,43 @@ def test_access_does_not_shuffle_a_column_list_per_reader(spark):
     access = coverage.access_by_predicate(held(spark, readers), lake)
     assert len(access.collect()) == len(readers)
     assert sum(shuffled_bytes(access)) < len(readers) * len("".join(WIDE)) / 5
+
+
+def test_changes_agree_with_comparing_two_sets_of_columns(spark):
+    lake, granted = random_lake(spark)
+    kept, added, removed = parts = [granted[start::3] for start in range(3)]
+    sides = defaultdict(lambda: (set(), set()))
+    for side, in_force in enumerate([kept + removed, kept + added]):
+        for principal, _, covered in in_force:
+            for name, _, column in covered:
+                sides[principal, "db", name][side].add(column)
+    state = settled(spark, *([grant[:2] for grant in part] for part in parts))
+    assert bag(coverage.access_changes(state, lake)) == bag(
+        (*key, len(before), len(after), len(after - before), len(before - after))
+        for key, (before, after) in sides.items()
+        if before != after
+    )
+
+
+def test_changes_with_null_repeated_and_empty_rows(spark):
+    kept = [(None, on_columns("t")), ("columns", on_columns("t")), ("tables", on_tag("y"))]
+    changes = coverage.access_changes(settled(spark, kept, ODD_GRANTS), odd_lake(spark))
+    assert bag(changes.drop("db_name")) == bag(
+        [
+            ("tags", "t", 0, 2, 2, 0),
+            ("tags", "twice", 0, 2, 2, 0),
+            (None, "t", 0, 1, 1, 0),
+            ("tables", "twice", 0, 2, 2, 0),
+            ("filters", "t", 0, 2, 2, 0),
+        ]
+    )
+    assert not bag(coverage.access_changes(settled(spark, ODD_GRANTS), odd_lake(spark)))
+
+
+def test_changes_neither_regroup_tags_nor_shuffle_a_column_list_per_reader(spark):
+    lake, readers = wide_lake(spark)
+    kept = [(principal, on_tag("y")) for principal, _ in readers]
+    changes = coverage.access_changes(settled(spark, kept, readers), lake)
+    assert "map_from_entries" not in physical_plan(changes)
+    assert len(changes.collect()) == len(readers)
+    assert sum(shuffled_bytes(changes)) < len(readers) * len("".join(WIDE)) / 5
