access_change_preview: look up the roles of sheet requests once

Symptom: Grant and revoke sheets were scanned, cut into cells and joined to the roles twice in every run.
Evidence: The join by role name shuffled 13.6 MB to find the unsound sheets, and another 7.8 MB to apply the sound ones.
Fix: The resolved requests are written to the run's scratch folder once, and both steps read them there. Roles grow with the lake and are still not broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 750 -> 637 s, shuffle 3.15 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.67 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 319 -> 144 MB; at 6 GB of input CPU 2226 -> 1411 s, shuffle 18.99 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.04 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 712 -> 608 s, shuffle 3.11 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 319 -> 144 MB.

@@ -259,7 +259,9 @@ def _check_sheets(lake: Lake, scripts: Sequence[str]) -> tuple[DataFrame, DataFr
     if without_role:
         parts.append(requests.requests_of(requests.of_scripts(lines, without_role)))
     if len(without_role) < len(scripts):
-        parts.append(requests.resolve_principals(lines, lake.table("lake_roles")))
+        # The check and the job both need the principals, which take a shuffle to look up.
+        resolved = requests.resolve_principals(lines, lake.table("lake_roles"))
+        parts.append(materialize(resolved, "resolved-requests"))
     asked = union_all(parts)
     return asked, lake.publish("sheet_errors", requests.sheet_errors(lines, asked))
 

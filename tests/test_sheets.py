@@ -6,7 +6,7 @@ import pytest
 from lakewarden.plans import policy
 from lakewarden.session import session_settings
 from lakewarden.sources.sheets import decode_cells, read_sheet_files
-from tests.helpers import bag, run, sheet, small_lake, table, write_file
+from tests.helpers import bag, physical_plan, run, sheet, small_lake, table, write_file
 
 ROLES = [("app-dev", "APP"), ("admin-{env}", "ADMIN")]
 
@@ -130,3 +130,22 @@ def test_a_submitted_sheet_follows_the_others_and_keeps_the_tags_defined(spark,
     assert bag(verdicts) == bag([(8, "accepted")])
     merged = run(policy.merge_tag_assignments, lake).select("table_name", "tag_value", "seq")
     assert bag(merged) == bag([("a", "raw", None), ("b", "raw", None), ("c", "typed", 7004)])
+
+
+@pytest.fixture
+def location_requests(spark, tmp_path):
+    roles = [*ROLES, ("app-dev", "TWIN"), ("nobody", None), (None, "NAMELESS")]
+    good, unknown = (f'{role}|lake://a|["ALL"]|[]' for role in ("app-{env}", "nobody"))
+    lines = sheet(1, "grant_location", good, None) * 2 + sheet(2, "grant_location", good, unknown)
+    lines += sheet(3, "grant_location", good, "") + sheet(4, "grant_location")
+    lake = small_lake(spark, tmp_path, sheet_lines=lines, lake_roles=roles)
+    return policy.sound_requests(lake, "grant_location")
+
+
+def test_roles_are_not_looked_up_again_after_the_check(location_requests):
+    assert "hashpartitioning(role_name" not in physical_plan(location_requests)
+
+
+def test_requests_with_null_repeated_and_empty_lines_and_roles(location_requests):
+    found = location_requests.selectExpr("seq", "principal", "cells['LOCATION']")
+    assert bag(found) == bag([(1002, "APP", "lake://a"), (1002, "TWIN", "lake://a")] * 2)
