policy_sheets_to_access: merge tag assignments in one shuffle by target

Symptom: Applying tag sheets shuffled every stored assignment three times.
Evidence: Grouping by target and value took 13.3 MB, and grouping nearly the same rows by target another 15.1 MB.
Fix: Only the requests are reduced per value first, so repeats are still combined before any shuffle. One shuffle and one sort by target then settle both removals and the last addition.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 753 -> 669 s, shuffle 3.97 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 185 MB; at 6 GB of input CPU 2808 -> 2487 s, shuffle 23.92 -> 14.97 GB, spill 0.26 -> 0.00 GB, read 4.70 -> 5.51 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 1376 -> 672 MB; with hot keys, at 1 GB of input CPU 845 -> 812 s, shuffle 3.40 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 185 MB.

@@ -5,7 +5,7 @@ own value for a key wins. An expression is a list of terms (tag_key, tag_values)
 if, for every term, they hold the key with one of the values.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.frames import materialize, salt, shuffled, splittable, union_all
@@ -54,10 +54,13 @@ def merge_tag_assignments(
         "IF(script = 'add_tags', seq, NULL) AS added_at",
         "IF(script = 'remove_tags', seq, NULL) AS removed_at",
     )
+    latest = (F.max(name).alias(name) for name in ("added_at", "removed_at"))
+    # Repeated requests are reduced first, so that the one shuffle by target has no hot key.
+    requested = changes.groupBy(*TARGET, *TAG).agg(*latest)
     per_value = (
-        union_all([assignments.selectExpr(*TARGET, *TAG, "true AS stored"), changes])
-        .groupBy(*TARGET, *TAG)
-        .agg(*(F.max(name).alias(name) for name in ("stored", "added_at", "removed_at")))
+        union_all([assignments.selectExpr(*TARGET, *TAG, "true AS stored"), requested])
+        .repartition(*TARGET, "tag_key")
+        .withColumn("removed_at", F.max("removed_at").over(Window.partitionBy(*TARGET, *TAG)))
         .filter("stored OR added_at IS NOT NULL")
     )
     remaining = (

@@ -1,7 +1,7 @@
 import json
 import random
 
-from lakewarden.operators import tags
+from lakewarden.operators import requests, tags
 from lakewarden.plans import policy
 from tests.helpers import (
     bag,
@@ -29,6 +29,15 @@ def matched(spark, expressions, tagged):
     )
 
 
+def merged(spark, stored, lines):
+    """The assignments after some sheet lines, where the tag k allows x and y."""
+    return tags.merge_tag_assignments(
+        table(spark, "tag_assignments", stored),
+        requests.requests_of(table(spark, "sheet_lines", lines)),
+        frame(spark, [("k", "x"), ("k", "y")], "tag_key string, tag_value string"),
+    )
+
+
 def test_assignments_agree_with_applying_requests_one_by_one(spark, tmp_path):
     chance = random.Random(11)
     targets = [(str(name), column) for name in range(25) for column in (None, "a", "b")]
@@ -54,6 +63,24 @@ def test_assignments_agree_with_applying_requests_one_by_one(spark, tmp_path):
         assert bag(run(policy.merge_tag_assignments, lake)) == expected
 
 
+def test_merging_null_repeated_and_conflicting_assignments(spark):
+    values = {"twice": "xx", "both": "xy", "cleared": "xy", "again": "x", "null": [None], None: "x"}
+    stored = [("db", name, None, "k", value) for name, own in values.items() for value in own]
+    lines = sheet(1, "remove_tags", 'db|table|cleared|k|["x"]', 'db|table|again|k|["x","x"]') * 2
+    lines += sheet(2, "add_tags", 'db|table|again|k|["x"]', "db|table|twice|k|[]", None)
+    assert bag(merged(spark, stored, lines).select("table_name", "tag_value", "seq")) == bag(
+        [("twice", "x", None), ("both", "y", None), ("again", "x", 2002), (None, "x", None)]
+    )
+
+
+def test_stored_assignments_are_shuffled_once_by_target_and_once_by_tag(spark):
+    stored = [("db", str(number), None, "k", "xy"[number % 2]) for number in range(300)]
+    assignments = merged(spark, stored, sheet(1, "add_tags", *['db|table|0|k|["y"]'] * 900))
+    assert len(assignments.collect()) == len(stored)
+    large = [rows for rows in shuffled_rows(assignments) if rows >= len(stored)]
+    assert len(large) == 2 and max(large) < 900
+
+
 def test_a_column_inherits_unless_it_has_its_own_value(spark):
     tables = frame(spark, [("db", "t", ["a", "b"]), ("db", "bare", ["a"]), ("db", "v", [])], TABLES)
     assignments = [
